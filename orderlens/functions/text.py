@@ -36,16 +36,20 @@ def blank_to_null(c: str | Column) -> Column:
     return F.when(t != "", t)
 
 
-def best_rule_per_text(texts: DataFrame, text_col: str, rules: DataFrame, value_col: str) -> DataFrame:
-    """Match distinct texts against LIKE pattern rules, case-insensitively.
-
-    ``rules`` holds ``pattern`` and ``value_col``. For every text that matches at
-    least one rule, returns the rule with the longest pattern (ties: smallest
-    value, then smallest pattern) as ``(text_col, value_col, pattern_len)``.
-
-    Texts are de-duplicated first, so the pattern test runs once per distinct
-    string; the rule table is broadcast, as it is a hand-maintained list whose
-    size the caller checks with :func:`orderlens.sources.tables.require_small`.
+def rule_matches(texts: DataFrame, text_col: str, rules: DataFrame, value_col: str,
+                 tie: str = "value") -> DataFrame:
+    """Match distinct texts against LIKE pattern rules, ignoring case.
+
+    ``rules`` holds ``pattern`` and ``value_col``. For every text matching at
+    least one rule, returns the rule with the longest pattern as
+    ``(text_col, value_col, pattern_len, pattern)``; ties go to the smallest
+    value then pattern (``tie="value"``) or to the smallest pattern
+    (``tie="pattern"``).
+
+    Texts are de-duplicated first, so each pattern is tested once per distinct
+    string. The rule table is a curated list that is broadcast once its size
+    is checked (:func:`orderlens.sources.tables.require_small`); every text is
+    tested against it inside one task, with no shuffle of the texts.
     """
     distinct = texts.select(text_col).where(F.col(text_col).isNotNull()).distinct()
     r = rules.select(
@@ -53,16 +57,12 @@ def best_rule_per_text(texts: DataFrame, text_col: str, rules: DataFrame, value_
         F.col(value_col).alias("_value"),
         F.length("pattern").alias("_len"),
     )
-    matched = distinct.join(F.broadcast(r), F.col(text_col).ilike(F.col("_pattern")), "inner")
-    best = matched.groupBy(text_col).agg(
-        F.min(
-            F.struct(
-                (-F.col("_len")).alias("neg_len"),
-                F.col("_value").alias("value"),
-                F.col("_pattern").alias("pattern"),
-            )
-        ).alias("_best")
-    )
+    matched = distinct.join(F.broadcast(r), F.ilike(F.col(text_col), F.col("_pattern")), "inner")
+    if tie == "value":
+        rank = F.struct((-F.col("_len")).alias("neg_len"), F.col("_value").alias("value"), F.col("_pattern").alias("pattern"))
+    else:
+        rank = F.struct((-F.col("_len")).alias("neg_len"), F.col("_pattern").alias("pattern"), F.col("_value").alias("value"))
+    best = matched.groupBy(text_col).agg(F.min(rank).alias("_best"))
     return best.select(
         text_col,
         F.col("_best.value").alias(value_col),
