@@ -45,33 +45,50 @@ LINE_COLUMNS = ["store_id", "order_id", "line_path", "depth", "item_id", "name",
 OPTION_COLUMNS = ["store_id", "order_id", "line_path", "position", "name", "quantity", "price"]
 
 
+FIRST_ORD = "_first_ord"
+LAST_ORD = "_last_ord"
+
+
+def _stored_order() -> F.Column:
+    """Version stamp of a stored row that carries none: earlier than any event,
+    so a stored row is always first seen and any event's values are later."""
+    return F.struct(F.lit("0001-01-01T00:00:00Z").cast("timestamp").alias("r"), F.lit(None).cast("long").alias("e"))
+
+
 def merge_versions(current: DataFrame | None, versions: DataFrame, columns: list[str],
-                   mutable: list[str]) -> DataFrame:
+                   mutable: list[str], keep_order: bool = False) -> DataFrame:
     """Apply versions to current rows, one row per order key.
 
     A known order keeps its stored values except the ``mutable`` columns,
     which take the latest version's values. A new order takes every column
     from its first version, then the ``mutable`` ones from the latest.
+
+    Stored rows and versions are stacked and reduced in one aggregation per
+    key: ``min_by`` over the first-seen stamp and ``max_by`` over the latest
+    stamp. Stored rows may carry the stamps of the versions that produced them
+    (``_first_ord``, ``_last_ord``, kept with ``keep_order=True``), so applying
+    batches one after another equals applying them all at once, in any split
+    and with any replay.
     """
     values = [c for c in columns if c not in ORDER_KEY]
-    aggs = [F.min_by(F.struct(*values), version_order()).alias("_first")]
+    ver = versions.select(*ORDER_KEY, *values, version_order().alias(FIRST_ORD), version_order().alias(LAST_ORD))
+    stacked = ver
+    if current is not None:
+        cur = current
+        if FIRST_ORD not in current.columns:
+            cur = current.select(*ORDER_KEY, *values, _stored_order().alias(FIRST_ORD), _stored_order().alias(LAST_ORD))
+        stacked = cur.select(*ORDER_KEY, *values, FIRST_ORD, LAST_ORD).unionByName(ver)
+    aggs = [
+        F.min_by(F.struct(*values), F.col(FIRST_ORD)).alias("_first"),
+        F.min(FIRST_ORD).alias(FIRST_ORD),
+        F.max(LAST_ORD).alias(LAST_ORD),
+    ]
     if mutable:
-        aggs.append(F.max_by(F.struct(*mutable), version_order()).alias("_last"))
-    batch = versions.groupBy(*ORDER_KEY).agg(*aggs)
-    if current is None:
-        out = batch.withColumn("_in_book", F.lit(False))
-        book = {c: F.lit(None) for c in values}
-    else:
-        b = current.select(*ORDER_KEY, *[F.col(c).alias(f"_b_{c}") for c in values], F.lit(True).alias("_in_book"))
-        out = b.join(batch, ORDER_KEY, "full_outer").withColumn("_in_book", F.coalesce("_in_book", F.lit(False)))
-        book = {c: F.col(f"_b_{c}") for c in values}
-    cols = []
-    for c in values:
-        stored = F.when(F.col("_in_book"), book[c]).otherwise(F.col(f"_first.{c}"))
-        if c in mutable:
-            stored = F.when(F.col("_last").isNotNull(), F.col(f"_last.{c}")).otherwise(stored)
-        cols.append(stored.alias(c))
-    return out.select(*ORDER_KEY, *cols)
+        aggs.append(F.max_by(F.struct(*mutable), F.col(LAST_ORD)).alias("_last"))
+    merged = stacked.groupBy(*ORDER_KEY).agg(*aggs)
+    cols = [F.col(f"_last.{c}" if c in mutable else f"_first.{c}").alias(c) for c in values]
+    extra = [FIRST_ORD, LAST_ORD] if keep_order else []
+    return merged.select(*ORDER_KEY, *cols, *extra)
 
 
 def ingest_web_feed(order_book: DataFrame, events: DataFrame, stores: DataFrame,

@@ -192,3 +192,32 @@ def period_orders(orders: DataFrame, periods: list[Period]) -> DataFrame:
         F.coalesce("orders", F.lit(0)).cast("long").alias("orders"),
         F.coalesce("valid_orders", F.lit(0)).cast("long").alias("valid_orders"),
     )
+
+
+def period_figures(orders: DataFrame, periods: list[Period]) -> DataFrame:
+    """Revenue, valid orders, ticket and cancellations of each period, in one
+    scan of the union of the periods."""
+    lo = min(p.start for p in periods)
+    hi = max(p.end for p in periods)
+    tags = F.filter(
+        F.array(*[F.when(p.contains("created_at"), F.lit(p.name)) for p in periods]),
+        lambda x: x.isNotNull(),
+    )
+    tagged = orders.where(Period("all", lo, hi, True).contains("created_at")).select(
+        F.explode(tags).alias("period"), "status", "total"
+    )
+    v = is_valid()
+    g = tagged.groupBy("period").agg(
+        F.coalesce(sum_if("total", v), F.lit(0)).alias("_r"),
+        count_if(v).alias("valid_orders"),
+        F.avg(F.when(v, F.col("total"))).alias("_t"),
+        count_if(is_canceled()).alias("canceled"),
+    )
+    names = orders.sparkSession.createDataFrame([(p.name,) for p in periods], "period string")
+    return names.join(g, "period", "left").select(
+        "period",
+        money(F.coalesce("_r", F.lit(0))).alias("revenue"),
+        F.coalesce("valid_orders", F.lit(0)).cast("long").alias("valid_orders"),
+        money(F.coalesce(F.round("_t", 2), F.lit(0))).alias("ticket"),
+        F.coalesce("canceled", F.lit(0)).cast("long").alias("canceled"),
+    )
