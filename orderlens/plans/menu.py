@@ -9,8 +9,6 @@ from orderlens.functions.time import Period, rolling
 from orderlens.operators import menu as ops
 from orderlens.plans.base import Job, job
 
-SEARCH_TERM = "AÇAI"
-
 
 def keyed_lines(j: Job, p: Period) -> DataFrame:
     """Lines of valid orders created in ``p``, with ``created_at`` and product key."""
@@ -23,7 +21,8 @@ def canonical_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.canonical_products(j.tables.order_lines, j.tables.product_aliases)
 
 
-def search_products(spark: SparkSession, tables_dir: str, term: str = SEARCH_TERM) -> DataFrame:
+def search_products(spark: SparkSession, tables_dir: str, term: str = "") -> DataFrame:
+    """Product keys containing ``term``, ignoring case and accents; an empty term keeps all."""
     j = job(spark, tables_dir)
     return ops.search_products(ops.product_key(j.tables.product_aliases, j.tables.order_lines), term)
 
