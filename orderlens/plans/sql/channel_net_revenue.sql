@@ -8,6 +8,6 @@ WITH g AS (
   GROUP BY 1
 )
 SELECT g.channel, g.orders, round(g.s, 2)::DECIMAL(12,2) AS gross, f.commission_pct,
-       round(g.s * coalesce(f.commission_pct, 0) / 100, 2)::DECIMAL(12,2) AS commission,
-       round(g.s * (1 - coalesce(f.commission_pct, 0) / 100), 2)::DECIMAL(12,2) AS net
+       round(g.s * coalesce(f.commission_pct, 0) * 0.01, 2)::DECIMAL(12,2) AS commission,
+       round(g.s - g.s * coalesce(f.commission_pct, 0) * 0.01, 2)::DECIMAL(12,2) AS net
 FROM g LEFT JOIN channel_fees f ON f.channel = g.channel
