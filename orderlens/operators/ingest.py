@@ -52,7 +52,7 @@ LAST_ORD = "_last_ord"
 def _stored_order() -> F.Column:
     """Version stamp of a stored row that carries none: earlier than any event,
     so a stored row is always first seen and any event's values are later."""
-    return F.struct(F.lit("0001-01-01T00:00:00Z").cast("timestamp").alias("r"), F.lit(None).cast("long").alias("e"))
+    return F.struct(F.lit("1900-01-01T00:00:00Z").cast("timestamp").alias("r"), F.lit(None).cast("long").alias("e"))
 
 
 def merge_versions(current: DataFrame | None, versions: DataFrame, columns: list[str],
