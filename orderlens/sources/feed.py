@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderlens.sources.tables import spread
+
 WEB_KINDS = ("polling", "backfill")
 POS_KINDS = ("pos", "pos_items")
 ORDER_KINDS = WEB_KINDS + POS_KINDS
@@ -48,6 +50,7 @@ def version_order() -> Column:
 def parse(events: DataFrame) -> DataFrame:
     """Adds ``doc`` (VARIANT or NULL), ``is_object`` and ``order_id`` (the web
     ``id`` or POS ``id_sale`` as text, NULL when missing or empty)."""
+    events = spread(events)
     doc = F.try_parse_json("payload")
     is_obj = F.col("payload").rlike(r"^\s*\{") & F.col("doc").isNotNull()
     ref = F.when(F.col("kind").isin(*WEB_KINDS), v("$.id")).when(F.col("kind").isin(*POS_KINDS), v("$.id_sale"))

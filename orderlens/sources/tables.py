@@ -114,6 +114,17 @@ def empty(spark: SparkSession, name: str) -> DataFrame:
     return spark.createDataFrame([], SCHEMAS[name])
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a DataFrame over the cluster's cores when its scan arrives
+    in fewer partitions than that (a large file with one row group is read
+    by one task). Scans of large tables already have more splits than cores,
+    so for them this is a no-op and adds no shuffle."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def require_small(df: DataFrame, max_rows: int, what: str) -> DataFrame:
     """Check that a lookup table to be broadcast has at most ``max_rows`` rows.
 
