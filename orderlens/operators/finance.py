@@ -125,7 +125,7 @@ def _pacing_columns(actual: F.Column, goal: F.Column, as_of: datetime, tz: str)
         F.round(projection, 2).alias("projection"),
         F.lit(days_left).alias("days_left"),
         goal.alias("goal"),
-        F.round(100.0 * actual / goal, 1).alias("pct"),
+        F.round(F.try_divide(100.0 * actual, goal), 1).alias("pct"),
         F.round(gap, 2).alias("gap"),
         F.round(gap / F.lit(float(days_left)), 2).alias("needed_per_day"),
         (projection >= goal).alias("on_pace"),

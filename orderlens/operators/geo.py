@@ -40,7 +40,7 @@ def area_ranking(delivery_orders: DataFrame, by: str = "region", k: int = 25,
         money(F.avg("delivery_fee")).alias("mean_fee"),
     )
     top = _top(g, k, [F.col("orders").desc(), F.col("area")])
-    share = 100.0 * F.col("_rev").cast("double") / F.sum("_rev").over(Window.partitionBy()).cast("double")
+    share = F.try_divide(100.0 * F.col("_rev").cast("double"), F.sum("_rev").over(Window.partitionBy()).cast("double"))
     return top.select(
         "area", "orders", money("_rev").alias("revenue"), "ticket", "customers", "mean_fee",
         share.alias("revenue_share_pct"), "rank",

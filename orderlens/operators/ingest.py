@@ -293,3 +293,15 @@ def flatten_pos_options(events: DataFrame, stores: DataFrame) -> DataFrame:
         F.lit(1).alias("quantity"),
         F.coalesce(v("$.aditional_price", "decimal(12,2)", "ch"), F.lit(0).cast("decimal(12,2)")).alias("price"),
     )
+
+
+def rebuild_order_lines(spark: SparkSession, events: DataFrame, stores: DataFrame) -> DataFrame:
+    """Order lines rebuilt from the raw log alone: web stores from each order's
+    latest live or history version, POS stores from each sale's earliest
+    non-empty item document."""
+    pos_stores = _platform(stores, True).select("store_id")
+    web_ev = events.join(pos_stores, "store_id", "left_anti")
+    pos_ev = events.join(pos_stores, "store_id", "left_semi")
+    web = flatten_web_items(spark, web_ev, stores)
+    pos = flatten_pos_items(pos_ev, stores)
+    return web.select(*LINE_COLUMNS).unionByName(pos.select(*LINE_COLUMNS))

@@ -97,3 +97,10 @@ def flatten_pos_items(spark: SparkSession, tables_dir: str) -> DataFrame:
 def flatten_pos_options(spark: SparkSession, tables_dir: str) -> DataFrame:
     j = job(spark, tables_dir)
     return ops.flatten_pos_options(j.tables.feed_events, j.tables.stores)
+
+
+def rebuild_order_lines_from_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Order lines rebuilt from the raw log alone, the companion of the order rebuild."""
+    allow_deep_recursion(spark)
+    j = job(spark, tables_dir)
+    return ops.rebuild_order_lines(spark, j.tables.feed_events, j.tables.stores)

@@ -61,7 +61,8 @@ def executive_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     r = window.where(is_valid())
     head = r.agg(
         money(F.coalesce(F.round(F.avg("total"), 2), F.lit(0))).alias("ticket"),
-        F.coalesce(F.round(F.count(F.lit(1)) / F.count_distinct(local_date("created_at", j.tz)), 1), F.lit(0.0)).alias("orders_per_day"),
+        F.coalesce(F.round(F.try_divide(F.count(F.lit(1)), F.count_distinct(local_date("created_at", j.tz))), 1),
+                   F.lit(0.0)).alias("orders_per_day"),
     )
     kpis = cust.customer_kpis(cust.customer_rollup(j.orders_to_date()), j.as_of)
     lines = mn.lines_of_valid_orders(window, t.order_lines)
