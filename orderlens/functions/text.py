@@ -36,8 +36,27 @@ def blank_to_null(c: str | Column) -> Column:
     return F.when(t != "", t)
 
 
+# Rule tables up to this many rows are broadcast; larger ones are matched
+# through an equi-join on a trigram that every matching text must contain.
+BROADCAST_RULES = 10_000
+
+
+def _literal_trigram(pattern: F.Column) -> F.Column:
+    """First trigram of the longest literal run of a LIKE pattern (lower case),
+    or NULL when no run has three characters. Any text matching the pattern
+    contains every literal run, so it contains this trigram."""
+    runs = F.split(F.lower(pattern), r"[%_]")
+    longest = F.aggregate(runs, F.lit(""), lambda acc, r: F.when(F.length(r) > F.length(acc), r).otherwise(acc))
+    return F.when(F.length(longest) >= 3, F.substring(longest, 1, 3))
+
+
+def _trigrams(text: F.Column) -> F.Column:
+    t = F.lower(text)
+    return F.transform(F.sequence(F.lit(1), F.greatest(F.length(t) - 2, F.lit(1))), lambda i: F.substring(t, i, 3))
+
+
 def rule_matches(texts: DataFrame, text_col: str, rules: DataFrame, value_col: str,
-                 tie: str = "value") -> DataFrame:
+                 tie: str = "value", broadcast_max: int = BROADCAST_RULES) -> DataFrame:
     """Match distinct texts against LIKE pattern rules, ignoring case.
 
     ``rules`` holds ``pattern`` and ``value_col``. For every text matching at
@@ -47,9 +66,12 @@ def rule_matches(texts: DataFrame, text_col: str, rules: DataFrame, value_col: s
     (``tie="pattern"``).
 
     Texts are de-duplicated first, so each pattern is tested once per distinct
-    string. The rule table is a curated list that is broadcast once its size
-    is checked (:func:`orderlens.sources.tables.require_small`); every text is
-    tested against it inside one task, with no shuffle of the texts.
+    string. A rule table of at most ``broadcast_max`` rows (probed with a
+    bounded count) is broadcast and every text tested against it in place.
+    Beyond that, rules with a literal run of three or more characters meet
+    the texts in an equi-join on one trigram of that run, and only the
+    remaining rules (wildcards with short literals) are broadcast; the result
+    is the same.
     """
     distinct = texts.select(text_col).where(F.col(text_col).isNotNull()).distinct()
     r = rules.select(
@@ -57,7 +79,17 @@ def rule_matches(texts: DataFrame, text_col: str, rules: DataFrame, value_col: s
         F.col(value_col).alias("_value"),
         F.length("pattern").alias("_len"),
     )
-    matched = distinct.join(F.broadcast(r), F.ilike(F.col(text_col), F.col("_pattern")), "inner")
+    matches = F.ilike(F.col(text_col), F.col("_pattern"))
+    if r.limit(broadcast_max + 1).count() <= broadcast_max:
+        matched = distinct.join(F.broadcast(r), matches, "inner")
+    else:
+        keyed = r.withColumn("_tri", _literal_trigram(F.col("_pattern")))
+        long_rules = keyed.where(F.col("_tri").isNotNull())
+        short_rules = keyed.where(F.col("_tri").isNull()).drop("_tri")
+        grams = distinct.select(text_col, F.explode(F.array_distinct(_trigrams(F.col(text_col)))).alias("_tri"))
+        by_gram = grams.join(long_rules, "_tri", "inner").drop("_tri").where(matches)
+        rest = distinct.join(F.broadcast(short_rules), matches, "inner")
+        matched = by_gram.unionByName(rest)
     if tie == "value":
         rank = F.struct((-F.col("_len")).alias("neg_len"), F.col("_value").alias("value"), F.col("_pattern").alias("pattern"))
     else:

@@ -7,14 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from orderlens.operators import enrich as ops
 from orderlens.operators.orders import dimension_values as dimension_values_op
 from orderlens.plans.base import Job, job
-from orderlens.sources.tables import require_small
-
-# Rule tables are hand-maintained lists; they are broadcast only below this size.
-MAX_RULES = 100_000
 
 
 def _rules(j: Job, name: str) -> DataFrame:
-    return require_small(j.tables.get(name), MAX_RULES, name)
+    return j.tables.get(name)
 
 
 def classify_brand(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Finance jobs: month cost of goods, profit and loss, invoices and payables.
 
 The profit and loss takes the tax rate and the cost per delivery as
-parameters (the reference configuration: 6 % and 7.00).
+parameters (by default 6 % and 7.00).
 """
 
 from __future__ import annotations

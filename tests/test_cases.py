@@ -285,3 +285,17 @@ def test_periods_of_the_report_instant():
     p = period("this_week", AS_OF)
     assert p.start == datetime(2024, 8, 26, 3, 0, tzinfo=UTC) and p.end == AS_OF
     assert period("last_month", AS_OF).start == datetime(2024, 7, 1, 3, 0, tzinfo=UTC)
+
+
+def test_rule_match_paths_agree(spark, mid_dir):
+    """The trigram equi-join used for large rule tables gives the broadcast result."""
+    from orderlens.functions.text import rule_matches
+    from orderlens.sources.tables import Tables
+
+    t = Tables(spark, mid_dir)
+    texts = t.order_book.select("address_text")
+    extra = spark.createDataFrame([("%a%", "Short"), ("%ja_dim%", "Wild")], "pattern string, region string")
+    rules = t.region_rules.unionByName(extra)
+    small = rule_matches(texts, "address_text", rules, "region", tie="pattern")
+    large = rule_matches(texts, "address_text", rules, "region", tie="pattern", broadcast_max=0)
+    assert sorted(small.collect()) == sorted(large.collect()) and small.count() > 0
