@@ -1,6 +1,6 @@
 -- Monthly cohorts by first valid order and active customers per month offset.
 WITH a AS (
-  SELECT DISTINCT store_id, customer_id, date_trunc('month', created_at::TIMESTAMP - INTERVAL 3 HOUR)::DATE AS month
+  SELECT DISTINCT store_id, customer_id, date_trunc('month', timezone('UTC', created_at) - INTERVAL 3 HOUR)::DATE AS month
   FROM order_book
   WHERE customer_id IS NOT NULL AND status <> 'canceled' AND created_at <= TIMESTAMPTZ '2024-08-27 23:00:00+00'
 ), c AS (

@@ -1,6 +1,6 @@
 -- Valid orders per local hour, all 24 hours.
 WITH c AS (
-  SELECT hour(created_at::TIMESTAMP - INTERVAL 3 HOUR) AS hour, count(*) AS n
+  SELECT hour(timezone('UTC', created_at) - INTERVAL 3 HOUR) AS hour, count(*) AS n
   FROM order_book
   WHERE status <> 'canceled'
     AND created_at >= TIMESTAMPTZ '2024-07-29 03:00:00+00' AND created_at <= TIMESTAMPTZ '2024-08-27 23:00:00+00'

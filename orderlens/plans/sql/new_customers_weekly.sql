@@ -5,5 +5,5 @@ WITH r AS (
   WHERE customer_id IS NOT NULL AND created_at <= TIMESTAMPTZ '2024-08-27 23:00:00+00'
   GROUP BY store_id, customer_id HAVING count(*) FILTER (WHERE status <> 'canceled') > 0
 )
-SELECT date_trunc('week', (first_at::TIMESTAMP - INTERVAL 3 HOUR)::DATE)::DATE AS week_start, count(*) AS customers
+SELECT date_trunc('week', (timezone('UTC', first_at) - INTERVAL 3 HOUR)::DATE)::DATE AS week_start, count(*) AS customers
 FROM r GROUP BY 1

@@ -1,6 +1,6 @@
 -- Median service minutes per local creation hour with at least five measurable orders.
 WITH m AS (
-  SELECT hour(created_at::TIMESTAMP - INTERVAL 3 HOUR) AS hour, (epoch_us(completed_at) - epoch_us(created_at)) / 60000000.0 AS minutes
+  SELECT hour(timezone('UTC', created_at) - INTERVAL 3 HOUR) AS hour, (epoch_us(completed_at) - epoch_us(created_at)) / 60000000.0 AS minutes
   FROM order_book
   WHERE status IN ('closed', 'delivered') AND completed_at > created_at
     AND created_at >= TIMESTAMPTZ '2024-06-28 23:00:00+00' AND created_at <= TIMESTAMPTZ '2024-08-27 23:00:00+00'

@@ -1,5 +1,5 @@
 -- Per store and local day: valid orders, revenue, ticket, cancellations and median service minutes.
-SELECT store_id, (created_at::TIMESTAMP - INTERVAL 3 HOUR)::DATE AS day,
+SELECT store_id, (timezone('UTC', created_at) - INTERVAL 3 HOUR)::DATE AS day,
        count(*) FILTER (WHERE status <> 'canceled') AS valid_orders,
        round(coalesce(sum(total) FILTER (WHERE status <> 'canceled'), 0), 2)::DECIMAL(12,2) AS revenue,
        -- mean total to the cent, half away from zero, in exact integer cents

@@ -10,7 +10,7 @@ WITH r AS (
 SELECT r.store_id, r.customer_id, d.name, d.phone,
        CASE WHEN regexp_full_match(d.phone, '[0-9]{11}')
             THEN '(' || d.phone[1:2] || ') ' || d.phone[3:7] || '-' || d.phone[8:11] ELSE d.phone END AS phone_display,
-       r.orders, r.spend, (r.last_at::TIMESTAMP - INTERVAL 3 HOUR)::DATE AS last_day,
+       r.orders, r.spend, (timezone('UTC', r.last_at) - INTERVAL 3 HOUR)::DATE AS last_day,
        (row_number() OVER (ORDER BY r.spend DESC, r.store_id, r.customer_id))::INT AS rank
 FROM r JOIN diners d USING (store_id, customer_id)
 ORDER BY r.spend DESC, r.store_id, r.customer_id LIMIT 15

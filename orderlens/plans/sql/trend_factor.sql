@@ -1,6 +1,6 @@
 -- Orders of the last 28 days over the 28 before, whole-day and rolling.
 WITH v AS (
-  SELECT created_at, (created_at::TIMESTAMP - INTERVAL 3 HOUR)::DATE AS d FROM order_book
+  SELECT created_at, (timezone('UTC', created_at) - INTERVAL 3 HOUR)::DATE AS d FROM order_book
   WHERE status <> 'canceled' AND created_at <= TIMESTAMPTZ '2024-08-27 23:00:00+00'
 ), c AS (
   SELECT 'days' AS basis, count(*) FILTER (WHERE d BETWEEN DATE '2024-07-30' AND DATE '2024-08-26') AS recent,

@@ -1,6 +1,6 @@
 -- Today's orders against the same weekday of the previous eight weeks up to 20:00 local.
 WITH o AS (
-  SELECT status, (created_at::TIMESTAMP - INTERVAL 3 HOUR) AS lt FROM order_book
+  SELECT status, (timezone('UTC', created_at) - INTERVAL 3 HOUR) AS lt FROM order_book
   WHERE created_at <= TIMESTAMPTZ '2024-08-27 23:00:00+00'
 ), h AS (
   SELECT lt::DATE AS d, count(*) FILTER (WHERE status <> 'canceled') AS n, count(*) FILTER (WHERE status = 'canceled') AS c

@@ -1,6 +1,6 @@
 -- Per local weekday over the rolling 60 days: orders per active date, ticket and peak hours.
 WITH w AS (
-  SELECT created_at::TIMESTAMP - INTERVAL 3 HOUR AS lt, total FROM order_book
+  SELECT timezone('UTC', created_at) - INTERVAL 3 HOUR AS lt, total FROM order_book
   WHERE status <> 'canceled'
     AND created_at >= TIMESTAMPTZ '2024-06-28 23:00:00+00' AND created_at <= TIMESTAMPTZ '2024-08-27 23:00:00+00'
 ), h AS (

@@ -1,6 +1,6 @@
 -- Valid orders and revenue per local weekday, all seven.
 WITH c AS (
-  SELECT dayofweek(created_at::TIMESTAMP - INTERVAL 3 HOUR) AS dow, count(*) AS n, sum(total) AS r
+  SELECT dayofweek(timezone('UTC', created_at) - INTERVAL 3 HOUR) AS dow, count(*) AS n, sum(total) AS r
   FROM order_book
   WHERE status <> 'canceled'
     AND created_at >= TIMESTAMPTZ '2024-07-29 03:00:00+00' AND created_at <= TIMESTAMPTZ '2024-08-27 23:00:00+00'

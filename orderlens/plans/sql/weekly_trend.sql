@@ -1,5 +1,5 @@
 -- Valid orders and revenue per local week over the rolling 84 days.
-SELECT date_trunc('week', (created_at::TIMESTAMP - INTERVAL 3 HOUR)::DATE)::DATE AS week_start, count(*) AS orders,
+SELECT date_trunc('week', (timezone('UTC', created_at) - INTERVAL 3 HOUR)::DATE)::DATE AS week_start, count(*) AS orders,
        round(sum(total), 2)::DECIMAL(12,2) AS revenue
 FROM order_book
 WHERE status <> 'canceled'
