@@ -104,3 +104,56 @@ def rebuild_order_lines_from_log(spark: SparkSession, tables_dir: str) -> DataFr
     allow_deep_recursion(spark)
     j = job(spark, tables_dir)
     return ops.rebuild_order_lines(spark, j.tables.feed_events, j.tables.stores)
+
+
+def write_rebuilt_tables(spark: SparkSession, tables_dir: str, out: str, version: int) -> dict[str, str]:
+    """Rebuild orders, order lines, options and customers from the raw log and
+    publish them together: each table is written as ``<out>/<table>/v=<version>``
+    and the set becomes current only when the commit marker is written, so a
+    reader of the last committed version never sees a mix of old and new tables.
+    """
+    from orderlens.sources import sinks
+
+    allow_deep_recursion(spark)
+    j = job(spark, tables_dir)
+    t = j.tables
+    tables = {
+        "order_book": ops.rebuild_order_book(t.feed_events, t.stores),
+        "order_lines": ops.rebuild_order_lines(spark, t.feed_events, t.stores),
+        "order_options": ops.flatten_web_options(spark, t.feed_events, t.stores).unionByName(
+            ops.flatten_pos_options(t.feed_events, t.stores)),
+        "diners": ops.build_diners(t.feed_events, t.stores),
+    }
+    for name, df in tables.items():
+        sinks.write_version(df, out, name, version)
+    sinks.commit(spark, out, version)
+    return {name: sinks.version_path(out, name, version) for name in tables}
+
+
+def ingest_feed_batch(spark: SparkSession, tables_dir: str, out: str, batch_id: int = 0) -> None:
+    """Apply the whole stored feed to the stored tables as one batch of the
+    order stream: archive, quarantine, merge orders, replace lines of touched
+    orders, recount their customers, and commit version ``batch_id``."""
+    from orderlens.streaming import orders as stream
+
+    allow_deep_recursion(spark)
+    j = job(spark, tables_dir)
+    t = j.tables
+    handle = stream.order_batch_handler(spark, out, t.stores, t.order_book, t.order_lines, t.diners, j.tz)
+    handle(t.feed_events, batch_id)
+
+
+def write_enriched_orders(spark: SparkSession, tables_dir: str, out: str, version: int) -> str:
+    """The stored orders with brand, address, region and unit from the current
+    rules, written as ``<out>/order_book/v=<version>`` and committed."""
+    from orderlens.operators.enrich import enrich_orders
+    from orderlens.sources import sinks
+
+    j = job(spark, tables_dir)
+    t = j.tables
+    enriched = enrich_orders(t.order_book, t.order_lines, t.feed_events, t.stores, t.brand_rules, t.region_rules)
+    cols = ["brand", "unit", "neighborhood", "address_text", "region", "lat", "lng"]
+    book = t.order_book.drop(*cols).join(enriched, ["store_id", "order_id"], "left").select(*t.order_book.columns)
+    sinks.write_version(book, out, "order_book", version)
+    sinks.commit(spark, out, version)
+    return sinks.version_path(out, "order_book", version)

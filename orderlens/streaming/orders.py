@@ -7,6 +7,7 @@
    the stamps of the versions that produced them, so late and out-of-order
    versions are applied by ``(received_at, event_id)`` and never dropped; no
    watermark is used, because a late cancellation must still count;
+   unusable events go to a rejects table with their reason;
 3. lines of touched web orders are rebuilt from their latest payload, kept in
    the state; POS lines are written once per sale from its earliest non-empty
    item document;
@@ -40,7 +41,7 @@ from orderlens.operators.ingest import (
     merge_versions,
 )
 from orderlens.sources import sinks
-from orderlens.sources.feed import ORDER_KEY, pos_versions, usable, v, version_order, web_versions
+from orderlens.sources.feed import ORDER_KEY, checked, pos_versions, usable, v, version_order, web_versions
 from orderlens.sources.tables import SCHEMAS
 
 # Extra state columns: the first version's customer facts and the payload of
@@ -183,6 +184,9 @@ def order_batch_handler(spark: SparkSession, out: str, stores: DataFrame, order_
             lines = sinks.read_version(spark, out, "order_lines", prev)
             din = sinks.read_version(spark, out, "diners", prev)
             docs = sinks.read_version(spark, out, "pos_item_docs", prev)
+        rejects = checked(events, stores).where(F.col("reason").isNotNull()).select(
+            "event_id", "store_id", "kind", "reason", "received_at")
+        sinks.write_version(rejects, out, "rejects", batch_id)
         new_state = apply_batch(state, events, stores)
         sinks.write_version(new_state, out, "orders", batch_id)
         new_state = sinks.read_version(spark, out, "orders", batch_id)
