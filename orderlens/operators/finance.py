@@ -18,7 +18,6 @@ from orderlens.functions.text import name_key
 from orderlens.functions.time import date_literal, local_today
 from orderlens.operators.menu import product_key
 from orderlens.operators.orders import count_if, is_valid, sum_if
-from orderlens.operators.sales import money
 
 PNL_ITEMS = ["gross_sales", "discounts", "revenue", "commissions", "tax", "cogs", "delivery", "profit"]
 

@@ -49,7 +49,7 @@ FIRST_ORD = "_first_ord"
 LAST_ORD = "_last_ord"
 
 
-def _stored_order() -> F.Column:
+def stored_order() -> F.Column:
     """Version stamp of a stored row that carries none: earlier than any event,
     so a stored row is always first seen and any event's values are later."""
     return F.struct(F.lit("1900-01-01T00:00:00Z").cast("timestamp").alias("r"), F.lit(None).cast("long").alias("e"))
@@ -76,7 +76,7 @@ def merge_versions(current: DataFrame | None, versions: DataFrame, columns: list
     if current is not None:
         cur = current
         if FIRST_ORD not in current.columns:
-            cur = current.select(*ORDER_KEY, *values, _stored_order().alias(FIRST_ORD), _stored_order().alias(LAST_ORD))
+            cur = current.select(*ORDER_KEY, *values, stored_order().alias(FIRST_ORD), stored_order().alias(LAST_ORD))
         stacked = cur.select(*ORDER_KEY, *values, FIRST_ORD, LAST_ORD).unionByName(ver)
     aggs = [
         F.min_by(F.struct(*values), F.col(FIRST_ORD)).alias("_first"),

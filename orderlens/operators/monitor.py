@@ -38,7 +38,6 @@ RULES = [
     ("slow_service", "warning"),
     ("great_day", "good"),
 ]
-STATUS_ORDER = ["critical", "warning", "good"]
 
 
 def history_dates(as_of: datetime, tz: str = DEFAULT_TZ, days: int = 56) -> list[date]:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from orderlens.config import DEFAULT_TZ
 from orderlens.functions.time import local_date
+from orderlens.sources.tables import SCHEMAS
 
 COMMITS = "_commits"
 
@@ -77,9 +78,7 @@ def append_raw_log(events: DataFrame, log_path: str, batch_id: int, tz: str = DE
 
 
 def read_raw_log(spark: SparkSession, log_path: str) -> DataFrame:
-    """All landed payloads; the batch and date folders become columns."""
-    from orderlens.sources.tables import SCHEMAS
-
+    """All landed payloads of every batch."""
     return spark.read.schema(SCHEMAS["feed_events"]).parquet(log_path)
 
 

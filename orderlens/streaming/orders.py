@@ -36,7 +36,7 @@ from orderlens.operators.ingest import (
     ORDER_COLUMNS,
     POS_MUTABLE,
     WEB_MUTABLE,
-    _stored_order,
+    stored_order,
     item_tree,
     merge_versions,
 )
@@ -80,7 +80,7 @@ def initial_state(order_book: DataFrame | None, spark: SparkSession) -> DataFram
     return order_book.select(
         *ORDER_COLUMNS, *[F.lit(None).cast("string").alias(c) for c in ("_fv_name", "_fv_phone")],
         F.lit(None).cast("decimal(12,2)").alias("_fv_total"), F.lit(None).cast("string").alias(PAYLOAD),
-        _stored_order().alias(FIRST_ORD), _stored_order().alias(LAST_ORD),
+        stored_order().alias(FIRST_ORD), stored_order().alias(LAST_ORD),
     )
 
 

@@ -54,3 +54,26 @@ def test_stream_equals_batch_after_restart(spark, t):
     assert ok, why
     lines = stream.current(spark, out, "order_lines")
     assert lines.count() > 0
+
+
+def test_heartbeat_evaluates_alerts_without_new_data(spark, small_dir):
+    """The clock query re-evaluates the monitor over the last committed state."""
+    import time
+    from datetime import datetime, timezone
+
+    from orderlens.plans import ingest as jobs
+    from orderlens.sources import sinks
+    from orderlens.streaming import alerts
+
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    jobs.ingest_feed_batch(spark, small_dir, out, 0)
+    clock = datetime(2024, 8, 27, 23, 0, tzinfo=timezone.utc)
+    q = alerts.start_heartbeat(spark, out, f"{out}/_heartbeat", every="1 second", clock=lambda: clock)
+    try:
+        deadline = time.time() + 120
+        while time.time() < deadline and not sinks.exists(spark, f"{out}/alerts/v=1000000000/_SUCCESS"):
+            time.sleep(1)
+    finally:
+        q.stop()
+    rows = spark.read.parquet(f"{out}/alerts/v=1000000000").collect()
+    assert rows and rows[0].status in ("ok", "good", "warning", "critical")
