@@ -87,7 +87,13 @@ def checked(events: DataFrame, stores: DataFrame) -> DataFrame:
 
 
 def usable(events: DataFrame, stores: DataFrame, kinds: tuple[str, ...]) -> DataFrame:
-    """Usable events of the given kinds, parsed, with ``order_id``."""
+    """Usable events of the given kinds, parsed, with ``order_id``.
+
+    Events already passed through :func:`checked` are only filtered, so a job
+    that parses a batch once can hand the checked rows to every step.
+    """
+    if "reason" in events.columns:
+        return events.where(F.col("kind").isin(*kinds) & F.col("reason").isNull())
     c = checked(events.where(F.col("kind").isin(*kinds)), stores)
     return c.where(F.col("reason").isNull())
 

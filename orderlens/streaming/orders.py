@@ -2,7 +2,8 @@
 
 ``readStream`` over the landing folder of raw events, then ``foreachBatch``:
 
-1. the batch is appended to the raw log (idempotent per batch id);
+1. the batch is appended to the raw log (idempotent per batch id) and its
+   payloads are parsed once, kept in memory for the steps below;
 2. its usable order versions are merged into the order state. State rows keep
    the stamps of the versions that produced them, so late and out-of-order
    versions are applied by ``(received_at, event_id)`` and never dropped; no
@@ -172,7 +173,8 @@ def order_batch_handler(spark: SparkSession, out: str, stores: DataFrame, order_
         if received_until is not None:
             batch = batch.where(F.col("received_at") <= ts_literal(received_until))
         sinks.append_raw_log(batch, f"{out}/raw_log", batch_id, tz)
-        events = spark.read.schema(SCHEMAS["feed_events"]).parquet(f"{out}/raw_log/batch={batch_id}")
+        raw = spark.read.schema(SCHEMAS["feed_events"]).parquet(f"{out}/raw_log/batch={batch_id}")
+        events = checked(raw, stores).persist()
         prev = sinks.last_committed(spark, out, before=batch_id)
         if prev is None:
             state = initial_state(order_book, spark)
@@ -184,7 +186,7 @@ def order_batch_handler(spark: SparkSession, out: str, stores: DataFrame, order_
             lines = sinks.read_version(spark, out, "order_lines", prev)
             din = sinks.read_version(spark, out, "diners", prev)
             docs = sinks.read_version(spark, out, "pos_item_docs", prev)
-        rejects = checked(events, stores).where(F.col("reason").isNotNull()).select(
+        rejects = events.where(F.col("reason").isNotNull()).select(
             "event_id", "store_id", "kind", "reason", "received_at")
         sinks.write_version(rejects, out, "rejects", batch_id)
         new_state = apply_batch(state, events, stores)
@@ -197,6 +199,7 @@ def order_batch_handler(spark: SparkSession, out: str, stores: DataFrame, order_
         sinks.write_version(update_lines(spark, lines, new_state, touched, new_docs), out, "order_lines", batch_id)
         sinks.write_version(update_diners(din, new_state, touched), out, "diners", batch_id)
         sinks.commit(spark, out, batch_id)
+        events.unpersist()
         if after_commit is not None:
             after_commit(batch_id)
 
