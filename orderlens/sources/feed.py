@@ -14,8 +14,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from orderlens.sources.tables import spread
+from orderlens.sources.tables import SCHEMAS, spread
 
 WEB_KINDS = ("polling", "backfill")
 POS_KINDS = ("pos", "pos_items")
@@ -183,3 +184,20 @@ def earliest_per_order(events: DataFrame) -> DataFrame:
     """The earliest event of each (store_id, order_id) by arrival."""
     w = Window.partitionBy(*ORDER_KEY).orderBy(F.col("received_at").asc(), F.col("event_id").asc())
     return events.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
+
+
+def read_feed(spark, log_path: str, kinds: tuple[str, ...] = ORDER_KINDS, start=None, end=None) -> DataFrame:
+    """Landed raw events of ``kinds`` from a raw log written by
+    :func:`orderlens.sources.sinks.append_raw_log`, optionally for local arrival
+    dates ``start`` .. ``end`` (inclusive ``datetime.date`` values).
+
+    The date bounds filter the ``received_date`` partition column, so Spark
+    lists and reads only the folders of those days.
+    """
+    schema = T.StructType(SCHEMAS["feed_events"].fields + [T.StructField("received_date", T.DateType())])
+    df = spark.read.schema(schema).parquet(log_path).where(F.col("kind").isin(*kinds))
+    if start is not None:
+        df = df.where(F.col("received_date") >= F.lit(start.isoformat()).cast("date"))
+    if end is not None:
+        df = df.where(F.col("received_date") <= F.lit(end.isoformat()).cast("date"))
+    return df.select(*SCHEMAS["feed_events"].fieldNames())

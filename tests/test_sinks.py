@@ -45,3 +45,20 @@ def test_enriched_orders_keep_every_order(spark, small_dir):
     out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     path = jobs.write_enriched_orders(spark, small_dir, out, 0)
     assert spark.read.parquet(path).count() == Tables(spark, small_dir).order_book.count()
+
+
+def test_read_feed_prunes_arrival_dates(spark, small_dir):
+    from datetime import date
+
+    from orderlens.sources.feed import read_feed
+
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    ev = Tables(spark, small_dir).feed_events
+    sinks.append_raw_log(ev, f"{out}/log", 0)
+    day = read_feed(spark, f"{out}/log", ("polling",), date(2024, 8, 1), date(2024, 8, 7))
+    plan = day._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(received_date" in plan
+    got = day.count()
+    want = sinks.with_received_date(ev).where(
+        "kind = 'polling' AND received_date BETWEEN DATE '2024-08-01' AND DATE '2024-08-07'").count()
+    assert got == want > 0
