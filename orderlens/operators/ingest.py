@@ -98,9 +98,10 @@ def ingest_web_feed(order_book: DataFrame, events: DataFrame, stores: DataFrame,
     return merge_versions(order_book.select(*ORDER_COLUMNS), versions, ORDER_COLUMNS, WEB_MUTABLE)
 
 
-def ingest_pos_feed(order_book: DataFrame, events: DataFrame, stores: DataFrame) -> DataFrame:
+def ingest_pos_feed(order_book: DataFrame, events: DataFrame, stores: DataFrame,
+                    translations: DataFrame | None = None) -> DataFrame:
     """Apply usable POS sale versions to the order book."""
-    versions = pos_versions(usable(events, stores, ("pos",)), stores)
+    versions = pos_versions(usable(events, stores, ("pos",)), stores, translations)
     return merge_versions(order_book.select(*POS_ORDER_COLUMNS), versions, POS_ORDER_COLUMNS, POS_MUTABLE)
 
 

@@ -42,9 +42,15 @@ def normalize_web_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feed.web_versions(feed.usable(j.tables.feed_events, j.tables.stores, feed.WEB_KINDS))
 
 
+def _translations(j) -> DataFrame | None:
+    """The POS code translation table when one is stored."""
+    return j.tables.code_translations if j.tables.exists("code_translations") else None
+
+
 def normalize_pos_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     j = job(spark, tables_dir)
-    return feed.pos_versions(feed.usable(j.tables.feed_events, j.tables.stores, ("pos",)), j.tables.stores)
+    return feed.pos_versions(feed.usable(j.tables.feed_events, j.tables.stores, ("pos",)), j.tables.stores,
+                             _translations(j))
 
 
 def ingest_web_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -54,7 +60,7 @@ def ingest_web_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ingest_pos_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     j = job(spark, tables_dir)
-    return ops.ingest_pos_feed(j.tables.order_book, j.tables.feed_events, j.tables.stores)
+    return ops.ingest_pos_feed(j.tables.order_book, j.tables.feed_events, j.tables.stores, _translations(j))
 
 
 def backfill_web_history(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -141,19 +141,52 @@ POS_DEFAULT_TYPE = "delivery"
 POS_DEFAULT_CHANNEL = "proprio"
 
 
-def pos_versions(events: DataFrame, stores: DataFrame) -> DataFrame:
-    """One order version per usable POS sale event, codes translated."""
+def _translated(field: str, raw: Column, translations: DataFrame | None, default: Column) -> tuple[Column, DataFrame | None]:
+    """``raw`` mapped through the rows of ``translations`` for ``field``, else ``default``."""
+    if translations is None:
+        return default, None
+    t = translations.where(F.col("field") == field).select(
+        F.col("source").alias(f"_src_{field}"), F.col("target").alias(f"_tgt_{field}")
+    )
+    return F.coalesce(F.col(f"_tgt_{field}"), default), t
+
+
+def pos_versions(events: DataFrame, stores: DataFrame, translations: DataFrame | None = None) -> DataFrame:
+    """One order version per usable POS sale event, codes translated.
+
+    ``translations`` (field, source, target) maps POS status, sale type and
+    partner codes to the shared vocabulary; codes it does not list, or all
+    codes when it is absent, follow the built-in rules (canceled flag, sale
+    type codes, lower-cased partner name).
+    """
     canceled = v("$.canceled") == "S"
     types = F.create_map(*[x for k, t in POS_ORDER_TYPES.items() for x in (F.lit(k), F.lit(t))])
     partner = F.lower(v("$.partner_sale.desc_partner_sale"))
     s = stores.select(F.col("store_id").alias("_sid"), F.col("brand").alias("_brand"), F.col("unit").alias("_unit"))
     j = events.join(s, events["store_id"] == s["_sid"], "left")
+    raw = {
+        "status": F.when(canceled, F.lit("S")).otherwise(F.lit("N")),
+        "type": F.trim(v("$.id_sale_type")),
+        "channel": v("$.partner_sale.desc_partner_sale"),
+    }
+    defaults = {
+        "status": F.when(canceled, F.lit("canceled")).otherwise(F.lit("closed")),
+        "type": F.coalesce(types[F.trim(v("$.id_sale_type"))], F.lit(POS_DEFAULT_TYPE)),
+        "channel": F.coalesce(F.nullif(partner, F.lit("")), F.lit(POS_DEFAULT_CHANNEL)),
+    }
+    out = {}
+    for field in ("status", "type", "channel"):
+        col, table = _translated(field, raw[field], translations, defaults[field])
+        if table is not None:
+            j = j.withColumn(f"_raw_{field}", raw[field])
+            j = j.join(F.broadcast(table), F.col(f"_raw_{field}") == F.col(f"_src_{field}"), "left")
+        out[field] = col
     return j.select(
         "event_id", "received_at", "store_id", "order_id",
         v("$.customer.id_customer").alias("customer_id"),
-        F.when(canceled, F.lit("canceled")).otherwise(F.lit("closed")).alias("status"),
-        F.coalesce(types[F.trim(v("$.id_sale_type"))], F.lit(POS_DEFAULT_TYPE)).alias("order_type"),
-        F.coalesce(F.nullif(partner, F.lit("")), F.lit(POS_DEFAULT_CHANNEL)).alias("channel"),
+        out["status"].alias("status"),
+        out["type"].alias("order_type"),
+        out["channel"].alias("channel"),
         money_or_zero("$.total_amount_items").alias("subtotal"),
         money_or_zero("$.delivery.delivery_fee").alias("delivery_fee"),
         money_or_zero("$.total_discount").alias("discount"),

@@ -71,6 +71,8 @@ SCHEMAS: dict[str, T.StructType] = {
     "ingredient_costs": _schema(("ingredient", S), ("unit_cost", MONEY), ("updated_at", TS)),
     "goals": _schema(("month", D), ("brand", S), ("amount", MONEY), ("updated_at", TS)),
     "pnl_config": _schema(("key", S), ("value", MONEY), ("updated_at", TS)),
+    # POS code translations: field (status, type, channel), source code, shared value.
+    "code_translations": _schema(("field", S), ("source", S), ("target", S)),
 }
 
 

@@ -299,3 +299,19 @@ def test_rule_match_paths_agree(spark, mid_dir):
     small = rule_matches(texts, "address_text", rules, "region", tie="pattern")
     large = rule_matches(texts, "address_text", rules, "region", tie="pattern", broadcast_max=0)
     assert sorted(small.collect()) == sorted(large.collect()) and small.count() > 0
+
+
+def test_pos_codes_follow_the_translation_table(spark, stores):
+    from orderlens.sources.feed import pos_versions, usable
+
+    ev = events(spark, [
+        event(1, "pos", {"id_sale": 1, "canceled": "N", "id_sale_type": "4", "partner_sale": {"desc_partner_sale": "iFood X"}}, store="p1"),
+        event(2, "pos", {"id_sale": 2, "canceled": "S", "id_sale_type": "2"}, store="p1"),
+    ])
+    tr = table(spark, "code_translations", [
+        {"field": "type", "source": "4", "target": "onsite"},
+        {"field": "channel", "source": "iFood X", "target": "app_rapido"},
+    ])
+    rows = {r.order_id: r for r in pos_versions(usable(ev, stores, ("pos",)), stores, tr).collect()}
+    assert (rows["1"].order_type, rows["1"].channel, rows["1"].status) == ("onsite", "app_rapido", "closed")
+    assert (rows["2"].order_type, rows["2"].channel, rows["2"].status) == ("takeout", "proprio", "canceled")
