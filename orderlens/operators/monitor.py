@@ -198,3 +198,80 @@ def anomaly_alerts(baselines: DataFrame) -> DataFrame:
     return row.select(F.explode_outer("_fired").alias("a"), "status").select(
         F.col("a.rule").alias("rule"), F.col("a.level").alias("level"), "status"
     )
+
+
+def last_hour_by(orders: DataFrame, as_of: datetime, by: list[str], tz: str = DEFAULT_TZ,
+                 history_days: int = 56, window_minutes: int = 60) -> DataFrame:
+    """:func:`last_hour_baseline` per group of ``by`` keys."""
+    m = _minute_now(as_of, tz)
+    days = [date_literal(x) for x in history_dates(as_of, tz, history_days)]
+    valid = orders.where(is_valid() & _history_span(as_of, tz, history_days))
+    minute = local_minute_of_day("created_at", tz)
+    tagged = valid.select(
+        *by, local_date("created_at", tz).alias("_day"),
+        (F.col("created_at") >= ts_literal(as_of - timedelta(minutes=window_minutes))).alias("_recent"),
+        (local_date("created_at", tz).isin(*days) & (minute > m - window_minutes) & (minute <= m)).alias("_slot"),
+    )
+    last = tagged.groupBy(*by).agg(count_if(F.col("_recent")).alias("last_hour"))
+    per_day = tagged.where("_slot").groupBy(*by, "_day").agg(F.count(F.lit(1)).alias("n"))
+    typical = per_day.groupBy(*by).agg(F.median("n").alias("typical"))
+    return last.join(typical, by, "left").select(*by, "last_hour", F.coalesce("typical", F.lit(0.0)).alias("typical"))
+
+
+def freshness_by(events: DataFrame, as_of: datetime, by: list[str]) -> DataFrame:
+    """:func:`feed_freshness` per group of ``by`` keys."""
+    latest = events.where(F.col("received_at") <= ts_literal(as_of)).groupBy(*by).agg(F.max("received_at").alias("_t"))
+    minutes = (F.unix_micros(ts_literal(as_of)) - F.unix_micros("_t")) / F.lit(60_000_000.0)
+    return latest.select(*by, F.round(minutes, 0).cast("long").alias("minutes"))
+
+
+def service_time_by(orders: DataFrame, as_of: datetime, by: list[str], tz: str = DEFAULT_TZ,
+                    history_days: int = 56, window_minutes: int = 60) -> DataFrame:
+    """:func:`service_time_baseline` per group of ``by`` keys."""
+    m = _minute_now(as_of, tz)
+    days = [date_literal(x) for x in history_dates(as_of, tz, history_days)]
+    today = local_today(as_of, tz)
+    start = ts_literal(local_midnight(today - timedelta(days=history_days), tz))
+    meas = orders.where(is_measurable() & (F.col("completed_at") >= start) & (F.col("completed_at") <= ts_literal(as_of)))
+    minute = local_minute_of_day("completed_at", tz)
+    now = F.col("completed_at") >= ts_literal(as_of - timedelta(minutes=window_minutes))
+    hist = local_date("completed_at", tz).isin(*days) & (minute > m - window_minutes) & (minute <= m)
+    tagged = meas.select(*by, F.when(now, F.lit("now")).when(hist, F.lit("hist")).alias("slot"),
+                         service_minutes().alias("minutes")).where(F.col("slot").isNotNull())
+    p = exact_percentiles(tagged, by + ["slot"], "minutes", [0.5])
+    is_now, is_hist = F.col("slot") == "now", F.col("slot") == "hist"
+    return p.groupBy(*by).agg(
+        F.max(F.when(is_now, F.col("p50"))).alias("now_median"),
+        F.coalesce(F.max(F.when(is_now, F.col("n"))), F.lit(0)).cast("long").alias("now_n"),
+        F.max(F.when(is_hist, F.col("p50"))).alias("service_typical"),
+        F.coalesce(F.max(F.when(is_hist, F.col("n"))), F.lit(0)).cast("long").alias("hist_n"),
+    )
+
+
+def baselines_by(orders: DataFrame, events: DataFrame, as_of: datetime, by: list[str], tz: str = DEFAULT_TZ) -> DataFrame:
+    """All baselines per group, one row per group seen in any of them; the
+    groups are few (stores), and the four small tables meet on their keys."""
+    vol = volume_baseline(orders, as_of, tz, by=by)
+    hour = last_hour_by(orders, as_of, by, tz).withColumnRenamed("typical", "hour_typical")
+    fresh = freshness_by(events, as_of, by).withColumnRenamed("minutes", "fresh_minutes")
+    svc = service_time_by(orders, as_of, by, tz)
+    j = vol.join(hour, by, "full_outer").join(fresh, by, "full_outer").join(svc, by, "full_outer")
+    return j.where(F.col(by[0]).isNotNull())
+
+
+def alerts_by(baselines: DataFrame, by: list[str]) -> DataFrame:
+    """:func:`anomaly_alerts` per group: fired rules and the group's status."""
+    cond = alert_conditions()
+    fired = F.filter(
+        F.array(*[F.when(cond[r], F.struct(F.lit(r).alias("rule"), F.lit(lvl).alias("level")))
+                  for r, lvl in RULES]),
+        lambda x: x.isNotNull(),
+    )
+    levels = F.transform(fired, lambda x: x["level"])
+    status = F.when(F.array_contains(levels, "critical"), F.lit("critical")).when(
+        F.array_contains(levels, "warning"), F.lit("warning")).when(
+        F.array_contains(levels, "good"), F.lit("good")).otherwise(F.lit("ok"))
+    row = baselines.select(*by, fired.alias("_fired"), status.alias("status"))
+    return row.select(*by, F.explode_outer("_fired").alias("a"), "status").select(
+        *by, F.col("a.rule").alias("rule"), F.col("a.level").alias("level"), "status"
+    )

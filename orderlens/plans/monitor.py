@@ -128,3 +128,10 @@ def answer_questions(spark: SparkSession, tables_dir: str) -> DataFrame:
         pace.select(F.round(F.max("a") / F.lit(float(elapsed)), 2)).scalar().alias("month_pace"),
         watch.alias("stock_watch"),
     )
+
+
+def store_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The alert rules evaluated for every store at once, with each store's status."""
+    j = job(spark, tables_dir)
+    keys = ["store_id"]
+    return ops.alerts_by(ops.baselines_by(j.tables.order_book, j.tables.feed_events, j.as_of, keys, j.tz), keys)

@@ -56,3 +56,23 @@ def test_calendar_days_start_at_local_midnight(as_of, n):
     local = p.start.astimezone(ZoneInfo(TZ))
     assert (local.hour, local.minute, local.second) == (0, 0, 0)
     assert p.start == local_midnight(as_of.astimezone(ZoneInfo(TZ)).date() - timedelta(days=n - 1), TZ)
+
+
+def test_store_alerts_equal_the_monitor_on_one_store(spark, mid_dir):
+    """Grouped baselines give, for a store, what the whole-group monitor gives
+    on that store's orders and events alone."""
+    from orderlens.config import parse_instant
+    from orderlens.operators import monitor
+    from orderlens.sources.tables import Tables
+
+    t = Tables(spark, mid_dir)
+    as_of = parse_instant("2024-08-27T23:00:00Z")
+    store = t.order_book.groupBy("store_id").count().orderBy(F.col("count").desc(), "store_id").first().store_id
+    grouped = monitor.baselines_by(t.order_book, t.feed_events, as_of, ["store_id"]).where(F.col("store_id") == store)
+    o = t.order_book.where(F.col("store_id") == store)
+    e = t.feed_events.where(F.col("store_id") == store)
+    single = monitor.baselines_row(monitor.volume_baseline(o, as_of), monitor.last_hour_baseline(o, as_of),
+                                   monitor.feed_freshness(e, as_of), monitor.service_time_baseline(o, as_of))
+    g, s = grouped.first(), single.first()
+    for col in single.columns:
+        assert g[col] == s[col], col
