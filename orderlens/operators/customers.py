@@ -30,7 +30,7 @@ from orderlens.functions.time import (
     week_start,
     whole_days_between,
 )
-from orderlens.operators.orders import count_if, is_valid, sum_if
+from orderlens.operators.orders import count_if, is_valid, sum_if, top_k
 from orderlens.operators.sales import money
 
 CUSTOMER = ["store_id", "customer_id"]
@@ -148,13 +148,6 @@ def format_phone(phone: str) -> F.Column:
     ).otherwise(p)
 
 
-def _top(df: DataFrame, k: int, order: list) -> DataFrame:
-    """The first ``k`` rows by ``order`` with their rank; a per-partition top-k
-    followed by a merge of ``k`` rows per partition."""
-    top = df.orderBy(*order).limit(k)
-    return top.withColumn("rank", F.row_number().over(Window.orderBy(*order)))
-
-
 def top_customers(rollup: DataFrame, diners: DataFrame, k: int = 15, with_phone: bool = False,
                   tz: str = DEFAULT_TZ) -> DataFrame:
     """The ``k`` customers with the largest spend, with name, phone and last local date."""
@@ -162,15 +155,20 @@ def top_customers(rollup: DataFrame, diners: DataFrame, k: int = 15, with_phone:
     if with_phone:
         d = d.where(F.length("phone") > 4)
     j = rollup.join(d, CUSTOMER, "inner")
-    top = _top(j, k, [F.col("spend").desc(), F.col("store_id"), F.col("customer_id")])
+    top = top_k(j, k, [F.col("spend").desc(), F.col("store_id"), F.col("customer_id")])
     return top.select(
         *CUSTOMER, "name", "phone", format_phone("phone").alias("phone_display"), "orders", "spend",
         local_date("last_order_at", tz).alias("last_day"), "rank",
     )
 
 
+LAPSED_DAYS_RANGE = (7, 180)
+
+
 def lapsed(rollup: DataFrame, as_of: datetime, days: int = 30) -> DataFrame:
-    """Repeat customers whose last valid order is strictly older than ``days``."""
+    """Repeat customers whose last valid order is strictly older than ``days``
+    (clamped to 7..180)."""
+    days = max(LAPSED_DAYS_RANGE[0], min(LAPSED_DAYS_RANGE[1], days))
     return rollup.where(
         (F.col("orders") >= 2) & (F.col("last_order_at") < ts_literal(as_of - timedelta(days=days)))
     )
@@ -183,7 +181,7 @@ def lapsed_customers(rollup: DataFrame, diners: DataFrame, as_of: datetime, days
     if with_phone:
         d = d.where(F.length("phone") > 4)
     j = lapsed(rollup, as_of, days).join(d, CUSTOMER, "inner")
-    top = _top(j, k, [F.col("spend").desc(), F.col("store_id"), F.col("customer_id")])
+    top = top_k(j, k, [F.col("spend").desc(), F.col("store_id"), F.col("customer_id")])
     return top.select(
         *CUSTOMER, "name", "phone", "orders", "spend",
         whole_days_between("last_order_at", ts_literal(as_of)).alias("days_absent"), "rank",

@@ -185,14 +185,23 @@ def month_invoices(invoices: DataFrame, as_of: datetime, tz: str = DEFAULT_TZ) -
     ).orderBy(F.col("issued_on").desc(), F.col("invoice_id").desc())
 
 
-def supplier_spend(invoices: DataFrame, as_of: datetime, tz: str = DEFAULT_TZ) -> DataFrame:
-    """Invoice count and spend per supplier text in the local month of ``as_of``."""
+def supplier_spend(invoices: DataFrame, as_of: datetime, tz: str = DEFAULT_TZ,
+                   suppliers: DataFrame | None = None) -> DataFrame:
+    """Invoice count and spend per supplier text in the local month of ``as_of``;
+    with a supplier table, also ``over_budget`` when the spend is above the
+    supplier's monthly amount."""
     first = local_today(as_of, tz).replace(day=1)
     last = first.replace(day=calendar.monthrange(first.year, first.month)[1])
     m = invoices.where(F.col("issued_on").between(date_literal(first), date_literal(last)))
-    return m.groupBy("supplier").agg(
+    g = m.groupBy("supplier").agg(
         F.count(F.lit(1)).alias("invoices"), F.sum("amount").cast("decimal(12,2)").alias("spend")
     )
+    if suppliers is None:
+        return g
+    budget = suppliers.select("supplier", "monthly_amount")
+    return g.join(budget, "supplier", "left").withColumn(
+        "over_budget", F.coalesce(F.col("spend") > F.col("monthly_amount"), F.lit(False))
+    ).drop("monthly_amount")
 
 
 # Weekday codes of supplier delivery days, Monday first (Python weekday order).

@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 
 from orderlens.config import NO_ADDRESS
 from orderlens.functions.text import blank_to_null
-from orderlens.operators.customers import _top
-from orderlens.operators.orders import is_valid
+from orderlens.operators.orders import is_valid, top_k
 from orderlens.operators.sales import money
 
 
@@ -39,7 +38,7 @@ def area_ranking(delivery_orders: DataFrame, by: str = "region", k: int = 25,
         F.count_distinct("store_id", "customer_id").alias("customers"),
         money(F.avg("delivery_fee")).alias("mean_fee"),
     )
-    top = _top(g, k, [F.col("orders").desc(), F.col("area")])
+    top = top_k(g, k, [F.col("orders").desc(), F.col("area")])
     share = F.try_divide(100.0 * F.col("_rev").cast("double"), F.sum("_rev").over(Window.partitionBy()).cast("double"))
     return top.select(
         "area", "orders", money("_rev").alias("revenue"), "ticket", "customers", "mean_fee",

@@ -16,8 +16,7 @@ from pyspark.sql import functions as F
 
 from orderlens.functions.text import fold, fold_literal, name_key
 from orderlens.functions.time import ts_literal, whole_days_between
-from orderlens.operators.customers import _top
-from orderlens.operators.orders import is_valid, sum_if
+from orderlens.operators.orders import is_valid, sum_if, top_k
 from orderlens.operators.sales import money
 
 ORDER = ["store_id", "order_id"]
@@ -53,16 +52,13 @@ def top_products(keyed_lines: DataFrame, k: int = 10) -> DataFrame:
         .groupBy("product_key")
         .agg(F.max("name").alias("name"), F.sum("quantity").alias("quantity"), money(F.sum("total")).alias("revenue"))
     )
-    top = _top(g, k, [F.col("quantity").desc_nulls_last(), F.col("product_key").asc_nulls_last()])
+    top = top_k(g, k, [F.col("quantity").desc_nulls_last(), F.col("product_key").asc_nulls_last()])
     return top.select("product_key", "name", "quantity", "revenue", "rank")
 
 
 def product_performance(keyed_lines: DataFrame, costs: DataFrame, excluded: DataFrame | None = None) -> DataFrame:
     """Per product with units sold: quantity, revenue, mean price and unit cost."""
-    lines = keyed_lines
-    if excluded is not None:
-        lines = lines.join(excluded.select(F.col("product").alias("product_key")), "product_key", "left_anti")
-    g = lines.groupBy("product_key").agg(
+    g = without_excluded(keyed_lines, excluded).groupBy("product_key").agg(
         F.max("name").alias("name"), F.sum("quantity").alias("quantity"), F.sum("total").alias("_rev")
     ).where(F.col("quantity") > 0)
     c = costs.select(F.col("product").alias("product_key"), "cost")
@@ -103,9 +99,19 @@ def menu_quadrant(performance: DataFrame) -> DataFrame:
     )
 
 
-def product_activity(keyed_lines: DataFrame, as_of: datetime, recent_days: int = 14) -> DataFrame:
-    """Per product: units, last order time, and units of the last and the prior
-    ``recent_days`` (the input is already narrowed to the history window)."""
+def without_excluded(keyed_lines: DataFrame, excluded: DataFrame | None) -> DataFrame:
+    """Lines whose product key is not on the exclusion list."""
+    if excluded is None:
+        return keyed_lines
+    return keyed_lines.join(excluded.select(F.col("product").alias("product_key")), "product_key", "left_anti")
+
+
+def product_activity(keyed_lines: DataFrame, as_of: datetime, recent_days: int = 14,
+                     excluded: DataFrame | None = None) -> DataFrame:
+    """Per non-excluded product: units, last order time, and units of the last
+    and the prior ``recent_days`` (the input is already narrowed to the
+    history window)."""
+    keyed_lines = without_excluded(keyed_lines, excluded)
     t = F.col("created_at")
     recent_from = ts_literal(as_of - timedelta(days=recent_days))
     prior_from = ts_literal(as_of - timedelta(days=2 * recent_days))
@@ -147,7 +153,7 @@ def uncosted_products(keyed_lines: DataFrame, costs: DataFrame, k: int = 10) ->
     g = missing.groupBy(name_key("name").alias("name_key")).agg(
         F.max("name").alias("name"), F.sum("quantity").alias("quantity")
     )
-    top = _top(g, k, [F.col("quantity").desc_nulls_last(), F.col("name_key").asc_nulls_last()])
+    top = top_k(g, k, [F.col("quantity").desc_nulls_last(), F.col("name_key").asc_nulls_last()])
     return top.select("name_key", "name", "quantity", "rank")
 
 

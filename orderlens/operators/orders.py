@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.config import MAX_SERVICE_MINUTES, MEASURABLE_STATUSES, MIN_SERVICE_MINUTES
@@ -65,3 +65,13 @@ def dimension_values(orders: DataFrame, hidden_units: tuple[str, ...] = ()) -> D
     if hidden_units:
         out = out.where(~((F.col("dimension") == "unit") & F.col("value").isin(*hidden_units)))
     return out
+
+
+def top_k(df: DataFrame, k: int, order: list) -> DataFrame:
+    """The first ``k`` rows by ``order`` with their 1-based ``rank``.
+
+    ``orderBy().limit()`` runs as a per-partition top-k and a merge of ``k``
+    rows per partition; the rank is then numbered over those ``k`` rows only.
+    """
+    top = df.orderBy(*order).limit(k)
+    return top.withColumn("rank", F.row_number().over(Window.orderBy(*order)))

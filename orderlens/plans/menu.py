@@ -34,15 +34,20 @@ def top_products(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def product_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
     j = job(spark, tables_dir)
-    return ops.product_performance(keyed_lines(j, rolling(90, j.as_of)), j.tables.product_costs)
+    return ops.product_performance(keyed_lines(j, rolling(90, j.as_of)), j.tables.product_costs, excluded(j))
 
 
 def menu_quadrant(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.menu_quadrant(product_performance(spark, tables_dir))
 
 
+def excluded(j: Job) -> DataFrame | None:
+    """The product exclusion list when one is stored."""
+    return j.tables.excluded_products if j.tables.exists("excluded_products") else None
+
+
 def _activity(j: Job) -> DataFrame:
-    return ops.product_activity(keyed_lines(j, rolling(56, j.as_of)), j.as_of)
+    return ops.product_activity(keyed_lines(j, rolling(56, j.as_of)), j.as_of, excluded=excluded(j))
 
 
 def stalled_products(spark: SparkSession, tables_dir: str) -> DataFrame:
