@@ -179,7 +179,7 @@ def pos_versions(events: DataFrame, stores: DataFrame, translations: DataFrame |
         col, table = _translated(field, raw[field], translations, defaults[field])
         if table is not None:
             j = j.withColumn(f"_raw_{field}", raw[field])
-            j = j.join(F.broadcast(table), F.col(f"_raw_{field}") == F.col(f"_src_{field}"), "left")
+            j = j.join(table, F.col(f"_raw_{field}") == F.col(f"_src_{field}"), "left")
         out[field] = col
     return j.select(
         "event_id", "received_at", "store_id", "order_id",
