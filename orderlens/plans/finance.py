@@ -42,12 +42,16 @@ def pnl_summary(spark: SparkSession, tables_dir: str, tax_pct: float = TAX_PCT,
     return ops.pnl_summary(month_orders(j), _month_cogs(j), j.tables.channel_fees, tax_pct, delivery_cost)
 
 
-def goal_pacing(spark: SparkSession, tables_dir: str, goals: DataFrame, scope: str = "all") -> DataFrame:
-    """Month-to-date pacing against ``goals`` (month, brand, amount)."""
+def goal_pacing(spark: SparkSession, tables_dir: str, goals: DataFrame, scope: str = "all",
+                unit: str | None = None) -> DataFrame:
+    """Month-to-date pacing against ``goals`` (month, brand, amount). A ``unit``
+    narrows the actual revenue but not the goal, which is set per brand."""
     j = job(spark, tables_dir)
     orders = month_orders(j)
     if scope != "all":
         orders = orders.where(orders["brand"] == scope)
+    if unit is not None:
+        orders = orders.where(orders["unit"] == unit)
     return ops.goal_pacing(orders, goals, j.as_of, scope, j.tz)
 
 
