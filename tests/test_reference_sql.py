@@ -5,11 +5,11 @@ from __future__ import annotations
 
 import pytest
 
-from orderlens.plans import customers, enrich, finance, geo, ingest, menu, monitor, operations, planning, rollups, sales
+from orderlens.plans import customers, enrich, finance, geo, ingest, menu, monitor, operations, planning, rollups, sales, streams
 from orderlens.plans.sql import available, reference_sql
 from tests.compare import duck, rows_of_duck, rows_of_spark, same_rows
 
-MODULES = [sales, customers, operations, menu, geo, finance, planning, monitor, enrich, ingest, rollups]
+MODULES = [sales, customers, operations, menu, geo, finance, planning, monitor, enrich, ingest, rollups, streams]
 
 # Jobs whose result may rightly be empty on some table sets.
 MAY_BE_EMPTY = {"top_cancel_reason", "kitchen_bottleneck"}
