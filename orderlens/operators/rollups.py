@@ -54,12 +54,19 @@ def channel_net_revenue_monthly(orders: DataFrame, fees: DataFrame, tz: str = DE
     return channel_net_revenue(o, fees, by=["store_id", "month"])
 
 
-def approx_distinct_customers(orders: DataFrame, tz: str = DEFAULT_TZ, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct customers (HyperLogLog++) and exact valid orders per
-    store and local month."""
+def approx_distinct_customers(orders: DataFrame, tz: str = DEFAULT_TZ, lg_config_k: int = 14) -> DataFrame:
+    """Approximate distinct customers and exact valid orders per store and local month.
+
+    Uses a DataSketches HLL sketch (``hll_sketch_agg``): it keeps exact hash
+    coupons while a group is small, so small groups are counted exactly, and
+    bounded registers (2^lg_config_k) for large ones, about 0.8 % error at the
+    default size. The sketches merge, so daily sketches can be stored and
+    unioned for any range with ``hll_union_agg``.
+    """
     o = orders.where(is_valid() & F.col("customer_id").isNotNull())
     return o.groupBy("store_id", month_start(local_date("created_at", tz)).alias("month")).agg(
-        F.approx_count_distinct("customer_id", rsd).alias("customers"), F.count(F.lit(1)).alias("orders")
+        F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", lg_config_k)).alias("customers"),
+        F.count(F.lit(1)).alias("orders"),
     )
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from datetime import datetime, timedelta, timezone
 from zoneinfo import ZoneInfo
 
@@ -76,3 +78,59 @@ def test_store_alerts_equal_the_monitor_on_one_store(spark, mid_dir):
     g, s = grouped.first(), single.first()
     for col in single.columns:
         assert g[col] == s[col], col
+
+
+def test_approx_distinct_customers_within_five_percent(spark, mid_dir):
+    from orderlens.plans import rollups
+
+    got = {(r.store_id, r.month): (r.customers, r.orders) for r in rollups.approx_distinct_customers(spark, mid_dir).collect()}
+    exact = (
+        rollups.job(spark, mid_dir).orders_to_date()
+        .where((F.col("status") != "canceled") & F.col("customer_id").isNotNull())
+        .withColumn("month", F.trunc(F.to_date(F.from_utc_timestamp("created_at", TZ)), "month"))
+        .groupBy("store_id", "month").agg(F.count_distinct("customer_id").alias("c"), F.count(F.lit(1)).alias("n"))
+        .collect()
+    )
+    assert exact and len(exact) == len(got)
+    for r in exact:
+        approx, orders = got[(r.store_id, r.month)]
+        assert orders == r.n and abs(approx - r.c) <= 0.05 * r.c
+
+
+def test_approx_percentiles_within_one_percent_of_rank(spark, mid_dir):
+    from orderlens.operators.orders import is_measurable, service_minutes
+    from orderlens.plans import rollups
+
+    got = {(r.store_id, r.order_type): r for r in rollups.approx_service_time_percentiles(spark, mid_dir).collect()}
+    rows = (rollups.job(spark, mid_dir).orders_to_date().where(is_measurable())
+            .select("store_id", "order_type", service_minutes().alias("m")).collect())
+    groups = {}
+    for r in rows:
+        groups.setdefault((r.store_id, r.order_type), []).append(r.m)
+    assert groups and set(groups) == set(got)
+    for key, values in groups.items():
+        values.sort()
+        n = len(values)
+        for p, value in ((0.5, got[key].p50), (0.9, got[key].p90)):
+            lo = values[max(0, math.floor((p - 0.01) * (n - 1)))]
+            hi = values[min(n - 1, math.ceil((p + 0.01) * (n - 1)))]
+            assert lo - 1e-9 <= value <= hi + 1e-9, (key, p, value, lo, hi)
+
+
+def test_payables_schedule_matches_calendar_arithmetic(spark, mid_dir):
+    from datetime import date, timedelta
+
+    from orderlens.plans import finance
+
+    codes = ["seg", "ter", "qua", "qui", "sex", "sab", "dom"]
+    today = date(2024, 8, 27)
+    order_on = today + timedelta(days=(0 - today.weekday()) % 7)
+    sched = finance.payables_schedule(spark, mid_dir).collect()
+    sup = {r.supplier: r for r in finance.suppliers(finance.job(spark, mid_dir)).collect()}
+    assert sched
+    for r in sched:
+        s = sup[r.supplier]
+        days = range(7) if s.delivery_days.strip().lower() == "todos" else [codes.index(c) for c in s.delivery_days.split(",")]
+        wait = min((d - order_on.weekday()) % 7 for d in days)
+        delivery = order_on + timedelta(days=wait)
+        assert (r.order_on, r.delivery_on, r.due_on) == (order_on, delivery, delivery + timedelta(days=s.terms_days))
