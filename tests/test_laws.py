@@ -134,3 +134,87 @@ def test_payables_schedule_matches_calendar_arithmetic(spark, mid_dir):
         wait = min((d - order_on.weekday()) % 7 for d in days)
         delivery = order_on + timedelta(days=wait)
         assert (r.order_on, r.delivery_on, r.due_on) == (order_on, delivery, delivery + timedelta(days=s.terms_days))
+
+
+def test_stock_plan_matches_brute_force(spark, mid_dir):
+    """Daily use = sum(28-day units / 28 x recipe quantity) x rolling factor; need
+    = use x 30 x 1.2; with no stock table the whole need is bought."""
+    from orderlens.functions.time import rolling
+    from orderlens.operators import menu as mn
+    from orderlens.plans import planning
+    from orderlens.plans.base import job
+
+    j = job(spark, mid_dir)
+    factor = {r.basis: r.factor for r in planning.trend_factor(spark, mid_dir).collect()}["rolling"]
+    lines = mn.product_key(j.tables.product_aliases, mn.lines_of_valid_orders(j.orders_in(rolling(28, j.as_of)), j.tables.order_lines))
+    units = {}
+    for r in lines.select("product_key", "quantity").collect():
+        if r.product_key is not None and r.quantity is not None:
+            units[r.product_key] = units.get(r.product_key, 0) + r.quantity
+    use = {}
+    for r in j.tables.recipes.collect():
+        if r.product in units:
+            key = (r.ingredient, r.uom)
+            use[key] = use.get(key, 0.0) + units[r.product] / 28 * float(r.quantity)
+    got = {(r.ingredient, r.uom): r for r in planning.stock_plan(spark, mid_dir).collect()}
+    assert got and set(got) == set(use)
+    for key, u in use.items():
+        assert abs(got[key].daily_use - round(u * factor, 3)) <= 1e-3
+        assert abs(got[key].need - round(u * factor * 30 * 1.2, 3)) <= 1e-3
+        assert got[key].buy == got[key].need
+
+
+def test_payables_concentration_groups_due_dates(spark, mid_dir):
+    from orderlens.plans import finance
+
+    sched = finance.payables_schedule(spark, mid_dir).collect()
+    conc = {r.due_on: r for r in finance.payables_concentration(spark, mid_dir).collect()}
+    by_day = {}
+    for r in sched:
+        by_day.setdefault(r.due_on, []).append(r)
+    assert set(conc) == set(by_day)
+    peak = min(by_day, key=lambda d: (-sum(x.amount for x in by_day[d]), d))
+    for d, rows in by_day.items():
+        assert conc[d].bills == len(rows) and conc[d].amount == sum(x.amount for x in rows)
+        assert conc[d].suppliers == sorted(x.supplier for x in rows)
+        assert conc[d].is_peak == (d == peak)
+        assert conc[d].peak_warning == (d == peak and len(rows) >= 2)
+
+
+def test_validation_rules(spark):
+    """Change rows made up for the test, one per rule."""
+    from datetime import date, datetime, timezone
+
+    from orderlens.operators.maintenance import CHANGE_SCHEMA, validate_changes
+
+    rows = [
+        (1, "product_costs", "  X-Burger ", "12,50", None), (2, "product_costs", "a", "-1", None),
+        (3, "channel_fees", "app", "61", None), (4, "channel_fees", "app", "60", None),
+        (5, "pnl_config", "other", "1", None), (6, "goals", " ", "100", date(2024, 8, 1)),
+        (7, "goals", "B", "100", date(2024, 7, 1)), (8, "ingredient_stock", "flour", "-3", None),
+        (9, "ingredient_suppliers", "flour", " ", None), (10, "invoices", "Sup", "0", None),
+        (11, "nowhere", "k", "1", None), (12, "product_costs", "", "1", None), (13, "invoices", "Sup", "abc", None),
+    ]
+    out = {r.change_seq: r for r in validate_changes(spark.createDataFrame(rows, CHANGE_SCHEMA),
+                                                     datetime(2024, 8, 27, 23, tzinfo=timezone.utc)).collect()}
+    assert (out[1].key, out[1].number, out[1].accepted) == ("x-burger", 12.5, True)
+    expected = {2: "out_of_range", 3: "out_of_range", 4: None, 5: "unknown_key", 6: None, 7: "wrong_month",
+                8: None, 9: "empty_supplier", 10: "out_of_range", 11: "unknown_target", 12: "empty_key", 13: "not_a_number"}
+    assert {k: out[k].reason for k in expected} == expected
+    assert out[6].key == "all"
+
+
+def test_patch_never_inserts_and_ignores_bad_numbers(spark):
+    """Supplier rows made up for the test."""
+    from decimal import Decimal
+
+    from orderlens.operators.maintenance import patch_suppliers
+
+    sup = spark.createDataFrame([("A", "seg", 10, Decimal("1.00"), None)],
+                                "supplier string, delivery_days string, terms_days int, monthly_amount decimal(12,2), category string")
+    ch = spark.createDataFrame([(1, "A", None, "trinta", "5,5", "x"), (2, "B", "ter", "7", None, None)],
+                               "change_seq long, supplier string, delivery_days string, terms_days string, monthly_amount string, category string")
+    rows = patch_suppliers(sup, ch).collect()
+    assert len(rows) == 1
+    r = rows[0]
+    assert (r.delivery_days, r.terms_days, r.monthly_amount, r.category) == ("seg", 10, Decimal("5.50"), "x")
