@@ -77,3 +77,21 @@ def test_heartbeat_evaluates_alerts_without_new_data(spark, small_dir):
         q.stop()
     rows = spark.read.parquet(f"{out}/alerts/v=1000000000").collect()
     assert rows and rows[0].status in ("ok", "good", "warning", "critical")
+
+
+def test_stream_alerts_equal_batch_monitor(spark, small_dir):
+    """The alert stream's result equals the monitor over the batch merge of the
+    events received up to the report instant."""
+    from orderlens.operators import monitor
+    from orderlens.plans import streams
+    from orderlens.plans.base import job
+    from orderlens.functions.time import ts_literal
+
+    j = job(spark, small_dir)
+    got = sorted(tuple(r) for r in streams.stream_alerts(spark, small_dir).collect())
+    received = j.tables.feed_events.where(F.col("received_at") <= ts_literal(j.as_of))
+    orders = ingest.apply_feeds(j.tables.order_book, received, j.tables.stores)
+    row = monitor.baselines_row(monitor.volume_baseline(orders, j.as_of), monitor.last_hour_baseline(orders, j.as_of),
+                                monitor.feed_freshness(received, j.as_of), monitor.service_time_baseline(orders, j.as_of))
+    want = sorted(tuple(r) for r in monitor.anomaly_alerts(row).collect())
+    assert got == want and got
