@@ -218,3 +218,18 @@ def test_patch_never_inserts_and_ignores_bad_numbers(spark):
     assert len(rows) == 1
     r = rows[0]
     assert (r.delivery_days, r.terms_days, r.monthly_amount, r.category) == ("seg", 10, Decimal("5.50"), "x")
+
+
+def test_answers_carry_their_period_figures(spark, mid_dir):
+    from orderlens.plans import customers as cust_jobs
+    from orderlens.plans import monitor as mon
+    from orderlens.plans import sales as sales_jobs
+
+    answers = mon.answer_questions(spark, mid_dir).collect()
+    periods = {r.period: r for r in sales_jobs.period_orders(spark, mid_dir).collect()}
+    lapsed = cust_jobs.lapsed_summary(spark, mid_dir).first()
+    assert answers
+    for a in answers:
+        assert a.valid_orders == periods[a.period].valid_orders
+        assert (a.lapsed_customers, a.lapsed_spend) == (lapsed.customers, lapsed.spend)
+        assert a.reply == {"lapsed": "lapsed", "goal": "goal", "stock": "stock", "help": "help"}.get(a.intent, "figures")
