@@ -100,8 +100,16 @@ class Tables:
         return self._cache[name]
 
     def exists(self, name: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+        """Whether the table is stored under the folder (optional tables)."""
+        try:
+            jvm = self.spark.sparkContext._jvm
+            conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+        except Exception:
+            try:
+                self.spark.read.parquet(self.path(name)).schema
+                return True
+            except Exception:
+                return False
         p = jvm.org.apache.hadoop.fs.Path(self.path(name))
         return p.getFileSystem(conf).exists(p)
 
@@ -121,8 +129,13 @@ def spread(df: DataFrame) -> DataFrame:
     in fewer partitions than that (a large file with one row group is read
     by one task). Scans of large tables already have more splits than cores,
     so for them this is a no-op and adds no shuffle."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        parts = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without a local SparkContext (Spark Connect) leave the scan as it is.
+        return df
+    if parts < cores:
         return df.repartition(cores)
     return df
 
