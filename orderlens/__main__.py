@@ -5,7 +5,7 @@
 
 ``<job>`` is a job name of :mod:`orderlens.plans` (for example
 ``channel_net_revenue`` or ``cohort_retention``); ``python -m orderlens --list``
-prints them. The result is written as Parquet to ``<out_dir>``.
+prints them. The result is written as Parquet to ``<out_dir>``, which must not exist yet.
 """
 
 from __future__ import annotations
@@ -55,7 +55,7 @@ def main(argv: list[str] | None = None) -> None:
         spark.conf.set(AS_OF_CONF, args.as_of)
     if args.time_zone:
         spark.conf.set(TZ_CONF, args.time_zone)
-    table[args.job](spark, args.tables_dir).write.mode("overwrite").parquet(args.out_dir)
+    table[args.job](spark, args.tables_dir).write.mode("errorifexists").parquet(args.out_dir)
 
 
 if __name__ == "__main__":

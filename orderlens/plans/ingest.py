@@ -115,7 +115,8 @@ def rebuild_order_lines_from_log(spark: SparkSession, tables_dir: str) -> DataFr
 def write_rebuilt_tables(spark: SparkSession, tables_dir: str, out: str, version: int) -> dict[str, str]:
     """Rebuild orders, order lines, options and customers from the raw log and
     publish them together: each table is written as ``<out>/<table>/v=<version>``
-    and the set becomes current only when the commit marker is written, so a
+    (in a new attempt folder) and the set becomes current only when the commit
+    marker naming that attempt is written, so a
     reader of the last committed version never sees a mix of old and new tables.
     """
     from orderlens.sources import sinks
@@ -130,10 +131,10 @@ def write_rebuilt_tables(spark: SparkSession, tables_dir: str, out: str, version
             ops.flatten_pos_options(t.feed_events, t.stores)),
         "diners": ops.build_diners(t.feed_events, t.stores),
     }
-    for name, df in tables.items():
-        sinks.write_version(df, out, name, version)
-    sinks.commit(spark, out, version)
-    return {name: sinks.version_path(out, name, version) for name in tables}
+    attempt = sinks.new_attempt()
+    paths = {name: sinks.write_version(df, out, name, version, attempt) for name, df in tables.items()}
+    sinks.commit(spark, out, version, attempt)
+    return paths
 
 
 def ingest_feed_batch(spark: SparkSession, tables_dir: str, out: str, batch_id: int = 0) -> None:
@@ -160,6 +161,7 @@ def write_enriched_orders(spark: SparkSession, tables_dir: str, out: str, versio
     enriched = enrich_orders(t.order_book, t.order_lines, t.feed_events, t.stores, t.brand_rules, t.region_rules)
     cols = ["brand", "unit", "neighborhood", "address_text", "region", "lat", "lng"]
     book = t.order_book.drop(*cols).join(enriched, ["store_id", "order_id"], "left").select(*t.order_book.columns)
-    sinks.write_version(book, out, "order_book", version)
-    sinks.commit(spark, out, version)
-    return sinks.version_path(out, "order_book", version)
+    attempt = sinks.new_attempt()
+    path = sinks.write_version(book, out, "order_book", version, attempt)
+    sinks.commit(spark, out, version, attempt)
+    return path

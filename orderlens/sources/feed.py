@@ -14,8 +14,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
+from orderlens.sources import sinks
 from orderlens.sources.tables import SCHEMAS, spread
 
 WEB_KINDS = ("polling", "backfill")
@@ -219,16 +219,22 @@ def earliest_per_order(events: DataFrame) -> DataFrame:
     return events.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
-def read_feed(spark, log_path: str, kinds: tuple[str, ...] = ORDER_KINDS, start=None, end=None) -> DataFrame:
+def read_feed(spark, log_path: str, commits_root: str, kinds: tuple[str, ...] = ORDER_KINDS, start=None,
+              end=None) -> DataFrame:
     """Landed raw events of ``kinds`` from a raw log written by
-    :func:`orderlens.sources.sinks.append_raw_log`, optionally for local arrival
-    dates ``start`` .. ``end`` (inclusive ``datetime.date`` values).
+    :func:`orderlens.sources.sinks.append_raw_log` and committed under
+    ``commits_root``, optionally for local arrival dates ``start`` .. ``end``
+    (inclusive ``datetime.date`` values).
 
     The date bounds filter the ``received_date`` partition column, so Spark
     lists and reads only the folders of those days.
     """
-    schema = T.StructType(SCHEMAS["feed_events"].fields + [T.StructField("received_date", T.DateType())])
-    df = spark.read.schema(schema).parquet(log_path).where(F.col("kind").isin(*kinds))
+    keys = [f"{b}/{a}" for b, a in sinks.committed(spark, commits_root).items()]
+    if not keys:
+        return spark.createDataFrame([], SCHEMAS["feed_events"])
+    df = spark.read.option("basePath", log_path).parquet(log_path)
+    df = df.where(F.concat_ws("/", F.col("batch").cast("string"), F.col("attempt")).isin(*keys))
+    df = df.where(F.col("kind").isin(*kinds))
     if start is not None:
         df = df.where(F.col("received_date") >= F.lit(start.isoformat()).cast("date"))
     if end is not None:

@@ -1,15 +1,20 @@
 """Sinks: the append-only raw log and versioned tables written per batch.
 
 Without a transactional table format, tables kept current by a stream are
-written as one folder per batch id, ``<table>/v=<batch>``, and a batch counts
-only once its marker ``_commits/<batch>`` exists. A replayed batch rewrites
-the same folders from the same inputs, so a restart after a failure neither
-loses nor double-counts anything, and readers never see a half-written batch.
-Each version is a written table, which also cuts the lineage between batches.
+written once per batch into a new attempt folder,
+``<root>/<table>/v=<batch>/attempt=<id>``, and a batch counts only once its
+marker ``<root>/_commits/<batch>.<attempt>`` exists. Nothing is ever
+overwritten or removed: a replayed batch writes a new attempt from the same
+inputs, and readers take one committed attempt per batch, so a restart after
+a failure neither loses nor double-counts anything and readers never see a
+half-written batch. Each version is a written table, which also cuts the
+lineage between batches.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +25,10 @@ from orderlens.sources.tables import SCHEMAS
 COMMITS = "_commits"
 
 
+def new_attempt() -> str:
+    return uuid.uuid4().hex[:16]
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -31,12 +40,25 @@ def exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
-def committed_batches(spark: SparkSession, root: str) -> list[int]:
-    """Batch ids whose commit marker exists under ``root``."""
+def committed(spark: SparkSession, root: str) -> dict[int, str]:
+    """Committed batches under ``root`` and the attempt that counts for each
+    (the smallest id when a replayed batch was committed more than once;
+    all committed attempts of a batch hold the same rows)."""
     fs, p = _fs(spark, f"{root}/{COMMITS}")
     if not fs.exists(p):
-        return []
-    return sorted(int(s.getPath().getName()) for s in fs.listStatus(p) if s.getPath().getName().isdigit())
+        return {}
+    out: dict[int, str] = {}
+    for status in fs.listStatus(p):
+        name = status.getPath().getName()
+        batch, _, attempt = name.partition(".")
+        if batch.isdigit() and attempt:
+            b = int(batch)
+            out[b] = min(out.get(b, attempt), attempt)
+    return out
+
+
+def committed_batches(spark: SparkSession, root: str) -> list[int]:
+    return sorted(committed(spark, root))
 
 
 def last_committed(spark: SparkSession, root: str, before: int | None = None) -> int | None:
@@ -44,42 +66,60 @@ def last_committed(spark: SparkSession, root: str, before: int | None = None) ->
     return ids[-1] if ids else None
 
 
-def commit(spark: SparkSession, root: str, batch_id: int) -> None:
-    fs, p = _fs(spark, f"{root}/{COMMITS}/{batch_id}")
-    fs.create(p, True).close()
+def commit(spark: SparkSession, root: str, batch_id: int, attempt: str) -> None:
+    fs, p = _fs(spark, f"{root}/{COMMITS}/{batch_id}.{attempt}")
+    fs.create(p, False).close()
+
 
+def version_path(root: str, table: str, batch_id: int, attempt: str) -> str:
+    return f"{root}/{table}/v={batch_id}/attempt={attempt}"
 
-def version_path(root: str, table: str, batch_id: int) -> str:
-    return f"{root}/{table}/v={batch_id}"
 
+def write_version(df: DataFrame, root: str, table: str, batch_id: int, attempt: str) -> str:
+    """Write one attempt of a table version; the folder must be new."""
+    path = version_path(root, table, batch_id, attempt)
+    df.write.mode("errorifexists").parquet(path)
+    return path
 
-def write_version(df: DataFrame, root: str, table: str, batch_id: int) -> None:
-    df.write.mode("overwrite").parquet(version_path(root, table, batch_id))
+
+def read_attempt(spark: SparkSession, root: str, table: str, batch_id: int, attempt: str) -> DataFrame:
+    return spark.read.parquet(version_path(root, table, batch_id, attempt))
 
 
 def read_version(spark: SparkSession, root: str, table: str, batch_id: int) -> DataFrame:
-    return spark.read.parquet(version_path(root, table, batch_id))
+    """The committed attempt of a table version."""
+    return read_attempt(spark, root, table, batch_id, committed(spark, root)[batch_id])
 
 
 def with_received_date(events: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
     return events.withColumn("received_date", local_date("received_at", tz))
 
 
-def append_raw_log(events: DataFrame, log_path: str, batch_id: int, tz: str = DEFAULT_TZ) -> None:
-    """Land one batch of payloads verbatim, partitioned by local arrival date.
+def raw_log_path(log_path: str, batch_id: int, attempt: str) -> str:
+    return f"{log_path}/batch={batch_id}/attempt={attempt}"
+
 
-    The batch goes to its own ``batch=<id>`` folder in overwrite mode: a re-run
-    batch replaces its own files and is never appended twice; earlier batches
-    are never rewritten.
-    """
-    (with_received_date(events, tz)
-     .write.mode("overwrite").partitionBy("received_date")
-     .parquet(f"{log_path}/batch={batch_id}"))
+def append_raw_log(events: DataFrame, log_path: str, batch_id: int, attempt: str, tz: str = DEFAULT_TZ) -> str:
+    """Land one batch of payloads verbatim, partitioned by local arrival date,
+    in a new attempt folder of the batch. Earlier batches are never rewritten;
+    a re-run batch lands a new attempt, and readers count one committed
+    attempt per batch."""
+    path = raw_log_path(log_path, batch_id, attempt)
+    with_received_date(events, tz).write.mode("errorifexists").partitionBy("received_date").parquet(path)
+    return path
 
 
-def read_raw_log(spark: SparkSession, log_path: str) -> DataFrame:
-    """All landed payloads of every batch."""
-    return spark.read.schema(SCHEMAS["feed_events"]).parquet(log_path)
+def read_raw_log(spark: SparkSession, log_path: str, commits_root: str) -> DataFrame:
+    """Landed payloads of the committed attempt of every batch; the batch,
+    attempt and date folders are partition columns, so the filter prunes
+    uncommitted attempts before any file is read."""
+    keys = [f"{b}/{a}" for b, a in committed(spark, commits_root).items()]
+    schema = SCHEMAS["feed_events"]
+    if not keys:
+        return spark.createDataFrame([], schema)
+    df = spark.read.option("basePath", log_path).parquet(log_path)
+    df = df.where(F.concat_ws("/", F.col("batch").cast("string"), F.col("attempt")).isin(*keys))
+    return df.select(*schema.fieldNames())
 
 
 def checkpoint_root(spark: SparkSession) -> str:

@@ -22,7 +22,7 @@ from orderlens.streaming.orders import current
 def alerts_at(spark: SparkSession, out: str, clock: datetime, tz: str = DEFAULT_TZ) -> DataFrame:
     """Alert rows over the stream's current orders and raw log at ``clock``."""
     orders = current(spark, out)
-    events = sinks.read_raw_log(spark, f"{out}/raw_log")
+    events = sinks.read_raw_log(spark, f"{out}/raw_log", out)
     row = monitor.baselines_row(
         monitor.volume_baseline(orders, clock, tz),
         monitor.last_hour_baseline(orders, clock, tz),
@@ -33,13 +33,15 @@ def alerts_at(spark: SparkSession, out: str, clock: datetime, tz: str = DEFAULT_
 
 
 def evaluate(spark: SparkSession, out: str, clock: Callable[[], datetime], tz: str = DEFAULT_TZ,
-             tick: int | None = None) -> None:
-    """Write the alerts at ``clock()`` as a new version under ``out/alerts``."""
+             tick: int | None = None) -> str | None:
+    """Write the alerts at ``clock()`` as a new folder under ``out/alerts``."""
     last = sinks.last_committed(spark, out)
     if last is None:
-        return
+        return None
     version = tick if tick is not None else last
-    alerts_at(spark, out, clock(), tz).write.mode("overwrite").parquet(f"{out}/alerts/v={version}")
+    path = f"{out}/alerts/v={version}/attempt={sinks.new_attempt()}"
+    alerts_at(spark, out, clock(), tz).write.mode("errorifexists").parquet(path)
+    return path
 
 
 def system_clock() -> datetime:

@@ -14,7 +14,8 @@
    item document;
 4. customers of touched orders are recounted from the state, each order once
    at its first version;
-5. every table is written as version ``v=<batch>`` and the batch is committed.
+5. every table is written as a new attempt of version ``v=<batch>`` and the
+   batch is committed by a marker naming that attempt.
 
 Delivery is at least once: a replayed batch recomputes the same version from
 the same previous one. Any split of the log into micro-batches gives the same
@@ -172,8 +173,9 @@ def order_batch_handler(spark: SparkSession, out: str, stores: DataFrame, order_
     def handle(batch: DataFrame, batch_id: int) -> None:
         if received_until is not None:
             batch = batch.where(F.col("received_at") <= ts_literal(received_until))
-        sinks.append_raw_log(batch, f"{out}/raw_log", batch_id, tz)
-        raw = spark.read.schema(SCHEMAS["feed_events"]).parquet(f"{out}/raw_log/batch={batch_id}")
+        attempt = sinks.new_attempt()
+        landed = sinks.append_raw_log(batch, f"{out}/raw_log", batch_id, attempt, tz)
+        raw = spark.read.schema(SCHEMAS["feed_events"]).parquet(landed)
         events = checked(raw, stores).persist()
         prev = sinks.last_committed(spark, out, before=batch_id)
         if prev is None:
@@ -188,17 +190,17 @@ def order_batch_handler(spark: SparkSession, out: str, stores: DataFrame, order_
             docs = sinks.read_version(spark, out, "pos_item_docs", prev)
         rejects = events.where(F.col("reason").isNotNull()).select(
             "event_id", "store_id", "kind", "reason", "received_at")
-        sinks.write_version(rejects, out, "rejects", batch_id)
+        sinks.write_version(rejects, out, "rejects", batch_id, attempt)
         new_state = apply_batch(state, events, stores)
-        sinks.write_version(new_state, out, "orders", batch_id)
-        new_state = sinks.read_version(spark, out, "orders", batch_id)
+        sinks.write_version(new_state, out, "orders", batch_id, attempt)
+        new_state = sinks.read_attempt(spark, out, "orders", batch_id, attempt)
         new_docs = apply_item_documents(docs, events, stores)
-        sinks.write_version(new_docs, out, "pos_item_docs", batch_id)
-        new_docs = sinks.read_version(spark, out, "pos_item_docs", batch_id)
+        sinks.write_version(new_docs, out, "pos_item_docs", batch_id, attempt)
+        new_docs = sinks.read_attempt(spark, out, "pos_item_docs", batch_id, attempt)
         touched = usable(events, stores, ("polling", "pos", "pos_items")).select(*ORDER_KEY).distinct()
-        sinks.write_version(update_lines(spark, lines, new_state, touched, new_docs), out, "order_lines", batch_id)
-        sinks.write_version(update_diners(din, new_state, touched), out, "diners", batch_id)
-        sinks.commit(spark, out, batch_id)
+        sinks.write_version(update_lines(spark, lines, new_state, touched, new_docs), out, "order_lines", batch_id, attempt)
+        sinks.write_version(update_diners(din, new_state, touched), out, "diners", batch_id, attempt)
+        sinks.commit(spark, out, batch_id, attempt)
         events.unpersist()
         if after_commit is not None:
             after_commit(batch_id)

@@ -13,12 +13,14 @@ from orderlens.sources.tables import Tables
 def test_raw_log_rerun_batch_is_not_appended_twice(spark, small_dir):
     out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     ev = Tables(spark, small_dir).feed_events
-    sinks.append_raw_log(ev, f"{out}/log", 0)
-    sinks.append_raw_log(ev, f"{out}/log", 0)
-    sinks.append_raw_log(ev.limit(10), f"{out}/log", 1)
-    log = sinks.read_raw_log(spark, f"{out}/log")
-    assert log.count() == ev.count() + 10
-    assert {"received_date", "batch"} <= set(spark.read.parquet(f"{out}/log").columns)
+    for attempt in ("a1", "a2"):
+        sinks.append_raw_log(ev, f"{out}/log", 0, attempt)
+        sinks.commit(spark, out, 0, attempt)
+    sinks.append_raw_log(ev.limit(10), f"{out}/log", 1, "b1")
+    assert sinks.read_raw_log(spark, f"{out}/log", out).count() == ev.count()
+    sinks.commit(spark, out, 1, "b1")
+    assert sinks.read_raw_log(spark, f"{out}/log", out).count() == ev.count() + 10
+    assert {"received_date", "batch", "attempt"} <= set(spark.read.parquet(f"{out}/log").columns)
 
 
 def test_rebuilt_tables_are_committed_together(spark, small_dir):
@@ -54,10 +56,11 @@ def test_read_feed_prunes_arrival_dates(spark, small_dir):
 
     out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     ev = Tables(spark, small_dir).feed_events
-    sinks.append_raw_log(ev, f"{out}/log", 0)
-    day = read_feed(spark, f"{out}/log", ("polling",), date(2024, 8, 1), date(2024, 8, 7))
+    sinks.append_raw_log(ev, f"{out}/log", 0, "a1")
+    sinks.commit(spark, out, 0, "a1")
+    day = read_feed(spark, f"{out}/log", out, ("polling",), date(2024, 8, 1), date(2024, 8, 7))
     plan = day._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters: [isnotnull(received_date" in plan
+    assert "received_date" in plan.split("PartitionFilters: [", 1)[1].split("]", 1)[0]
     got = day.count()
     want = sinks.with_received_date(ev).where(
         "kind = 'polling' AND received_date BETWEEN DATE '2024-08-01' AND DATE '2024-08-07'").count()

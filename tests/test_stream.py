@@ -3,6 +3,7 @@ after a stop and a restart from its checkpoint."""
 
 from __future__ import annotations
 
+import glob
 import shutil
 import tempfile
 
@@ -62,7 +63,6 @@ def test_heartbeat_evaluates_alerts_without_new_data(spark, small_dir):
     from datetime import datetime, timezone
 
     from orderlens.plans import ingest as jobs
-    from orderlens.sources import sinks
     from orderlens.streaming import alerts
 
     out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
@@ -71,7 +71,7 @@ def test_heartbeat_evaluates_alerts_without_new_data(spark, small_dir):
     q = alerts.start_heartbeat(spark, out, f"{out}/_heartbeat", every="1 second", clock=lambda: clock)
     try:
         deadline = time.time() + 120
-        while time.time() < deadline and not sinks.exists(spark, f"{out}/alerts/v=1000000000/_SUCCESS"):
+        while time.time() < deadline and not glob.glob(f"{out}/alerts/v=1000000000/attempt=*/_SUCCESS"):
             time.sleep(1)
     finally:
         q.stop()
