@@ -55,6 +55,15 @@ def _trigrams(text: F.Column) -> F.Column:
     return F.transform(F.sequence(F.lit(1), F.greatest(F.length(t) - 2, F.lit(1))), lambda i: F.substring(t, i, 3))
 
 
+def like_rule(text: Column, pattern: Column) -> Column:
+    """``text ILIKE pattern``, with ``%literal%`` patterns (no other wildcard
+    or escape) tested as a plain substring of the lower-cased text, so the
+    common rule shape needs no per-row pattern compilation."""
+    plain = pattern.rlike(r"^%[^%_\\]*%$")
+    inner = F.lower(F.substring(pattern, F.lit(2), F.length(pattern) - 2))
+    return F.when(plain, F.contains(F.lower(text), inner)).otherwise(F.ilike(text, pattern))
+
+
 def rule_matches(texts: DataFrame, text_col: str, rules: DataFrame, value_col: str,
                  tie: str = "value", broadcast_max: int = BROADCAST_RULES) -> DataFrame:
     """Match distinct texts against LIKE pattern rules, ignoring case.
@@ -79,7 +88,7 @@ def rule_matches(texts: DataFrame, text_col: str, rules: DataFrame, value_col: s
         F.col(value_col).alias("_value"),
         F.length("pattern").alias("_len"),
     )
-    matches = F.ilike(F.col(text_col), F.col("_pattern"))
+    matches = like_rule(F.col(text_col), F.col("_pattern"))
     if r.limit(broadcast_max + 1).count() <= broadcast_max:
         matched = distinct.join(F.broadcast(r), matches, "inner")
     else:
