@@ -64,7 +64,7 @@ def extract_address(orders: DataFrame, events: DataFrame, stores: DataFrame) ->
     A field that does not parse becomes NULL on its own; the order is kept.
     """
     ev = usable(events, stores, WEB_KINDS).withColumn("_addr", F.try_variant_get("doc", "$.delivery_address", "variant"))
-    with_addr = ev.where(F.schema_of_variant("_addr").startswith("OBJECT"))
+    with_addr = ev.where(F.try_variant_get("_addr", "$", "map<string,variant>").isNotNull())
     latest = latest_per_order(with_addr).join(orders.select(*ORDER_KEY), ORDER_KEY, "left_semi")
     parts = [v(f"$.{p}", "string", "_addr") for p in ("street", "complement", "reference", "neighborhood")]
     return latest.select(
