@@ -179,8 +179,8 @@ def _keyword_label(q: Column, rules: list[tuple[list[str], str]], default: str)
 
 def _present_object(c: Column) -> Column:
     """The VARIANT object, or NULL when it is missing, not an object, or empty."""
-    s = F.schema_of_variant(c)
-    return F.when(s.startswith("OBJECT<") & (s != "OBJECT<>"), c)
+    fields = F.try_variant_get(c, "$", "map<string,variant>")
+    return F.when(F.size(fields) > 0, c)
 
 
 def route_questions(events: DataFrame, group: str, owners: list[str]) -> DataFrame:
