@@ -150,17 +150,19 @@ def top_cancel_reason(orders: DataFrame, as_of: datetime, tz: str = DEFAULT_TZ,
 
 
 def baselines_row(volume: DataFrame, last_hour: DataFrame, freshness: DataFrame, service: DataFrame) -> DataFrame:
-    """The four one-row baselines side by side, via scalar subqueries."""
-    volume_cols = ["today_valid", "today_canceled", "typical", "typical_canceled", "samples"]
-    out = [volume.select(F.max(c)).scalar().alias(c) for c in volume_cols]
-    out += [last_hour.select(F.max("last_hour")).scalar().alias("last_hour"),
-            last_hour.select(F.max("typical")).scalar().alias("hour_typical"),
-            freshness.select(F.max("minutes")).scalar().alias("fresh_minutes"),
-            service.select(F.max("now_median")).scalar().alias("now_median"),
-            service.select(F.max("now_n")).scalar().alias("now_n"),
-            service.select(F.max("typical")).scalar().alias("service_typical"),
-            service.select(F.max("hist_n")).scalar().alias("hist_n")]
-    return volume.sparkSession.range(1).select(*out)
+    """The four one-row baselines side by side: each is packed into one struct
+    by a single scalar subquery, so every baseline runs once."""
+    parts = {
+        "v": (volume, ["today_valid", "today_canceled", "typical", "typical_canceled", "samples"], {}),
+        "h": (last_hour, ["last_hour", "typical"], {"typical": "hour_typical"}),
+        "f": (freshness, ["minutes"], {"minutes": "fresh_minutes"}),
+        "s": (service, ["now_median", "now_n", "typical", "hist_n"], {"typical": "service_typical"}),
+    }
+    packed = [df.select(F.struct(*cols)).scalar().alias(tag) for tag, (df, cols, _) in parts.items()]
+    row = volume.sparkSession.range(1).select(*packed)
+    return row.select(*[
+        F.col(f"{tag}.{c}").alias(rename.get(c, c)) for tag, (_, cols, rename) in parts.items() for c in cols
+    ])
 
 
 def alert_conditions() -> dict[str, Column]:
