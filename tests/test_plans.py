@@ -39,3 +39,23 @@ def test_scan_reads_only_needed_columns(spark, mid_dir):
     text = plan(sales.payment_mix(spark, mid_dir))
     schema_line = [ln for ln in text.splitlines() if "ReadSchema" in ln][0]
     assert "payment_method" in schema_line and "address_text" not in schema_line
+
+
+def _all_jobs():
+    import inspect
+
+    from orderlens.plans import ingest
+
+    out = []
+    for m in (sales, customers, operations, menu, geo, finance, planning, monitor, enrich, ingest, rollups):
+        for name, fn in inspect.getmembers(m, inspect.isfunction):
+            params = [p for p in inspect.signature(fn).parameters.values() if p.default is inspect.Parameter.empty]
+            if fn.__module__ == m.__name__ and not name.startswith("_") and [p.name for p in params] == ["spark", "tables_dir"]:
+                out.append(fn)
+    return out
+
+
+@pytest.mark.parametrize("job", _all_jobs(), ids=lambda j: f"{j.__module__.split('.')[-1]}.{j.__name__}")
+def test_no_cartesian_products(spark, small_dir, job):
+    text = plan(job(spark, small_dir))
+    assert "CartesianProduct" not in text, job.__name__
