@@ -59,3 +59,10 @@ def _all_jobs():
 def test_no_cartesian_products(spark, small_dir, job):
     text = plan(job(spark, small_dir))
     assert "CartesianProduct" not in text, job.__name__
+
+
+@pytest.mark.parametrize("job", _all_jobs(), ids=lambda j: f"{j.__module__.split('.')[-1]}.{j.__name__}")
+def test_every_job_stays_in_the_jvm(spark, small_dir, job):
+    text = plan(job(spark, small_dir))
+    for node in ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "FlatMapGroupsInPandas", "MapInPandas"):
+        assert node not in text, f"{job.__name__} evaluates Python: {node}"
