@@ -63,8 +63,9 @@ def merge_versions(current: DataFrame | None, versions: DataFrame, columns: list
     which take the latest version's values. A new order takes every column
     from its first version, then the ``mutable`` ones from the latest.
 
-    Stored rows and versions are stacked and reduced in one aggregation per
-    key: ``min_by`` over the first-seen stamp and ``max_by`` over the latest
+    Stored rows the versions do not touch pass through unchanged (an anti-join
+    on the batch's keys); the touched ones and the versions are stacked and
+    reduced in one aggregation per key: ``min_by`` over the first-seen stamp and ``max_by`` over the latest
     stamp. Stored rows may carry the stamps of the versions that produced them
     (``_first_ord``, ``_last_ord``, kept with ``keep_order=True``), so applying
     batches one after another equals applying them all at once, in any split
@@ -73,11 +74,16 @@ def merge_versions(current: DataFrame | None, versions: DataFrame, columns: list
     values = [c for c in columns if c not in ORDER_KEY]
     ver = versions.select(*ORDER_KEY, *values, version_order().alias(FIRST_ORD), version_order().alias(LAST_ORD))
     stacked = ver
+    untouched = None
     if current is not None:
         cur = current
         if FIRST_ORD not in current.columns:
             cur = current.select(*ORDER_KEY, *values, stored_order().alias(FIRST_ORD), stored_order().alias(LAST_ORD))
-        stacked = cur.select(*ORDER_KEY, *values, FIRST_ORD, LAST_ORD).unionByName(ver)
+        cur = cur.select(*ORDER_KEY, *values, FIRST_ORD, LAST_ORD)
+        # Only stored orders that the versions touch are re-aggregated; the rest pass through.
+        keys = ver.select(*ORDER_KEY).distinct()
+        untouched = cur.join(keys, ORDER_KEY, "left_anti")
+        stacked = cur.join(keys, ORDER_KEY, "left_semi").unionByName(ver)
     aggs = [
         F.min_by(F.struct(*values), F.col(FIRST_ORD)).alias("_first"),
         F.min(FIRST_ORD).alias(FIRST_ORD),
@@ -88,7 +94,10 @@ def merge_versions(current: DataFrame | None, versions: DataFrame, columns: list
     merged = stacked.groupBy(*ORDER_KEY).agg(*aggs)
     cols = [F.col(f"_last.{c}" if c in mutable else f"_first.{c}").alias(c) for c in values]
     extra = [FIRST_ORD, LAST_ORD] if keep_order else []
-    return merged.select(*ORDER_KEY, *cols, *extra)
+    out = merged.select(*ORDER_KEY, *cols, *extra)
+    if untouched is not None:
+        out = out.unionByName(untouched.select(*ORDER_KEY, *values, *extra))
+    return out
 
 
 def ingest_web_feed(order_book: DataFrame, events: DataFrame, stores: DataFrame,
