@@ -82,13 +82,3 @@ def exact_percentiles(df: DataFrame, keys: list[str], value: str, probs: list[fl
         *[F.max(F.when(F.col("q") == i, F.col("val"))).alias(_label(p)) for i, p in enumerate(probs)]
     )
     return out
-
-
-def in_memory_percentiles(df: DataFrame, keys: list[str], value: str, probs: list[float]) -> DataFrame:
-    """The same result with Spark's ``percentile`` aggregate, for groups known
-    to be small (one store's day, one customer)."""
-    p = F.percentile(F.col(value).cast("double"), F.lit(probs) if len(probs) > 1 else F.lit(probs[0]))
-    agg = df.where(F.col(value).isNotNull()).groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), p.alias("_p"))
-    if len(probs) == 1:
-        return agg.select(*keys, "n", F.col("_p").alias(_label(probs[0])))
-    return agg.select(*keys, "n", *[F.col("_p")[i].alias(_label(p)) for i, p in enumerate(probs)])

@@ -128,7 +128,3 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         raise ValueError("spark.checkpoint.dir is not set; stream jobs need a shared folder for their state")
     return root.rstrip("/")
-
-
-def distinct_keys(df: DataFrame, keys: list[str]) -> DataFrame:
-    return df.select(*keys).where(F.col(keys[0]).isNotNull()).distinct()

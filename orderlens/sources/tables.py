@@ -138,15 +138,3 @@ def spread(df: DataFrame) -> DataFrame:
     if parts < cores:
         return df.repartition(cores)
     return df
-
-
-def require_small(df: DataFrame, max_rows: int, what: str) -> DataFrame:
-    """Check that a lookup table to be broadcast has at most ``max_rows`` rows.
-
-    Runs ``limit(max_rows + 1).count()``, which stops reading once the bound
-    is exceeded, and raises instead of broadcasting an unbounded table.
-    """
-    n = df.limit(max_rows + 1).count()
-    if n > max_rows:
-        raise ValueError(f"{what} has more than {max_rows} rows; too large to broadcast")
-    return df
