@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from orderlens.llm.text import checkpointed, text_version, whole, words
 
 #: Documents settled in one group, and left-over documents that meet in one group.
-GROUP_ROWS = 20_000
+GROUP_ROWS = 4_000
 UNIT = "source string, doc_id long, version int, size long, repeats long, rate double, share double, copies int, part long"
 
 

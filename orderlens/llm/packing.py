@@ -9,6 +9,7 @@ first, and those that use what is plentiful.
 from __future__ import annotations
 
 import functools
+import re
 import zlib
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -22,8 +23,8 @@ from pyspark.sql import functions as F
 
 #: Sequences' worth of pieces that are packed together, and that stay for the next pieces.
 POOL, REST = 192, 64
-#: Words of which the ids are remembered, and new words encoded at a time.
-REMEMBERED, WORDS_AT_ONCE = 600_000, 5_000
+#: Words of which the ids are remembered; up to as many earlier ones are, too.
+REMEMBERED = 400_000
 ID_BYTES = 4
 PIECE = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, loss_tokens long, "
          "sequence_id long, offset long, sequence_length long")
@@ -61,25 +62,62 @@ class Piece(NamedTuple):
                 self._replace(ids=self.ids[at * ID_BYTES:], start=self.start + at))
 
 
-@functools.lru_cache(maxsize=2)
-def _loaded(tokenizer: str) -> tuple[tokenizers.Tokenizer, dict[str, bytes]]:
-    """The tokenizer and the ids of words seen so far, once per worker process."""
-    return tokenizers.Tokenizer.from_str(tokenizer), {}
-
-
-def encode(texts: list[str | None], tokenizer: str) -> list[bytes]:
-    """Ids of each text, without special tokens added. The tokenizer must split at
-    white space and drop it, so every word is encoded once and remembered."""
-    model, known = _loaded(tokenizer)
-    split = [(t or "").replace("\n", " ").split(" ") for t in texts]
-    if len(known) > REMEMBERED:
-        known.clear()
-    new = list({w for s in split for w in s} - known.keys())
-    for i in range(0, len(new), WORDS_AT_ONCE):
-        part = new[i:i + WORDS_AT_ONCE]
-        known.update((w, np.array(e.ids, dtype="<u4").tobytes())
-                     for w, e in zip(part, model.encode_batch_fast(part, add_special_tokens=False)))
-    return [b"".join(map(known.__getitem__, s)) for s in split]
+class WordIds(dict):
+    """Ids of words (little-endian unsigned 32-bit), worked out when first asked for. The
+    tokenizer must split at white space and drop it.
+
+    Plain words, Latin letters and then perhaps punctuation, go straight to the BPE model
+    in the form that a lower-casing byte-level tokenizer gives them, which is much
+    quicker than its own normaliser. Probes tell whether the tokenizer is of that kind."""
+
+    PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]*)")
+    PROBES = ("Hello,", "ÀÉÎõü.", "word", "Straße?!", "A")
+
+    def __init__(self, source: str):
+        self.library = tokenizers.Tokenizer.from_str(source)
+        self.earlier: dict[str, bytes] = {}
+        # Byte-level models write bytes that are no visible Latin-1 character as 256, 257, ...
+        visible = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+        hidden = iter(range(256, 512))
+        signs = [chr(b if b in visible else next(hidden)) for b in range(256)]
+        self.letters = {c: "".join(signs[b] for b in chr(c).encode()) for c in range(0x80, 0x100)}
+        self.direct = all(self._plain(self.PLAIN.fullmatch(w)) == self._encoded(w) for w in self.PROBES)
+
+    def __missing__(self, word: str) -> bytes:
+        ids = self.earlier.pop(word, None)
+        if ids is None:
+            plain = self.PLAIN.fullmatch(word) if self.direct else None
+            ids = self._plain(plain) if plain else self._encoded(word)
+        self[word] = ids
+        return ids
+
+    def _encoded(self, word: str) -> bytes:
+        return np.array(self.library.encode(word, add_special_tokens=False).ids, dtype="<u4").tobytes()
+
+    def _plain(self, word: re.Match) -> bytes:
+        letters, marks = word[1].lower(), word[2]
+        tokens = self.library.model.tokenize(letters if letters.isascii() else letters.translate(self.letters))
+        if marks:
+            tokens += self.library.model.tokenize(marks)
+        return b"".join([t.id.to_bytes(ID_BYTES, "little") for t in tokens])
+
+    def forget_rare(self) -> None:
+        """Bounds the memory: once full, only words that are asked for again stay."""
+        if len(self) > REMEMBERED:
+            self.earlier = dict(self)
+            self.clear()
+
+
+#: One per worker process.
+_loaded = functools.lru_cache(maxsize=2)(WordIds)
+
+
+def encode(texts: list[str | None], tokenizer: str) -> Iterator[bytes]:
+    """Ids of each text, without special tokens added."""
+    words = _loaded(tokenizer)
+    for text in texts:
+        words.forget_rare()
+        yield b"".join(map(words.__getitem__, (text or "").replace("\n", " ").split(" ")))
 
 
 def fill(pool: list[Piece], limits: Limits, until: int) -> Iterator[list[Piece]]:
