@@ -36,23 +36,33 @@ def blank_to_null(c: str | Column) -> Column:
     return F.when(t != "", t)
 
 
-# Rule tables up to this many rows are broadcast; larger ones are matched
-# through an equi-join on a trigram that every matching text must contain.
-BROADCAST_RULES = 10_000
+# Stand-ins for escaped wildcards and backslashes while a LIKE pattern is cut at its wildcards.
+ESCAPED = {"\\\\": "\ue000", "\\%": "\ue001", "\\_": "\ue002"}
+GRAM = 3
 
 
-def _literal_trigram(pattern: F.Column) -> F.Column:
-    """First trigram of the longest literal run of a LIKE pattern (lower case),
-    or NULL when no run has three characters. Any text matching the pattern
-    contains every literal run, so it contains this trigram."""
-    runs = F.split(F.lower(pattern), r"[%_]")
+def _literal_grams(pattern: Column) -> Column:
+    """Trigrams of the literal runs of a LIKE pattern in lower case. A pattern without a run
+    of three characters gives its longest run. Every matching text contains each of them."""
+    marked = F.lower(pattern)
+    for escaped, mark in ESCAPED.items():
+        marked = F.replace(marked, F.lit(escaped), F.lit(mark))
+
+    def restored(run: Column) -> Column:
+        for escaped, mark in ESCAPED.items():
+            run = F.replace(run, F.lit(mark), F.lit(escaped[1]))
+        return run
+
+    runs = F.transform(F.split(marked, r"[%_]"), restored)
     longest = F.aggregate(runs, F.lit(""), lambda acc, r: F.when(F.length(r) > F.length(acc), r).otherwise(acc))
-    return F.when(F.length(longest) >= 3, F.substring(longest, 1, 3))
+    grams = F.flatten(F.transform(F.filter(runs, lambda r: F.length(r) >= GRAM), lambda r: _grams(r, GRAM)))
+    return F.when(F.size(grams) > 0, F.array_distinct(grams)).otherwise(F.array(longest))
 
 
-def _trigrams(text: F.Column) -> F.Column:
-    t = F.lower(text)
-    return F.transform(F.sequence(F.lit(1), F.greatest(F.length(t) - 2, F.lit(1))), lambda i: F.substring(t, i, 3))
+def _grams(text: Column, size: int) -> Column:
+    """All runs of ``size`` neighbouring characters; the whole text if it is shorter."""
+    return F.transform(F.sequence(F.lit(1), F.greatest(F.length(text) - (size - 1), F.lit(1))),
+                       lambda i: F.substring(text, i, F.lit(size)))
 
 
 def like_rule(text: Column, pattern: Column) -> Column:
@@ -64,8 +74,7 @@ def like_rule(text: Column, pattern: Column) -> Column:
     return F.when(plain, F.contains(F.lower(text), inner)).otherwise(F.ilike(text, pattern))
 
 
-def rule_matches(texts: DataFrame, text_col: str, rules: DataFrame, value_col: str,
-                 tie: str = "value", broadcast_max: int = BROADCAST_RULES) -> DataFrame:
+def rule_matches(texts: DataFrame, text_col: str, rules: DataFrame, value_col: str, tie: str = "value") -> DataFrame:
     """Match distinct texts against LIKE pattern rules, ignoring case.
 
     ``rules`` holds ``pattern`` and ``value_col``. For every text matching at
@@ -75,30 +84,23 @@ def rule_matches(texts: DataFrame, text_col: str, rules: DataFrame, value_col: s
     (``tie="pattern"``).
 
     Texts are de-duplicated first, so each pattern is tested once per distinct
-    string. A rule table of at most ``broadcast_max`` rows (probed with a
-    bounded count) is broadcast and every text tested against it in place.
-    Beyond that, rules with a literal run of three or more characters meet
-    the texts in an equi-join on one trigram of that run, and only the
-    remaining rules (wildcards with short literals) are broadcast; the result
-    is the same.
+    string. Rules meet only texts that share a piece of their literal text, in an
+    equi-join on the piece that the fewest texts contain, so that a word most texts
+    have brings no rule and text together.
     """
     distinct = texts.select(text_col).where(F.col(text_col).isNotNull()).distinct()
+    low = F.lower(F.col(text_col))
+    pieces = F.array_distinct(F.concat(F.array(F.lit("")), *(_grams(low, n) for n in range(1, GRAM + 1))))
+    grams = distinct.select(text_col, F.explode(pieces).alias("_gram"))
     r = rules.select(
         F.col("pattern").alias("_pattern"),
         F.col(value_col).alias("_value"),
         F.length("pattern").alias("_len"),
     )
-    matches = like_rule(F.col(text_col), F.col("_pattern"))
-    if r.limit(broadcast_max + 1).count() <= broadcast_max:
-        matched = distinct.join(F.broadcast(r), matches, "inner")
-    else:
-        keyed = r.withColumn("_tri", _literal_trigram(F.col("_pattern")))
-        long_rules = keyed.where(F.col("_tri").isNotNull())
-        short_rules = keyed.where(F.col("_tri").isNull()).drop("_tri")
-        grams = distinct.select(text_col, F.explode(F.array_distinct(_trigrams(F.col(text_col)))).alias("_tri"))
-        by_gram = grams.join(long_rules, "_tri", "inner").drop("_tri").where(matches)
-        rest = distinct.join(F.broadcast(short_rules), matches, "inner")
-        matched = by_gram.unionByName(rest)
+    held = grams.groupBy("_gram").agg(F.count("*").alias("_texts"))
+    keyed = (r.withColumn("_gram", F.explode(_literal_grams(F.col("_pattern")))).join(held, "_gram")
+             .groupBy("_pattern", "_value", "_len").agg(F.min_by("_gram", F.struct("_texts", "_gram")).alias("_gram")))
+    matched = grams.join(keyed, "_gram").drop("_gram").where(like_rule(F.col(text_col), F.col("_pattern")))
     if tie == "value":
         rank = F.struct((-F.col("_len")).alias("neg_len"), F.col("_value").alias("value"), F.col("_pattern").alias("pattern"))
     else:

@@ -192,7 +192,7 @@ def build_diners(events: DataFrame, stores: DataFrame) -> DataFrame:
         F.min("created_at").alias("first_order_at"),
         F.max("created_at").alias("last_order_at"),
         F.count(F.lit(1)).alias("order_count"),
-        F.sum("total").cast("decimal(12,2)").alias("total_spent"),
+        F.sum("total").try_cast("decimal(12,2)").alias("total_spent"),
     )
 
 
@@ -285,7 +285,7 @@ def flatten_pos_items(events: DataFrame, stores: DataFrame) -> DataFrame:
         v("$.desc_sale_item", "string", "item").alias("name"),
         F.lit(None).cast("string").alias("category"),
         qty.alias("quantity"), price.alias("unit_price"),
-        (qty * price).cast("decimal(12,2)").alias("total"),
+        (qty * price).try_cast("decimal(12,2)").alias("total"),
     )
 
 

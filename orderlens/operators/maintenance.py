@@ -24,8 +24,10 @@ PNL_KEYS = ("tax_pct", "delivery_cost")
 
 
 def parse_number(text: Column) -> Column:
-    """A number typed by a person: outer spaces and a decimal comma allowed."""
-    return F.regexp_replace(F.trim(text), ",", ".").try_cast("double")
+    """A number typed by a person: outer spaces and a decimal comma allowed. Texts such
+    as ``NaN`` or ``Infinity`` are no numbers."""
+    number = F.regexp_replace(F.trim(text), ",", ".").try_cast("double")
+    return F.when(F.abs(number) < float("inf"), number)
 
 
 def validate_changes(changes: DataFrame, as_of: datetime, tz: str = DEFAULT_TZ) -> DataFrame:
@@ -102,7 +104,8 @@ def upsert_invoices(invoices: DataFrame, changes: DataFrame, as_of: datetime) ->
     """Upsert invoices on supplier and number as exact text, keeping the id.
 
     A NULL number never matches (plain equality, not null-safe), so such an
-    invoice is always appended. New invoices get ids above the current maximum
+    invoice is always appended. Of several changes for one new supplier and number
+    the last one counts. New invoices get ids above the current maximum
     and ``registered_at`` = ``as_of``. The ids are numbered over the change
     set, which is a bounded batch of edits.
     """
@@ -118,6 +121,8 @@ def upsert_invoices(invoices: DataFrame, changes: DataFrame, as_of: datetime) ->
     unmatched = ch.alias("c").join(
         inv, (F.col("c.supplier") == F.col("i.supplier")) & (F.col("c.number") == F.col("i.number")), "left_anti"
     )
+    numbered = F.col("number").isNotNull()
+    unmatched = last_change(unmatched.where(numbered), ["supplier", "number"], "_seq").unionByName(unmatched.where(~numbered))
     top = invoices.select(F.coalesce(F.max("invoice_id"), F.lit(0))).scalar()
     new = unmatched.withColumn("_n", F.row_number().over(Window.orderBy("_seq"))).select(
         (top + F.col("_n")).cast("long").alias("invoice_id"), "supplier", "number", "issued_on", "amount", "due_on",
@@ -140,7 +145,7 @@ def patch_suppliers(suppliers: DataFrame, changes: DataFrame) -> DataFrame:
     cols = []
     for col in suppliers.columns:
         if col in SUPPLIER_NUMBERS:
-            cols.append(F.coalesce(parse_number(F.col(f"_c_{col}")).cast(SUPPLIER_NUMBERS[col]), F.col(col)).alias(col))
+            cols.append(F.coalesce(parse_number(F.col(f"_c_{col}")).try_cast(SUPPLIER_NUMBERS[col]), F.col(col)).alias(col))
         elif col in SUPPLIER_TEXTS:
             cols.append(F.coalesce(F.nullif(F.trim(F.col(f"_c_{col}")), F.lit("")), F.col(col)).alias(col))
         else:

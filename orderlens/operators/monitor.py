@@ -27,7 +27,7 @@ from orderlens.functions.time import (
     local_today,
     ts_literal,
 )
-from orderlens.operators.orders import count_if, is_canceled, is_measurable, is_valid, service_minutes
+from orderlens.operators.orders import MAX_SERVICE_MINUTES, count_if, is_canceled, is_measurable, is_valid, service_minutes
 
 # Alert rules in evaluation order with their level.
 RULES = [
@@ -117,7 +117,9 @@ def service_time_baseline(orders: DataFrame, as_of: datetime, tz: str = DEFAULT_
     days = [date_literal(x) for x in history_dates(as_of, tz, history_days)]
     today = local_today(as_of, tz)
     start = ts_literal(local_midnight(today - timedelta(days=history_days), tz))
-    meas = orders.where(is_measurable() & (F.col("completed_at") >= start) & (F.col("completed_at") <= ts_literal(as_of)))
+    # Measurable orders complete soon after creation; the bound on created_at lets the scan skip older files.
+    created = F.col("created_at") >= ts_literal(local_midnight(today - timedelta(days=history_days), tz) - timedelta(minutes=MAX_SERVICE_MINUTES + 1))
+    meas = orders.where(created & is_measurable() & (F.col("completed_at") >= start) & (F.col("completed_at") <= ts_literal(as_of)))
     minute = local_minute_of_day("completed_at", tz)
     now = F.col("completed_at") >= ts_literal(as_of - timedelta(minutes=window_minutes))
     hist = local_date("completed_at", tz).isin(*days) & (minute > m - window_minutes) & (minute <= m)
@@ -234,7 +236,9 @@ def service_time_by(orders: DataFrame, as_of: datetime, by: list[str], tz: str =
     days = [date_literal(x) for x in history_dates(as_of, tz, history_days)]
     today = local_today(as_of, tz)
     start = ts_literal(local_midnight(today - timedelta(days=history_days), tz))
-    meas = orders.where(is_measurable() & (F.col("completed_at") >= start) & (F.col("completed_at") <= ts_literal(as_of)))
+    # Measurable orders complete soon after creation; the bound on created_at lets the scan skip older files.
+    created = F.col("created_at") >= ts_literal(local_midnight(today - timedelta(days=history_days), tz) - timedelta(minutes=MAX_SERVICE_MINUTES + 1))
+    meas = orders.where(created & is_measurable() & (F.col("completed_at") >= start) & (F.col("completed_at") <= ts_literal(as_of)))
     minute = local_minute_of_day("completed_at", tz)
     now = F.col("completed_at") >= ts_literal(as_of - timedelta(minutes=window_minutes))
     hist = local_date("completed_at", tz).isin(*days) & (minute > m - window_minutes) & (minute <= m)

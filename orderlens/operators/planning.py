@@ -185,16 +185,14 @@ def stock_plan(units: DataFrame, recipes: DataFrame, factor: F.Column, days: int
     )
 
 
-def stock_cover(plan: DataFrame, critical_days: float = 3.0, k: int = 10, no_use_days: float = 999.0) -> DataFrame:
+def stock_cover(plan: DataFrame, critical_days: float = 3.0, no_use_days: float = 999.0) -> DataFrame:
     """Days of cover per ingredient (stock over rounded daily use, ``no_use_days``
-    at zero use): critical ones lowest first, and ingredients of unknown stock
-    listed apart; ``k`` of each."""
+    at zero use), ranked within critical, ok and unknown stock, lowest first."""
     use = F.round("daily_use", 2)
     cover = F.when(use > 0, F.round(F.col("on_hand") / use, 1)).otherwise(F.lit(no_use_days))
     status = F.when(F.col("on_hand").isNull(), F.lit("unknown")).when(F.col("cover_days") < critical_days, F.lit("critical")).otherwise(F.lit("ok"))
     c = plan.withColumn("cover_days", F.when(F.col("on_hand").isNotNull(), cover)).withColumn("status", status)
-    listed = c.where(F.col("status") != "ok")
     w = Window.partitionBy("status").orderBy(F.col("cover_days").asc_nulls_last(), F.col("daily_use").desc(), "ingredient")
-    return listed.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k).select(
+    return c.withColumn("rank", F.row_number().over(w)).select(
         "status", "rank", "ingredient", "uom", "daily_use", "on_hand", "cover_days", "supplier"
     )

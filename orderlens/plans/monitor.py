@@ -114,7 +114,7 @@ def answer_questions(spark: SparkSession, tables_dir: str) -> DataFrame:
     day = j.period("this_month")
     elapsed = max((j.as_of - day.start).days, 1)
     cover = planning.stock_cover(spark, tables_dir)
-    watch = cover.orderBy("status", "rank").limit(10).agg(
+    watch = cover.where("status <> 'ok'").agg(
         F.transform(F.sort_array(F.collect_list(F.struct("status", "rank", "ingredient"))), lambda x: x["ingredient"])
     ).scalar()
     kind = F.when(F.col("intent") == "lapsed", "lapsed").when(F.col("intent") == "goal", "goal").when(

@@ -15,6 +15,7 @@ from orderlens.operators.orders import is_valid, scope
 from orderlens.operators.sales import money
 from orderlens.plans.base import job
 from orderlens.plans.finance import DELIVERY_COST, TAX_PCT
+from orderlens.plans.menu import excluded
 
 SUMMARY_DAYS = 90
 
@@ -66,7 +67,7 @@ def executive_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     kpis = cust.customer_kpis(cust.customer_rollup(j.orders_to_date()), j.as_of)
     lines = mn.lines_of_valid_orders(window, t.order_lines)
-    perf = mn.product_performance(mn.product_key(t.product_aliases, lines), t.product_costs)
+    perf = mn.product_performance(mn.product_key(t.product_aliases, lines), t.product_costs, excluded(j))
     top = perf.orderBy(F.col("quantity").desc(), F.col("product_key").asc_nulls_last()).limit(1)
     cogs = fin.estimate_cogs(lines, t.product_costs, t.product_aliases)
     region = geo.top_region_share(geo.deliveries(window))

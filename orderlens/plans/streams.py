@@ -1,7 +1,8 @@
 """Stream jobs run to completion over a folder of landed raw events.
 
-State and checkpoints live under ``spark.checkpoint.dir``, the shared folder
-the cluster names, in a new sub-folder per run.
+State and checkpoints live in the folder that the Spark conf ``orderlens.streamDir``
+names, so that a later run resumes where the last one stopped; without it, in a new
+sub-folder of ``spark.checkpoint.dir`` per run.
 """
 
 from __future__ import annotations
@@ -14,10 +15,15 @@ from orderlens.plans.base import job
 from orderlens.sources.sinks import checkpoint_root
 from orderlens.streaming import alerts, orders
 
-FEED_FILES = "feed_events.parquet"
+# A pattern, so that the table is found as one file and as a folder of files.
+FEED_PATH = "feed_events.parque[t]"
+STREAM_DIR = "orderlens.streamDir"
 
 
 def _run_dir(spark: SparkSession, name: str) -> str:
+    stable = spark.conf.get(STREAM_DIR, None)
+    if stable:
+        return f"{stable.rstrip('/')}/{name}"
     return f"{checkpoint_root(spark)}/orderlens/{name}/{uuid.uuid4().hex}"
 
 
@@ -26,8 +32,8 @@ def run_order_stream(spark: SparkSession, tables_dir: str, out: str, received_un
     j = job(spark, tables_dir)
     t = j.tables
     q = orders.start_order_stream(
-        spark, tables_dir, out, f"{out}/_checkpoint", t.stores, t.order_book, t.order_lines, t.diners,
-        file_pattern=FEED_FILES, max_files_per_trigger=max_files_per_trigger, tz=j.tz,
+        spark, f"{tables_dir}/{FEED_PATH}", out, f"{out}/_checkpoint", t.stores, t.order_book, t.order_lines, t.diners,
+        max_files_per_trigger=max_files_per_trigger, tz=j.tz,
         received_until=received_until, after_commit=after_commit,
     )
     q.awaitTermination()

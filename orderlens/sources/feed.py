@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.sources import sinks
-from orderlens.sources.tables import SCHEMAS, spread
+from orderlens.sources.tables import SCHEMAS
 
 WEB_KINDS = ("polling", "backfill")
 POS_KINDS = ("pos", "pos_items")
@@ -24,6 +24,10 @@ ORDER_KINDS = WEB_KINDS + POS_KINDS
 
 ORDER_KEY = ["store_id", "order_id"]
 MONEY = "decimal(12,2)"
+# Sums are wider than any sum of amounts, so that one absurd payload cannot overflow them.
+WIDE = "decimal(38,2)"
+
+END_MARK = "~end~"
 
 
 def v(path: str, typ: str = "string", doc: str | Column = "doc") -> Column:
@@ -37,9 +41,14 @@ def money_or_zero(path: str, doc: str | Column = "doc") -> Column:
 
 
 def instant(text: Column) -> Column:
-    """Timestamp text to an instant; text without a zone offset is UTC."""
+    """Timestamp text to an instant; text without a zone offset is UTC. An offset can
+    only follow a time, so the day of a date alone is not taken for one."""
     t = F.trim(text)
-    zoned = F.when(t.rlike(r"(Z|z|[+-][0-9]{2}(:?[0-9]{2})?)$"), t).otherwise(F.concat(t, F.lit("Z")))
+    zoned = (
+        F.when(t.rlike(r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"), F.concat(t, F.lit("T00:00:00Z")))
+        .when(t.rlike(r"([Zz]|:[0-9]{2}([.][0-9]+)? ?[+-][0-9]{2}(:?[0-9]{2})?)$"), t)
+        .otherwise(F.concat(t, F.lit("Z")))
+    )
     return zoned.try_cast("timestamp")
 
 
@@ -50,13 +59,18 @@ def version_order() -> Column:
 
 def parse(events: DataFrame) -> DataFrame:
     """Adds ``doc`` (VARIANT or NULL), ``is_object`` and ``order_id`` (the web
-    ``id`` or POS ``id_sale`` as text, NULL when missing or empty)."""
-    events = spread(events)
-    doc = F.try_parse_json("payload")
+    ``id`` or POS ``id_sale`` as text, NULL when missing or empty).
+
+    The parser stops after the first JSON value. Parsed as the first element of an
+    array that ends in a marker, a payload with anything after its object is invalid."""
+    listed = F.try_parse_json(F.concat(F.lit("["), F.col("payload"), F.lit(f',"{END_MARK}"]')))
+    alone = (v("$[1]", "string", "_listed") == END_MARK) & v("$[2]", "variant", "_listed").isNull()
+    events = events.withColumn("_listed", listed)
+    doc = F.when(alone, v("$[0]", "variant", "_listed"))
     is_obj = F.col("payload").rlike(r"^\s*\{") & F.col("doc").isNotNull()
     ref = F.when(F.col("kind").isin(*WEB_KINDS), v("$.id")).when(F.col("kind").isin(*POS_KINDS), v("$.id_sale"))
     return (
-        events.withColumn("doc", doc)
+        events.withColumn("doc", doc).drop("_listed")
         .withColumn("is_object", is_obj)
         .withColumn("order_id", F.when(is_obj, F.nullif(ref, F.lit(""))))
     )
@@ -109,14 +123,14 @@ def web_versions(events: DataFrame) -> DataFrame:
     )
     subtotal = F.aggregate(
         F.coalesce(items, F.array().cast("array<variant>")),
-        F.lit(0).cast(MONEY),
-        lambda acc, it: (acc + F.coalesce(v("$.total_price", MONEY, it), F.lit(0).cast(MONEY))).cast(MONEY),
-    )
+        F.lit(0).cast(WIDE),
+        lambda acc, it: (acc + F.coalesce(v("$.total_price", MONEY, it), F.lit(0).cast(MONEY))).cast(WIDE),
+    ).try_cast(MONEY)
     discount = F.aggregate(
         F.coalesce(discounts, F.array().cast("array<variant>")),
-        F.lit(0).cast(MONEY),
-        lambda acc, d: (acc + F.coalesce(v("$.total", MONEY, d), F.lit(0).cast(MONEY))).cast(MONEY),
-    )
+        F.lit(0).cast(WIDE),
+        lambda acc, d: (acc + F.coalesce(v("$.total", MONEY, d), F.lit(0).cast(MONEY))).cast(WIDE),
+    ).try_cast(MONEY)
     return events.select(
         "event_id", "received_at", "store_id", "order_id",
         v("$.customer.id").alias("customer_id"),
@@ -166,12 +180,12 @@ def pos_versions(events: DataFrame, stores: DataFrame, translations: DataFrame |
     j = events.join(s, events["store_id"] == s["_sid"], "left")
     raw = {
         "status": F.when(canceled, F.lit("S")).otherwise(F.lit("N")),
-        "type": F.trim(v("$.id_sale_type")),
+        "type": v("$.id_sale_type"),
         "channel": v("$.partner_sale.desc_partner_sale"),
     }
     defaults = {
         "status": F.when(canceled, F.lit("canceled")).otherwise(F.lit("closed")),
-        "type": F.coalesce(types[F.trim(v("$.id_sale_type"))], F.lit(POS_DEFAULT_TYPE)),
+        "type": F.coalesce(types[v("$.id_sale_type")], F.lit(POS_DEFAULT_TYPE)),
         "channel": F.coalesce(F.nullif(partner, F.lit("")), F.lit(POS_DEFAULT_CHANNEL)),
     }
     out = {}

@@ -122,19 +122,3 @@ class Tables:
 def empty(spark: SparkSession, name: str) -> DataFrame:
     """An empty DataFrame with the declared schema of ``name``."""
     return spark.createDataFrame([], SCHEMAS[name])
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin a DataFrame over the cluster's cores when its scan arrives
-    in fewer partitions than that (a large file with one row group is read
-    by one task). Scans of large tables already have more splits than cores,
-    so for them this is a no-op and adds no shuffle."""
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        parts = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without a local SparkContext (Spark Connect) leave the scan as it is.
-        return df
-    if parts < cores:
-        return df.repartition(cores)
-    return df

@@ -129,7 +129,7 @@ def _pos_lines(docs: DataFrame) -> DataFrame:
         *ORDER_KEY, F.col("pos").cast("string").alias("line_path"), F.lit(0).alias("depth"),
         v("$.id_sale_item", "string", "item").alias("item_id"), v("$.desc_sale_item", "string", "item").alias("name"),
         F.lit(None).cast("string").alias("category"), qty.alias("quantity"), price.alias("unit_price"),
-        (qty * price).cast("decimal(12,2)").alias("total"),
+        (qty * price).try_cast("decimal(12,2)").alias("total"),
     )
 
 
@@ -148,7 +148,8 @@ def update_lines(spark: SparkSession, lines: DataFrame, state: DataFrame, touche
 
 def update_diners(diners: DataFrame, state: DataFrame, touched: DataFrame) -> DataFrame:
     """Recount the customers of touched orders from the state, each order once
-    at its first version; other customers keep their rows."""
+    at its first version; other customers keep their rows. A name or phone that no
+    version gives stays as stored."""
     customers = state.join(touched, ORDER_KEY, "left_semi").select("store_id", "customer_id").where(
         F.col("customer_id").isNotNull() & (F.col("customer_id") != "")).distinct()
     rows = state.join(customers, ["store_id", "customer_id"], "left_semi")
@@ -159,25 +160,34 @@ def update_diners(diners: DataFrame, state: DataFrame, touched: DataFrame) -> Da
         F.min("created_at").alias("first_order_at"),
         F.max("created_at").alias("last_order_at"),
         F.count(F.lit(1)).cast("int").alias("order_count"),
-        F.sum(F.coalesce("_fv_total", "total")).cast("decimal(12,2)").alias("total_spent"),
+        F.sum(F.coalesce("_fv_total", "total")).try_cast("decimal(12,2)").alias("total_spent"),
     )
     cols = SCHEMAS["diners"].fieldNames()
+    stored = diners.select("store_id", "customer_id", F.col("name").alias("_name"), F.col("phone").alias("_phone"))
+    recount = recount.join(stored, ["store_id", "customer_id"], "left").withColumns(
+        {c: F.coalesce(c, f"_{c}") for c in ("name", "phone")})
     return diners.select(*cols).join(customers, ["store_id", "customer_id"], "left_anti").unionByName(recount.select(*cols))
 
 
 def order_batch_handler(spark: SparkSession, out: str, stores: DataFrame, order_book: DataFrame | None,
                         order_lines: DataFrame | None, diners: DataFrame | None, tz: str = DEFAULT_TZ,
                         received_until=None, after_commit: Callable[[int], None] | None = None):
-    """The ``foreachBatch`` function of the order stream writing under ``out``."""
+    """The ``foreachBatch`` function of the order stream writing under ``out``.
+
+    Events received after ``received_until`` are kept aside and join the next batch."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if received_until is not None:
-            batch = batch.where(F.col("received_at") <= ts_literal(received_until))
         attempt = sinks.new_attempt()
+        before = sinks.last_committed(spark, out, before=batch_id)
+        if before is not None:
+            batch = batch.unionByName(sinks.read_version(spark, out, "postponed", before))
+        later = F.lit(False) if received_until is None else F.col("received_at") > ts_literal(received_until)
+        sinks.write_version(batch.where(later), out, "postponed", batch_id, attempt)
+        batch = batch.where(~later)
         landed = sinks.append_raw_log(batch, f"{out}/raw_log", batch_id, attempt, tz)
         raw = spark.read.schema(SCHEMAS["feed_events"]).parquet(landed)
         events = checked(raw, stores).persist()
-        prev = sinks.last_committed(spark, out, before=batch_id)
+        prev = before
         if prev is None:
             state = initial_state(order_book, spark)
             lines = order_lines if order_lines is not None else spark.createDataFrame([], SCHEMAS["order_lines"])

@@ -287,18 +287,68 @@ def test_periods_of_the_report_instant():
     assert period("last_month", AS_OF).start == datetime(2024, 7, 1, 3, 0, tzinfo=UTC)
 
 
-def test_rule_match_paths_agree(spark, mid_dir):
-    """The trigram equi-join used for large rule tables gives the broadcast result."""
+def test_rules_match_as_ilike(spark, mid_dir):
+    """The equi-join on pieces of literal text finds what testing every rule finds."""
     from orderlens.functions.text import rule_matches
     from orderlens.sources.tables import Tables
 
     t = Tables(spark, mid_dir)
-    texts = t.order_book.select("address_text")
-    extra = spark.createDataFrame([("%a%", "Short"), ("%ja_dim%", "Wild")], "pattern string, region string")
-    rules = t.region_rules.unionByName(extra)
-    small = rule_matches(texts, "address_text", rules, "region", tie="pattern")
-    large = rule_matches(texts, "address_text", rules, "region", tie="pattern", broadcast_max=0)
-    assert sorted(small.collect()) == sorted(large.collect()) and small.count() > 0
+    odd = ["rua ab%c", "rua abxc", "a_b", "axb", "x", "", "ÁREA", "back\\slash"]
+    texts = t.order_book.select("address_text").unionByName(spark.createDataFrame([(x,) for x in odd], "address_text string"))
+    extra = [("%a%", "Short"), ("%ja_dim%", "Wild"), ("%ab\\%c%", "Percent"), ("a\\_b", "Underscore"), ("%", "Any"), ("", "Empty"),
+             ("_", "One"), ("%\\\\s%", "Backslash"), ("área", "Accent")]
+    rules = t.region_rules.unionByName(spark.createDataFrame(extra, "pattern string, region string"))
+    got = {r[0]: r["pattern"] for r in rule_matches(texts, "address_text", rules, "region", tie="pattern").collect()}
+    pairs = texts.where("address_text is not null").distinct().join(rules, F.ilike("address_text", F.col("pattern")))
+    best = pairs.groupBy("address_text").agg(F.min(F.struct(-F.length("pattern"), "pattern"))["pattern"].alias("pattern"))
+    assert got == {r[0]: r[1] for r in best.collect()}
+    assert got["rua ab%c"] == "%ab\\%c%" and got["a_b"] == "a\\_b"
+
+
+def test_odd_payloads_never_stop_a_batch(spark, stores):
+    """Text after the object is rejected, absurd amounts give NULL, a date alone is UTC."""
+    from orderlens.sources.feed import checked, usable, web_versions
+
+    big = {"total_price": 9_999_999_999, "quantity": 1}
+    ev = events(spark, [
+        event(1, "polling", '{"id": 1} x'), event(2, "polling", '{"id": 2}, {"id": 3}'), event(3, "polling", '{"id": 3}]'),
+        event(4, "polling", {"id": 4, "items": [big, big], "created_at": "2024-08-01"}),
+        event(5, "polling", {"id": 5, "created_at": "2024-08-01T10:00:00-03:00", "updated_at": "2024-08-01 10:00:00"}),
+        event(6, "pos", {"id_sale": 6}, store="p1"),
+        event(7, "pos_items", {"id_sale": 6, "items": [{"quantity": 2_000_000, "unit_price": 9_999_999_999}]}, store="p1"),
+    ])
+    reasons = {r.event_id: r.reason for r in checked(ev, stores).collect()}
+    assert reasons == {1: "bad_payload", 2: "bad_payload", 3: "bad_payload", 4: None, 5: None, 6: None, 7: None}
+    rows = {r.order_id: r for r in web_versions(usable(ev, stores, ("polling",))).select(
+        "order_id", "subtotal", F.unix_seconds("created_at").alias("created"), F.unix_seconds("completed_at").alias("completed")).collect()}
+    assert rows["4"].subtotal is None
+    assert rows["4"].created == datetime(2024, 8, 1, tzinfo=UTC).timestamp()
+    assert rows["5"].created == datetime(2024, 8, 1, 13, tzinfo=UTC).timestamp()
+    assert rows["5"].completed == datetime(2024, 8, 1, 10, tzinfo=UTC).timestamp()
+    assert [r.total for r in ingest.flatten_pos_items(ev, stores).collect()] == [None]
+
+
+def test_stock_cover_lists_every_ingredient(spark):
+    plan = spark.createDataFrame(
+        [(f"i{n:02d}", "un", 1.0, None if n % 3 == 0 else float(n), None) for n in range(40)],
+        "ingredient string, uom string, daily_use double, on_hand double, supplier string")
+    rows = planning.stock_cover(plan).collect()
+    assert len(rows) == 40 and {r.status for r in rows} == {"unknown", "critical", "ok"}
+
+
+def test_maintenance_takes_odd_numbers_and_repeats(spark):
+    from orderlens.operators import maintenance
+
+    changes = spark.createDataFrame([(1, "product_costs", "x", "NaN", None), (2, "product_costs", "y", "1,5", None)], maintenance.CHANGE_SCHEMA)
+    assert [r.reason for r in maintenance.validate_changes(changes, AS_OF).orderBy("change_seq").collect()] == ["not_a_number", None]
+    suppliers = spark.createDataFrame([("s", "mon", "c", 7, Decimal(1))], "supplier string, delivery_days string, category string, terms_days int, monthly_amount decimal(12,2)")
+    patch = spark.createDataFrame([(1, "s", None, None, "99999999999", "2")], "change_seq long, supplier string, delivery_days string, category string, terms_days string, monthly_amount string")
+    row = maintenance.patch_suppliers(suppliers, patch).first()
+    assert (row.terms_days, row.monthly_amount) == (7, Decimal("2.00"))
+    new = [(1, "A", "9", None, Decimal(1), None), (2, "A", "9", None, Decimal(2), None), (3, "A", None, None, Decimal(3), None), (4, "A", None, None, Decimal(4), None)]
+    ch = spark.createDataFrame(new, "change_seq long, supplier string, number string, issued_on date, amount decimal(12,2), due_on date")
+    out = maintenance.upsert_invoices(table(spark, "invoices", []), ch, AS_OF).collect()
+    assert sorted(r.amount for r in out) == [2, 3, 4] and len({r.invoice_id for r in out}) == 3
 
 
 def test_pos_codes_follow_the_translation_table(spark, stores):

@@ -95,3 +95,36 @@ def test_stream_alerts_equal_batch_monitor(spark, small_dir):
                                 monitor.feed_freshness(received, j.as_of), monitor.service_time_baseline(orders, j.as_of))
     want = sorted(tuple(r) for r in monitor.anomaly_alerts(row).collect())
     assert got == want and got
+
+
+def test_stream_job_resumes_over_a_folder_table(spark, t, small_dir, monkeypatch):
+    """The registered job reads a table stored as a folder of files, picks up new files on
+    the next run, and keeps events after the report instant for later. Stored names stay."""
+    from pathlib import Path
+
+    from orderlens.plans import streams
+
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    land(t.feed_events, f"{work}/all", 2)
+    tables = Path(work, "tables")
+    tables.mkdir()
+    for p in Path(small_dir).glob("*.parquet"):
+        if p.name != "feed_events.parquet":
+            (tables / p.name).symlink_to(p)
+    folder = tables / "feed_events.parquet"
+    folder.mkdir()
+    spark.conf.set(streams.STREAM_DIR, f"{work}/state")
+    try:
+        for part in ("part01", "part02"):
+            for f in glob.glob(f"{work}/all/{part}/*.parquet"):
+                shutil.copy(f, folder / f"{part}.parquet")
+            got = streams.stream_orders(spark, str(tables))
+    finally:
+        spark.conf.unset(streams.STREAM_DIR)
+    want = ingest.apply_feeds(t.order_book, t.feed_events, t.stores).select(*ingest.ORDER_COLUMNS)
+    ok, why = same_rows(rows_of_spark(got)[1], rows_of_spark(want)[1])
+    assert ok, why
+    diners = {(r.store_id, r.customer_id): r for r in stream.current(spark, f"{work}/state/stream_orders", "diners").collect()}
+    for r in t.diners.collect():
+        now = diners[r.store_id, r.customer_id]
+        assert (r.name is None or now.name is not None) and (r.phone is None or now.phone is not None)
