@@ -141,8 +141,8 @@ def normalize_archives(archives: DataFrame, folder: str) -> DataFrame:
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], names)
 
-    spread = archives.repartition(F.col("archive"))
-    return checkpointed(spread.mapInArrow(rewrite, INDEX_ROW))
+    one_each = archives.repartition(max(1, archives.count()))
+    return checkpointed(one_each.mapInArrow(rewrite, INDEX_ROW))
 
 
 def read_records(index: DataFrame, folder: str) -> DataFrame:
