@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 #: Sequences' worth of pieces that are packed together, and that stay for the next pieces.
 POOL, REST = 192, 64
 #: Words of which the ids are remembered; up to as many earlier ones are, too.
-REMEMBERED = 400_000
+REMEMBERED = 700_000
 ID_BYTES = 4
 PIECE = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, loss_tokens long, "
          "sequence_id long, offset long, sequence_length long")
