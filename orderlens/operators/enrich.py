@@ -63,41 +63,53 @@ def extract_address(orders: DataFrame, events: DataFrame, stores: DataFrame) ->
 
     A field that does not parse becomes NULL on its own; the order is kept.
     """
-    ev = usable(events, stores, WEB_KINDS).withColumn("_addr", F.try_variant_get("doc", "$.delivery_address", "variant"))
-    with_addr = ev.where(F.try_variant_get("_addr", "$", "map<string,variant>").isNotNull())
-    latest = latest_per_order(with_addr).join(orders.select(*ORDER_KEY), ORDER_KEY, "left_semi")
-    parts = [v(f"$.{p}", "string", "_addr") for p in ("street", "complement", "reference", "neighborhood")]
-    return latest.select(
+    latest = latest_per_order(with_address(usable(events, stores, WEB_KINDS)))
+    return address_fields(latest.join(orders.select(*ORDER_KEY), ORDER_KEY, "left_semi"))
+
+
+def with_address(events: DataFrame) -> DataFrame:
+    """Parsed web events that hold a delivery address, which is added as ``address``."""
+    ev = events.withColumn("address", F.try_variant_get("doc", "$.delivery_address", "variant"))
+    return ev.where(F.try_variant_get("address", "$", "map<string,variant>").isNotNull())
+
+
+def address_fields(addresses: DataFrame) -> DataFrame:
+    parts = [v(f"$.{p}", "string", "address") for p in ("street", "complement", "reference", "neighborhood")]
+    return addresses.select(
         *ORDER_KEY,
-        blank_to_null(v("$.neighborhood", "string", "_addr")).alias("neighborhood"),
+        blank_to_null(v("$.neighborhood", "string", "address")).alias("neighborhood"),
         F.trim(F.concat_ws(" ", *parts)).alias("address_text"),
-        v("$.latitude", "decimal(10,7)", "_addr").alias("lat"),
-        v("$.longitude", "decimal(10,7)", "_addr").alias("lng"),
+        v("$.latitude", "decimal(10,7)", "address").alias("lat"),
+        v("$.longitude", "decimal(10,7)", "address").alias("lng"),
     )
 
 
+ADDRESS = ["neighborhood", "address_text", "lat", "lng"]
+STAMPED = ["brand", "unit", "neighborhood", "address_text", "region", "lat", "lng"]
+
+
 def enrich_orders(orders: DataFrame, lines: DataFrame, events: DataFrame, stores: DataFrame,
                   brand_rules: DataFrame, region_rules: DataFrame) -> DataFrame:
     """Brand, address fields, region and unit of every stored order, set-wise."""
-    brand = classify_brand(orders, lines, brand_rules, stores)
-    addr = extract_address(orders, events, stores)
-    base = orders.select(*ORDER_KEY, "unit", "neighborhood", "address_text", "lat", "lng")
-    a = addr.select(*ORDER_KEY, *[F.col(c).alias(f"_e_{c}") for c in ("neighborhood", "address_text", "lat", "lng")],
-                    F.lit(True).alias("_has"))
-    j = base.join(a, ORDER_KEY, "left")
-    picked = j.select(
+    return stamp_orders(orders, lines, extract_address(orders, events, stores), stores, brand_rules, region_rules)
+
+
+def stamp_orders(orders: DataFrame, lines: DataFrame, addresses: DataFrame, stores: DataFrame,
+                 brand_rules: DataFrame, region_rules: DataFrame) -> DataFrame:
+    """As :func:`enrich_orders`, with the address fields of orders given. Orders without
+    any keep their own."""
+    found = addresses.select(*ORDER_KEY, F.struct(*ADDRESS).alias("_found"))
+    picked = orders.select(*ORDER_KEY, "unit", *ADDRESS).join(found, ORDER_KEY, "left").select(
         *ORDER_KEY, "unit",
-        *[F.when(F.col("_has"), F.col(f"_e_{c}")).otherwise(F.col(c)).alias(c)
-          for c in ("neighborhood", "address_text", "lat", "lng")],
-    )
-    region = classify_region(picked, region_rules)
-    unit = assign_unit(picked, stores)
+        *[F.when(F.col("_found").isNotNull(), F.col(f"_found.{c}")).otherwise(F.col(c)).alias(c) for c in ADDRESS])
+    texts = picked.select("address_text").where(F.col("address_text").isNotNull())
+    regions = rule_matches(texts, "address_text", region_rules, "region", tie="pattern").select("address_text", "region")
+    units = stores.select("store_id", F.col("unit").alias("_store_unit"))
     return (
-        picked.drop("unit")
-        .join(brand, ORDER_KEY, "left")
-        .join(unit, ORDER_KEY, "left")
-        .join(region, ORDER_KEY, "left")
-        .select(*ORDER_KEY, "brand", "unit", "neighborhood", "address_text", "region", "lat", "lng")
+        picked.join(regions, "address_text", "left").join(units, "store_id", "left")
+        .withColumn("unit", F.coalesce("unit", "_store_unit"))
+        .join(classify_brand(orders, lines, brand_rules, stores), ORDER_KEY, "left")
+        .select(*ORDER_KEY, *STAMPED)
     )
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from orderlens.config import ALL_SCOPE, DEFAULT_TZ
 from orderlens.functions.text import name_key
-from orderlens.functions.time import date_literal, local_today
+from orderlens.functions.time import date_literal, local_date, local_today, month_start
 from orderlens.operators.menu import product_key
 from orderlens.operators.orders import count_if, is_valid, sum_if
 
@@ -278,3 +278,34 @@ def payables_concentration(schedule: DataFrame, min_bills_warning: int = 2) -> D
         (is_peak & (F.col("bills") >= min_bills_warning)).alias("peak_warning"),
         total.alias("month_total"),
     )
+
+
+def order_margins(orders: DataFrame, lines: DataFrame, costs: DataFrame, fees: DataFrame, tz: str = DEFAULT_TZ,
+                  tax_pct: float = 6.0, delivery_cost: float = 7.0) -> DataFrame:
+    """What each valid order earns after commission, tax, product cost and delivery.
+
+    Lines without a cost are charged at the month's cost ratio, the costed lines' cost over
+    their revenue, so that a month's orders add up to its profit and loss statement.
+    """
+    key = ["store_id", "order_id"]
+    zero = F.lit(0.0)
+    c = costs.select(F.col("product").alias("_product"), F.col("cost").alias("_cost"))
+    priced = lines.withColumn("_product", name_key("name")).join(c, "_product", "left")
+    has_cost = F.col("_cost").isNotNull()
+    items = priced.groupBy(*key).agg(
+        F.sum(F.col("quantity") * F.col("_cost")).cast("double").alias("known"),
+        sum_if("total", has_cost).cast("double").alias("costed"),
+        sum_if("total", ~has_cost).cast("double").alias("uncosted"))
+    f = fees.select("channel", "commission_pct")
+    o = (orders.where(is_valid()).join(items, key, "left").join(f, "channel", "left")
+         .withColumn("month", month_start(local_date("created_at", tz))))
+    ratios = o.groupBy("month").agg(F.sum("known").alias("_known"), F.sum("costed").alias("_costed")).select(
+        "month", F.when(F.col("_costed") != 0, F.coalesce("_known", zero) / F.col("_costed")).otherwise(zero).alias("_ratio"))
+    revenue = F.coalesce(F.col("total").cast("double"), zero)
+    return o.join(ratios, "month").select(
+        *key, "month", revenue.alias("revenue"),
+        (revenue * F.coalesce(F.col("commission_pct").cast("double"), zero) / 100).alias("commission"),
+        (revenue * F.lit(tax_pct) / 100).alias("tax"),
+        (F.coalesce("known", zero) + F.coalesce("uncosted", zero) * F.col("_ratio")).alias("cogs"),
+        F.when(F.col("order_type") == "delivery", F.lit(delivery_cost)).otherwise(zero).alias("delivery"),
+    ).withColumn("profit", F.col("revenue") - F.col("commission") - F.col("tax") - F.col("cogs") - F.col("delivery"))

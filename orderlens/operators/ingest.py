@@ -12,8 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderlens.config import DEFAULT_TZ
+from orderlens.functions.time import local_date, month_start
 from orderlens.sources.feed import (
     ORDER_KEY,
+    POS_KINDS,
     WEB_KINDS,
     earliest_per_order,
     instant,
@@ -63,27 +66,20 @@ def merge_versions(current: DataFrame | None, versions: DataFrame, columns: list
     which take the latest version's values. A new order takes every column
     from its first version, then the ``mutable`` ones from the latest.
 
-    Stored rows the versions do not touch pass through unchanged (an anti-join
-    on the batch's keys); the touched ones and the versions are stacked and
-    reduced in one aggregation per key: ``min_by`` over the first-seen stamp and ``max_by`` over the latest
+    Stored rows and versions are stacked and reduced in one aggregation per key, so
+    each payload is parsed and each table read once: ``min_by`` over the first-seen
+    stamp and ``max_by`` over the latest
     stamp. Stored rows may carry the stamps of the versions that produced them
     (``_first_ord``, ``_last_ord``, kept with ``keep_order=True``), so applying
     batches one after another equals applying them all at once, in any split
     and with any replay.
     """
     values = [c for c in columns if c not in ORDER_KEY]
-    ver = versions.select(*ORDER_KEY, *values, version_order().alias(FIRST_ORD), version_order().alias(LAST_ORD))
-    stacked = ver
-    untouched = None
+    stacked = versions.select(*ORDER_KEY, *values, version_order().alias(FIRST_ORD), version_order().alias(LAST_ORD))
     if current is not None:
-        cur = current
-        if FIRST_ORD not in current.columns:
-            cur = current.select(*ORDER_KEY, *values, stored_order().alias(FIRST_ORD), stored_order().alias(LAST_ORD))
-        cur = cur.select(*ORDER_KEY, *values, FIRST_ORD, LAST_ORD)
-        # Only stored orders that the versions touch are re-aggregated; the rest pass through.
-        keys = ver.select(*ORDER_KEY).distinct()
-        untouched = cur.join(keys, ORDER_KEY, "left_anti")
-        stacked = cur.join(keys, ORDER_KEY, "left_semi").unionByName(ver)
+        stamps = [FIRST_ORD, LAST_ORD] if FIRST_ORD in current.columns else [
+            stored_order().alias(FIRST_ORD), stored_order().alias(LAST_ORD)]
+        stacked = current.select(*ORDER_KEY, *values, *stamps).unionByName(stacked)
     aggs = [
         F.min_by(F.struct(*values), F.col(FIRST_ORD)).alias("_first"),
         F.min(FIRST_ORD).alias(FIRST_ORD),
@@ -93,11 +89,7 @@ def merge_versions(current: DataFrame | None, versions: DataFrame, columns: list
         aggs.append(F.max_by(F.struct(*mutable), F.col(LAST_ORD)).alias("_last"))
     merged = stacked.groupBy(*ORDER_KEY).agg(*aggs)
     cols = [F.col(f"_last.{c}" if c in mutable else f"_first.{c}").alias(c) for c in values]
-    extra = [FIRST_ORD, LAST_ORD] if keep_order else []
-    out = merged.select(*ORDER_KEY, *cols, *extra)
-    if untouched is not None:
-        out = out.unionByName(untouched.select(*ORDER_KEY, *values, *extra))
-    return out
+    return merged.select(*ORDER_KEY, *cols, *([FIRST_ORD, LAST_ORD] if keep_order else []))
 
 
 def ingest_web_feed(order_book: DataFrame, events: DataFrame, stores: DataFrame,
@@ -229,7 +221,12 @@ def latest_web_orders(events: DataFrame, stores: DataFrame) -> DataFrame:
 
 def flatten_web_items(spark: SparkSession, events: DataFrame, stores: DataFrame) -> DataFrame:
     """One line per item and nested child of each web order's latest version."""
-    tree = item_tree(spark, latest_web_orders(events, stores))
+    return web_items(spark, latest_web_orders(events, stores))
+
+
+def web_items(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """One line per item and nested child of web order documents (``doc``)."""
+    tree = item_tree(spark, docs)
     return tree.select(
         *ORDER_KEY, "line_path", F.col("depth").cast("int").alias("depth"),
         v("$.item_id", "string", "node").alias("item_id"),
@@ -242,10 +239,15 @@ def flatten_web_items(spark: SparkSession, events: DataFrame, stores: DataFrame)
 
 
 def flatten_web_options(spark: SparkSession, events: DataFrame, stores: DataFrame) -> DataFrame:
-    """Every add-on option of every item, at any depth, of each web order's
-    latest version. The option's ``unit_price`` wins whenever the key is
-    present, even as null; ``total_price`` only when it is absent."""
-    tree = item_tree(spark, latest_web_orders(events, stores))
+    """Every add-on option of each web order's latest version."""
+    return web_options(spark, latest_web_orders(events, stores))
+
+
+def web_options(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """Every add-on option of every item, at any depth, of web order documents.
+    The option's ``unit_price`` wins whenever the key is present, even as null;
+    ``total_price`` only when it is absent."""
+    tree = item_tree(spark, docs)
     opts = tree.select(
         *ORDER_KEY, "line_path", F.posexplode(v("$.options", "array<variant>", "node")).alias("position", "opt")
     )
@@ -274,9 +276,14 @@ def _kept_pos_items(docs: DataFrame) -> DataFrame:
 
 
 def flatten_pos_items(events: DataFrame, stores: DataFrame) -> DataFrame:
-    """Order lines of known sales from their earliest item document, with
-    deleted items dropped, quantity 0 or NULL as 1 and NULL price as 0."""
-    items = _kept_pos_items(pos_item_documents(events, stores))
+    """Order lines of known sales from their earliest item document."""
+    return pos_items(pos_item_documents(events, stores))
+
+
+def pos_items(docs: DataFrame) -> DataFrame:
+    """Order lines of POS item documents (``doc``), with deleted items dropped,
+    quantity 0 or NULL as 1 and NULL price as 0."""
+    items = _kept_pos_items(docs)
     qty = F.coalesce(F.nullif(v("$.quantity", "int", "item"), F.lit(0)), F.lit(1))
     price = F.coalesce(v("$.unit_price", "decimal(12,2)", "item"), F.lit(0).cast("decimal(12,2)"))
     return items.select(
@@ -290,8 +297,13 @@ def flatten_pos_items(events: DataFrame, stores: DataFrame) -> DataFrame:
 
 
 def flatten_pos_options(events: DataFrame, stores: DataFrame) -> DataFrame:
-    """Kept choices of kept POS items as add-on options."""
-    items = _kept_pos_items(pos_item_documents(events, stores))
+    """Add-on options of known sales from their earliest item document."""
+    return pos_options(pos_item_documents(events, stores))
+
+
+def pos_options(docs: DataFrame) -> DataFrame:
+    """Kept choices of kept items of POS item documents as add-on options."""
+    items = _kept_pos_items(docs)
     choices = items.select(
         *ORDER_KEY, F.col("pos").cast("string").alias("line_path"),
         F.posexplode(v("$.choices", "array<variant>", "item")).alias("position", "ch"),
@@ -315,3 +327,57 @@ def rebuild_order_lines(spark: SparkSession, events: DataFrame, stores: DataFram
     web = flatten_web_items(spark, web_ev, stores)
     pos = flatten_pos_items(pos_ev, stores)
     return web.select(*LINE_COLUMNS).unionByName(pos.select(*LINE_COLUMNS))
+
+
+def platform_events(events: DataFrame, stores: DataFrame) -> DataFrame:
+    """Events of each store's own feed: ``pos`` kinds of POS stores, web kinds of the others."""
+    pos = stores.select("store_id", (F.coalesce("platform", F.lit("")) == "pos").alias("_pos"))
+    return events.join(pos, "store_id").where(F.col("_pos") == F.col("kind").isin(*POS_KINDS)).drop("_pos")
+
+
+def rebuild_diners(events: DataFrame, stores: DataFrame) -> DataFrame:
+    """Customers rebuilt from the raw log alone, each order counted once at its first version."""
+    return build_diners(platform_events(events, stores), stores)
+
+
+def added_by_backfill(order_book: DataFrame, order_lines: DataFrame, events: DataFrame, stores: DataFrame) -> DataFrame:
+    """First history version of each order that is neither stored nor has stored lines."""
+    known = order_book.select(*ORDER_KEY).union(order_lines.select(*ORDER_KEY))
+    return earliest_per_order(usable(events, stores, ("backfill",))).join(known, ORDER_KEY, "left_anti")
+
+
+def backfill_order_lines(spark: SparkSession, order_book: DataFrame, order_lines: DataFrame, events: DataFrame,
+                         stores: DataFrame) -> DataFrame:
+    """Stored lines as they are, and the lines of orders that a backfill adds. Once those
+    orders are stored, a second run adds nothing."""
+    added = web_items(spark, added_by_backfill(order_book, order_lines, events, stores))
+    return order_lines.select(*LINE_COLUMNS).unionByName(added.select(*LINE_COLUMNS))
+
+
+def audit_order_book(order_book: DataFrame, logged: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
+    """Stored orders against ``logged`` ones, per store and local month of creation: orders on
+    both sides, on one side only, and how many differ in status or total."""
+    a = order_differences(order_book, logged)
+    both = F.col("stored") & F.col("in_log")
+
+    def count(cond: F.Column) -> F.Column:
+        return F.count(F.when(cond, 1))
+
+    zero = F.lit(0).cast("decimal(12,2)")
+    gap = F.coalesce("log_total", zero) - F.coalesce("total", zero)
+    return a.groupBy("store_id", month_start(local_date("created_at", tz)).alias("month")).agg(
+        count(both).alias("matched"), count(~F.col("stored")).alias("missing"), count(~F.col("in_log")).alias("unlogged"),
+        count(both & ~F.col("status").eqNullSafe(F.col("log_status"))).alias("status_differs"),
+        count(both & ~F.col("total").eqNullSafe(F.col("log_total"))).alias("total_differs"),
+        F.coalesce(F.sum(F.when(both, gap)), F.lit(0)).cast("decimal(14,2)").alias("total_gap"))
+
+
+def order_differences(order_book: DataFrame, logged: DataFrame) -> DataFrame:
+    """Every order of either side with both sides' status and total."""
+    book = order_book.select(*ORDER_KEY, "status", "total", F.col("created_at").alias("_created"), F.lit(True).alias("_book"))
+    log = logged.select(*ORDER_KEY, F.col("status").alias("log_status"), F.col("total").alias("log_total"),
+                        F.col("created_at").alias("_log_created"), F.lit(True).alias("_log"))
+    stored = F.col("_book").isNotNull()
+    return book.join(log, ORDER_KEY, "full_outer").select(
+        *ORDER_KEY, stored.alias("stored"), F.col("_log").isNotNull().alias("in_log"), "status", "log_status", "total",
+        "log_total", F.when(stored, F.col("_created")).otherwise(F.col("_log_created")).alias("created_at"))

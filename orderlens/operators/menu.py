@@ -168,3 +168,26 @@ def search_products(keyed_lines: DataFrame, term: str) -> DataFrame:
     keys = keyed_lines.select("product_key").where(F.col("product_key").isNotNull()).distinct()
     needle: Column = F.lit(fold_literal(term))
     return keys.where(F.contains(fold("product_key"), needle))
+
+
+def product_pairs(keyed: DataFrame) -> DataFrame:
+    """Pairs of products bought in one order, and how much more often than by chance (lift).
+
+    A basket holds an order's distinct product keys; the children of a combo are no choice
+    of their own and do not count. Each basket lists its own pairs, so no join is needed.
+    """
+    chosen = keyed.where((F.col("depth") == 0) & (F.col("quantity") > 0) & F.col("product_key").isNotNull())
+    baskets = chosen.groupBy(*ORDER).agg(F.array_sort(F.collect_set("product_key")).alias("basket"))
+    single = baskets.select(F.explode("basket").alias("p")).groupBy("p").agg(F.count(F.lit(1)).alias("n"))
+    pairs = (
+        baskets.select(F.posexplode("basket").alias("at", "product_a"), "basket")
+        .select("product_a", F.explode(F.slice("basket", F.col("at") + 2, F.size("basket"))).alias("product_b"))
+        .groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders"))
+    )
+    total = baskets.select(F.count(F.lit(1))).scalar()
+    return (
+        pairs.join(single.select(F.col("p").alias("product_a"), F.col("n").alias("orders_a")), "product_a")
+        .join(single.select(F.col("p").alias("product_b"), F.col("n").alias("orders_b")), "product_b")
+        .select("product_a", "product_b", "orders", "orders_a", "orders_b",
+                (F.col("orders").cast("double") * total / (F.col("orders_a").cast("double") * F.col("orders_b"))).alias("lift"))
+    )

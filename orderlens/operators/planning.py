@@ -154,16 +154,29 @@ def recipe_coverage(units: DataFrame, recipes: DataFrame, k: int = 8) -> DataFra
     return agg.select(pct.cast("double").alias("pct"), listed.alias("missing"))
 
 
+def daily_use(units: DataFrame, recipes: DataFrame, factor: F.Column, days: int = 28) -> DataFrame:
+    """Daily use per ingredient and unit of measure from ``days`` of product units."""
+    r = recipes.select(F.col("product").alias("product_key"), "ingredient", F.col("quantity").alias("rq"), "uom")
+    return units.join(r, "product_key", "inner").groupBy("ingredient", "uom").agg(
+        (F.sum(F.col("qty") / F.lit(days) * F.col("rq")) * factor).cast("double").alias("daily_use")
+    )
+
+
+def stock_plan_totals(use: DataFrame, costs: DataFrame) -> DataFrame:
+    """Cost per day of all ingredients in ``use``, and how many lack a cost and so are not in it."""
+    c = costs.select("ingredient", F.col("unit_cost").cast("double").alias("unit_cost"))
+    return use.join(c, "ingredient", "left").agg(
+        F.count(F.lit(1)).alias("ingredients"), count_if(F.col("unit_cost").isNull()).alias("uncosted"),
+        F.round(F.coalesce(F.sum(F.col("daily_use") * F.col("unit_cost")), F.lit(0.0)), 2).alias("daily_cost"))
+
+
 def stock_plan(units: DataFrame, recipes: DataFrame, factor: F.Column, days: int = 28, cover_days: int = 30,
                safety_pct: float = 20.0, stock: DataFrame | None = None, suppliers: DataFrame | None = None,
                costs: DataFrame | None = None) -> DataFrame:
     """Per ingredient: daily use, need for ``cover_days`` plus safety, amount to
     buy against stock (all of the need when stock is unknown), supplier and
     daily cost. Stock, supplier and cost tables are optional."""
-    r = recipes.select(F.col("product").alias("product_key"), "ingredient", F.col("quantity").alias("rq"), "uom")
-    use = units.join(r, "product_key", "inner").groupBy("ingredient", "uom").agg(
-        (F.sum(F.col("qty") / F.lit(days) * F.col("rq")) * factor).cast("double").alias("daily_use")
-    )
+    use = daily_use(units, recipes, factor, days)
     if stock is not None:
         use = use.join(stock.select("ingredient", F.col("on_hand").cast("double").alias("on_hand")), "ingredient", "left")
     else:
@@ -196,3 +209,36 @@ def stock_cover(plan: DataFrame, critical_days: float = 3.0, no_use_days: float
     return c.withColumn("rank", F.row_number().over(w)).select(
         "status", "rank", "ingredient", "uom", "daily_use", "on_hand", "cover_days", "supplier"
     )
+
+
+def forecast_backtest(orders: DataFrame, as_of: datetime, tz: str = DEFAULT_TZ, weeks: int = 8, lo: float = 0.6,
+                      hi: float = 1.5, min_base: int = 20) -> DataFrame:
+    """The one-day-ahead order forecast replayed for every store and past day, against the
+    orders that came. A day counts if its weekday had orders in the ``weeks`` before.
+
+    Works on daily counts: each offers itself as a sample to the same weekday of the next
+    weeks, and range windows over one store's days give the trend.
+    """
+    yesterday = local_today(as_of, tz) - timedelta(days=1)
+    daily = (
+        orders.where(is_valid()).groupBy("store_id", local_date("created_at", tz).alias("day"))
+        .agg(F.count(F.lit(1)).alias("n")).where(F.col("day") <= date_literal(yesterday))
+    )
+    later = F.explode(F.transform(F.sequence(F.lit(1), F.lit(weeks)), lambda k: F.date_add("day", k * 7)))
+    medians = (
+        daily.select("store_id", later.alias("day"), "n").where(F.col("day") <= date_literal(yesterday))
+        .groupBy("store_id", "day").agg(F.median("n").alias("median"))
+    )
+    span = weeks * 7 // 2
+    days = Window.partitionBy("store_id").orderBy(F.unix_date("day"))
+    n = F.coalesce("n", F.lit(0))
+    replay = daily.join(medians, ["store_id", "day"], "full_outer").select(
+        "store_id", "median", n.alias("actual"),
+        F.coalesce(F.sum(n).over(days.rangeBetween(-span - 1, -2)), F.lit(0)).alias("recent"),
+        F.coalesce(F.sum(n).over(days.rangeBetween(-2 * span - 1, -span - 2)), F.lit(0)).alias("prior"),
+    ).where(F.col("median").isNotNull())
+    forecast = F.col("median") * _factor(F.col("recent"), F.col("prior"), lo, hi, min_base)
+    sums = replay.withColumn("forecast", forecast).groupBy("store_id").agg(
+        F.count(F.lit(1)).alias("days"), F.sum("actual").alias("actual"), F.sum("forecast").alias("forecast"),
+        F.sum(F.abs(F.col("forecast") - F.col("actual"))).alias("abs_error"))
+    return sums.withColumn("error_pct", F.when(F.col("actual") != 0, 100.0 * F.col("abs_error") / F.col("actual")))

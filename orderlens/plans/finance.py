@@ -85,3 +85,10 @@ def payables_schedule(spark: SparkSession, tables_dir: str, anchor_weekday: int
 
 def payables_concentration(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.payables_concentration(payables_schedule(spark, tables_dir))
+
+
+def order_margins(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What every order up to the report instant earns after all its costs."""
+    j = job(spark, tables_dir)
+    t = j.tables
+    return ops.order_margins(j.orders_to_date(), t.order_lines, t.product_costs, t.channel_fees, j.tz)

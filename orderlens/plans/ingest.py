@@ -3,10 +3,12 @@ them to the order book, flatten items and rebuild customers."""
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.functions.time import local_date
+from orderlens.functions.time import local_date, local_today
 from orderlens.operators import ingest as ops
 from orderlens.plans.base import job
 from orderlens.sources import feed
@@ -129,7 +131,7 @@ def write_rebuilt_tables(spark: SparkSession, tables_dir: str, out: str, version
         "order_lines": ops.rebuild_order_lines(spark, t.feed_events, t.stores),
         "order_options": ops.flatten_web_options(spark, t.feed_events, t.stores).unionByName(
             ops.flatten_pos_options(t.feed_events, t.stores)),
-        "diners": ops.build_diners(t.feed_events, t.stores),
+        "diners": ops.rebuild_diners(t.feed_events, t.stores),
     }
     attempt = sinks.new_attempt()
     paths = {name: sinks.write_version(df, out, name, version, attempt) for name, df in tables.items()}
@@ -145,9 +147,7 @@ def ingest_feed_batch(spark: SparkSession, tables_dir: str, out: str, batch_id:
 
     allow_deep_recursion(spark)
     j = job(spark, tables_dir)
-    t = j.tables
-    handle = stream.order_batch_handler(spark, out, t.stores, t.order_book, t.order_lines, t.diners, j.tz)
-    handle(t.feed_events, batch_id)
+    stream.order_batch_handler(j.tables, out, j.tz)(j.tables.feed_events, batch_id)
 
 
 def write_enriched_orders(spark: SparkSession, tables_dir: str, out: str, version: int) -> str:
@@ -165,3 +165,22 @@ def write_enriched_orders(spark: SparkSession, tables_dir: str, out: str, versio
     path = sinks.write_version(book, out, "order_book", version, attempt)
     sinks.commit(spark, out, version, attempt)
     return path
+
+
+def read_feed(spark: SparkSession, tables_dir: str, first: date | None = None, last: date | None = None) -> DataFrame:
+    """Order documents received on local dates ``first`` .. ``last``; by default this month's up to today."""
+    j = job(spark, tables_dir)
+    today = local_today(j.as_of, j.tz)
+    return feed.order_documents(j.tables.feed_events, first or today.replace(day=1), last or today, j.tz)
+
+
+def rebuild_diners_from_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customer records rebuilt from the raw log alone, to check and repair the stored ones."""
+    j = job(spark, tables_dir)
+    return ops.rebuild_diners(j.tables.feed_events, j.tables.stores)
+
+
+def audit_order_book(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Missing, unlogged and differing orders of the stored order book per store and month."""
+    j = job(spark, tables_dir)
+    return ops.audit_order_book(j.tables.order_book, rebuild_order_book_from_log(spark, tables_dir), j.tz)

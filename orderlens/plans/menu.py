@@ -68,3 +68,10 @@ def uncosted_products(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stale_costs(spark: SparkSession, tables_dir: str) -> DataFrame:
     j = job(spark, tables_dir)
     return ops.stale_costs(j.tables.product_costs, j.as_of)
+
+
+def product_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Products bought together in one order, over all history."""
+    j = job(spark, tables_dir)
+    lines = ops.lines_of_valid_orders(j.orders_to_date(), j.tables.order_lines)
+    return ops.product_pairs(ops.product_key(j.tables.product_aliases, lines))

@@ -55,3 +55,16 @@ def stock_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stock_cover(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.stock_cover(stock_plan(spark, tables_dir))
+
+
+def forecast_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Error of the order forecast per store, replayed over all past days."""
+    j = job(spark, tables_dir)
+    return ops.forecast_backtest(j.tables.order_book, j.as_of, j.tz)
+
+
+def stock_plan_totals(spark: SparkSession, tables_dir: str, costs: DataFrame) -> DataFrame:
+    """Daily ingredient cost under ``costs`` (ingredient, unit_cost), and the ingredients without one."""
+    j = job(spark, tables_dir)
+    units = _units_28d(j).where("qty is not null")
+    return ops.stock_plan_totals(ops.daily_use(units, j.tables.recipes, ops.factor_of(_trend(j), "rolling")), costs)

@@ -11,7 +11,11 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from orderlens.operators.enrich import STAMPED
+from orderlens.operators.ingest import ORDER_COLUMNS
 from orderlens.plans.base import job
+from orderlens.plans.ingest import allow_deep_recursion
+from orderlens.sources.feed import ORDER_KEY
 from orderlens.sources.sinks import checkpoint_root
 from orderlens.streaming import alerts, orders
 
@@ -29,21 +33,38 @@ def _run_dir(spark: SparkSession, name: str) -> str:
 
 def run_order_stream(spark: SparkSession, tables_dir: str, out: str, received_until=None,
                      max_files_per_trigger: int | None = None, after_commit=None) -> None:
+    allow_deep_recursion(spark)
     j = job(spark, tables_dir)
-    t = j.tables
     q = orders.start_order_stream(
-        spark, f"{tables_dir}/{FEED_PATH}", out, f"{out}/_checkpoint", t.stores, t.order_book, t.order_lines, t.diners,
-        max_files_per_trigger=max_files_per_trigger, tz=j.tz,
-        received_until=received_until, after_commit=after_commit,
-    )
+        j.tables, f"{tables_dir}/{FEED_PATH}", out, f"{out}/_checkpoint", max_files_per_trigger=max_files_per_trigger,
+        tz=j.tz, received_until=received_until, after_commit=after_commit)
     q.awaitTermination()
 
 
+def _kept(spark: SparkSession, tables_dir: str, name: str, table: str) -> DataFrame:
+    out = _run_dir(spark, name)
+    run_order_stream(spark, tables_dir, out)
+    return orders.current(spark, out, table)
+
+
 def stream_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Orders kept current by the stream after every landed event is read."""
-    out = _run_dir(spark, "stream_orders")
-    run_order_stream(spark, tables_dir, out)
-    return orders.current(spark, out)
+    return _kept(spark, tables_dir, "stream_orders", "order_book").select(*ORDER_COLUMNS)
+
+
+def stream_enriched_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Brand, unit, address and region that the stream stamps on orders as they arrive."""
+    return _kept(spark, tables_dir, "stream_enriched_orders", "order_book").select(*ORDER_KEY, *STAMPED)
+
+
+def stream_order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Order lines kept current by the stream."""
+    return _kept(spark, tables_dir, "stream_order_lines", "order_lines")
+
+
+def stream_order_options(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Add-on options of the lines that the stream takes from the feeds."""
+    return _kept(spark, tables_dir, "stream_order_options", "order_options")
 
 
 def stream_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:

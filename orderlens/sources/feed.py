@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderlens.config import DEFAULT_TZ
+from orderlens.functions.time import local_date, local_dates_range
 from orderlens.sources import sinks
 from orderlens.sources.tables import SCHEMAS
 
@@ -254,3 +256,15 @@ def read_feed(spark, log_path: str, commits_root: str, kinds: tuple[str, ...] =
     if end is not None:
         df = df.where(F.col("received_date") <= F.lit(end.isoformat()).cast("date"))
     return df.select(*SCHEMAS["feed_events"].fieldNames())
+
+
+FEEDS = {"polling": "web_orders", "backfill": "web_orders", "pos": "pos_sales", "pos_items": "pos_items"}
+
+
+def order_documents(events: DataFrame, first, last, tz: str = DEFAULT_TZ) -> DataFrame:
+    """Order documents that arrived on local dates ``first`` .. ``last`` (inclusive), as they
+    were received, usable or not. Adjoining ranges neither share nor lose a document."""
+    feed = F.create_map(*[F.lit(x) for pair in FEEDS.items() for x in pair])[F.col("kind")]
+    arrived = events.where(local_dates_range(first, last, tz).contains("received_at") & F.col("kind").isin(*FEEDS))
+    return arrived.select("event_id", feed.alias("feed"), "store_id", "payload", "received_at",
+                          local_date("received_at", tz).alias("received_date"))

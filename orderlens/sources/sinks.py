@@ -13,10 +13,12 @@ lineage between batches.
 
 from __future__ import annotations
 
+import json
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from orderlens.config import DEFAULT_TZ
 from orderlens.functions.time import local_date
@@ -66,9 +68,42 @@ def last_committed(spark: SparkSession, root: str, before: int | None = None) ->
     return ids[-1] if ids else None
 
 
-def commit(spark: SparkSession, root: str, batch_id: int, attempt: str) -> None:
+def commit(spark: SparkSession, root: str, batch_id: int, attempt: str, notes: dict | None = None) -> None:
+    """Make an attempt count. ``notes`` are kept in the marker, for :func:`notes_of`."""
     fs, p = _fs(spark, f"{root}/{COMMITS}/{batch_id}.{attempt}")
-    fs.create(p, False).close()
+    stream = fs.create(p, False)
+    stream.write(bytearray(json.dumps(notes or {}).encode()))
+    stream.close()
+
+
+def notes_of(spark: SparkSession, root: str, batch_id: int) -> dict:
+    """The notes committed with a batch."""
+    fs, p = _fs(spark, f"{root}/{COMMITS}/{batch_id}.{committed(spark, root)[batch_id]}")
+    stream = fs.open(p)
+    try:
+        return json.loads(spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+    finally:
+        stream.close()
+
+
+def bucket_of(keys: list[str], buckets: int) -> Column:
+    return F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")
+
+
+def write_buckets(df: DataFrame, keys: list[str], buckets: int, root: str, table: str, batch_id: int,
+                  attempt: str) -> dict[str, str]:
+    """Write rows into a folder per hash bucket of ``keys``; returns the folder of each
+    bucket that has rows."""
+    path = version_path(root, table, batch_id, attempt)
+    rows = df.withColumn("bucket", bucket_of(keys, buckets)).hint("rebalance", "bucket")
+    rows.write.mode("errorifexists").partitionBy("bucket").parquet(path)
+    fs, p = _fs(df.sparkSession, path)
+    names = [s.getPath().getName() for s in fs.listStatus(p)]
+    return {n.partition("=")[2]: f"{path}/{n}" for n in names if n.startswith("bucket=")}
+
+
+def read_folders(spark: SparkSession, folders: list[str], schema: StructType) -> DataFrame:
+    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
 
 
 def version_path(root: str, table: str, batch_id: int, attempt: str) -> str:

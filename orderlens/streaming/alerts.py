@@ -16,13 +16,13 @@ from pyspark.sql import DataFrame, SparkSession
 from orderlens.config import DEFAULT_TZ
 from orderlens.operators import monitor
 from orderlens.sources import sinks
-from orderlens.streaming.orders import current
+from orderlens.streaming.orders import current, latest_arrival
 
 
 def alerts_at(spark: SparkSession, out: str, clock: datetime, tz: str = DEFAULT_TZ) -> DataFrame:
-    """Alert rows over the stream's current orders and raw log at ``clock``."""
+    """Alert rows over the stream's current orders and latest arrival at ``clock``."""
     orders = current(spark, out)
-    events = sinks.read_raw_log(spark, f"{out}/raw_log", out)
+    events = latest_arrival(spark, out)
     row = monitor.baselines_row(
         monitor.volume_baseline(orders, clock, tz),
         monitor.last_hour_baseline(orders, clock, tz),

@@ -1,25 +1,26 @@
-"""Keep orders, order lines and customers current from both feeds as a stream.
+"""Keep orders, lines, options and customers current from both feeds as a stream.
 
 ``readStream`` over the landing folder of raw events, then ``foreachBatch``:
 
-1. the batch is appended to the raw log (idempotent per batch id) and its
-   payloads are parsed once, kept in memory for the steps below;
-2. its usable order versions are merged into the order state. State rows keep
-   the stamps of the versions that produced them, so late and out-of-order
-   versions are applied by ``(received_at, event_id)`` and never dropped; no
-   watermark is used, because a late cancellation must still count;
-   unusable events go to a rejects table with their reason;
-3. lines of touched web orders are rebuilt from their latest payload, kept in
-   the state; POS lines are written once per sale from its earliest non-empty
-   item document;
-4. customers of touched orders are recounted from the state, each order once
-   at its first version;
-5. every table is written as a new attempt of version ``v=<batch>`` and the
-   batch is committed by a marker naming that attempt.
-
-Delivery is at least once: a replayed batch recomputes the same version from
-the same previous one. Any split of the log into micro-batches gives the same
-tables, because every merge is a min/max by version stamp.
+1. the batch is appended to the raw log and its payloads are parsed once; unusable
+   events go to a rejects table with their reason;
+2. ``documents`` keeps, per order, the payload that defines its lines (the latest
+   version of a web order, the earliest non-empty item document of a sale) and its
+   latest delivery address;
+3. lines and options of the orders in the batch are replaced by those of their
+   document. Lines that a sale had before the stream began stay;
+4. order versions are merged into ``orders`` by version stamp, and brand, unit,
+   address and region are stamped on the orders in the batch;
+5. customers gain the orders that the feeds added.
+
+Tables are cut into hash buckets. A batch rewrites only the buckets that hold its
+orders or customers, into new folders; its commit marker names the current folder of
+every bucket. The number of buckets is fixed when the stream first runs.
+
+Delivery is at least once: a replayed batch works from the same previous commit. Any
+split of the log into micro-batches gives the same orders, lines and options. Customer
+counts and totals do too; their names and dates may keep a value of a version that an
+earlier one later replaced as an order's first, which a rebuild from the log repairs.
 """
 
 from __future__ import annotations
@@ -28,219 +29,275 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from orderlens.config import DEFAULT_TZ
 from orderlens.functions.time import ts_literal
-from orderlens.operators.ingest import (
-    FIRST_ORD,
-    LAST_ORD,
-    LINE_COLUMNS,
-    ORDER_COLUMNS,
-    POS_MUTABLE,
-    WEB_MUTABLE,
-    stored_order,
-    item_tree,
-    merge_versions,
-)
+from orderlens.operators import enrich
+from orderlens.operators import ingest as ops
+from orderlens.operators.ingest import FIRST_ORD, LAST_ORD, LINE_COLUMNS, OPTION_COLUMNS
 from orderlens.sources import sinks
-from orderlens.sources.feed import ORDER_KEY, checked, pos_versions, usable, v, version_order, web_versions
-from orderlens.sources.tables import SCHEMAS
-
-# Extra state columns: the first version's customer facts and the payload of
-# the version that defines the order's lines.
-FIRST_FACTS = ["_fv_name", "_fv_phone", "_fv_total"]
-PAYLOAD = "_payload"
-STATE_COLUMNS = ORDER_COLUMNS + FIRST_FACTS + [PAYLOAD]
-
-
-def _web_stream_versions(events: DataFrame, stores: DataFrame) -> DataFrame:
-    ev = usable(events, stores, ("polling",))
-    base = web_versions(ev)
-    extra = ev.select(
-        "event_id", v("$.customer.name").alias("_fv_name"), v("$.customer.phone").alias("_fv_phone"),
-        F.col("payload").alias(PAYLOAD),
-    )
-    return base.join(extra, "event_id").withColumn("_fv_total", F.col("total"))
+from orderlens.sources.feed import (
+    ORDER_KEY,
+    ORDER_KINDS,
+    POS_KINDS,
+    WEB_KINDS,
+    checked,
+    pos_versions,
+    usable,
+    v,
+    version_order,
+    web_versions,
+)
+from orderlens.sources.tables import SCHEMAS, Tables
+
+CUSTOMER_KEY = ["store_id", "customer_id"]
+BUCKETS = 16
+STAMP = "struct<r: timestamp, e: bigint>"
+
+
+def _extended(table: str, extra: str) -> StructType:
+    return StructType(SCHEMAS[table].fields + StructType.fromDDL(extra).fields)
+
+
+# Kept tables: their key and columns. ``live`` marks orders that their own feed has sent.
+KEPT = {
+    "orders": (ORDER_KEY, _extended(
+        "order_book", f"live boolean, first_name string, first_phone string, first_total decimal(12,2), "
+                      f"{FIRST_ORD} {STAMP}, {LAST_ORD} {STAMP}")),
+    "documents": (ORDER_KEY, StructType.fromDDL(f"store_id string, order_id string, role string, payload string, ord {STAMP}")),
+    "order_lines": (ORDER_KEY, _extended("order_lines", "from_feed boolean")),
+    "order_options": (ORDER_KEY, SCHEMAS["order_options"]),
+    "diners": (CUSTOMER_KEY, _extended("diners", f"name_ord {STAMP}, phone_ord {STAMP}")),
+}
+
+
+def _fitted(df: DataFrame, schema: StructType) -> DataFrame:
+    """``df`` with the columns of ``schema``, NULL where it has none."""
+    return df.select(*[(F.col(f.name) if f.name in df.columns else F.lit(None)).cast(f.dataType).alias(f.name)
+                       for f in schema])
+
+
+def stored_tables(t: Tables) -> dict[str, DataFrame]:
+    """The kept tables before the first batch, from the stored ones."""
+    stored = {
+        "orders": t.order_book.withColumns({FIRST_ORD: ops.stored_order(), LAST_ORD: ops.stored_order()}),
+        "order_lines": t.order_lines.withColumn("from_feed", F.lit(False)),
+        "diners": t.diners,
+    }
+    return {name: _fitted(stored[name], schema) if name in stored else t.spark.createDataFrame([], schema)
+            for name, (_, schema) in KEPT.items()}
+
+
+def merged_documents(documents: DataFrame, events: DataFrame, stores: DataFrame) -> DataFrame:
+    """Per order the payload that defines its lines, and its latest address."""
+    own = ops.platform_events(events, stores)
+    items = own.where((F.col("kind") == "polling") | (
+        (F.col("kind") == "pos_items") & (F.size(v("$.items", "array<variant>")) > 0)))
+    addresses = enrich.with_address(events.where(F.col("kind").isin(*WEB_KINDS)))
+    new = items.select(*ORDER_KEY, F.col("kind").alias("role"), "payload", version_order().alias("ord")).unionByName(
+        addresses.select(*ORDER_KEY, F.lit("address").alias("role"), F.to_json("address").alias("payload"),
+                         version_order().alias("ord")))
+    both = documents.unionByName(new).groupBy(*ORDER_KEY, "role").agg(
+        F.min(F.struct("ord", "payload")).alias("earliest"), F.max(F.struct("ord", "payload")).alias("latest"))
+    kept = F.when(F.col("role") == "pos_items", F.col("earliest")).otherwise(F.col("latest"))
+    return both.select(*ORDER_KEY, "role", kept["payload"].alias("payload"), kept["ord"].alias("ord"))
+
+
+def changed_items(documents: DataFrame, lines: DataFrame, known: DataFrame, keys: DataFrame) -> DataFrame:
+    """Documents whose lines replace those of the orders ``keys``: every web order's, and
+    those of ``known`` sales that had no lines before the stream began."""
+    docs = documents.where(F.col("role") != "address").join(keys, ORDER_KEY, "left_semi").withColumn(
+        "doc", F.try_parse_json("payload"))
+    before = lines.where(~F.col("from_feed")).select(*ORDER_KEY)
+    sales = docs.where(F.col("role") == "pos_items").join(known, ORDER_KEY, "left_semi").join(before, ORDER_KEY, "left_anti")
+    return docs.where(F.col("role") == "polling").unionByName(sales)
+
+
+def replaced(rows: DataFrame, changed: DataFrame, web: DataFrame, pos: DataFrame, columns: list[str]) -> DataFrame:
+    """``rows`` with those of changed orders replaced by new ones."""
+    kept = rows.join(changed.select(*ORDER_KEY), ORDER_KEY, "left_anti")
+    return kept.select(*columns).unionByName(web.select(*columns)).unionByName(pos.select(*columns))
+
+
+def merged_orders(orders: DataFrame, events: DataFrame, stores: DataFrame) -> DataFrame:
+    """Orders after the versions in ``events``, with the facts of each one's first version."""
+    own = ops.platform_events(events, stores)
+    schema = KEPT["orders"][1]
+    columns = [c for c in schema.fieldNames() if c not in (FIRST_ORD, LAST_ORD)]
+    events_schema = [SCHEMAS["feed_events"][c] for c in ("event_id", "received_at")]
+    phones = v("$.customer.phone", "array<string>")
 
+    def versions(kind: str, typed: DataFrame, phone: F.Column) -> DataFrame:
+        facts = own.where(F.col("kind") == kind).select(
+            "event_id", v("$.customer.name").alias("first_name"), phone.alias("first_phone"))
+        full = typed.join(facts, "event_id").withColumns({"first_total": F.col("total"), "live": F.lit(True)})
+        return _fitted(full, StructType([*(schema[c] for c in columns), *events_schema]))
 
-def _pos_stream_versions(events: DataFrame, stores: DataFrame) -> DataFrame:
-    ev = usable(events, stores, ("pos",))
-    base = pos_versions(ev, stores).select(*ORDER_COLUMNS, "event_id", "received_at")
-    phones = v("$.customer.phone", "array<string>")
-    extra = ev.select(
-        "event_id", v("$.customer.name").alias("_fv_name"),
-        F.when(F.size(phones) > 0, F.get(phones, 0)).alias("_fv_phone"),
-    )
-    return base.join(extra, "event_id").withColumn("_fv_total", F.col("total")).withColumn(
-        PAYLOAD, F.lit(None).cast("string"))
-
-
-def initial_state(order_book: DataFrame | None, spark: SparkSession) -> DataFrame:
-    """Stored orders as state rows: first seen before any event."""
-    if order_book is None:
-        order_book = spark.createDataFrame([], SCHEMAS["order_book"])
-    return order_book.select(
-        *ORDER_COLUMNS, *[F.lit(None).cast("string").alias(c) for c in ("_fv_name", "_fv_phone")],
-        F.lit(None).cast("decimal(12,2)").alias("_fv_total"), F.lit(None).cast("string").alias(PAYLOAD),
-        stored_order().alias(FIRST_ORD), stored_order().alias(LAST_ORD),
-    )
-
-
-def apply_batch(state: DataFrame, events: DataFrame, stores: DataFrame) -> DataFrame:
-    """The order state after one batch of raw events."""
+    web = versions("polling", web_versions(usable(own, stores, ("polling",))), v("$.customer.phone"))
+    pos = versions("pos", pos_versions(usable(own, stores, ("pos",)), stores),
+                   F.when(F.size(phones) > 0, F.get(phones, 0)))
     pos_stores = stores.where(F.col("platform") == "pos").select("store_id")
-    st_pos = state.join(pos_stores, "store_id", "left_semi")
-    st_web = state.join(pos_stores, "store_id", "left_anti")
-    ev_pos = events.join(pos_stores, "store_id", "left_semi")
-    ev_web = events.join(pos_stores, "store_id", "left_anti")
-    web = merge_versions(st_web, _web_stream_versions(ev_web, stores), STATE_COLUMNS, WEB_MUTABLE + [PAYLOAD], True)
-    pos = merge_versions(st_pos, _pos_stream_versions(ev_pos, stores), STATE_COLUMNS, POS_MUTABLE, True)
-    return web.unionByName(pos)
-
-
-def apply_item_documents(items_state: DataFrame | None, events: DataFrame, stores: DataFrame) -> DataFrame:
-    """Earliest non-empty POS item document per sale, over all batches so far."""
-    docs = usable(events, stores, ("pos_items",)).where(F.size(v("$.items", "array<variant>")) > 0).select(
-        *ORDER_KEY, "payload", version_order().alias("_ord")
-    )
-    both = docs if items_state is None else items_state.unionByName(docs)
-    return both.groupBy(*ORDER_KEY).agg(F.min_by("payload", "_ord").alias("payload"), F.min("_ord").alias("_ord"))
-
-
-def _web_lines(spark: SparkSession, state_rows: DataFrame) -> DataFrame:
-    latest = state_rows.where(F.col(PAYLOAD).isNotNull()).select(*ORDER_KEY, F.try_parse_json(PAYLOAD).alias("doc"))
-    tree = item_tree(spark, latest)
-    return tree.select(
-        *ORDER_KEY, "line_path", F.col("depth").cast("int").alias("depth"),
-        v("$.item_id", "string", "node").alias("item_id"), v("$.name", "string", "node").alias("name"),
-        v("$.kind", "string", "node").alias("category"), v("$.quantity", "int", "node").alias("quantity"),
-        v("$.unit_price", "decimal(12,2)", "node").alias("unit_price"),
-        v("$.total_price", "decimal(12,2)", "node").alias("total"),
-    )
-
-
-def _pos_lines(docs: DataFrame) -> DataFrame:
-    items = docs.select(*ORDER_KEY, F.posexplode(v("$.items", "array<variant>", F.try_parse_json("payload"))).alias("pos", "item"))
-    deleted = v("$.deleted", "string", "item")
-    kept = items.where(deleted.isNull() | (deleted != "S"))
-    qty = F.coalesce(F.nullif(v("$.quantity", "int", "item"), F.lit(0)), F.lit(1))
-    price = F.coalesce(v("$.unit_price", "decimal(12,2)", "item"), F.lit(0).cast("decimal(12,2)"))
-    return kept.select(
-        *ORDER_KEY, F.col("pos").cast("string").alias("line_path"), F.lit(0).alias("depth"),
-        v("$.id_sale_item", "string", "item").alias("item_id"), v("$.desc_sale_item", "string", "item").alias("name"),
-        F.lit(None).cast("string").alias("category"), qty.alias("quantity"), price.alias("unit_price"),
-        (qty * price).try_cast("decimal(12,2)").alias("total"),
-    )
-
-
-def update_lines(spark: SparkSession, lines: DataFrame, state: DataFrame, touched: DataFrame,
-                 items_docs: DataFrame) -> DataFrame:
-    """Replace all lines of touched web orders by their latest version's items,
-    even when empty; add POS lines only for sales that have none yet."""
-    touched_state = state.join(touched, ORDER_KEY, "left_semi")
-    web_touched = touched_state.where(F.col(PAYLOAD).isNotNull()).select(*ORDER_KEY)
-    kept = lines.select(*LINE_COLUMNS).join(web_touched, ORDER_KEY, "left_anti")
-    new_web = _web_lines(spark, touched_state)
-    with_lines = kept.select(*ORDER_KEY).distinct()
-    pos_new = items_docs.join(with_lines, ORDER_KEY, "left_anti").join(state.select(*ORDER_KEY), ORDER_KEY, "left_semi")
-    return kept.unionByName(new_web.select(*LINE_COLUMNS)).unionByName(_pos_lines(pos_new).select(*LINE_COLUMNS))
-
-
-def update_diners(diners: DataFrame, state: DataFrame, touched: DataFrame) -> DataFrame:
-    """Recount the customers of touched orders from the state, each order once
-    at its first version; other customers keep their rows. A name or phone that no
-    version gives stays as stored."""
-    customers = state.join(touched, ORDER_KEY, "left_semi").select("store_id", "customer_id").where(
-        F.col("customer_id").isNotNull() & (F.col("customer_id") != "")).distinct()
-    rows = state.join(customers, ["store_id", "customer_id"], "left_semi")
-    first = F.col(FIRST_ORD)
-    recount = rows.groupBy("store_id", "customer_id").agg(
-        F.max_by("_fv_name", F.when(F.col("_fv_name").isNotNull(), first)).alias("name"),
-        F.max_by("_fv_phone", F.when(F.col("_fv_phone").isNotNull(), first)).alias("phone"),
-        F.min("created_at").alias("first_order_at"),
-        F.max("created_at").alias("last_order_at"),
-        F.count(F.lit(1)).cast("int").alias("order_count"),
-        F.sum(F.coalesce("_fv_total", "total")).try_cast("decimal(12,2)").alias("total_spent"),
-    )
-    cols = SCHEMAS["diners"].fieldNames()
-    stored = diners.select("store_id", "customer_id", F.col("name").alias("_name"), F.col("phone").alias("_phone"))
-    recount = recount.join(stored, ["store_id", "customer_id"], "left").withColumns(
-        {c: F.coalesce(c, f"_{c}") for c in ("name", "phone")})
-    return diners.select(*cols).join(customers, ["store_id", "customer_id"], "left_anti").unionByName(recount.select(*cols))
-
-
-def order_batch_handler(spark: SparkSession, out: str, stores: DataFrame, order_book: DataFrame | None,
-                        order_lines: DataFrame | None, diners: DataFrame | None, tz: str = DEFAULT_TZ,
-                        received_until=None, after_commit: Callable[[int], None] | None = None):
-    """The ``foreachBatch`` function of the order stream writing under ``out``.
+    return ops.merge_versions(
+        orders.join(pos_stores, "store_id", "left_anti"), web, columns, ops.WEB_MUTABLE + ["live"], True,
+    ).unionByName(ops.merge_versions(
+        orders.join(pos_stores, "store_id", "left_semi"), pos, columns, ops.POS_MUTABLE + ["live"], True))
+
+
+def stamped_orders(orders: DataFrame, keys: DataFrame, lines: DataFrame, documents: DataFrame, t: Tables) -> DataFrame:
+    """``orders`` with brand, unit, address and region of the live ones among ``keys``
+    (order key, ``live``: sent by the store's own feed) from the current rules."""
+    o = orders.join(keys.withColumnRenamed("live", "_now"), ORDER_KEY, "left").withColumn(
+        "live", F.coalesce("live", F.lit(False)) | F.coalesce("_now", F.lit(False)))
+    due = o.where(F.col("_now").isNotNull() & F.col("live"))
+    addresses = documents.where(F.col("role") == "address").select(*ORDER_KEY, F.try_parse_json("payload").alias("address"))
+    stamps = enrich.stamp_orders(due, lines.join(keys, ORDER_KEY, "left_semi"), enrich.address_fields(addresses), t.stores,
+                                 t.brand_rules, t.region_rules)
+    stamps = stamps.select(*ORDER_KEY, F.struct(*enrich.STAMPED).alias("_stamp"))
+    return o.join(stamps, ORDER_KEY, "left").withColumns(
+        {c: F.when(F.col("_stamp").isNotNull(), F.col(f"_stamp.{c}")).otherwise(F.col(c)) for c in enrich.STAMPED})
+
+
+def customer_changes(before: DataFrame, after: DataFrame, keys: DataFrame) -> DataFrame:
+    """What the orders ``keys`` add to their customers: orders that the feeds brought count
+    once, at their first version; what they counted before is taken off."""
+
+    def facts(orders: DataFrame, sign: int) -> DataFrame:
+        brought = F.col(f"{FIRST_ORD}.e").isNotNull() & (F.col("customer_id") != "")
+        return orders.where(brought).join(keys, ORDER_KEY, "left_semi").select(
+            *CUSTOMER_KEY, F.lit(sign).alias("n"), (F.col("first_total") * sign).alias("total"),
+            *[F.when(F.lit(sign > 0), F.col(c)).alias(c) for c in ("created_at", "first_name", "first_phone", FIRST_ORD)])
+
+    def last(column: str) -> F.Column:
+        return F.max(F.when(F.col(column).isNotNull(), F.struct(F.col(FIRST_ORD).alias("ord"), F.col(column).alias("value"))))
+
+    return facts(after, 1).unionByName(facts(before, -1)).groupBy(*CUSTOMER_KEY).agg(
+        F.sum("n").alias("_n"), F.sum("total").alias("_total"), F.min("created_at").alias("_first"),
+        F.max("created_at").alias("_last"), last("first_name").alias("_name"), last("first_phone").alias("_phone"))
+
+
+def updated_diners(diners: DataFrame, changes: DataFrame) -> DataFrame:
+    """Customers after ``changes``. A name or phone that no version gives stays as stored."""
+    out = {
+        "first_order_at": F.least("first_order_at", "_first"), "last_order_at": F.greatest("last_order_at", "_last"),
+        "order_count": F.coalesce("order_count", F.lit(0)) + F.coalesce("_n", F.lit(0)),
+        "total_spent": F.coalesce("total_spent", F.lit(0)) + F.coalesce("_total", F.lit(0)),
+    }
+    for c in ("name", "phone"):
+        new = F.col(f"_{c}")
+        newer = new.isNotNull() & (F.col(f"{c}_ord").isNull() | (new["ord"] >= F.col(f"{c}_ord")))
+        out |= {c: F.when(newer, new["value"]).otherwise(F.col(c)), f"{c}_ord": F.when(newer, new["ord"]).otherwise(F.col(f"{c}_ord"))}
+    changed = F.col("_n").isNotNull()
+    joined = diners.join(changes, CUSTOMER_KEY, "full_outer")
+    schema = KEPT["diners"][1]
+    return joined.select(*CUSTOMER_KEY, *[
+        F.when(changed, value.try_cast(schema[c].dataType)).otherwise(F.col(c)).alias(c) for c, value in out.items()
+    ]).select(*schema.fieldNames())
+
+
+def order_batch_handler(t: Tables, out: str, tz: str = DEFAULT_TZ, received_until=None,
+                        after_commit: Callable[[int], None] | None = None, buckets: int = BUCKETS):
+    """The ``foreachBatch`` function of the order stream, which starts from the stored
+    tables ``t`` and writes under ``out``.
 
     Events received after ``received_until`` are kept aside and join the next batch."""
+    spark = t.spark
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         attempt = sinks.new_attempt()
         before = sinks.last_committed(spark, out, before=batch_id)
+        notes = {"buckets": buckets, "latest": None, "folders": None}
         if before is not None:
+            notes = sinks.notes_of(spark, out, before)
             batch = batch.unionByName(sinks.read_version(spark, out, "postponed", before))
+        n, old = notes["buckets"], notes["folders"]
         later = F.lit(False) if received_until is None else F.col("received_at") > ts_literal(received_until)
         sinks.write_version(batch.where(later), out, "postponed", batch_id, attempt)
-        batch = batch.where(~later)
-        landed = sinks.append_raw_log(batch, f"{out}/raw_log", batch_id, attempt, tz)
-        raw = spark.read.schema(SCHEMAS["feed_events"]).parquet(landed)
-        events = checked(raw, stores).persist()
-        prev = before
-        if prev is None:
-            state = initial_state(order_book, spark)
-            lines = order_lines if order_lines is not None else spark.createDataFrame([], SCHEMAS["order_lines"])
-            din = diners if diners is not None else spark.createDataFrame([], SCHEMAS["diners"])
-            docs = None
-        else:
-            state = sinks.read_version(spark, out, "orders", prev)
-            lines = sinks.read_version(spark, out, "order_lines", prev)
-            din = sinks.read_version(spark, out, "diners", prev)
-            docs = sinks.read_version(spark, out, "pos_item_docs", prev)
-        rejects = events.where(F.col("reason").isNotNull()).select(
-            "event_id", "store_id", "kind", "reason", "received_at")
+        landed = sinks.append_raw_log(batch.where(~later), f"{out}/raw_log", batch_id, attempt, tz)
+        events = checked(spark.read.schema(SCHEMAS["feed_events"]).parquet(landed), t.stores).persist()
+        rejects = events.where(F.col("reason").isNotNull()).select("event_id", "store_id", "kind", "reason", "received_at")
         sinks.write_version(rejects, out, "rejects", batch_id, attempt)
-        new_state = apply_batch(state, events, stores)
-        sinks.write_version(new_state, out, "orders", batch_id, attempt)
-        new_state = sinks.read_attempt(spark, out, "orders", batch_id, attempt)
-        new_docs = apply_item_documents(docs, events, stores)
-        sinks.write_version(new_docs, out, "pos_item_docs", batch_id, attempt)
-        new_docs = sinks.read_attempt(spark, out, "pos_item_docs", batch_id, attempt)
-        touched = usable(events, stores, ("polling", "pos", "pos_items")).select(*ORDER_KEY).distinct()
-        sinks.write_version(update_lines(spark, lines, new_state, touched, new_docs), out, "order_lines", batch_id, attempt)
-        sinks.write_version(update_diners(din, new_state, touched), out, "diners", batch_id, attempt)
-        sinks.commit(spark, out, batch_id, attempt)
-        events.unpersist()
+        good = usable(events, t.stores, ORDER_KINDS)
+        # One row: at most one number per bucket, and the latest arrival.
+        hit = events.agg(
+            F.collect_set(F.when(F.col("reason").isNull(), sinks.bucket_of(ORDER_KEY, n))).alias("buckets"),
+            F.unix_micros(F.max("received_at")).alias("latest")).first()
+        start = stored_tables(t) if old is None else {}
+        folders = {name: dict(old[name]) if old else {} for name in KEPT}
+
+        def previous(name: str, touched: list[int]) -> DataFrame:
+            if old is None:
+                return start[name]
+            return sinks.read_folders(spark, [old[name][str(b)] for b in touched if str(b) in old[name]], KEPT[name][1])
+
+        def write(df: DataFrame, name: str, touched: list[int]) -> DataFrame:
+            key, schema = KEPT[name]
+            new = sinks.write_buckets(_fitted(df, schema), key, n, out, name, batch_id, attempt)
+            for b in touched:
+                folders[name].pop(str(b), None)
+            folders[name].update(new)
+            return sinks.read_folders(spark, list(new.values()), schema)
+
+        touched = hit["buckets"]
+        pos = F.col("kind").isin(*POS_KINDS)
+        own = ops.platform_events(good, t.stores).select("event_id", F.lit(True).alias("_own"))
+        keys = good.join(own, "event_id", "left").groupBy(*ORDER_KEY).agg(
+            F.max(F.col("_own").isNotNull() & (pos | (F.col("kind") == "polling"))).alias("live")).persist()
+        orders, lines = previous("orders", touched), previous("order_lines", touched)
+        documents = write(merged_documents(previous("documents", touched), good, t.stores), "documents", touched)
+        known = orders.select(*ORDER_KEY).union(good.where(F.col("kind") == "pos").select(*ORDER_KEY))
+        changed = changed_items(documents, lines, known, keys).persist()
+        web, sales = (changed.where(F.col("role") == r) for r in ("polling", "pos_items"))
+        new_lines = write(replaced(
+            lines, changed, *[x.withColumn("from_feed", F.lit(True)) for x in (ops.web_items(spark, web), ops.pos_items(sales))],
+            [*LINE_COLUMNS, "from_feed"]), "order_lines", touched)
+        write(replaced(previous("order_options", touched), changed, ops.web_options(spark, web), ops.pos_options(sales),
+                       OPTION_COLUMNS), "order_options", touched)
+        merged = merged_orders(orders, good, t.stores).persist()
+        new_orders = write(stamped_orders(merged, keys, new_lines, documents, t), "orders", touched)
+        changes = customer_changes(orders, new_orders, keys).persist()
+        customers = changes.agg(F.collect_set(sinks.bucket_of(CUSTOMER_KEY, n))).first()[0]
+        write(updated_diners(previous("diners", customers), changes), "diners", customers)
+        latest = max((x for x in (notes["latest"], hit["latest"]) if x is not None), default=None)
+        sinks.commit(spark, out, batch_id, attempt, {"buckets": n, "latest": latest, "folders": folders})
+        for df in (events, keys, changed, merged, changes):
+            df.unpersist()
         if after_commit is not None:
             after_commit(batch_id)
 
     return handle
 
 
-def start_order_stream(spark: SparkSession, landing: str, out: str, checkpoint: str, stores: DataFrame,
-                       order_book: DataFrame | None = None, order_lines: DataFrame | None = None,
-                       diners: DataFrame | None = None, file_pattern: str | None = None,
+def start_order_stream(t: Tables, landing: str, out: str, checkpoint: str, file_pattern: str | None = None,
                        max_files_per_trigger: int | None = None, available_now: bool = True,
-                       tz: str = DEFAULT_TZ, received_until=None, after_commit=None):
+                       tz: str = DEFAULT_TZ, received_until=None, after_commit=None, buckets: int = BUCKETS):
     """Start the order stream over Parquet files of raw events in ``landing``."""
-    reader = spark.readStream.schema(SCHEMAS["feed_events"])
+    reader = t.spark.readStream.schema(SCHEMAS["feed_events"])
     if file_pattern:
         reader = reader.option("pathGlobFilter", file_pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    handle = order_batch_handler(spark, out, stores, order_book, order_lines, diners, tz, received_until, after_commit)
+    handle = order_batch_handler(t, out, tz, received_until, after_commit, buckets)
     writer = reader.parquet(landing).writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
-def current(spark: SparkSession, out: str, table: str = "orders") -> DataFrame:
-    """The latest committed version of a stream-kept table."""
+def _last(spark: SparkSession, out: str) -> int:
     last = sinks.last_committed(spark, out)
     if last is None:
         raise ValueError(f"no committed batch under {out}")
-    df = sinks.read_version(spark, out, table, last)
-    if table == "orders":
-        return df.select(*ORDER_COLUMNS)
-    return df
+    return last
+
+
+def current(spark: SparkSession, out: str, table: str = "order_book") -> DataFrame:
+    """The latest committed rows of ``order_book``, ``order_lines``, ``order_options`` or ``diners``."""
+    name = "orders" if table == "order_book" else table
+    folders = sinks.notes_of(spark, out, _last(spark, out))["folders"][name]
+    return sinks.read_folders(spark, list(folders.values()), KEPT[name][1]).select(*SCHEMAS[table].fieldNames())
+
+
+def latest_arrival(spark: SparkSession, out: str) -> DataFrame:
+    """One row: when the last event that the stream has read arrived (``received_at``)."""
+    micros = sinks.notes_of(spark, out, _last(spark, out))["latest"]
+    return spark.range(1).select(F.timestamp_micros(F.lit(micros).cast("long")).alias("received_at"))

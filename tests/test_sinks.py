@@ -39,8 +39,9 @@ def test_feed_batch_writes_all_tables(spark, small_dir):
     out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     jobs.ingest_feed_batch(spark, small_dir, out, 0)
     assert sinks.last_committed(spark, out) == 0
-    for table in ("orders", "order_lines", "diners", "rejects"):
+    for table in ("order_book", "order_lines", "order_options", "diners"):
         assert stream.current(spark, out, table).count() > 0
+    assert sinks.read_version(spark, out, "rejects", 0).count() > 0
 
 
 def test_enriched_orders_keep_every_order(spark, small_dir):

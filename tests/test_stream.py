@@ -12,6 +12,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from orderlens.operators import ingest
+from orderlens.plans.ingest import allow_deep_recursion
 from orderlens.sources.tables import Tables
 from orderlens.streaming import orders as stream
 from tests.compare import rows_of_spark, same_rows
@@ -30,8 +31,9 @@ def t(spark, small_dir):
 
 
 def run(spark, t, landing, out, files=None):
-    q = stream.start_order_stream(spark, landing, out, f"{out}/_checkpoint", t.stores, t.order_book, t.order_lines,
-                                  t.diners, file_pattern="*.parquet", max_files_per_trigger=files)
+    allow_deep_recursion(spark)
+    q = stream.start_order_stream(t, landing, out, f"{out}/_checkpoint", file_pattern="*.parquet",
+                                  max_files_per_trigger=files)
     q.awaitTermination()
 
 
@@ -48,13 +50,17 @@ def test_stream_equals_batch_after_restart(spark, t):
     shutil.copytree(f"{work}/all/part03", f"{landing}/part03")
     shutil.copytree(f"{work}/all/part04", f"{landing}/part04")
     run(spark, t, f"{landing}/*", out, files=1)
-    got = rows_of_spark(stream.current(spark, out))[1]
+    got = rows_of_spark(stream.current(spark, out).select(*ingest.ORDER_COLUMNS))[1]
     want = rows_of_spark(ingest.apply_feeds(t.order_book, events, t.stores).select(*ingest.ORDER_COLUMNS))[1]
     assert first > 0
     ok, why = same_rows(got, want)
     assert ok, why
-    lines = stream.current(spark, out, "order_lines")
-    assert lines.count() > 0
+    whole = f"{work}/whole"
+    stream.order_batch_handler(t, whole, buckets=3)(events, 0)
+    for table in ("order_book", "order_lines", "order_options", "diners"):
+        split, once = (rows_of_spark(stream.current(spark, x, table))[1] for x in (out, whole))
+        ok, why = same_rows(split, once)
+        assert ok and once, f"{table}: {why}"
 
 
 def test_heartbeat_evaluates_alerts_without_new_data(spark, small_dir):
