@@ -29,7 +29,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql import types as T
 
 from orderlens.config import DEFAULT_TZ
 from orderlens.functions.time import ts_literal
@@ -53,26 +53,27 @@ from orderlens.sources.tables import SCHEMAS, Tables
 
 CUSTOMER_KEY = ["store_id", "customer_id"]
 BUCKETS = 16
-STAMP = "struct<r: timestamp, e: bigint>"
+STAMP = T.StructType([T.StructField("r", T.TimestampType()), T.StructField("e", T.LongType())])
+TEXT, MONEY, FLAG = T.StringType(), T.DecimalType(12, 2), T.BooleanType()
 
 
-def _extended(table: str, extra: str) -> StructType:
-    return StructType(SCHEMAS[table].fields + StructType.fromDDL(extra).fields)
+def _schema(stored: str | None, **extra: T.DataType) -> T.StructType:
+    fields = SCHEMAS[stored].fields if stored else []
+    return T.StructType(fields + [T.StructField(name, kind) for name, kind in extra.items()])
 
 
 # Kept tables: their key and columns. ``live`` marks orders that their own feed has sent.
 KEPT = {
-    "orders": (ORDER_KEY, _extended(
-        "order_book", f"live boolean, first_name string, first_phone string, first_total decimal(12,2), "
-                      f"{FIRST_ORD} {STAMP}, {LAST_ORD} {STAMP}")),
-    "documents": (ORDER_KEY, StructType.fromDDL(f"store_id string, order_id string, role string, payload string, ord {STAMP}")),
-    "order_lines": (ORDER_KEY, _extended("order_lines", "from_feed boolean")),
-    "order_options": (ORDER_KEY, SCHEMAS["order_options"]),
-    "diners": (CUSTOMER_KEY, _extended("diners", f"name_ord {STAMP}, phone_ord {STAMP}")),
+    "orders": (ORDER_KEY, _schema("order_book", live=FLAG, first_name=TEXT, first_phone=TEXT, first_total=MONEY,
+                                  **{FIRST_ORD: STAMP, LAST_ORD: STAMP})),
+    "documents": (ORDER_KEY, _schema(None, store_id=TEXT, order_id=TEXT, role=TEXT, payload=TEXT, ord=STAMP)),
+    "order_lines": (ORDER_KEY, _schema("order_lines", from_feed=FLAG)),
+    "order_options": (ORDER_KEY, _schema("order_options")),
+    "diners": (CUSTOMER_KEY, _schema("diners", name_ord=STAMP, phone_ord=STAMP)),
 }
 
 
-def _fitted(df: DataFrame, schema: StructType) -> DataFrame:
+def _fitted(df: DataFrame, schema: T.StructType) -> DataFrame:
     """``df`` with the columns of ``schema``, NULL where it has none."""
     return df.select(*[(F.col(f.name) if f.name in df.columns else F.lit(None)).cast(f.dataType).alias(f.name)
                        for f in schema])
@@ -132,7 +133,7 @@ def merged_orders(orders: DataFrame, events: DataFrame, stores: DataFrame) -> Da
         facts = own.where(F.col("kind") == kind).select(
             "event_id", v("$.customer.name").alias("first_name"), phone.alias("first_phone"))
         full = typed.join(facts, "event_id").withColumns({"first_total": F.col("total"), "live": F.lit(True)})
-        return _fitted(full, StructType([*(schema[c] for c in columns), *events_schema]))
+        return _fitted(full, T.StructType([*(schema[c] for c in columns), *events_schema]))
 
     web = versions("polling", web_versions(usable(own, stores, ("polling",))), v("$.customer.phone"))
     pos = versions("pos", pos_versions(usable(own, stores, ("pos",)), stores),

@@ -11,8 +11,9 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from orderlens.operators import ingest
+from orderlens.operators import enrich, ingest
 from orderlens.plans.ingest import allow_deep_recursion
+from orderlens.sources.feed import earliest_per_order, usable
 from orderlens.sources.tables import Tables
 from orderlens.streaming import orders as stream
 from tests.compare import rows_of_spark, same_rows
@@ -61,6 +62,46 @@ def test_stream_equals_batch_after_restart(spark, t):
         split, once = (rows_of_spark(stream.current(spark, x, table))[1] for x in (out, whole))
         ok, why = same_rows(split, once)
         assert ok and once, f"{table}: {why}"
+    check_against_batch_jobs(spark, t, whole)
+
+
+def check_against_batch_jobs(spark, t, out):
+    """Lines, options and stamps that the stream keeps equal those of the batch operators."""
+    key = ["store_id", "order_id"]
+    live = ingest.platform_events(t.feed_events, t.stores).where("kind <> 'backfill'")
+    book, lines = stream.current(spark, out), stream.current(spark, out, "order_lines")
+    web, docs = live.where("kind = 'polling'"), earliest_per_order(usable(live, t.stores, ("pos_items",)).where(
+        "size(try_variant_get(doc, '$.items', 'array<variant>')) > 0"))
+    sales = docs.join(book, key, "left_semi").join(t.order_lines, key, "left_anti")
+    sent = usable(web, t.stores, ("polling",)).select(*key).union(sales.select(*key))
+    want = {
+        "order_lines": t.order_lines.join(sent, key, "left_anti").unionByName(
+            ingest.flatten_web_items(spark, web, t.stores)).unionByName(ingest.pos_items(sales)),
+        "order_options": ingest.flatten_web_options(spark, web, t.stores).unionByName(ingest.pos_options(sales)),
+    }
+    touched = usable(live, t.stores, ("polling", "pos", "pos_items")).select(*key).distinct()
+    base = t.order_book.unionByName(book.join(t.order_book, key, "left_anti").withColumns(
+        {c: F.lit(None).cast(book.schema[c].dataType) for c in ("address_text", "region", "lat", "lng")}))
+    fresh = enrich.enrich_orders(base, lines, t.feed_events, t.stores, t.brand_rules, t.region_rules)
+    want["order_book"] = fresh.join(touched, key, "left_semi").unionByName(
+        t.order_book.join(touched, key, "left_anti").select(*fresh.columns))
+    for table, rows in want.items():
+        got = stream.current(spark, out, table).select(*rows.columns)
+        ok, why = same_rows(rows_of_spark(got)[1], rows_of_spark(rows)[1])
+        assert ok, f"{table}: {why}"
+
+
+def test_a_batch_leaves_other_buckets_alone(spark, t):
+    """One more event rewrites only the folders of its order's bucket."""
+    from orderlens.sources import sinks
+
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    handle = stream.order_batch_handler(t, out, buckets=4)
+    handle(t.feed_events.where("event_id % 10 = 0"), 0)
+    handle(usable(t.feed_events, t.stores, ("polling",)).limit(1).select(*t.feed_events.columns), 1)
+    first, second = (sinks.notes_of(spark, out, b)["folders"] for b in (0, 1))
+    for table in ("orders", "order_lines"):
+        assert sum(first[table][b] != second[table][b] for b in first[table]) == 1
 
 
 def test_heartbeat_evaluates_alerts_without_new_data(spark, small_dir):
