@@ -41,9 +41,8 @@ def _ordered_names(df: DataFrame, value: str, order: list[Column], k: int) -> Co
 def lapsed_digest(rollup: DataFrame, diners: DataFrame, as_of: datetime, days: int = 30, k: int = 5) -> DataFrame:
     """Count and spend of lapsed repeaters and the names of the top ``k`` by spend."""
     lap = lapsed(rollup, as_of, days)
-    named = lap.join(diners.select(*CUSTOMER, "name"), CUSTOMER, "inner").where(F.col("name").isNotNull())
     order = [F.col("spend").desc(), F.col("store_id"), F.col("customer_id")]
-    top = lap.orderBy(*order).limit(k).join(named.select(*CUSTOMER, "name"), CUSTOMER, "inner")
+    top = lap.orderBy(*order).limit(k).join(diners.where(F.col("name").isNotNull()).select(*CUSTOMER, "name"), CUSTOMER, "inner")
     names = _ordered_names(top, "name", order, k)
     summary = lap.agg(F.count(F.lit(1)).alias("customers"), money(F.coalesce(F.sum("spend"), F.lit(0))).alias("spend"))
     return summary.select("customers", "spend", names.alias("top_names"), (F.col("customers") > 0).alias("send"))

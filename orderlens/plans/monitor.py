@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.operators import customers as cust
 from orderlens.operators import digests as dig
+from orderlens.operators import finance
 from orderlens.operators import monitor as ops
 from orderlens.operators import sales
 from orderlens.plans import menu, planning
 from orderlens.plans.base import Job, job
+from orderlens.sources.tables import empty
 
 # The owners' chat group and the owners' ids the question router listens for.
 CHAT_GROUP = "120363000000000001@g.chat.example"
@@ -99,34 +101,35 @@ ANSWER_PERIODS = ["today", "yesterday", "this_week", "last_week", "this_month",
 
 
 def answer_questions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each routed question with the figures of its period, or by intent the
-    lapsed customers, the month's pace or the ingredients to watch.
+    """Each routed question with what its reply needs: the sales figures of its period, or by
+    intent the lapsed digest, the month's pace against its goal, or the ingredients to watch.
+    Columns of other replies are NULL; so are the goal's without a stored ``goals`` table.
 
     The six periods are aggregated in one scan and joined to the questions;
     the other answers are one-row results attached as scalar subqueries.
     """
     j = job(spark, tables_dir)
-    routed = route_questions(spark, tables_dir)
     figures = sales.period_figures(j.tables.order_book, [j.period(p) for p in ANSWER_PERIODS])
-    lapsed = cust.lapsed_summary(cust.customer_rollup(j.orders_to_date()), j.as_of)
-    month = j.orders_in(j.period("this_month")).where(F.col("status") != "canceled")
-    pace = month.agg(F.coalesce(F.sum("total"), F.lit(0)).cast("double").alias("a"))
-    day = j.period("this_month")
-    elapsed = max((j.as_of - day.start).days, 1)
-    cover = planning.stock_cover(spark, tables_dir)
-    watch = cover.where("status <> 'ok'").agg(
+    goals = j.tables.goals if j.tables.exists("goals") else empty(spark, "goals")
+    pacing = finance.goal_pacing(j.orders_in(j.period("this_month")), goals, j.as_of, tz=j.tz)
+    watch = planning.stock_cover(spark, tables_dir).where("status <> 'ok'").agg(
         F.transform(F.sort_array(F.collect_list(F.struct("status", "rank", "ingredient"))), lambda x: x["ingredient"])
-    ).scalar()
-    kind = F.when(F.col("intent") == "lapsed", "lapsed").when(F.col("intent") == "goal", "goal").when(
-        F.col("intent") == "stock", "stock").when(F.col("intent") == "help", "help").otherwise("figures")
-    return routed.join(figures, "period", "left").select(
-        "event_id", "period", "intent", kind.alias("reply"),
-        "revenue", "valid_orders", "ticket", "canceled",
-        lapsed.select(F.max("customers")).scalar().alias("lapsed_customers"),
-        lapsed.select(F.max("spend")).scalar().alias("lapsed_spend"),
-        pace.select(F.max("a")).scalar().alias("month_actual"),
-        pace.select(F.round(F.max("a") / F.lit(float(elapsed)), 2)).scalar().alias("month_pace"),
-        watch.alias("stock_watch"),
+        .alias("watch"))
+    kind = F.when(F.col("intent").isin("lapsed", "goal", "stock", "help"), F.col("intent")).otherwise("figures")
+
+    def part(reply: str, source: DataFrame, columns: dict[str, str]) -> list[Column]:
+        row = source.select(F.struct(*columns)).scalar()
+        return [F.when(F.col("reply") == reply, row[c]).alias(name) for c, name in columns.items()]
+
+    asked = route_questions(spark, tables_dir).withColumn("reply", kind).join(figures, "period", "left")
+    return asked.select(
+        "event_id", "period", "intent", "reply",
+        *[F.when(F.col("reply") == "figures", F.col(c)).alias(c) for c in ("revenue", "valid_orders", "ticket", "canceled")],
+        *part("lapsed", lapsed_digest(spark, tables_dir),
+              {"customers": "lapsed_customers", "spend": "lapsed_spend", "top_names": "lapsed_names"}),
+        *part("goal", pacing, {"actual": "month_actual", "pace": "month_pace", "goal": "month_goal", "pct": "goal_pct",
+                               "gap": "goal_gap", "needed_per_day": "goal_needed_per_day"}),
+        *part("stock", watch, {"watch": "stock_watch"}),
     )
 
 

@@ -220,16 +220,45 @@ def test_patch_never_inserts_and_ignores_bad_numbers(spark):
     assert (r.delivery_days, r.terms_days, r.monthly_amount, r.category) == ("seg", 10, Decimal("5.50"), "x")
 
 
-def test_answers_carry_their_period_figures(spark, mid_dir):
-    from orderlens.plans import customers as cust_jobs
+def test_answers_fill_the_columns_of_their_reply(spark, mid_dir):
     from orderlens.plans import monitor as mon
+    from orderlens.plans import planning as plan_jobs
     from orderlens.plans import sales as sales_jobs
 
     answers = mon.answer_questions(spark, mid_dir).collect()
     periods = {r.period: r for r in sales_jobs.period_orders(spark, mid_dir).collect()}
-    lapsed = cust_jobs.lapsed_summary(spark, mid_dir).first()
-    assert answers
+    lapsed = mon.lapsed_digest(spark, mid_dir).first()
+    watched = plan_jobs.stock_cover(spark, mid_dir).where("status <> 'ok'").count()
+    assert {a.reply for a in answers} == {"figures", "lapsed", "goal", "stock", "help"}
     for a in answers:
-        assert a.valid_orders == periods[a.period].valid_orders
-        assert (a.lapsed_customers, a.lapsed_spend) == (lapsed.customers, lapsed.spend)
         assert a.reply == {"lapsed": "lapsed", "goal": "goal", "stock": "stock", "help": "help"}.get(a.intent, "figures")
+        assert a.valid_orders == (periods[a.period].valid_orders if a.reply == "figures" else None)
+        digest = (lapsed.customers, lapsed.spend, lapsed.top_names) if a.reply == "lapsed" else (None, None, None)
+        assert (a.lapsed_customers, a.lapsed_spend, a.lapsed_names) == digest
+        assert (a.month_actual is not None) == (a.reply == "goal")
+        assert (len(a.stock_watch) if a.reply == "stock" else a.stock_watch) == (watched if a.reply == "stock" else None)
+
+
+def test_audit_of_the_rebuilt_orders_finds_no_difference(spark, small_dir):
+    from orderlens.operators.ingest import audit_order_book
+    from orderlens.plans.ingest import rebuild_order_book_from_log
+
+    logged = rebuild_order_book_from_log(spark, small_dir)
+    rows = audit_order_book(logged, logged).collect()
+    assert sum(r.matched for r in rows) == logged.count() > 0
+    assert not any(r.missing or r.unlogged or r.status_differs or r.total_differs or r.total_gap for r in rows)
+
+
+def test_a_second_backfill_adds_no_lines(spark, small_dir):
+    from orderlens.operators import ingest
+    from orderlens.plans.ingest import allow_deep_recursion
+    from orderlens.sources.tables import Tables
+
+    allow_deep_recursion(spark)
+    t = Tables(spark, small_dir)
+    book, lines = t.order_book.limit(0), t.order_lines.where("pmod(xxhash64(order_id), 2) = 0")
+    once = ingest.backfill_order_lines(spark, book, lines, t.feed_events, t.stores)
+    added = ingest.backfill_web_history(book, t.feed_events, t.stores)
+    again = ingest.backfill_order_lines(spark, added.select(*t.order_book.columns[:15]), once, t.feed_events, t.stores)
+    n = once.count()
+    assert again.count() == n > lines.count()
