@@ -3,15 +3,16 @@
 Spark's ``percentile`` aggregate keeps a hash map of every distinct value of a
 group, so one large group (a busy store or order type over months) must fit in
 one task. :func:`exact_percentiles` computes the same linearly interpolated
-(continuous) percentiles in three distributed steps:
+(continuous) percentiles in four distributed steps:
 
-1. a histogram of fixed-width value buckets per group (small: one row per
+1. a count of each value per group, combined before the shuffle;
+2. a histogram of fixed-width value buckets per group (small: one row per
    occupied bucket), with running counts from a window over it;
-2. the bucket and in-bucket rank holding each needed order statistic;
-3. a rank within only those buckets, then interpolation.
+3. the bucket and in-bucket rank holding each needed order statistic;
+4. running counts over the distinct values of only those buckets, then interpolation.
 
-Only the values of the few target buckets are sorted, and they are sorted by
-(group, bucket), so even a group holding a third of all rows is split.
+However many rows share a value, they are one row from the first step on, so
+neither a group nor a bucket that holds a third of all rows is a burden.
 """
 
 from __future__ import annotations
@@ -39,8 +40,10 @@ def exact_percentiles(df: DataFrame, keys: list[str], value: str, probs: list[fl
     a few thousand occupied buckets (1 for minutes of service, say).
     """
     v = df.select(*keys, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
-    v = v.withColumn("_b", F.floor(F.col("_v") / F.lit(bucket_width)))
-    hist = v.groupBy(*keys, "_b").agg(F.count(F.lit(1)).alias("_c"))
+    values = v.groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_c")).withColumn(
+        "_b", F.floor(F.col("_v") / F.lit(bucket_width))
+    )
+    hist = values.groupBy(*keys, "_b").agg(F.sum("_c").alias("_c"))
     grp = Window.partitionBy(*keys)
     before = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     hist = hist.withColumn("_n", F.sum("_c").over(grp)).withColumn(
@@ -62,12 +65,12 @@ def exact_percentiles(df: DataFrame, keys: list[str], value: str, probs: list[fl
     ).select(*keys, "_b", "_n", "t.q", "t.side", "t.pos", (F.col("t.idx") - F.col("_before") + 1).alias("_rank"))
 
     buckets = targets.select(*keys, "_b").distinct()
-    cand = v.join(buckets, _null_safe_on(v, buckets, keys + ["_b"]), "left_semi")
-    ranked = cand.withColumn(
-        "_rank", F.row_number().over(Window.partitionBy(*keys, "_b").orderBy("_v"))
-    )
+    near = values.join(buckets, _null_safe_on(values, buckets, keys + ["_b"]), "left_semi")
+    through = Window.partitionBy(*keys, "_b").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
+    ranked = near.withColumn("_last", F.sum("_c").over(through))
+    holds = F.col("_rank").between(F.col("_last") - F.col("_c") + 1, F.col("_last"))
     picked = targets.join(
-        ranked, _null_safe_on(targets, ranked, keys + ["_b", "_rank"]), "inner"
+        ranked, _null_safe_on(targets, ranked, keys + ["_b"]) & holds, "inner"
     ).select(*[targets[k] for k in keys], targets["_n"], "q", "side", "pos", "_v")
 
     per_q = picked.groupBy(*keys, "_n", "q").agg(

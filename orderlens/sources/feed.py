@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from orderlens.config import DEFAULT_TZ
 from orderlens.functions.time import local_date, local_dates_range
 from orderlens.sources import sinks
-from orderlens.sources.tables import SCHEMAS
 
 WEB_KINDS = ("polling", "backfill")
 POS_KINDS = ("pos", "pos_items")
@@ -245,17 +244,12 @@ def read_feed(spark, log_path: str, commits_root: str, kinds: tuple[str, ...] =
     The date bounds filter the ``received_date`` partition column, so Spark
     lists and reads only the folders of those days.
     """
-    keys = [f"{b}/{a}" for b, a in sinks.committed(spark, commits_root).items()]
-    if not keys:
-        return spark.createDataFrame([], SCHEMAS["feed_events"])
-    df = spark.read.option("basePath", log_path).parquet(log_path)
-    df = df.where(F.concat_ws("/", F.col("batch").cast("string"), F.col("attempt")).isin(*keys))
-    df = df.where(F.col("kind").isin(*kinds))
+    df = sinks.landed_events(spark, log_path, commits_root).where(F.col("kind").isin(*kinds))
     if start is not None:
         df = df.where(F.col("received_date") >= F.lit(start.isoformat()).cast("date"))
     if end is not None:
         df = df.where(F.col("received_date") <= F.lit(end.isoformat()).cast("date"))
-    return df.select(*SCHEMAS["feed_events"].fieldNames())
+    return df.drop("received_date")
 
 
 FEEDS = {"polling": "web_orders", "backfill": "web_orders", "pos": "pos_sales", "pos_items": "pos_items"}

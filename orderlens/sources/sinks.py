@@ -144,17 +144,30 @@ def append_raw_log(events: DataFrame, log_path: str, batch_id: int, attempt: str
     return path
 
 
+def committed_attempts(spark: SparkSession, root: str) -> DataFrame:
+    """The attempt that counts for each committed batch (``batch``, ``attempt``), as
+    :func:`committed` picks it, from the names of the markers under ``root``."""
+    if not exists(spark, f"{root}/{COMMITS}"):
+        return spark.createDataFrame([], "batch long, attempt string")
+    name = F.regexp_extract("path", r"/(\d+\.[^/]+)$", 1)
+    marks = spark.read.format("binaryFile").load(f"{root}/{COMMITS}").select(F.split(name, r"\.", 2).alias("m")).where(F.size("m") == 2)
+    return marks.groupBy(F.col("m")[0].cast("long").alias("batch")).agg(F.min(F.col("m")[1]).alias("attempt"))
+
+
+def landed_events(spark: SparkSession, log_path: str, commits_root: str) -> DataFrame:
+    """Landed payloads of the committed attempt of every batch, with ``received_date``.
+    Batch, attempt and date are partition columns, so neither other attempts nor
+    other dates need to be read."""
+    if not exists(spark, log_path):
+        return spark.createDataFrame([], SCHEMAS["feed_events"]).withColumn("received_date", F.lit(None).cast("date"))
+    schema = StructType([*SCHEMAS["feed_events"]]).add("batch", "long").add("attempt", "string").add("received_date", "date")
+    log = spark.read.schema(schema).option("basePath", log_path).parquet(log_path)
+    return log.join(committed_attempts(spark, commits_root), ["batch", "attempt"], "left_semi").drop("batch", "attempt")
+
+
 def read_raw_log(spark: SparkSession, log_path: str, commits_root: str) -> DataFrame:
-    """Landed payloads of the committed attempt of every batch; the batch,
-    attempt and date folders are partition columns, so the filter prunes
-    uncommitted attempts before any file is read."""
-    keys = [f"{b}/{a}" for b, a in committed(spark, commits_root).items()]
-    schema = SCHEMAS["feed_events"]
-    if not keys:
-        return spark.createDataFrame([], schema)
-    df = spark.read.option("basePath", log_path).parquet(log_path)
-    df = df.where(F.concat_ws("/", F.col("batch").cast("string"), F.col("attempt")).isin(*keys))
-    return df.select(*schema.fieldNames())
+    """Every landed payload that counts."""
+    return landed_events(spark, log_path, commits_root).drop("received_date")
 
 
 def checkpoint_root(spark: SparkSession) -> str:

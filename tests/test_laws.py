@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import math
-
+import random
 from datetime import datetime, timedelta, timezone
 from zoneinfo import ZoneInfo
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -262,3 +263,17 @@ def test_a_second_backfill_adds_no_lines(spark, small_dir):
     again = ingest.backfill_order_lines(spark, added.select(*t.order_book.columns[:15]), once, t.feed_events, t.stores)
     n = once.count()
     assert again.count() == n > lines.count()
+
+
+def test_percentiles_with_a_value_that_most_rows_share(spark):
+    from orderlens.functions.stats import exact_percentiles
+
+    rng = random.Random(4)
+    rows = [(g, v) for g in ("a", "b", None) for v in [7.25] * rng.randint(200, 900) + [rng.uniform(6, 9) for _ in range(150)] + [None]]
+    df = spark.createDataFrame(rows + [("one", 3.0), ("none", None)], "g string, v double")
+    got = {r["g"]: tuple(r)[1:] for r in exact_percentiles(df, ["g"], "v", [0.05, 0.5, 0.9]).collect()}
+    want = df.where("v IS NOT NULL").groupBy("g").agg(
+        F.count("*"), *(F.percentile("v", F.lit(p)) for p in (0.05, 0.5, 0.9))).collect()
+    assert set(got) == {r["g"] for r in want} == {"a", "b", None, "one"}
+    for r in want:
+        assert got[r["g"]] == pytest.approx(tuple(r)[1:])

@@ -66,3 +66,18 @@ def test_read_feed_prunes_arrival_dates(spark, small_dir):
     want = sinks.with_received_date(ev).where(
         "kind = 'polling' AND received_date BETWEEN DATE '2024-08-01' AND DATE '2024-08-07'").count()
     assert got == want > 0
+
+
+def test_raw_log_counts_one_committed_attempt_per_batch(spark, small_dir):
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    ev = Tables(spark, small_dir).feed_events.orderBy("event_id").limit(30)
+    assert sinks.read_raw_log(spark, f"{out}/log", out).count() == 0
+    for batch, attempt in ((0, "1e5"), (0, "2e5"), (1, "007"), (10, "7")):
+        sinks.append_raw_log(ev, f"{out}/log", batch, attempt)
+    assert sinks.read_raw_log(spark, f"{out}/log", out).count() == 0
+    for batch, attempt in ((0, "2e5"), (0, "1e5"), (10, "7")):
+        sinks.commit(spark, out, batch, attempt)
+    log = sinks.read_raw_log(spark, f"{out}/log", out)
+    assert log.columns == ev.columns and log.count() == 60
+    attempts = sinks.committed_attempts(spark, out).collect()
+    assert {r["batch"]: r["attempt"] for r in attempts} == sinks.committed(spark, out) == {0: "1e5", 10: "7"}
