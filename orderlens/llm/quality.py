@@ -14,7 +14,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.llm.text import SPACE_RUN, let, whole, words
+from orderlens.llm.text import let, whole, words
 
 TOKEN = r"[\p{L}\p{M}\p{N}_]+|[^\p{L}\p{M}\p{N}_\s]+"
 SYMBOLS = "[#*$%&|<>]+"
@@ -37,14 +37,14 @@ def repeated_words(hashes: Column, window: int = REPEAT_WINDOW) -> Column:
         return F.transform(starts, lambda x, i: F.xxhash64(x, *(F.get(h, i + k) for k in range(1, window))))
 
     def covered(p: Column) -> Column:
-        ranked = F.array_sort(F.transform(p, lambda x, i: F.struct(x.alias("hash"), i.alias("at"))))
+        ranked = F.sort_array(F.transform(p, lambda x, i: F.struct(x.alias("hash"), i.alias("at"))))
 
         def repeats(s: Column) -> Column:
             def twin(x: Column, i: Column) -> Column:
                 same = [F.coalesce(F.get(s, i + k)["hash"] == x["hash"], F.lit(False)) for k in (-1, 1)]
                 return same[0] | same[1]
 
-            return F.array_sort(F.transform(F.filter(s, twin), lambda x: x["at"]))
+            return F.sort_array(F.transform(F.filter(s, twin), lambda x: x["at"]))
 
         def spread(at: Column) -> Column:
             steps = F.transform(at, lambda x, i: F.least(F.coalesce(F.get(at, i + 1) - x, F.lit(window)), F.lit(window)))
@@ -58,31 +58,33 @@ def repeated_words(hashes: Column, window: int = REPEAT_WINDOW) -> Column:
 
 def surface_counts(text: Column) -> Column:
     """Struct of n_words, word_chars, n_symbols, n_dup_lines and n_repeat_words."""
-    squeezed = F.regexp_replace(text, SPACE_RUN, "")
     lines = F.filter(F.split(text, "\n", -1), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
     return F.struct(
         let(words(text), lambda w: F.struct(
             F.size(w).cast("long").alias("n_words"),
+            F.char_length(F.array_join(w, "")).cast("long").alias("word_chars"),
             repeated_words(F.transform(w, lambda x: F.xxhash64(x))).alias("n_repeat_words"))).alias("words"),
-        let(squeezed, lambda s: F.struct(
-            F.char_length(s).cast("long").alias("word_chars"),
-            (F.char_length(s) - F.char_length(F.regexp_replace(s, SYMBOLS, ""))).cast("long").alias("n_symbols"),
-        )).alias("chars"),
+        (F.char_length(text) - F.char_length(F.regexp_replace(text, SYMBOLS, ""))).cast("long").alias("n_symbols"),
         let(lines, lambda x: (F.size(x) - F.size(F.array_distinct(x))).cast("long")).alias("n_dup_lines"),
     )
 
 
-def ngram_buckets(text: Column, buckets: int = BUCKETS) -> Column:
-    """Hash buckets of every token and every pair of neighbouring tokens; words and
-    runs of punctuation are tokens, letter case is ignored."""
+def token_hashes(text: Column) -> Column:
+    """Hash of every token; words and runs of punctuation are tokens, letter case is ignored."""
+    return F.transform(F.regexp_extract_all(F.lower(text), F.lit(TOKEN), F.lit(0)), lambda t: F.xxhash64(t))
 
-    def grams(h: Column) -> Column:
+
+def ngrams(hashes: Column) -> Column:
+    """Hashes of every token and every pair of neighbouring tokens."""
+    def both(h: Column) -> Column:
         firsts = F.slice(h, F.lit(1), F.greatest(F.size(h) - 1, F.lit(0)))
-        pairs = F.transform(firsts, lambda x, i: F.xxhash64(x, F.get(h, i + 1)))
-        return F.transform(F.concat(h, pairs), lambda x: F.pmod(x, F.lit(buckets)).cast("int"))
+        return F.concat(h, F.transform(firsts, lambda x, i: F.xxhash64(x, F.get(h, i + 1))))
+
+    return let(hashes, both)
+
 
-    tokens = F.regexp_extract_all(F.lower(text), F.lit(TOKEN), F.lit(0))
-    return let(F.transform(tokens, lambda t: F.xxhash64(t)), grams)
+def bucket(ngram: Column, buckets: int) -> Column:
+    return F.pmod(ngram, F.lit(buckets).cast("long")).cast("int")
 
 
 def bucket_weights(docs: DataFrame, labels: DataFrame, buckets: int = BUCKETS,
@@ -97,8 +99,8 @@ def bucket_weights(docs: DataFrame, labels: DataFrame, buckets: int = BUCKETS,
                .orderBy(F.xxhash64("doc_id"), "doc_id").limit(trusted_documents).withColumn("trusted", F.lit(1)))
     counts = (docs.select("doc_id", F.col("text").alias("text"))
               .join(F.broadcast(trusted), "doc_id", "left")
-              .select("trusted", F.explode(ngram_buckets(whole("text"), buckets)).alias("bucket"))
-              .groupBy("bucket").agg(F.count("*").alias("all"), F.count("trusted").alias("trusted")))
+              .select("trusted", F.explode(ngrams(token_hashes(whole("text")))).alias("ngram"))
+              .groupBy(bucket(F.col("ngram"), buckets).alias("bucket")).agg(F.count("*").alias("all"), F.count("trusted").alias("trusted")))
     raw, target = [0] * buckets, [0] * buckets
     for row in counts.collect():  # at most one row per bucket
         raw[row["bucket"]], target[row["bucket"]] = row["all"], row["trusted"]
@@ -121,17 +123,17 @@ def with_quality(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOL
 
     def mean_ratio(grams: Column) -> Column:
         table = F.from_json(F.lit(weights), "array<double>")
-        total = F.aggregate(grams, F.lit(0.0), lambda sum_, b: sum_ + F.get(table, b))
+        total = F.aggregate(grams, F.lit(0.0), lambda sum_, g: sum_ + F.get(table, bucket(g, buckets)))
         return F.when(F.size(grams) == 0, F.lit(0.0)).otherwise(total / F.size(grams))
 
     added = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "log_ratio", "base_failed", "kept")
     judged = docs.drop(*added, "__surface").withColumns({
         "__surface": surface_counts(whole("text")),
-        "log_ratio": let(ngram_buckets(whole("text"), buckets), mean_ratio)})
+        "log_ratio": let(ngrams(token_hashes(whole("text"))), mean_ratio)})
     s = F.col("__surface")
     n, repeated = s["words"]["n_words"], s["words"]["n_repeat_words"]
     failed = (n < min_words) | (100 * repeated > max_repeat_pct * n)
     return judged.withColumns({
-        "n_words": n, "word_chars": s["chars"]["word_chars"], "n_symbols": s["chars"]["n_symbols"],
+        "n_words": n, "word_chars": s["words"]["word_chars"], "n_symbols": s["n_symbols"],
         "n_dup_lines": s["n_dup_lines"], "n_repeat_words": repeated, "base_failed": failed,
         "kept": ~failed & (F.col("log_ratio") >= threshold)}).drop("__surface")
