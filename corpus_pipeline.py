@@ -22,9 +22,10 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents without the lines that ten or more of them share; those of which
-    nothing is left go."""
-    reduced = line_dedup.without_shared_lines(docs, min_documents=10, min_chars=1)
+    """Documents without repeats of the lines that ten or more of them share; those of
+    which nothing is left go. The first occurrence of a line stays, so that one of many
+    equal documents does."""
+    reduced = line_dedup.without_shared_lines(docs, min_documents=10, min_chars=1, keep_first=True)
     sized = reduced.where("n_dropped < n_lines").withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
     return sized.select(*docs.columns)
 
