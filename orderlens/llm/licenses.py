@@ -1,16 +1,17 @@
 """License scans: passages of texts compared with license notices by Dice coefficient.
 
-Texts and notices are reduced to lower-case words. A passage is one or more
-neighbouring sentences; it is compared with a notice only if the sizes of both allow
-the wanted similarity.
+Texts and notices are reduced to lower-case words. A passage is any run of words,
+within a sentence or across several; it is compared with a notice only if the sizes of
+both allow the wanted similarity.
 """
 
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict, deque
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -54,7 +55,6 @@ GRANTS = {
                "option) any later version.",
 }
 WORD = re.compile(r"[^\W_]+(?:\.[0-9]+)*")
-SENTENCE_END = re.compile(r"(?<=[.!?:;])\s+|\n\s*\n")
 
 
 def default_templates() -> list[tuple[str, str]]:
@@ -74,55 +74,71 @@ class Scanner:
         self.threshold = threshold
         self.templates = [(name, Counter(bigrams(WORD.findall(text.lower())))) for name, text in templates]
         self.sizes = [sum(grams.values()) for _, grams in self.templates]
-        self.holders: dict[tuple[str, str], list[int]] = {}
-        for i, (_, grams) in enumerate(self.templates):
-            for g in grams:
-                self.holders.setdefault(g, []).append(i)
         #: With a and b bigrams the coefficient is at most 2 min(a, b) / (a + b).
         self.spread = (2 - threshold) / threshold + 1e-9
+        #: A passage that reaches the threshold shares so many bigrams with the template that
+        #: it holds one of these, the ones that the fewest templates have.
+        self.marks: dict[tuple[str, str], list[int]] = {}
+        holders = Counter(g for _, grams in self.templates for g in grams)
+        for i, (_, grams) in enumerate(self.templates):
+            spare = self.sizes[i] - self.sizes[i] / self.spread
+            for g in sorted(grams, key=lambda g: (holders[g], grams[g], g)):
+                self.marks.setdefault(g, []).append(i)
+                spare -= grams[g]
+                if spare < 0:
+                    break
 
     def best(self, text: str) -> dict[str, float]:
-        """The best coefficient of each license found in the text."""
-        found: dict[str, float] = {}
-        lines = [WORD.findall(s) for line in text.lower().split("\n") for s in SENTENCE_END.split(line)]
-        lines = [words for words in lines if words]
-        for at, words in enumerate(lines):
-            shared = Counter(i for g in bigrams(words) for i in self.holders.get(g, ()))
-            for i, overlap in shared.items():
-                # A passage that reaches the threshold has a sentence half of which is in the template.
-                if 2 * overlap >= len(words) - 1:
-                    score = self._around(lines, at, i)
-                    name = self.templates[i][0]
-                    if score >= self.threshold and score > found.get(name, 0):
-                        found[name] = score
-        return found
-
-    def _around(self, lines: list[list[str]], at: int, template: int) -> float:
-        """The best coefficient of a passage of neighbouring sentences that holds ``at``."""
+        """The best coefficient of each license found in the text, the one with the longest
+        agreement first. A passage inside one that agrees in more bigrams with another
+        license belongs to that one."""
+        grams = bigrams(WORD.findall(text.lower()))
+        near = {i for g in self.marks.keys() & set(grams) for i in self.marks[g] if self.sizes[i] <= len(grams) * self.spread}
+        found = [(self.templates[i][0], *p) for i in sorted(near) for p in self._passages(grams, i)]
+        own = [f for f in found if not any(o[0] != f[0] and o[2] > f[2] and o[3] <= f[3] and f[4] <= o[4] for o in found)]
+        scores: dict[str, float] = {}
+        for name, score, *_ in sorted(own, key=lambda f: (-f[2], -f[1], f[0])):
+            scores[name] = max(score, scores.get(name, 0))
+        return scores
+
+    def _passages(self, text: list[tuple[str, str]], template: int) -> list[tuple[float, int, int, int]]:
+        """Coefficient, shared bigrams, first and last position of the best passages that do
+        not overlap. The best ones start and end with a shared bigram."""
         grams, size = self.templates[template][1], self.sizes[template]
-        most, best, first = size * self.spread, 0.0, at
-        while first >= 0 and sum(map(len, lines[first:at + 1])) - 1 <= most:
-            words: list[str] = []
-            for sentence in lines[first:at]:
-                words += sentence
-            for sentence in lines[at:]:
-                words = words + sentence
-                n = len(words) - 1
-                if n > most:
-                    break
-                if n * self.spread >= size:
-                    both = sum((Counter(bigrams(words)) & grams).values())
-                    best = max(best, 2 * both / (n + size))
-            first -= 1
-        return best
+        at = [i for i, g in enumerate(text) if g in grams]
+        if len(at) * self.spread < size:
+            return []
+        # A bigram counts as often as the template has it: not if that many before it are in the passage.
+        seen: dict[tuple[str, str], deque[int]] = defaultdict(deque)
+        before = np.full(len(at), -1)
+        for k, i in enumerate(at):
+            last = seen[text[i]]
+            if len(last) == grams[text[i]]:
+                before[k] = last.popleft()
+            last.append(k)
+        places = np.array(at)
+        ends = np.searchsorted(places, places + size * self.spread)
+        found = []
+        for k in np.flatnonzero((ends - np.arange(len(at))) * self.spread >= size).tolist():
+            end = ends[k]
+            both = np.cumsum(before[k:end] < k)
+            scores = 2 * both / (places[k:end] - places[k] + 1 + size)
+            top = int(scores.argmax())
+            if scores[top] >= self.threshold:
+                found.append((float(scores[top]), int(both[top]), at[k], at[k + top]))
+        chosen: list[tuple[float, int, int, int]] = []
+        for f in sorted(found, key=lambda f: (-f[0], f[2])):
+            if all(f[3] < c[2] or c[3] < f[2] for c in chosen):
+                chosen.append(f)
+        return chosen
 
 
 def with_licenses(docs: DataFrame, templates: list[tuple[str, str]] | None = None, threshold: float = 0.8) -> DataFrame:
     """``docs`` with ``licenses``, an array of (license, dice) for every license a passage
-    of the text is similar to, the best first, and ``license``, the best one's name.
+    of the text is similar to, the longest agreement first, and ``license``, its name.
 
-    ``templates`` are (license, text) pairs. Texts that differ by one word, such as a
-    version, can both be found; the exact one comes first. NULL and empty texts have no
+    ``templates`` are (license, text) pairs. Of texts that differ by one word, such as a
+    version, the exact one is found. NULL and empty texts have no
     license. Columns of ``docs`` named like an added one are replaced."""
     chosen = templates or default_templates()
 
@@ -130,7 +146,7 @@ def with_licenses(docs: DataFrame, templates: list[tuple[str, str]] | None = Non
     def scan(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         scanner = Scanner(chosen, threshold)
         for batch in texts:
-            yield pd.Series([[{"license": k, "dice": v} for k, v in sorted(scanner.best(t or "").items(), key=lambda x: (-x[1], x[0]))]
+            yield pd.Series([[{"license": k, "dice": v} for k, v in scanner.best(t or "").items()]
                              for t in batch])
 
     return (docs.drop("license").withColumn("licenses", scan("text"))

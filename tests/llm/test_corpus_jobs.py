@@ -208,13 +208,30 @@ def test_licenses_in_texts(documents):
     assert [rows[i]["license"] for i in range(len(texts))] == ["MIT", "Apache-2.0", "GPL-3.0", "CC-BY-NC-4.0", "MIT"] + [None] * (1 + len(ODD))
 
 
-def test_license_search_finds_every_single_sentence_match():
+def test_license_search_finds_the_best_run_of_words():
     scanner = licenses.Scanner(licenses.default_templates(), 0.8)
     rng = random.Random(11)
+    dice = lambda grams, t, n: 2 * sum((Counter(grams) & t).values()) / (len(grams) + n)
     for name, text in licenses.default_templates():
         words = licenses.WORD.findall(text.lower())
         words[rng.randrange(len(words))] = "other"
-        grams = Counter(licenses.bigrams(words))
-        best = max((2 * sum((grams & g).values()) / (sum(grams.values()) + n), t) for (t, g), n in zip(scanner.templates, scanner.sizes))
-        found = scanner.best(" ".join(words))
-        assert (max(found.values()) if found else 0) == pytest.approx(best[0] if best[0] >= 0.8 else 0), name
+        grams = licenses.bigrams(words)
+        # Every run of a short text; of a long one the whole.
+        runs = [grams[i:j] for i in range(len(grams)) for j in range(i + 1, len(grams) + 1)] if len(grams) < 20 else [grams]
+        for (other, full), (_, t), n in zip(licenses.default_templates(), scanner.templates, scanner.sizes):
+            if 3 * sum((Counter(grams) & t).values()) < 1.99 * n:
+                continue
+            best = max((dice(run, t, n) for run in runs), default=0)
+            found = licenses.Scanner([(other, full)], 0.8).best(" ".join(words)).get(other, 0)
+            if len(grams) < 20:
+                assert found == pytest.approx(best if best >= 0.8 else 0), (name, other)
+            else:
+                assert found >= (best if best >= 0.8 else 0) - 1e-9, (name, other)
+
+
+@pytest.mark.parametrize("text, name", [
+    ("This project is licensed under the MIT License - see the LICENSE.md file for details.", "MIT"),
+    ("The code in this repository is released under the MIT License.", "MIT"),
+])
+def test_notices_inside_sentences(text, name):
+    assert list(licenses.Scanner(licenses.default_templates(), 0.8).best(text)) == [name]
