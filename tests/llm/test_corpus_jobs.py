@@ -232,6 +232,17 @@ def test_license_search_finds_the_best_run_of_words():
 @pytest.mark.parametrize("text, name", [
     ("This project is licensed under the MIT License - see the LICENSE.md file for details.", "MIT"),
     ("The code in this repository is released under the MIT License.", "MIT"),
+    ("This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.", "CC-BY-SA-4.0"),
+    ("This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.", "CC-BY-NC-4.0"),
 ])
 def test_notices_inside_sentences(text, name):
     assert list(licenses.Scanner(licenses.default_templates(), 0.8).best(text)) == [name]
+
+
+def test_every_license_has_its_own_name():
+    templates = licenses.default_templates()
+    scanner = licenses.Scanner(templates, 0.8)
+    for name, text in templates:
+        if text != licenses.GRANTS["BSD-2-Clause"]:  # both BSD licenses open with it
+            assert next(iter(scanner.best("Some words before. " + text + " And some after."))) == name, text[:200]
+    assert set(scanner.best(licenses.GRANTS["BSD-2-Clause"])) == {"BSD-2-Clause", "BSD-3-Clause"}
