@@ -23,10 +23,14 @@ BASE = (
     ("hex", r"[0-9a-f]{16,}", 0, 16, r"[0-9a-f]{16}"),
 )
 WINDOW = 20
-#: Whole runs of key characters, at least as long as the window and with a digit.
-CANDIDATE = (r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+/_=-]{%d,}" % WINDOW)
+#: Whole runs of key characters, at least as long as the window, with a digit or with
+#: letter case that changes as it does not in joined words.
+CANDIDATE = (r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*(?:[0-9]|[A-Z][a-z][A-Z]))[A-Za-z0-9+/_=-]{%d,}" % WINDOW)
 #: Character classes and the entropy in bits from which a window of one is suspicious.
-CLASSES = ((r"^[0-9]+$", math.inf), (r"^[0-9a-fA-F-]+$", 3.0), (r"^[A-Za-z0-9+/_=-]+$", 3.9))
+#: Random letters and digits have 3.6 bits in nearly every window; paths and words joined
+#: by signs, in one letter case, often have that too.
+CLASSES = ((r"^[0-9]+$", math.inf), (r"^[0-9a-fA-F-]+$", 3.0),
+           (r"^(?=.*[/_=-])([a-z0-9+/_=-]+|[A-Z0-9+/_=-]+)$", 3.9), (r"^[A-Za-z0-9+/_=-]+$", 3.6))
 #: Strings that look random but are no secrets: UUIDs, checksums with their name, examples.
 ALLOWED = (
     r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$",
