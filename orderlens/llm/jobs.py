@@ -13,11 +13,12 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.llm import licenses, line_dedup, mixing, packing, quality, secret_scan, simhash, token_counts, warc
-from orderlens.llm.text import whole
+from orderlens.llm import bpe, licenses, line_dedup, mixing, packing, phrases, quality, secret_scan, simhash, token_counts, warc
+from orderlens.llm.text import shared_folder, whole
 
 PACKING_TOKENIZER, PACKING_END_ID = "word_bpe_49k.json", 2
 COUNTING_MODEL = "piece_bpe_32k.model"
+ENCODING_TOKENIZER = "byte_bpe_50k.json"
 
 
 def tokenizer_file(name: str) -> Path:
@@ -84,14 +85,28 @@ def pack_documents(docs: DataFrame) -> DataFrame:
 
 def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Web pages written to WARC archives, normalised and read back."""
-    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not shared:
-        raise ValueError("spark.checkpoint.dir is not set; archives need a folder that all executors share")
+    shared = shared_folder(spark)
     folder = shared if "://" in shared or shared.startswith("file:") else f"file://{shared}"
-    return warc.archive_pages(table(spark, tables_dir, "pages"), f"{folder.rstrip('/')}/archives-{uuid.uuid4().hex}")
+    return warc.archive_pages(table(spark, tables_dir, "pages"), f"{folder}/archives-{uuid.uuid4().hex}")
 
 
 def documents_without_shared_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document without the lines that ten or more documents share."""
     kept = line_dedup.without_shared_lines(table(spark, tables_dir, "documents"), min_documents=10, min_chars=1)
     return kept.select("doc_id", "n_lines", "n_dropped", sha256(whole("text")).alias("kept_sha256"))
+
+
+def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Token count of every document, with checksums of its token ids and of the text that
+    they decode to."""
+    tokenizer = tokenizer_file(ENCODING_TOKENIZER).read_text(encoding="utf-8")
+    encoded = bpe.with_token_ids(table(spark, tables_dir, "documents").select("doc_id", "text"), tokenizer)
+    listed = F.array_join(F.col("token_ids").cast("array<string>"), ",")
+    return encoded.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"), sha256(listed).alias("ids_sha256"),
+                          sha256(bpe.decoded_text(encoded, tokenizer)).alias("decoded_sha256"))
+
+
+def document_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first 2000 phrases of two to five words of every language, by how much their
+    words attract each other."""
+    return phrases.collocations(table(spark, tables_dir, "documents"))

@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-import tempfile
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 #: ASCII white space: space, tab, line feed, vertical tab, form feed, carriage return.
@@ -42,11 +41,17 @@ def ascii_lower(text: Column) -> Column:
         F.translate(text, upper, upper.lower()))
 
 
+def shared_folder(session: SparkSession) -> str:
+    """The folder for intermediate results that all executors share (``spark.checkpoint.dir``)."""
+    folder = session.conf.get("spark.checkpoint.dir", None) or session.sparkContext.getCheckpointDir()
+    if not folder:
+        raise ValueError("spark.checkpoint.dir is not set; intermediate results need a folder that all executors share")
+    return folder.rstrip("/")
+
+
 def checkpointed(df: DataFrame) -> DataFrame:
-    """``df`` stored under the cluster's ``spark.checkpoint.dir``, so that lost
-    executors cost no recomputation. A local folder serves sessions that name none."""
+    """``df`` stored in the shared folder, so that lost executors cost no recomputation."""
     session = df.sparkSession
     if session.sparkContext.getCheckpointDir() is None:
-        shared = session.conf.get("spark.checkpoint.dir", None)
-        session.sparkContext.setCheckpointDir(shared or tempfile.mkdtemp(prefix="checkpoints-"))
+        session.sparkContext.setCheckpointDir(shared_folder(session))
     return df.checkpoint()
