@@ -19,32 +19,32 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.llm.text import shared_folder, whole
 
-#: Signs that end a piece of text, besides the line feed that stands for all of them.
-PIECE_ENDS = ".,;:!?\x0b\x0c\r"
-UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+#: Signs that end a piece of text.
+PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
+#: What bytes are - part of a word, white space between words, end of a piece - with A-Z in lower case.
+IN_WORD, BETWEEN, PIECE_END = range(3)
+KIND = np.array([PIECE_END if b in PIECE_ENDS else BETWEEN if b in b" \t" else IN_WORD for b in range(256)], dtype=np.uint8)
+LOWER = np.frombuffer(bytes(range(256)).lower(), dtype=np.uint8)
+#: Random numbers that stand for bytes in the hash of a word.
+BYTE_VALUES = np.random.default_rng(1).integers(1, 1 << 63, 256, dtype=np.uint64)
+#: Bytes of text, or words, that a worker handles at a time.
+BLOCK = 1 << 21
 #: Phrases in one broadcast trie; more candidates are counted in further tries.
 TRIE_PHRASES = 1_000_000
 #: Bits of a Bloom filter: per phrase, and at most.
 BITS_EACH, MOST_BITS = 16, 1 << 28
-#: Distinct phrases that a task gathers before it passes their counts on.
-GATHERED = 2_000_000
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
-def split_words(text: Column) -> Column:
-    """The words of a text in lower case (A-Z), with a line feed between pieces."""
-    plain = F.translate(text, f"{UPPER}{PIECE_ENDS}\t", UPPER.lower() + "\n" * len(PIECE_ENDS) + " ")
-    return F.array_remove(F.split(F.replace(plain, F.lit("\n"), F.lit(" \n ")), " ", -1), "")
-
-
 def stored(df: DataFrame, folder: str, name: str) -> DataFrame:
     """``df`` written below ``folder`` and read back, so that lost executors cost no recomputation."""
     df.write.parquet(f"{folder}/{name}")
@@ -83,24 +83,89 @@ def phrase_hashes(words: np.ndarray, size: int) -> np.ndarray:
     return np.where(fits, total, np.uint64(0))
 
 
-def _flat_words(batch: pa.RecordBatch) -> np.ndarray:
-    return batch.column(0).flatten().to_numpy(zero_copy_only=False).view(np.uint64)
-
-
-def _encoded(docs: DataFrame, frequent: DataFrame) -> DataFrame:
-    """Per text the hashes of its frequent words, with 0 for others and at its end."""
-    bloom = docs.sparkSession.sparkContext.broadcast(Bloom(frequent, "hash"))
-
-    def filtered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+class Words(NamedTuple):
+    """The words of a block of text in lower case: their hashes, which language sets apart,
+    where they start and end, their text's number, and whether a piece starts with them."""
+    hashes: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
+    texts: np.ndarray
+    leading: np.ndarray
+    lower: np.ndarray
+
+
+def split_words(texts: pa.Array, seeds: np.ndarray) -> Iterator[Words]:
+    """The words of ``texts`` by block. Blocks end with a piece or a text."""
+    offsets = np.frombuffer(texts.buffers()[1], dtype=np.int32)[texts.offset:texts.offset + len(texts) + 1].astype(np.int64)
+    data = np.frombuffer(texts.buffers()[2] or b"", dtype=np.uint8)[:offsets[-1]]
+    start = offsets[0]
+    while start < len(data):
+        stop = min(start + BLOCK, len(data))
+        text_end = offsets[np.searchsorted(offsets, stop)]
+        while stop < text_end and KIND[data[stop - 1]] != PIECE_END:
+            ends = np.flatnonzero(KIND[data[stop:min(stop + BLOCK, text_end)]] == PIECE_END)
+            stop = stop + ends[0] + 1 if len(ends) else min(stop + BLOCK, text_end)
+        yield _words_between(data[start:stop], offsets - start, seeds)
+        start = stop
+
+
+def _words_between(data: np.ndarray, offsets: np.ndarray, seeds: np.ndarray) -> Words:
+    kind, lower = KIND[data], LOWER[data]
+    first = np.zeros(len(data) + 1, dtype=bool)
+    first[offsets[(offsets >= 0) & (offsets <= len(data))]] = True
+    inside = kind == IN_WORD
+    opens = inside & np.append(True, ~inside[:-1] | first[1:-1])
+    starts = np.flatnonzero(opens)
+    if not len(starts):
+        return Words(*(np.zeros(0, dtype=t) for t in (np.uint64, np.int64, np.int64, np.int64, bool)), lower)
+    closes = inside & np.append(~inside[1:] | first[1:-1], True)
+    ends = np.flatnonzero(closes) + 1
+    letters = np.flatnonzero(inside)
+    within = letters - np.repeat(starts, ends - starts)
+    powers = np.cumprod(np.full(int(within.max()) + 1, MIX))
+    sums = np.add.reduceat(BYTE_VALUES[lower[letters]] * powers[within], np.append(0, np.cumsum(ends - starts)[:-1]))
+    texts = np.searchsorted(offsets, starts, side="right") - 1
+    hashes = (sums ^ (sums >> np.uint64(32)) ^ seeds[texts]) * MIX
+    piece = np.cumsum((kind == PIECE_END) | first[:-1])[starts]
+    return Words(np.where(hashes == 0, np.uint64(1), hashes), starts, ends, texts, np.append(True, piece[1:] != piece[:-1]), lower)
+
+
+def _seeded(batch: pa.RecordBatch) -> Iterator[Words]:
+    return split_words(batch.column("text"), batch.column("seed").to_numpy().view(np.uint64))
+
+
+def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(lang, word, hash, n) of every block of text."""
+    for batch in batches:
+        for words in _seeded(batch):
+            found, at, n = np.unique(words.hashes, return_index=True, return_counts=True)
+            text = words.lower.tobytes()
+            spelled = [text[a:b] for a, b in zip(words.starts[at].tolist(), words.ends[at].tolist())]
+            yield pa.RecordBatch.from_arrays([batch.column("lang").take(pa.array(words.texts[at])), pa.array(spelled, pa.binary()).cast(pa.string()),
+                                              pa.array(found.view(np.int64)), pa.array(n)], names=["lang", "word", "hash", "n"])
+
+
+def _blocks(batch: pa.RecordBatch, overlap: int) -> Iterator[np.ndarray]:
+    """The words of stored texts in one row, by block. Each block ends with ``overlap`` words
+    of the next one, the last with as many zeros."""
+    words = batch.column(0).flatten().to_numpy(zero_copy_only=False).view(np.uint64)
+    padded = np.append(words, np.zeros(overlap, dtype=np.uint64))
+    for start in range(0, len(words), BLOCK):
+        yield padded[start:start + BLOCK + overlap]
+
+
+def _encoded(texts: DataFrame, frequent: DataFrame) -> DataFrame:
+    """Hashes of the frequent words of all texts in order, with 0 for rare ones and between pieces."""
+    bloom = texts.sparkSession.sparkContext.broadcast(Bloom(frequent, "hash"))
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            lists = batch.column(0)
-            words = _flat_words(batch)
-            kept = np.where(bloom.value.holds(words), words, np.uint64(0)).view(np.int64)
-            offsets = pa.array(lists.offsets.to_numpy() - lists.offsets[0].as_py())
-            yield pa.RecordBatch.from_arrays([pa.ListArray.from_arrays(offsets, pa.array(kept))], names=["words"])
+            for words in _seeded(batch):
+                row = np.zeros(len(words.hashes) + np.count_nonzero(words.leading) + 1, dtype=np.uint64)
+                row[np.arange(len(words.hashes)) + np.cumsum(words.leading)] = np.where(bloom.value.holds(words.hashes), words.hashes, np.uint64(0))
+                yield pa.RecordBatch.from_arrays([pa.ListArray.from_arrays(pa.array([0, len(row)], pa.int32()), pa.array(row.view(np.int64)))], names=["words"])
 
-    hashed = F.transform(F.col("words"), lambda w: F.when(w == "\n", F.lit(0).cast("long")).otherwise(F.xxhash64("lang", w)))
-    return docs.select(F.array_append(hashed, F.lit(0).cast("long")).alias("words")).mapInArrow(filtered, "words array<long>")
+    return texts.mapInArrow(encode, "words array<long>")
 
 
 def _candidates(texts: DataFrame, size: int, shorter: DataFrame | None, min_count: int) -> DataFrame:
@@ -116,16 +181,14 @@ def _candidates(texts: DataFrame, size: int, shorter: DataFrame | None, min_coun
 
     def seen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            words = _flat_words(batch)
-            hashes = phrase_hashes(words, size)
-            if bloom is not None:
-                inner = bloom.value.holds(phrase_hashes(words, size - 1))
-                hashes = np.where(inner[:-1] & inner[1:], hashes, np.uint64(0)) if len(hashes) else hashes
-            at = np.flatnonzero(hashes)
-            for start in range(0, len(at), GATHERED):
-                part = at[start:start + GATHERED]
-                found, first, counts = np.unique(hashes[part], return_index=True, return_counts=True)
-                yield rows(found, words[part[first][:, None] + np.arange(size)], counts)
+            for words in _blocks(batch, size - 1):
+                hashes = phrase_hashes(words, size)
+                if bloom is not None and len(hashes):
+                    inner = bloom.value.holds(phrase_hashes(words, size - 1))
+                    hashes[~(inner[:-1] & inner[1:])] = 0
+                at = np.flatnonzero(hashes)
+                found, first, counts = np.unique(hashes[at], return_index=True, return_counts=True)
+                yield rows(found, words[at[first][:, None] + np.arange(size)], counts)
 
     schema = ", ".join(f"{name} long" for name in names)
     return texts.mapInArrow(seen, schema).groupBy(*names[:-1]).agg(F.sum("n").alias("n")).where(F.col("n") >= min_count).drop("n")
@@ -162,11 +225,11 @@ class DoubleArrayTrie:
         starts = np.flatnonzero(np.append(True, parents[1:] != parents[:-1]))
         sizes = np.diff(np.append(starts, len(parents)))
         used[labels[:sizes[0]]] = True  # The root's children have their codes as states.
-        several = np.flatnonzero(sizes > 1)
+        several, begin = np.flatnonzero(sizes > 1), 1
         for group in several[np.argsort(-sizes[several], kind="stable")]:
             if group:
                 children = labels[starts[group]:starts[group] + sizes[group]]
-                used, base[parents[starts[group]]] = self._fit(used, children)
+                used, begin, base[parents[starts[group]]] = self._fit(used, begin, children)
                 used[base[parents[starts[group]]] + children] = True
         single = np.flatnonzero(sizes == 1)
         single = starts[single[single > 0]]
@@ -183,24 +246,25 @@ class DoubleArrayTrie:
         self.check[self.state[1:]] = self.state[parents]
 
     @staticmethod
-    def _fit(used: np.ndarray, children: np.ndarray) -> tuple[np.ndarray, int]:
-        """A base for ``children``, the smallest found; ``used`` grows if there is none."""
-        window, start = max(64, (1 << 20) // len(children)), 1
+    def _fit(used: np.ndarray, begin: int, children: np.ndarray, window: int = 256) -> tuple[np.ndarray, int, int]:
+        """A base for ``children``, with the first child at ``begin`` or soon after. ``used``
+        grows if there is none; only children fill what is left free."""
         while True:
-            if start + window + children[-1] >= len(used):
+            if begin + window + children[-1] >= len(used):
                 used = np.append(used, np.zeros(len(used) + window, dtype=bool))
-            free = start + np.flatnonzero(~used[start:start + window])
+            free = begin + np.flatnonzero(~used[begin:begin + window])
             bases = free[free >= children[0]] - children[0]
             fits = np.flatnonzero(~used[bases[:, None] + children].any(axis=1))
             if len(fits):
-                return used, int(bases[fits[0]])
-            start += window
+                return used, begin, int(bases[fits[0]])
+            begin += window
 
     def count(self, words: np.ndarray) -> np.ndarray:
-        """How often each state is reached from all positions of ``words``."""
+        """How often each state is reached from the positions of ``words``, but for the last
+        ``depth`` - 1 of them."""
         codes = np.minimum(np.searchsorted(self.symbols, words), len(self.symbols) - 1)
-        codes = np.append(np.where(self.symbols[codes] == words, codes + 1, 0), np.zeros(self.depth, dtype=np.int64))
-        at, reached = np.flatnonzero(codes), np.zeros(len(self.check), dtype=np.int64)
+        codes = np.where(self.symbols[codes] == words, codes + 1, 0)
+        at, reached = np.flatnonzero(codes[:len(codes) - self.depth + 1]), np.zeros(len(self.check), dtype=np.int64)
         state = np.zeros(len(at), dtype=np.int64)
         for step in range(self.depth):
             code = codes[at + step]
@@ -232,7 +296,8 @@ def _counter(texts: DataFrame, trie: DoubleArrayTrie) -> Callable:
         trie = sent.value
         total = np.zeros(len(trie.check), dtype=np.int64)
         for batch in batches:
-            total += trie.count(_flat_words(batch))
+            for words in _blocks(batch, trie.depth - 1):
+                total += trie.count(words)
         found = np.flatnonzero((total > 0) & (trie.key != 0))
         yield pa.RecordBatch.from_arrays([pa.array(trie.key[found]), pa.array(total[found])], names=["hash", "n"])
 
@@ -284,12 +349,13 @@ def collocations(docs: DataFrame, min_count: int = 100, max_words: int = 5, cove
     corpus without frequent phrases gives an empty table. Only lang and text are read.
     """
     folder = f"{shared_folder(docs.sparkSession)}/phrases-{uuid.uuid4().hex}"
-    texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), split_words(whole("text")).alias("words"))
-    each = texts.select("lang", F.explode("words").alias("word")).where(F.col("word") != "\n").groupBy("lang", "word").agg(F.count("*").alias("a"))
+    texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), whole("text").alias("text")).withColumn("seed", F.xxhash64("lang"))
+    each = texts.mapInArrow(count_words, "lang string, word string, hash long, n long").groupBy("lang", "word", "hash").agg(F.sum("n").alias("a"))
     # Rare words only count for the total of their language.
-    counts = stored(each.groupBy("lang", F.when(F.col("a") >= min_count, F.col("word")).alias("word")).agg(F.sum("a").alias("a")), folder, "words")
+    known = F.when(F.col("a") >= min_count, F.struct("word", "hash")).alias("known")
+    counts = stored(each.groupBy("lang", known).agg(F.sum("a").alias("a")).select("lang", "known.*", "a"), folder, "words")
     totals = counts.groupBy("lang").agg(F.sum("a").alias("n"))
-    words = counts.where("word IS NOT NULL").withColumn("hash", F.xxhash64("lang", "word"))
+    words = counts.where("word IS NOT NULL")
     encoded = stored(_encoded(texts, words), folder, "texts")
     found, shorter = None, None
     for size in range(2, max_words + 1):

@@ -7,6 +7,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from orderlens.llm import phrases
@@ -50,13 +51,22 @@ def rows():
 
 @pytest.mark.parametrize("settings", [(20, 5, 100, 2000), (5, 4, 60, 7), (10_000, 5, 100, 2000)])
 def test_collocations(spark, monkeypatch, rows, settings):
-    # Several tries, and counts that are passed on in parts.
-    monkeypatch.setattr(phrases, "TRIE_PHRASES", 40)
-    monkeypatch.setattr(phrases, "GATHERED", 500)
+    monkeypatch.setattr(phrases, "TRIE_PHRASES", 40)  # Several tries.
     docs = spark.createDataFrame([(*r, 5, "x") for r in rows], "lang string, text string, n int, hash string").repartition(5)
     assert sorted(map(tuple, phrases.collocations(docs, *settings).collect())) == plain(rows, *settings)
 
 
+def test_blocks_keep_words_and_pieces_whole(monkeypatch, rows):
+    texts = pa.array(["x. skipped", *(t or "" for _, t in rows)])[1:]
+    seeds = np.arange(len(texts), dtype=np.uint64) % 3
+    whole = next(phrases.split_words(texts, seeds))
+    monkeypatch.setattr(phrases, "BLOCK", 16)
+    blocks = list(phrases.split_words(texts, seeds))
+    assert len(blocks) > 100
+    for field in ("hashes", "texts", "leading"):
+        assert np.concatenate([getattr(b, field) for b in blocks]).tolist() == getattr(whole, field).tolist()
+
+
 def test_empty_table(spark):
     assert phrases.collocations(spark.createDataFrame([], "lang string, text string")).count() == 0
 
@@ -67,7 +77,7 @@ def test_trie_counts_every_position():
     wanted = {tuple(words[i:i + n]) for i in range(3000) for n in (1, 2, 3) if words[i:i + n].all()}
     table = np.array([[*p, *[0] * (3 - len(p))] for p in wanted], dtype=np.uint64)
     trie = phrases.DoubleArrayTrie(table, np.arange(1, len(table) + 1))
-    reached = trie.count(words)
+    reached = trie.count(np.append(words, np.zeros(2, dtype=np.uint64)))
     got = dict(zip(trie.key[trie.key > 0].tolist(), reached[trie.key > 0].tolist()))
     text = Counter(tuple(words[i:i + n]) for n in (1, 2, 3) for i in range(len(words) - n + 1))
     assert got == {i + 1: text[tuple(p[p > 0])] for i, p in enumerate(table)}
