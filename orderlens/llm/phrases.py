@@ -37,7 +37,7 @@ LOWER = np.frombuffer(bytes(range(256)).lower(), dtype=np.uint8)
 #: Random numbers that stand for bytes in the hash of a word.
 BYTE_VALUES = np.random.default_rng(1).integers(1, 1 << 63, 256, dtype=np.uint64)
 #: Bytes of text, or words, that a worker handles at a time.
-BLOCK = 1 << 21
+BLOCK = 1 << 18
 #: Phrases in one broadcast trie; more candidates are counted in further tries.
 TRIE_PHRASES = 1_000_000
 #: Bits of a Bloom filter: per phrase, and at most.
@@ -72,15 +72,19 @@ class Bloom:
         return found
 
 
-def phrase_hashes(words: np.ndarray, size: int) -> np.ndarray:
-    """Hash of the ``size`` words from each position on; 0 where a phrase does not fit."""
-    n = max(len(words) - size + 1, 0)
-    total, fits = words[:n].copy(), words[:n] != 0
-    for i in range(1, size):
-        following = words[i:n + i]
-        fits &= following != 0
+def phrase_hashes(words: list[np.ndarray]) -> np.ndarray:
+    """Hashes of phrases, given their first words, second words and so on; 0 where one is missing."""
+    total, whole_phrase = words[0], words[0] != 0
+    for following in words[1:]:
+        whole_phrase = whole_phrase & (following != 0)
         total = (total ^ (total >> np.uint64(29))) * MIX + following
-    return np.where(fits, total, np.uint64(0))
+    return np.where(whole_phrase, total, np.uint64(0))
+
+
+def running_phrases(words: np.ndarray, size: int) -> list[np.ndarray]:
+    """First words, second words and so on of the phrases of ``size`` words from each position on."""
+    n = max(len(words) - size + 1, 0)
+    return [words[i:n + i] for i in range(size)]
 
 
 class Words(NamedTuple):
@@ -173,25 +177,29 @@ def _candidates(texts: DataFrame, size: int, shorter: DataFrame | None, min_coun
     ``hash``. ``shorter`` holds those one word shorter; the stored texts vouch for single words."""
     context = texts.sparkSession.sparkContext
     bloom = context.broadcast(Bloom(shorter, "hash")) if shorter is not None else None
-    names = ["hash", *(f"w{i + 1}" for i in range(size)), "n"]
-
-    def rows(hashes: np.ndarray, phrases: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-        columns = [hashes.view(np.int64), *phrases.view(np.int64).T, counts]
-        return pa.RecordBatch.from_arrays([pa.array(np.ascontiguousarray(c)) for c in columns], names=names)
+    names = [f"w{i + 1}" for i in range(size)]
 
     def seen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for words in _blocks(batch, size - 1):
-                hashes = phrase_hashes(words, size)
+                phrases = running_phrases(words, size)
+                hashes = phrase_hashes(phrases)
                 if bloom is not None and len(hashes):
-                    inner = bloom.value.holds(phrase_hashes(words, size - 1))
+                    inner = bloom.value.holds(phrase_hashes(running_phrases(words, size - 1)))
                     hashes[~(inner[:-1] & inner[1:])] = 0
                 at = np.flatnonzero(hashes)
-                found, first, counts = np.unique(hashes[at], return_index=True, return_counts=True)
-                yield rows(found, words[at[first][:, None] + np.arange(size)], counts)
+                _, first, counts = np.unique(hashes[at], return_index=True, return_counts=True)
+                columns = [pa.array(w[at[first]].view(np.int64)) for w in phrases]
+                yield pa.RecordBatch.from_arrays([*columns, pa.array(counts)], names=[*names, "n"])
+
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            hashes = phrase_hashes([c.to_numpy().view(np.uint64) for c in batch.columns])
+            yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), *batch.columns], names=["hash", *names])
 
     schema = ", ".join(f"{name} long" for name in names)
-    return texts.mapInArrow(seen, schema).groupBy(*names[:-1]).agg(F.sum("n").alias("n")).where(F.col("n") >= min_count).drop("n")
+    frequent = texts.mapInArrow(seen, f"{schema}, n long").groupBy(*names).agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
+    return frequent.select(*names).mapInArrow(hashed, f"hash long, {schema}")
 
 
 class DoubleArrayTrie:
