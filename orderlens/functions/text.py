@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Accented lower-case letters and the plain letter each folds to, for search.
@@ -42,8 +42,8 @@ GRAM = 3
 
 
 def _literal_grams(pattern: Column) -> Column:
-    """Trigrams of the literal runs of a LIKE pattern in lower case. A pattern without a run
-    of three characters gives its longest run. Every matching text contains each of them."""
+    """Trigrams of the literal runs of a LIKE pattern in lower case, each of which every
+    matching text contains; the empty piece if no run is that long."""
     marked = F.lower(pattern)
     for escaped, mark in ESCAPED.items():
         marked = F.replace(marked, F.lit(escaped), F.lit(mark))
@@ -53,16 +53,15 @@ def _literal_grams(pattern: Column) -> Column:
             run = F.replace(run, F.lit(mark), F.lit(escaped[1]))
         return run
 
-    runs = F.transform(F.split(marked, r"[%_]"), restored)
-    longest = F.aggregate(runs, F.lit(""), lambda acc, r: F.when(F.length(r) > F.length(acc), r).otherwise(acc))
-    grams = F.flatten(F.transform(F.filter(runs, lambda r: F.length(r) >= GRAM), lambda r: _grams(r, GRAM)))
-    return F.when(F.size(grams) > 0, F.array_distinct(grams)).otherwise(F.array(longest))
+    grams = F.flatten(F.transform(F.split(marked, r"[%_]"), lambda run: _grams(restored(run))))
+    return F.when(F.size(grams) > 0, F.array_distinct(grams)).otherwise(F.array(F.lit("")))
 
 
-def _grams(text: Column, size: int) -> Column:
-    """All runs of ``size`` neighbouring characters; the whole text if it is shorter."""
-    return F.transform(F.sequence(F.lit(1), F.greatest(F.length(text) - (size - 1), F.lit(1))),
-                       lambda i: F.substring(text, i, F.lit(size)))
+def _grams(text: Column) -> Column:
+    """All runs of :data:`GRAM` neighbouring characters."""
+    starts = F.sequence(F.lit(1), F.length(text) - (GRAM - 1))
+    return F.when(F.length(text) >= GRAM, F.transform(starts, lambda i: F.substring(text, i, F.lit(GRAM)))).otherwise(
+        F.array().cast("array<string>"))
 
 
 def like_rule(text: Column, pattern: Column) -> Column:
@@ -83,24 +82,19 @@ def rule_matches(texts: DataFrame, text_col: str, rules: DataFrame, value_col: s
     value then pattern (``tie="value"``) or to the smallest pattern
     (``tie="pattern"``).
 
-    Texts are de-duplicated first, so each pattern is tested once per distinct
-    string. Rules meet only texts that share a piece of their literal text, in an
-    equi-join on the piece that the fewest texts contain, so that a word most texts
-    have brings no rule and text together.
+    Texts are de-duplicated first, so each pattern is tested once per distinct string. Each
+    rule is looked up by the piece of its literal text that the fewest rules share, and a text
+    meets only the rules whose piece it contains. Rules are few, so Spark sends them to the
+    texts, and only matches are shuffled; a table of rules too large for that is joined on
+    the piece like any other.
     """
     distinct = texts.select(text_col).where(F.col(text_col).isNotNull()).distinct()
-    low = F.lower(F.col(text_col))
-    pieces = F.array_distinct(F.concat(F.array(F.lit("")), *(_grams(low, n) for n in range(1, GRAM + 1))))
-    grams = distinct.select(text_col, F.explode(pieces).alias("_gram"))
-    r = rules.select(
-        F.col("pattern").alias("_pattern"),
-        F.col(value_col).alias("_value"),
-        F.length("pattern").alias("_len"),
-    )
-    held = grams.groupBy("_gram").agg(F.count("*").alias("_texts"))
-    keyed = (r.withColumn("_gram", F.explode(_literal_grams(F.col("_pattern")))).join(held, "_gram")
-             .groupBy("_pattern", "_value", "_len").agg(F.min_by("_gram", F.struct("_texts", "_gram")).alias("_gram")))
-    matched = grams.join(keyed, "_gram").drop("_gram").where(like_rule(F.col(text_col), F.col("_pattern")))
+    pieces = F.array_distinct(F.concat(F.array(F.lit("")), _grams(F.lower(F.col(text_col)))))
+    r = rules.select(F.col("pattern").alias("_pattern"), F.col(value_col).alias("_value"), F.length("pattern").alias("_len"),
+                     F.explode(_literal_grams(F.col("pattern"))).alias("_gram"))
+    shared = r.withColumn("_rules", F.count("*").over(Window.partitionBy("_gram")))
+    keyed = shared.groupBy("_pattern", "_value", "_len").agg(F.min_by("_gram", F.struct("_rules", "_gram")).alias("_gram"))
+    matched = distinct.select(text_col, F.explode(pieces).alias("_gram")).join(keyed, "_gram").where(like_rule(F.col(text_col), F.col("_pattern")))
     if tie == "value":
         rank = F.struct((-F.col("_len")).alias("neg_len"), F.col("_value").alias("value"), F.col("_pattern").alias("pattern"))
     else:

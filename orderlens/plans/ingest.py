@@ -140,14 +140,13 @@ def write_rebuilt_tables(spark: SparkSession, tables_dir: str, out: str, version
 
 
 def ingest_feed_batch(spark: SparkSession, tables_dir: str, out: str, batch_id: int = 0) -> None:
-    """Apply the whole stored feed to the stored tables as one batch of the
-    order stream: archive, quarantine, merge orders, replace lines of touched
-    orders, recount their customers, and commit version ``batch_id``."""
+    """Apply the whole stored feed to the stored tables as one batch of the order stream;
+    ``streaming.orders.current`` reads the result."""
     from orderlens.streaming import orders as stream
 
     allow_deep_recursion(spark)
-    j = job(spark, tables_dir)
-    stream.order_batch_handler(j.tables, out, j.tz)(j.tables.feed_events, batch_id)
+    t = job(spark, tables_dir).tables
+    stream.apply_events(t, t.feed_events, out, batch_id)
 
 
 def write_enriched_orders(spark: SparkSession, tables_dir: str, out: str, version: int) -> str:

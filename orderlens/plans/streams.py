@@ -1,13 +1,17 @@
 """Stream jobs run to completion over a folder of landed raw events.
 
-State and checkpoints live in the folder that the Spark conf ``orderlens.streamDir``
-names, so that a later run resumes where the last one stopped; without it, in a new
-sub-folder of ``spark.checkpoint.dir`` per run.
+One order stream serves the order, line, option and enrichment jobs: the first of them
+reads what has landed, the others find its result. A second one stops at the report
+instant, for alerts.
+
+Results and checkpoints live in the folder that the Spark conf ``orderlens.streamDir``
+names, so that a later run resumes where the last one stopped; without it, in a folder of
+the running application under ``spark.checkpoint.dir``.
 """
 
 from __future__ import annotations
 
-import uuid
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,58 +28,53 @@ FEED_PATH = "feed_events.parque[t]"
 STREAM_DIR = "orderlens.streamDir"
 
 
-def _run_dir(spark: SparkSession, name: str) -> str:
+def run_dir(spark: SparkSession, tables_dir: str, name: str) -> str:
     stable = spark.conf.get(STREAM_DIR, None)
     if stable:
         return f"{stable.rstrip('/')}/{name}"
-    return f"{checkpoint_root(spark)}/orderlens/{name}/{uuid.uuid4().hex}"
+    source = hashlib.sha256(tables_dir.encode()).hexdigest()[:16]
+    return f"{checkpoint_root(spark)}/orderlens/{spark.sparkContext.applicationId}/{source}/{name}"
 
 
-def run_order_stream(spark: SparkSession, tables_dir: str, out: str, received_until=None,
-                     max_files_per_trigger: int | None = None, after_commit=None) -> None:
+def _current(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
+    """``table`` after every landed event is read."""
     allow_deep_recursion(spark)
-    j = job(spark, tables_dir)
-    q = orders.start_order_stream(
-        j.tables, f"{tables_dir}/{FEED_PATH}", out, f"{out}/_checkpoint", max_files_per_trigger=max_files_per_trigger,
-        tz=j.tz, received_until=received_until, after_commit=after_commit)
-    q.awaitTermination()
-
-
-def _kept(spark: SparkSession, tables_dir: str, name: str, table: str) -> DataFrame:
-    out = _run_dir(spark, name)
-    run_order_stream(spark, tables_dir, out)
-    return orders.current(spark, out, table)
+    t, out = job(spark, tables_dir).tables, run_dir(spark, tables_dir, "orders")
+    orders.start_order_stream(t, f"{tables_dir}/{FEED_PATH}", out).awaitTermination()
+    return orders.current(t, out, table)
 
 
 def stream_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Orders kept current by the stream after every landed event is read."""
-    return _kept(spark, tables_dir, "stream_orders", "order_book").select(*ORDER_COLUMNS)
+    return _current(spark, tables_dir, "order_book").select(*ORDER_COLUMNS)
 
 
 def stream_enriched_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Brand, unit, address and region that the stream stamps on orders as they arrive."""
-    return _kept(spark, tables_dir, "stream_enriched_orders", "order_book").select(*ORDER_KEY, *STAMPED)
+    return _current(spark, tables_dir, "order_book").select(*ORDER_KEY, *STAMPED)
 
 
 def stream_order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Order lines kept current by the stream."""
-    return _kept(spark, tables_dir, "stream_order_lines", "order_lines")
+    return _current(spark, tables_dir, "order_lines")
 
 
 def stream_order_options(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Add-on options of the lines that the stream takes from the feeds."""
-    return _kept(spark, tables_dir, "stream_order_options", "order_options")
+    return _current(spark, tables_dir, "order_options")
 
 
 def stream_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The monitor at the report instant over the stream's orders and log,
-    with events received up to that instant."""
-    j = job(spark, tables_dir)
-    out = _run_dir(spark, "stream_alerts")
+    """The monitor at the report instant over the stream's orders and log, with events
+    received up to that instant. It is evaluated after every batch, and once more by the
+    clock, so that a run without new events reports silence too."""
+    allow_deep_recursion(spark)
+    j, out = job(spark, tables_dir), run_dir(spark, tables_dir, "alerts")
 
     def clock():
         return j.as_of
 
-    run_order_stream(spark, tables_dir, out, received_until=j.as_of,
-                     after_commit=lambda b: alerts.evaluate(spark, out, clock, j.tz))
-    return alerts.alerts_at(spark, out, j.as_of, j.tz)
+    orders.start_order_stream(j.tables, f"{tables_dir}/{FEED_PATH}", out, received_until=j.as_of,
+                              after_write=lambda _: alerts.evaluate(j.tables, out, clock, j.tz)).awaitTermination()
+    alerts.start_heartbeat(j.tables, out, every=None, clock=clock, tz=j.tz).awaitTermination()
+    return alerts.latest_alerts(j.tables, out)

@@ -12,6 +12,8 @@ order id ``id_sale``. Kind ``chat`` holds chat-group messages.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -114,8 +116,9 @@ def usable(events: DataFrame, stores: DataFrame, kinds: tuple[str, ...]) -> Data
     return c.where(F.col("reason").isNull())
 
 
-def web_versions(events: DataFrame) -> DataFrame:
-    """One order version per usable web event, in the shared order model."""
+def web_versions(events: DataFrame, keep: Sequence[str | Column] = ()) -> DataFrame:
+    """One order version per usable web event, in the shared order model, with the further
+    columns ``keep`` of the event."""
     items = v("$.items", "array<variant>")
     discounts = v("$.discounts", "array<variant>")
     coupons = F.filter(
@@ -147,6 +150,7 @@ def web_versions(events: DataFrame) -> DataFrame:
         instant(v("$.created_at")).alias("created_at"),
         instant(v("$.updated_at")).alias("completed_at"),
         v("$.cancellation_reason").alias("cancel_reason"),
+        *keep,
     )
 
 
@@ -166,8 +170,10 @@ def _translated(field: str, raw: Column, translations: DataFrame | None, default
     return F.coalesce(F.col(f"_tgt_{field}"), default), t
 
 
-def pos_versions(events: DataFrame, stores: DataFrame, translations: DataFrame | None = None) -> DataFrame:
-    """One order version per usable POS sale event, codes translated.
+def pos_versions(events: DataFrame, stores: DataFrame, translations: DataFrame | None = None,
+                 keep: Sequence[str | Column] = ()) -> DataFrame:
+    """One order version per usable POS sale event, codes translated, with the further columns
+    ``keep`` of the event.
 
     ``translations`` (field, source, target) maps POS status, sale type and
     partner codes to the shared vocabulary; codes it does not list, or all
@@ -214,6 +220,7 @@ def pos_versions(events: DataFrame, stores: DataFrame, translations: DataFrame |
         v("$.delivery.district").alias("neighborhood"),
         F.col("_brand").alias("brand"),
         F.col("_unit").alias("unit"),
+        *keep,
     )
 
 
@@ -234,17 +241,14 @@ def earliest_per_order(events: DataFrame) -> DataFrame:
     return events.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
-def read_feed(spark, log_path: str, commits_root: str, kinds: tuple[str, ...] = ORDER_KINDS, start=None,
-              end=None) -> DataFrame:
-    """Landed raw events of ``kinds`` from a raw log written by
-    :func:`orderlens.sources.sinks.append_raw_log` and committed under
-    ``commits_root``, optionally for local arrival dates ``start`` .. ``end``
-    (inclusive ``datetime.date`` values).
+def read_feed(spark, log_path: str, kinds: tuple[str, ...] = ORDER_KINDS, start=None, end=None) -> DataFrame:
+    """Landed raw events of ``kinds`` from the raw log at ``log_path``, optionally for local
+    arrival dates ``start`` .. ``end`` (inclusive ``datetime.date`` values).
 
     The date bounds filter the ``received_date`` partition column, so Spark
     lists and reads only the folders of those days.
     """
-    df = sinks.landed_events(spark, log_path, commits_root).where(F.col("kind").isin(*kinds))
+    df = sinks.landed_events(spark, log_path).where(F.col("kind").isin(*kinds))
     if start is not None:
         df = df.where(F.col("received_date") >= F.lit(start.isoformat()).cast("date"))
     if end is not None:

@@ -1,24 +1,20 @@
-"""Sinks: the append-only raw log and versioned tables written per batch.
-
-Without a transactional table format, tables kept current by a stream are
-written once per batch into a new attempt folder,
-``<root>/<table>/v=<batch>/attempt=<id>``, and a batch counts only once its
-marker ``<root>/_commits/<batch>.<attempt>`` exists. Nothing is ever
-overwritten or removed: a replayed batch writes a new attempt from the same
-inputs, and readers take one committed attempt per batch, so a restart after
-a failure neither loses nor double-counts anything and readers never see a
-half-written batch. Each version is a written table, which also cuts the
-lineage between batches.
+"""Sinks: the raw log of received events, and sets of tables published together.
+
+The raw log and its rejects are written by Spark's own file sink
+(:func:`orderlens.streaming.orders.start_raw_log`), which lands every event once.
+
+Tables that belong together are written into new folders,
+``<root>/<table>/v=<version>/attempt=<id>``, and count only once the marker
+``<root>/_commits/<version>.<attempt>`` exists. Nothing is overwritten or removed, so
+readers never see a half-written set.
 """
 
 from __future__ import annotations
 
-import json
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from orderlens.config import DEFAULT_TZ
 from orderlens.functions.time import local_date
@@ -42,132 +38,62 @@ def exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder that a stream watches before anything is written there."""
+    fs, p = _fs(spark, path)
+    fs.mkdirs(p)
+
+
 def committed(spark: SparkSession, root: str) -> dict[int, str]:
-    """Committed batches under ``root`` and the attempt that counts for each
-    (the smallest id when a replayed batch was committed more than once;
-    all committed attempts of a batch hold the same rows)."""
+    """Committed versions under ``root`` and the attempt that counts for each (the smallest
+    id when one was committed more than once; all of them hold the same rows)."""
     fs, p = _fs(spark, f"{root}/{COMMITS}")
     if not fs.exists(p):
         return {}
     out: dict[int, str] = {}
     for status in fs.listStatus(p):
-        name = status.getPath().getName()
-        batch, _, attempt = name.partition(".")
-        if batch.isdigit() and attempt:
-            b = int(batch)
-            out[b] = min(out.get(b, attempt), attempt)
+        version, _, attempt = status.getPath().getName().partition(".")
+        if version.isdigit() and attempt:
+            out[int(version)] = min(out.get(int(version), attempt), attempt)
     return out
 
 
-def committed_batches(spark: SparkSession, root: str) -> list[int]:
-    return sorted(committed(spark, root))
-
-
-def last_committed(spark: SparkSession, root: str, before: int | None = None) -> int | None:
-    ids = [b for b in committed_batches(spark, root) if before is None or b < before]
-    return ids[-1] if ids else None
-
-
-def commit(spark: SparkSession, root: str, batch_id: int, attempt: str, notes: dict | None = None) -> None:
-    """Make an attempt count. ``notes`` are kept in the marker, for :func:`notes_of`."""
-    fs, p = _fs(spark, f"{root}/{COMMITS}/{batch_id}.{attempt}")
-    stream = fs.create(p, False)
-    stream.write(bytearray(json.dumps(notes or {}).encode()))
-    stream.close()
-
-
-def notes_of(spark: SparkSession, root: str, batch_id: int) -> dict:
-    """The notes committed with a batch."""
-    fs, p = _fs(spark, f"{root}/{COMMITS}/{batch_id}.{committed(spark, root)[batch_id]}")
-    stream = fs.open(p)
-    try:
-        return json.loads(spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
-    finally:
-        stream.close()
-
-
-def bucket_of(keys: list[str], buckets: int) -> Column:
-    return F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")
+def last_committed(spark: SparkSession, root: str) -> int | None:
+    return max(committed(spark, root), default=None)
 
 
-def write_buckets(df: DataFrame, keys: list[str], buckets: int, root: str, table: str, batch_id: int,
-                  attempt: str) -> dict[str, str]:
-    """Write rows into a folder per hash bucket of ``keys``; returns the folder of each
-    bucket that has rows."""
-    path = version_path(root, table, batch_id, attempt)
-    rows = df.withColumn("bucket", bucket_of(keys, buckets)).hint("rebalance", "bucket")
-    rows.write.mode("errorifexists").partitionBy("bucket").parquet(path)
-    fs, p = _fs(df.sparkSession, path)
-    names = [s.getPath().getName() for s in fs.listStatus(p)]
-    return {n.partition("=")[2]: f"{path}/{n}" for n in names if n.startswith("bucket=")}
+def commit(spark: SparkSession, root: str, version: int, attempt: str) -> None:
+    """Make an attempt count."""
+    fs, p = _fs(spark, f"{root}/{COMMITS}/{version}.{attempt}")
+    fs.create(p, False).close()
 
 
-def read_folders(spark: SparkSession, folders: list[str], schema: StructType) -> DataFrame:
-    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
+def version_path(root: str, table: str, version: int, attempt: str) -> str:
+    return f"{root}/{table}/v={version}/attempt={attempt}"
 
 
-def version_path(root: str, table: str, batch_id: int, attempt: str) -> str:
-    return f"{root}/{table}/v={batch_id}/attempt={attempt}"
-
-
-def write_version(df: DataFrame, root: str, table: str, batch_id: int, attempt: str) -> str:
+def write_version(df: DataFrame, root: str, table: str, version: int, attempt: str) -> str:
     """Write one attempt of a table version; the folder must be new."""
-    path = version_path(root, table, batch_id, attempt)
+    path = version_path(root, table, version, attempt)
     df.write.mode("errorifexists").parquet(path)
     return path
 
 
-def read_attempt(spark: SparkSession, root: str, table: str, batch_id: int, attempt: str) -> DataFrame:
-    return spark.read.parquet(version_path(root, table, batch_id, attempt))
-
-
-def read_version(spark: SparkSession, root: str, table: str, batch_id: int) -> DataFrame:
+def read_version(spark: SparkSession, root: str, table: str, version: int) -> DataFrame:
     """The committed attempt of a table version."""
-    return read_attempt(spark, root, table, batch_id, committed(spark, root)[batch_id])
+    return spark.read.parquet(version_path(root, table, version, committed(spark, root)[version]))
 
 
 def with_received_date(events: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
     return events.withColumn("received_date", local_date("received_at", tz))
 
 
-def raw_log_path(log_path: str, batch_id: int, attempt: str) -> str:
-    return f"{log_path}/batch={batch_id}/attempt={attempt}"
-
-
-def append_raw_log(events: DataFrame, log_path: str, batch_id: int, attempt: str, tz: str = DEFAULT_TZ) -> str:
-    """Land one batch of payloads verbatim, partitioned by local arrival date,
-    in a new attempt folder of the batch. Earlier batches are never rewritten;
-    a re-run batch lands a new attempt, and readers count one committed
-    attempt per batch."""
-    path = raw_log_path(log_path, batch_id, attempt)
-    with_received_date(events, tz).write.mode("errorifexists").partitionBy("received_date").parquet(path)
-    return path
-
-
-def committed_attempts(spark: SparkSession, root: str) -> DataFrame:
-    """The attempt that counts for each committed batch (``batch``, ``attempt``), as
-    :func:`committed` picks it, from the names of the markers under ``root``."""
-    if not exists(spark, f"{root}/{COMMITS}"):
-        return spark.createDataFrame([], "batch long, attempt string")
-    name = F.regexp_extract("path", r"/(\d+\.[^/]+)$", 1)
-    marks = spark.read.format("binaryFile").load(f"{root}/{COMMITS}").select(F.split(name, r"\.", 2).alias("m")).where(F.size("m") == 2)
-    return marks.groupBy(F.col("m")[0].cast("long").alias("batch")).agg(F.min(F.col("m")[1]).alias("attempt"))
-
-
-def landed_events(spark: SparkSession, log_path: str, commits_root: str) -> DataFrame:
-    """Landed payloads of the committed attempt of every batch, with ``received_date``.
-    Batch, attempt and date are partition columns, so neither other attempts nor
-    other dates need to be read."""
+def landed_events(spark: SparkSession, log_path: str) -> DataFrame:
+    """Landed payloads with ``received_date``, a partition column: only the dates that a job
+    asks for are read. An absent log is an empty one."""
     if not exists(spark, log_path):
         return spark.createDataFrame([], SCHEMAS["feed_events"]).withColumn("received_date", F.lit(None).cast("date"))
-    schema = StructType([*SCHEMAS["feed_events"]]).add("batch", "long").add("attempt", "string").add("received_date", "date")
-    log = spark.read.schema(schema).option("basePath", log_path).parquet(log_path)
-    return log.join(committed_attempts(spark, commits_root), ["batch", "attempt"], "left_semi").drop("batch", "attempt")
-
-
-def read_raw_log(spark: SparkSession, log_path: str, commits_root: str) -> DataFrame:
-    """Every landed payload that counts."""
-    return landed_events(spark, log_path, commits_root).drop("received_date")
+    return spark.read.parquet(log_path).select(*SCHEMAS["feed_events"].fieldNames(), "received_date")
 
 
 def checkpoint_root(spark: SparkSession) -> str:

@@ -1,33 +1,25 @@
 """Keep orders, lines, options and customers current from both feeds as a stream.
 
-``readStream`` over the landing folder of raw events, then ``foreachBatch``:
-
-1. the batch is appended to the raw log and its payloads are parsed once; unusable
-   events go to a rejects table with their reason;
-2. ``documents`` keeps, per order, the payload that defines its lines (the latest
-   version of a web order, the earliest non-empty item document of a sale) and its
-   latest delivery address;
-3. lines and options of the orders in the batch are replaced by those of their
-   document. Lines that a sale had before the stream began stay;
-4. order versions are merged into ``orders`` by version stamp, and brand, unit,
-   address and region are stamped on the orders in the batch;
-5. customers gain the orders that the feeds added.
-
-Tables are cut into hash buckets. A batch rewrites only the buckets that hold its
-orders or customers, into new folders; its commit marker names the current folder of
-every bucket. The number of buckets is fixed when the stream first runs.
-
-Delivery is at least once: a replayed batch works from the same previous commit. Any
-split of the log into micro-batches gives the same orders, lines and options. Customer
-counts and totals do too; their names and dates may keep a value of a version that an
-earlier one later replaced as an order's first, which a rebuild from the log repairs.
+Spark's own keyed state does the merging. Stored orders, stored lines and feed events
+become rows of one stream, which an aggregation reduces to one state per order: the stored
+row, the first and latest version, the document that defines the lines, and the latest
+address. Minima and maxima over version stamps need no order of arrival, so late, repeated
+and reordered events and any split into micro-batches give the same states.
+
+A micro-batch puts out only the orders it touched. ``foreachBatch`` stamps them with brand,
+unit, address and region and appends them with their lines and options; nothing is ever
+rewritten. Readers take the newest row of each order and the lines written with it, so a
+repeated batch does no harm. Customers follow from the orders when they are read, which
+keeps them equal for any split as well.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -35,270 +27,245 @@ from orderlens.config import DEFAULT_TZ
 from orderlens.functions.time import ts_literal
 from orderlens.operators import enrich
 from orderlens.operators import ingest as ops
-from orderlens.operators.ingest import FIRST_ORD, LAST_ORD, LINE_COLUMNS, OPTION_COLUMNS
+from orderlens.operators.ingest import LINE_COLUMNS, OPTION_COLUMNS, ORDER_COLUMNS, POS_MUTABLE, WEB_MUTABLE
 from orderlens.sources import sinks
-from orderlens.sources.feed import (
-    ORDER_KEY,
-    ORDER_KINDS,
-    POS_KINDS,
-    WEB_KINDS,
-    checked,
-    pos_versions,
-    usable,
-    v,
-    version_order,
-    web_versions,
-)
+from orderlens.sources.feed import ORDER_KEY, ORDER_KINDS, WEB_KINDS, checked, pos_versions, usable, v, version_order, web_versions
 from orderlens.sources.tables import SCHEMAS, Tables
 
 CUSTOMER_KEY = ["store_id", "customer_id"]
-BUCKETS = 16
+#: What a version says of an order beyond its key.
+FACTS = [*(c for c in ORDER_COLUMNS if c not in ORDER_KEY), "neighborhood", "name", "phone"]
+#: Which write of an order, its lines and options is meant.
+WRITE = ["batch", "attempt"]
+BOOK = SCHEMAS["order_book"].fieldNames()
 STAMP = T.StructType([T.StructField("r", T.TimestampType()), T.StructField("e", T.LongType())])
-TEXT, MONEY, FLAG = T.StringType(), T.DecimalType(12, 2), T.BooleanType()
-
-
-def _schema(stored: str | None, **extra: T.DataType) -> T.StructType:
-    fields = SCHEMAS[stored].fields if stored else []
-    return T.StructType(fields + [T.StructField(name, kind) for name, kind in extra.items()])
-
-
-# Kept tables: their key and columns. ``live`` marks orders that their own feed has sent.
-KEPT = {
-    "orders": (ORDER_KEY, _schema("order_book", live=FLAG, first_name=TEXT, first_phone=TEXT, first_total=MONEY,
-                                  **{FIRST_ORD: STAMP, LAST_ORD: STAMP})),
-    "documents": (ORDER_KEY, _schema(None, store_id=TEXT, order_id=TEXT, role=TEXT, payload=TEXT, ord=STAMP)),
-    "order_lines": (ORDER_KEY, _schema("order_lines", from_feed=FLAG)),
-    "order_options": (ORDER_KEY, _schema("order_options")),
-    "diners": (CUSTOMER_KEY, _schema("diners", name_ord=STAMP, phone_ord=STAMP)),
-}
-
-
-def _fitted(df: DataFrame, schema: T.StructType) -> DataFrame:
-    """``df`` with the columns of ``schema``, NULL where it has none."""
-    return df.select(*[(F.col(f.name) if f.name in df.columns else F.lit(None)).cast(f.dataType).alias(f.name)
-                       for f in schema])
-
-
-def stored_tables(t: Tables) -> dict[str, DataFrame]:
-    """The kept tables before the first batch, from the stored ones."""
-    stored = {
-        "orders": t.order_book.withColumns({FIRST_ORD: ops.stored_order(), LAST_ORD: ops.stored_order()}),
-        "order_lines": t.order_lines.withColumn("from_feed", F.lit(False)),
-        "diners": t.diners,
-    }
-    return {name: _fitted(stored[name], schema) if name in stored else t.spark.createDataFrame([], schema)
-            for name, (_, schema) in KEPT.items()}
-
-
-def merged_documents(documents: DataFrame, events: DataFrame, stores: DataFrame) -> DataFrame:
-    """Per order the payload that defines its lines, and its latest address."""
-    own = ops.platform_events(events, stores)
-    items = own.where((F.col("kind") == "polling") | (
-        (F.col("kind") == "pos_items") & (F.size(v("$.items", "array<variant>")) > 0)))
-    addresses = enrich.with_address(events.where(F.col("kind").isin(*WEB_KINDS)))
-    new = items.select(*ORDER_KEY, F.col("kind").alias("role"), "payload", version_order().alias("ord")).unionByName(
-        addresses.select(*ORDER_KEY, F.lit("address").alias("role"), F.to_json("address").alias("payload"),
-                         version_order().alias("ord")))
-    both = documents.unionByName(new).groupBy(*ORDER_KEY, "role").agg(
-        F.min(F.struct("ord", "payload")).alias("earliest"), F.max(F.struct("ord", "payload")).alias("latest"))
-    kept = F.when(F.col("role") == "pos_items", F.col("earliest")).otherwise(F.col("latest"))
-    return both.select(*ORDER_KEY, "role", kept["payload"].alias("payload"), kept["ord"].alias("ord"))
-
-
-def changed_items(documents: DataFrame, lines: DataFrame, known: DataFrame, keys: DataFrame) -> DataFrame:
-    """Documents whose lines replace those of the orders ``keys``: every web order's, and
-    those of ``known`` sales that had no lines before the stream began."""
-    docs = documents.where(F.col("role") != "address").join(keys, ORDER_KEY, "left_semi").withColumn(
-        "doc", F.try_parse_json("payload"))
-    before = lines.where(~F.col("from_feed")).select(*ORDER_KEY)
-    sales = docs.where(F.col("role") == "pos_items").join(known, ORDER_KEY, "left_semi").join(before, ORDER_KEY, "left_anti")
-    return docs.where(F.col("role") == "polling").unionByName(sales)
-
-
-def replaced(rows: DataFrame, changed: DataFrame, web: DataFrame, pos: DataFrame, columns: list[str]) -> DataFrame:
-    """``rows`` with those of changed orders replaced by new ones."""
-    kept = rows.join(changed.select(*ORDER_KEY), ORDER_KEY, "left_anti")
-    return kept.select(*columns).unionByName(web.select(*columns)).unionByName(pos.select(*columns))
-
-
-def merged_orders(orders: DataFrame, events: DataFrame, stores: DataFrame) -> DataFrame:
-    """Orders after the versions in ``events``, with the facts of each one's first version."""
-    own = ops.platform_events(events, stores)
-    schema = KEPT["orders"][1]
-    columns = [c for c in schema.fieldNames() if c not in (FIRST_ORD, LAST_ORD)]
-    events_schema = [SCHEMAS["feed_events"][c] for c in ("event_id", "received_at")]
-    phones = v("$.customer.phone", "array<string>")
 
-    def versions(kind: str, typed: DataFrame, phone: F.Column) -> DataFrame:
-        facts = own.where(F.col("kind") == kind).select(
-            "event_id", v("$.customer.name").alias("first_name"), phone.alias("first_phone"))
-        full = typed.join(facts, "event_id").withColumns({"first_total": F.col("total"), "live": F.lit(True)})
-        return _fitted(full, T.StructType([*(schema[c] for c in columns), *events_schema]))
-
-    web = versions("polling", web_versions(usable(own, stores, ("polling",))), v("$.customer.phone"))
-    pos = versions("pos", pos_versions(usable(own, stores, ("pos",)), stores),
-                   F.when(F.size(phones) > 0, F.get(phones, 0)))
-    pos_stores = stores.where(F.col("platform") == "pos").select("store_id")
-    return ops.merge_versions(
-        orders.join(pos_stores, "store_id", "left_anti"), web, columns, ops.WEB_MUTABLE + ["live"], True,
-    ).unionByName(ops.merge_versions(
-        orders.join(pos_stores, "store_id", "left_semi"), pos, columns, ops.POS_MUTABLE + ["live"], True))
-
-
-def stamped_orders(orders: DataFrame, keys: DataFrame, lines: DataFrame, documents: DataFrame, t: Tables) -> DataFrame:
-    """``orders`` with brand, unit, address and region of the live ones among ``keys``
-    (order key, ``live``: sent by the store's own feed) from the current rules."""
-    o = orders.join(keys.withColumnRenamed("live", "_now"), ORDER_KEY, "left").withColumn(
-        "live", F.coalesce("live", F.lit(False)) | F.coalesce("_now", F.lit(False)))
-    due = o.where(F.col("_now").isNotNull() & F.col("live"))
-    addresses = documents.where(F.col("role") == "address").select(*ORDER_KEY, F.try_parse_json("payload").alias("address"))
-    stamps = enrich.stamp_orders(due, lines.join(keys, ORDER_KEY, "left_semi"), enrich.address_fields(addresses), t.stores,
-                                 t.brand_rules, t.region_rules)
+#: Columns that stored orders carry besides those of the order book: whether a feed brought
+#: the order, whether its lines come from the feed, and the customer facts of its first version.
+EXTRA = {"brought": T.BooleanType(), "from_feed": T.BooleanType(), "first_ord": STAMP, "first_total": SCHEMAS["order_book"]["total"].dataType,
+         "name": T.StringType(), "phone": T.StringType()}
+
+
+def _schema(table: str, extra: dict[str, T.DataType] | None = None) -> T.StructType:
+    kinds = (extra or {}) | {"batch": T.LongType(), "attempt": T.StringType()}
+    return T.StructType([*SCHEMAS[table], *(T.StructField(name, kind) for name, kind in kinds.items())])
+
+
+WRITTEN = {"order_book": _schema("order_book", EXTRA), "order_lines": _schema("order_lines"), "order_options": _schema("order_options")}
+
+
+def _version(live: Column) -> Column:
+    return F.when(live, F.struct(version_order().alias("ord"), *FACTS))
+
+
+def event_facts(events: DataFrame, stores: DataFrame) -> list[DataFrame]:
+    """What usable events say about orders. Versions and lines count from the feed of the
+    store's own platform, addresses from any web document."""
+    platform = stores.select("store_id", (F.coalesce("platform", F.lit("")) == "pos").alias("pos"))
+    good = usable(events, stores, ORDER_KINDS).join(platform, "store_id")
+    address = F.try_variant_get("doc", "$.delivery_address", "variant")
+    located = F.when(F.try_variant_get(address, "$", "map<string,variant>").isNotNull(), F.to_json(address))
+    phones = v("$.customer.phone", "array<string>")
+    name = v("$.customer.name").alias("name")
+
+    web = web_versions(good.where(F.col("kind").isin(*WEB_KINDS)), keep=[
+        ((F.col("kind") == "polling") & ~F.col("pos")).alias("live"), located.alias("address"), "payload", name,
+        v("$.customer.phone").alias("phone")]).withColumn("neighborhood", F.lit(None).cast("string"))
+    sales = pos_versions(good.where((F.col("kind") == "pos") & F.col("pos")), stores, keep=[
+        name, F.when(F.size(phones) > 0, F.get(phones, 0)).alias("phone")])
+    items = good.where((F.col("kind") == "pos_items") & F.col("pos"))
+    ord_ = version_order().alias("ord")
+    return [
+        web.where(F.col("live") | F.col("address").isNotNull()).select(
+            *ORDER_KEY, "live", _version(F.col("live")).alias("version"), F.when(F.col("live"), F.struct(ord_, "payload")).alias("web_doc"),
+            F.when(F.col("address").isNotNull(), F.struct(ord_, "address")).alias("address")),
+        sales.select(*ORDER_KEY, F.lit(True).alias("live"), _version(F.lit(True)).alias("version")),
+        items.select(*ORDER_KEY, F.lit(True).alias("live"),
+                     F.when(F.size(v("$.items", "array<variant>")) > 0, F.struct(ord_, "payload")).alias("pos_doc")),
+    ]
+
+
+def order_states(events: DataFrame, order_book: DataFrame, order_lines: DataFrame, stores: DataFrame, received_until=None) -> DataFrame:
+    """One row per order (or per event that is not due yet) with everything that decides its
+    current values. Works on tables and on streams alike; a stream puts out changed rows.
+
+    Events received after ``received_until`` come out as they are (``waiting``), and the row
+    without an order key tells when the latest event arrived."""
+    late = F.lit(False) if received_until is None else F.col("received_at") > ts_literal(received_until)
+    due = events.where(~late)
+    rows = [
+        order_book.select(*ORDER_KEY, F.struct(*(c for c in BOOK if c not in ORDER_KEY)).alias("stored")),
+        order_lines.select(*ORDER_KEY, F.lit(True).alias("has_lines"), F.col("name").alias("line_name")),
+        *event_facts(due, stores),
+        due.select(F.col("received_at").alias("arrived")),
+    ]
+    if received_until is not None:
+        rows.append(events.where(late).select(F.col("event_id").alias("waiting_id"), F.struct(*SCHEMAS["feed_events"].fieldNames()).alias("waiting")))
+    facts = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), rows)
+    if received_until is None:
+        facts = facts.withColumns({"waiting_id": F.lit(None).cast("long"), "waiting": F.lit(None).cast(SCHEMAS["feed_events"])})
+    return facts.groupBy(*ORDER_KEY, "waiting_id").agg(
+        F.max("stored").alias("stored"), F.max("has_lines").alias("has_lines"), F.collect_set("line_name").alias("line_names"),
+        F.max("live").alias("live"), F.min("version").alias("first"), F.max("version").alias("latest"), F.max("web_doc").alias("web_doc"),
+        F.min("pos_doc").alias("pos_doc"), F.max("address").alias("address"), F.max("arrived").alias("arrived"), F.max("waiting").alias("waiting"))
+
+
+def current_values(states: DataFrame, stores: DataFrame) -> DataFrame:
+    """Order rows from their states, before enrichment. A known order keeps its stored values,
+    a new one those of its first version, except what its platform lets later versions change."""
+    platform = stores.select("store_id", (F.coalesce("platform", F.lit("")) == "pos").alias("pos"))
+    orders = states.where(F.col("stored").isNotNull() | F.col("first").isNotNull()).join(platform, "store_id", "left")
+    pos = F.coalesce("pos", F.lit(False))
+
+    def value(c: str) -> Column:
+        first = F.col("first")[c] if c in FACTS else F.lit(None)
+        kept = F.when(F.col("stored").isNotNull(), F.col("stored")[c]).otherwise(first)
+        if c not in WEB_MUTABLE + POS_MUTABLE:
+            return kept
+        changes = F.when(pos, F.lit(c in POS_MUTABLE)).otherwise(F.lit(c in WEB_MUTABLE))
+        return F.when(F.col("latest").isNotNull() & changes, F.col("latest")[c]).otherwise(kept)
+
+    document = F.when(~pos, F.col("web_doc")["payload"]).when(F.col("has_lines").isNull(), F.col("pos_doc")["payload"])
+    return orders.select(
+        *ORDER_KEY, *(value(c).cast(SCHEMAS["order_book"][c].dataType).alias(c) for c in BOOK if c not in ORDER_KEY),
+        F.col("stored").isNull().alias("brought"), document.isNotNull().alias("from_feed"), F.col("first.ord").alias("first_ord"),
+        F.col("first.total").alias("first_total"), "first.name", "first.phone", pos.alias("pos"), document.alias("document"),
+        F.coalesce("live", F.lit(False)).alias("live"), "line_names", F.col("address.address").alias("address"))
+
+
+def stamped(orders: DataFrame, lines: DataFrame, t: Tables) -> DataFrame:
+    """``orders`` with brand, unit, address and region from the current rules on those that
+    the store's own feed has sent; the others keep what they have."""
+    live = orders.where("live")
+    names = lines.select(*ORDER_KEY, "name").unionByName(
+        live.where("NOT from_feed").select(*ORDER_KEY, F.explode("line_names").alias("name")))
+    addresses = live.where("address IS NOT NULL").select(*ORDER_KEY, F.try_parse_json("address").alias("address"))
+    stamps = enrich.stamp_orders(live, names, enrich.address_fields(addresses), t.stores, t.brand_rules, t.region_rules)
     stamps = stamps.select(*ORDER_KEY, F.struct(*enrich.STAMPED).alias("_stamp"))
-    return o.join(stamps, ORDER_KEY, "left").withColumns(
+    return orders.join(stamps, ORDER_KEY, "left").withColumns(
         {c: F.when(F.col("_stamp").isNotNull(), F.col(f"_stamp.{c}")).otherwise(F.col(c)) for c in enrich.STAMPED})
 
 
-def customer_changes(before: DataFrame, after: DataFrame, keys: DataFrame) -> DataFrame:
-    """What the orders ``keys`` add to their customers: orders that the feeds brought count
-    once, at their first version; what they counted before is taken off."""
-
-    def facts(orders: DataFrame, sign: int) -> DataFrame:
-        brought = F.col(f"{FIRST_ORD}.e").isNotNull() & (F.col("customer_id") != "")
-        return orders.where(brought).join(keys, ORDER_KEY, "left_semi").select(
-            *CUSTOMER_KEY, F.lit(sign).alias("n"), (F.col("first_total") * sign).alias("total"),
-            *[F.when(F.lit(sign > 0), F.col(c)).alias(c) for c in ("created_at", "first_name", "first_phone", FIRST_ORD)])
-
-    def last(column: str) -> F.Column:
-        return F.max(F.when(F.col(column).isNotNull(), F.struct(F.col(FIRST_ORD).alias("ord"), F.col(column).alias("value"))))
-
-    return facts(after, 1).unionByName(facts(before, -1)).groupBy(*CUSTOMER_KEY).agg(
-        F.sum("n").alias("_n"), F.sum("total").alias("_total"), F.min("created_at").alias("_first"),
-        F.max("created_at").alias("_last"), last("first_name").alias("_name"), last("first_phone").alias("_phone"))
-
-
-def updated_diners(diners: DataFrame, changes: DataFrame) -> DataFrame:
-    """Customers after ``changes``. A name or phone that no version gives stays as stored."""
-    out = {
-        "first_order_at": F.least("first_order_at", "_first"), "last_order_at": F.greatest("last_order_at", "_last"),
-        "order_count": F.coalesce("order_count", F.lit(0)) + F.coalesce("_n", F.lit(0)),
-        "total_spent": F.coalesce("total_spent", F.lit(0)) + F.coalesce("_total", F.lit(0)),
-    }
-    for c in ("name", "phone"):
-        new = F.col(f"_{c}")
-        newer = new.isNotNull() & (F.col(f"{c}_ord").isNull() | (new["ord"] >= F.col(f"{c}_ord")))
-        out |= {c: F.when(newer, new["value"]).otherwise(F.col(c)), f"{c}_ord": F.when(newer, new["ord"]).otherwise(F.col(f"{c}_ord"))}
-    changed = F.col("_n").isNotNull()
-    joined = diners.join(changes, CUSTOMER_KEY, "full_outer")
-    schema = KEPT["diners"][1]
-    return joined.select(*CUSTOMER_KEY, *[
-        F.when(changed, value.try_cast(schema[c].dataType)).otherwise(F.col(c)).alias(c) for c, value in out.items()
-    ]).select(*schema.fieldNames())
-
-
-def order_batch_handler(t: Tables, out: str, tz: str = DEFAULT_TZ, received_until=None,
-                        after_commit: Callable[[int], None] | None = None, buckets: int = BUCKETS):
-    """The ``foreachBatch`` function of the order stream, which starts from the stored
-    tables ``t`` and writes under ``out``.
-
-    Events received after ``received_until`` are kept aside and join the next batch."""
-    spark = t.spark
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        attempt = sinks.new_attempt()
-        before = sinks.last_committed(spark, out, before=batch_id)
-        notes = {"buckets": buckets, "latest": None, "folders": None}
-        if before is not None:
-            notes = sinks.notes_of(spark, out, before)
-            batch = batch.unionByName(sinks.read_version(spark, out, "postponed", before))
-        n, old = notes["buckets"], notes["folders"]
-        later = F.lit(False) if received_until is None else F.col("received_at") > ts_literal(received_until)
-        sinks.write_version(batch.where(later), out, "postponed", batch_id, attempt)
-        landed = sinks.append_raw_log(batch.where(~later), f"{out}/raw_log", batch_id, attempt, tz)
-        events = checked(spark.read.schema(SCHEMAS["feed_events"]).parquet(landed), t.stores).persist()
-        rejects = events.where(F.col("reason").isNotNull()).select("event_id", "store_id", "kind", "reason", "received_at")
-        sinks.write_version(rejects, out, "rejects", batch_id, attempt)
-        good = usable(events, t.stores, ORDER_KINDS)
-        # One row: at most one number per bucket, and the latest arrival.
-        hit = events.agg(
-            F.collect_set(F.when(F.col("reason").isNull(), sinks.bucket_of(ORDER_KEY, n))).alias("buckets"),
-            F.unix_micros(F.max("received_at")).alias("latest")).first()
-        start = stored_tables(t) if old is None else {}
-        folders = {name: dict(old[name]) if old else {} for name in KEPT}
-
-        def previous(name: str, touched: list[int]) -> DataFrame:
-            if old is None:
-                return start[name]
-            return sinks.read_folders(spark, [old[name][str(b)] for b in touched if str(b) in old[name]], KEPT[name][1])
-
-        def write(df: DataFrame, name: str, touched: list[int]) -> DataFrame:
-            key, schema = KEPT[name]
-            new = sinks.write_buckets(_fitted(df, schema), key, n, out, name, batch_id, attempt)
-            for b in touched:
-                folders[name].pop(str(b), None)
-            folders[name].update(new)
-            return sinks.read_folders(spark, list(new.values()), schema)
-
-        touched = hit["buckets"]
-        pos = F.col("kind").isin(*POS_KINDS)
-        own = ops.platform_events(good, t.stores).select("event_id", F.lit(True).alias("_own"))
-        keys = good.join(own, "event_id", "left").groupBy(*ORDER_KEY).agg(
-            F.max(F.col("_own").isNotNull() & (pos | (F.col("kind") == "polling"))).alias("live")).persist()
-        orders, lines = previous("orders", touched), previous("order_lines", touched)
-        documents = write(merged_documents(previous("documents", touched), good, t.stores), "documents", touched)
-        known = orders.select(*ORDER_KEY).union(good.where(F.col("kind") == "pos").select(*ORDER_KEY))
-        changed = changed_items(documents, lines, known, keys).persist()
-        web, sales = (changed.where(F.col("role") == r) for r in ("polling", "pos_items"))
-        new_lines = write(replaced(
-            lines, changed, *[x.withColumn("from_feed", F.lit(True)) for x in (ops.web_items(spark, web), ops.pos_items(sales))],
-            [*LINE_COLUMNS, "from_feed"]), "order_lines", touched)
-        write(replaced(previous("order_options", touched), changed, ops.web_options(spark, web), ops.pos_options(sales),
-                       OPTION_COLUMNS), "order_options", touched)
-        merged = merged_orders(orders, good, t.stores).persist()
-        new_orders = write(stamped_orders(merged, keys, new_lines, documents, t), "orders", touched)
-        changes = customer_changes(orders, new_orders, keys).persist()
-        customers = changes.agg(F.collect_set(sinks.bucket_of(CUSTOMER_KEY, n))).first()[0]
-        write(updated_diners(previous("diners", customers), changes), "diners", customers)
-        latest = max((x for x in (notes["latest"], hit["latest"]) if x is not None), default=None)
-        sinks.commit(spark, out, batch_id, attempt, {"buckets": n, "latest": latest, "folders": folders})
-        for df in (events, keys, changed, merged, changes):
-            df.unpersist()
-        if after_commit is not None:
-            after_commit(batch_id)
+def write_changes(t: Tables, out: str, after_write: Callable[[int], None] | None = None) -> Callable[[DataFrame, int], None]:
+    """The ``foreachBatch`` function: appends the orders of a batch of states under ``out``.
+
+    Lines and options are written before the orders that refer to them, so that a reader
+    never meets an order without its lines."""
+    def handle(states: DataFrame, batch_id: int) -> None:
+        spark, attempt = states.sparkSession, uuid.uuid4().hex
+
+        def write(df: DataFrame, table: str) -> DataFrame:
+            schema, path = WRITTEN[table], f"{out}/{table}/batch={batch_id}/attempt={attempt}"
+            df.select(*(f.name for f in schema if f.name not in WRITE)).write.parquet(path)
+            return spark.read.schema(T.StructType([f for f in schema if f.name not in WRITE])).parquet(path)
+
+        states = states.persist()
+        states.where("waiting IS NOT NULL").select("waiting.*").write.mode("append").parquet(f"{out}/waiting")
+        states.where("arrived IS NOT NULL").select(F.col("arrived").alias("received_at")).write.mode("append").parquet(f"{out}/arrivals")
+        orders = current_values(states, t.stores).persist()
+        documents = orders.where("from_feed").select(*ORDER_KEY, "pos", F.try_parse_json("document").alias("doc"))
+        web, sales = documents.where("NOT pos"), documents.where("pos")
+        lines = write(ops.web_items(spark, web).select(*LINE_COLUMNS).unionByName(ops.pos_items(sales).select(*LINE_COLUMNS)), "order_lines")
+        write(ops.web_options(spark, web).select(*OPTION_COLUMNS).unionByName(ops.pos_options(sales).select(*OPTION_COLUMNS)), "order_options")
+        write(stamped(orders, lines, t), "order_book")
+        orders.unpersist()
+        states.unpersist()
+        if after_write is not None:
+            after_write(batch_id)
 
     return handle
 
 
-def start_order_stream(t: Tables, landing: str, out: str, checkpoint: str, file_pattern: str | None = None,
-                       max_files_per_trigger: int | None = None, available_now: bool = True,
-                       tz: str = DEFAULT_TZ, received_until=None, after_commit=None, buckets: int = BUCKETS):
-    """Start the order stream over Parquet files of raw events in ``landing``."""
-    reader = t.spark.readStream.schema(SCHEMAS["feed_events"])
-    if file_pattern:
-        reader = reader.option("pathGlobFilter", file_pattern)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    handle = order_batch_handler(t, out, tz, received_until, after_commit, buckets)
-    writer = reader.parquet(landing).writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+def apply_events(t: Tables, events: DataFrame, out: str, batch_id: int = 0) -> None:
+    """Apply a table of events to the stored tables in one go, as the stream would."""
+    write_changes(t, out)(order_states(events, t.order_book, t.order_lines, t.stores), batch_id)
+
 
+def _files(spark: SparkSession, table: str, path: str, most: int | None = None) -> DataFrame:
+    reader = spark.readStream.schema(SCHEMAS[table])
+    return (reader.option("maxFilesPerTrigger", most) if most else reader).parquet(path)
 
-def _last(spark: SparkSession, out: str) -> int:
-    last = sinks.last_committed(spark, out)
-    if last is None:
-        raise ValueError(f"no committed batch under {out}")
-    return last
 
+def start_order_stream(t: Tables, landing: str, out: str, max_files_per_trigger: int | None = None, available_now: bool = True,
+                       received_until=None, after_write: Callable[[int], None] | None = None):
+    """Start the order stream over Parquet files of raw events in ``landing``. It begins with
+    the stored orders and lines of ``t`` and keeps its checkpoint under ``out``.
 
-def current(spark: SparkSession, out: str, table: str = "order_book") -> DataFrame:
-    """The latest committed rows of ``order_book``, ``order_lines``, ``order_options`` or ``diners``."""
-    name = "orders" if table == "order_book" else table
-    folders = sinks.notes_of(spark, out, _last(spark, out))["folders"][name]
-    return sinks.read_folders(spark, list(folders.values()), KEPT[name][1]).select(*SCHEMAS[table].fieldNames())
+    Events received after ``received_until`` wait under ``out``; later runs read them again."""
+    spark = t.spark
+    events = _files(spark, "feed_events", landing, max_files_per_trigger)
+    if received_until is not None:
+        sinks.make_folder(spark, f"{out}/waiting")
+        events = events.unionByName(_files(spark, "feed_events", f"{out}/waiting"))
+    # Patterns, so that a table is found as one file and as a folder of files.
+    stored = [_files(spark, name, f"{t.root}/{name}.parque[t]") for name in ("order_book", "order_lines")]
+    states = order_states(events, *stored, t.stores, received_until)
+    writer = states.writeStream.outputMode("update").foreachBatch(write_changes(t, out, after_write)).option(
+        "checkpointLocation", f"{out}/_checkpoint")
+    return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")).start()
+
+
+def rejected(events: DataFrame, stores: DataFrame) -> DataFrame:
+    """Unusable events with the reason."""
+    return checked(events, stores).where("reason IS NOT NULL").select("event_id", "store_id", "kind", "reason", "received_at", "received_date")
+
+
+def start_raw_log(spark: SparkSession, stores: DataFrame, landing: str, log: str, rejects: str, checkpoint: str, tz: str = DEFAULT_TZ) -> list:
+    """Start the streams that keep every payload verbatim in ``log``, by local arrival date, and
+    unusable events with their reason in ``rejects``. Spark's file sink writes each event once."""
+    events = _files(spark, "feed_events", landing)
+    log_rows = sinks.with_received_date(events, tz)
+    return [df.writeStream.format("parquet").partitionBy("received_date").option("checkpointLocation", f"{checkpoint}/{name}")
+            .trigger(availableNow=True).start(path)
+            for name, df, path in (("log", log_rows, log), ("rejects", rejected(log_rows, stores), rejects))]
+
+
+def _written(spark: SparkSession, out: str, table: str) -> DataFrame:
+    return spark.read.schema(WRITTEN[table]).option("basePath", f"{out}/{table}").parquet(f"{out}/{table}")
+
+
+def newest_orders(spark: SparkSession, out: str) -> DataFrame:
+    """The newest row of every order that the stream has written."""
+    write = F.struct(*WRITE)
+    rows = _written(spark, out, "order_book")
+    return rows.groupBy(*ORDER_KEY).agg(F.max_by(F.struct(*(c for c in rows.columns if c not in ORDER_KEY)), write).alias("_row")).select(
+        *ORDER_KEY, "_row.*")
+
+
+def current(t: Tables, out: str, table: str = "order_book") -> DataFrame:
+    """Current rows of ``order_book``, ``order_lines``, ``order_options`` or ``diners``."""
+    orders = newest_orders(t.spark, out)
+    columns = SCHEMAS[table].fieldNames()
+    if table == "order_book":
+        return orders.select(*columns)
+    if table == "diners":
+        return current_customers(t.diners, orders).select(*columns)
+    sent = orders.where("from_feed")
+    rows = _written(t.spark, out, table).join(sent.select(*ORDER_KEY, *WRITE), [*ORDER_KEY, *WRITE], "left_semi").select(*columns)
+    if table == "order_options":
+        return rows
+    return rows.unionByName(t.order_lines.join(sent.select(*ORDER_KEY), ORDER_KEY, "left_anti").select(*columns))
+
+
+def current_customers(diners: DataFrame, orders: DataFrame) -> DataFrame:
+    """Stored customers plus the orders that the feeds brought, each counted once at its first
+    version. A name or phone that no version gives stays as stored."""
+    def last(c: str) -> Column:
+        return F.max_by(c, F.when(F.col(c).isNotNull(), F.col("first_ord"))).alias(f"_{c}")
+
+    new = orders.where("brought AND customer_id <> ''").groupBy(*CUSTOMER_KEY).agg(
+        F.count("*").alias("_n"), F.sum("first_total").alias("_total"), F.min("created_at").alias("_first"),
+        F.max("created_at").alias("_last"), last("name"), last("phone"))
+    schema, zero = SCHEMAS["diners"], F.lit(0)
+    return diners.join(new, CUSTOMER_KEY, "full_outer").select(
+        *CUSTOMER_KEY, F.coalesce("_name", "name").alias("name"), F.coalesce("_phone", "phone").alias("phone"),
+        F.least("first_order_at", "_first").alias("first_order_at"), F.greatest("last_order_at", "_last").alias("last_order_at"),
+        F.when(F.col("_n").isNull(), F.col("order_count")).otherwise(F.coalesce("order_count", zero) + F.col("_n")).cast(
+            schema["order_count"].dataType).alias("order_count"),
+        F.when(F.col("_n").isNull(), F.col("total_spent")).otherwise(F.coalesce("total_spent", zero) + F.col("_total")).try_cast(
+            schema["total_spent"].dataType).alias("total_spent"))
 
 
 def latest_arrival(spark: SparkSession, out: str) -> DataFrame:
     """One row: when the last event that the stream has read arrived (``received_at``)."""
-    micros = sinks.notes_of(spark, out, _last(spark, out))["latest"]
-    return spark.range(1).select(F.timestamp_micros(F.lit(micros).cast("long")).alias("received_at"))
+    return spark.read.schema("received_at timestamp").parquet(f"{out}/arrivals").agg(F.max("received_at").alias("received_at"))

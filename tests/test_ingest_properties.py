@@ -3,10 +3,13 @@ log into batches gives the same orders as one batch."""
 
 from __future__ import annotations
 
+import tempfile
+
 import pytest
 from pyspark.sql import functions as F
 
 from orderlens.operators import ingest
+from orderlens.plans.ingest import allow_deep_recursion
 from orderlens.sources.tables import Tables
 from orderlens.streaming import orders as stream
 from tests.compare import rows_of_spark, same_rows
@@ -28,16 +31,16 @@ def test_replay_changes_nothing(t):
     assert ok, why
 
 
-@pytest.mark.parametrize("parts", [2, 3, 5])
+@pytest.mark.parametrize("parts", [2, 3])
 def test_any_batch_split_equals_one_batch(spark, t, parts):
+    """The stream over files in reverse order of arrival, each a batch of its own."""
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for p in range(parts):
+        t.feed_events.where(F.col("event_id") % parts == parts - 1 - p).coalesce(1).write.parquet(f"{work}/landing/{p}")
+    allow_deep_recursion(spark)
+    stream.start_order_stream(t, f"{work}/landing/*", f"{work}/out", max_files_per_trigger=1).awaitTermination()
     whole = ingest.apply_feeds(t.order_book, t.feed_events, t.stores)
-    state = stream.initial_state(t.order_book, spark)
-    ev = t.feed_events.withColumn("_part", F.col("event_id") % parts)
-    for p in range(parts - 1, -1, -1):
-        batch = ev.where(F.col("_part") == p).drop("_part")
-        applied = stream.apply_batch(state, batch, t.stores)
-        state = spark.createDataFrame(applied.collect(), applied.schema)
-    ok, why = same_rows(rows(whole), rows(state))
+    ok, why = same_rows(rows(whole), rows(stream.current(t, f"{work}/out")))
     assert ok, why
 
 

@@ -1,5 +1,4 @@
-"""Sinks: the raw log appends each batch once; rebuilt tables are published
-together behind a commit marker."""
+"""Rebuilt tables are published together behind a commit marker."""
 
 from __future__ import annotations
 
@@ -10,19 +9,6 @@ from orderlens.sources import sinks
 from orderlens.sources.tables import Tables
 
 
-def test_raw_log_rerun_batch_is_not_appended_twice(spark, small_dir):
-    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    ev = Tables(spark, small_dir).feed_events
-    for attempt in ("a1", "a2"):
-        sinks.append_raw_log(ev, f"{out}/log", 0, attempt)
-        sinks.commit(spark, out, 0, attempt)
-    sinks.append_raw_log(ev.limit(10), f"{out}/log", 1, "b1")
-    assert sinks.read_raw_log(spark, f"{out}/log", out).count() == ev.count()
-    sinks.commit(spark, out, 1, "b1")
-    assert sinks.read_raw_log(spark, f"{out}/log", out).count() == ev.count() + 10
-    assert {"received_date", "batch", "attempt"} <= set(spark.read.parquet(f"{out}/log").columns)
-
-
 def test_rebuilt_tables_are_committed_together(spark, small_dir):
     out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     assert sinks.last_committed(spark, out) is None
@@ -33,51 +19,7 @@ def test_rebuilt_tables_are_committed_together(spark, small_dir):
     assert spark.read.parquet(paths["order_lines"]).count() > 0
 
 
-def test_feed_batch_writes_all_tables(spark, small_dir):
-    from orderlens.streaming import orders as stream
-
-    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    jobs.ingest_feed_batch(spark, small_dir, out, 0)
-    assert sinks.last_committed(spark, out) == 0
-    for table in ("order_book", "order_lines", "order_options", "diners"):
-        assert stream.current(spark, out, table).count() > 0
-    assert sinks.read_version(spark, out, "rejects", 0).count() > 0
-
-
 def test_enriched_orders_keep_every_order(spark, small_dir):
     out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     path = jobs.write_enriched_orders(spark, small_dir, out, 0)
     assert spark.read.parquet(path).count() == Tables(spark, small_dir).order_book.count()
-
-
-def test_read_feed_prunes_arrival_dates(spark, small_dir):
-    from datetime import date
-
-    from orderlens.sources.feed import read_feed
-
-    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    ev = Tables(spark, small_dir).feed_events
-    sinks.append_raw_log(ev, f"{out}/log", 0, "a1")
-    sinks.commit(spark, out, 0, "a1")
-    day = read_feed(spark, f"{out}/log", out, ("polling",), date(2024, 8, 1), date(2024, 8, 7))
-    plan = day._jdf.queryExecution().executedPlan().toString()
-    assert "received_date" in plan.split("PartitionFilters: [", 1)[1].split("]", 1)[0]
-    got = day.count()
-    want = sinks.with_received_date(ev).where(
-        "kind = 'polling' AND received_date BETWEEN DATE '2024-08-01' AND DATE '2024-08-07'").count()
-    assert got == want > 0
-
-
-def test_raw_log_counts_one_committed_attempt_per_batch(spark, small_dir):
-    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    ev = Tables(spark, small_dir).feed_events.orderBy("event_id").limit(30)
-    assert sinks.read_raw_log(spark, f"{out}/log", out).count() == 0
-    for batch, attempt in ((0, "1e5"), (0, "2e5"), (1, "007"), (10, "7")):
-        sinks.append_raw_log(ev, f"{out}/log", batch, attempt)
-    assert sinks.read_raw_log(spark, f"{out}/log", out).count() == 0
-    for batch, attempt in ((0, "2e5"), (0, "1e5"), (10, "7")):
-        sinks.commit(spark, out, batch, attempt)
-    log = sinks.read_raw_log(spark, f"{out}/log", out)
-    assert log.columns == ev.columns and log.count() == 60
-    attempts = sinks.committed_attempts(spark, out).collect()
-    assert {r["batch"]: r["attempt"] for r in attempts} == sinks.committed(spark, out) == {0: "1e5", 10: "7"}

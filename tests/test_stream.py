@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from orderlens.operators import enrich, ingest
 from orderlens.plans.ingest import allow_deep_recursion
+from orderlens.sources import sinks
 from orderlens.sources.feed import earliest_per_order, usable
 from orderlens.sources.tables import Tables
 from orderlens.streaming import orders as stream
@@ -33,35 +34,35 @@ def t(spark, small_dir):
 
 def run(spark, t, landing, out, files=None):
     allow_deep_recursion(spark)
-    q = stream.start_order_stream(t, landing, out, f"{out}/_checkpoint", file_pattern="*.parquet",
-                                  max_files_per_trigger=files)
-    q.awaitTermination()
+    stream.start_order_stream(t, landing, out, max_files_per_trigger=files).awaitTermination()
+
+
+TABLES = ("order_book", "order_lines", "order_options", "diners")
+
+
+def check_equal(t, one, other):
+    for table in TABLES:
+        a, b = (rows_of_spark(stream.current(t, out, table))[1] for out in (one, other))
+        ok, why = same_rows(a, b)
+        assert ok and b, f"{table}: {why}"
 
 
 def test_stream_equals_batch_after_restart(spark, t):
     work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     events = t.feed_events
     land(events, f"{work}/all", 4)
-    landing = f"{work}/landing"
-    shutil.copytree(f"{work}/all/part01", f"{landing}/part01")
-    shutil.copytree(f"{work}/all/part02", f"{landing}/part02")
-    out = f"{work}/out"
-    run(spark, t, f"{landing}/*", out, files=1)
-    first = stream.current(spark, out).count()
-    shutil.copytree(f"{work}/all/part03", f"{landing}/part03")
-    shutil.copytree(f"{work}/all/part04", f"{landing}/part04")
-    run(spark, t, f"{landing}/*", out, files=1)
-    got = rows_of_spark(stream.current(spark, out).select(*ingest.ORDER_COLUMNS))[1]
+    landing, out, whole = f"{work}/landing", f"{work}/out", f"{work}/whole"
+    # The latest events arrive first.
+    for parts in (("part04", "part02"), ("part01", "part03")):
+        for part in parts:
+            shutil.copytree(f"{work}/all/{part}", f"{landing}/{part}")
+        run(spark, t, f"{landing}/*", out, files=1)
+    got = rows_of_spark(stream.current(t, out).select(*ingest.ORDER_COLUMNS))[1]
     want = rows_of_spark(ingest.apply_feeds(t.order_book, events, t.stores).select(*ingest.ORDER_COLUMNS))[1]
-    assert first > 0
     ok, why = same_rows(got, want)
     assert ok, why
-    whole = f"{work}/whole"
-    stream.order_batch_handler(t, whole, buckets=3)(events, 0)
-    for table in ("order_book", "order_lines", "order_options", "diners"):
-        split, once = (rows_of_spark(stream.current(spark, x, table))[1] for x in (out, whole))
-        ok, why = same_rows(split, once)
-        assert ok and once, f"{table}: {why}"
+    stream.apply_events(t, events.unionByName(events), whole)
+    check_equal(t, out, whole)
     check_against_batch_jobs(spark, t, whole)
 
 
@@ -69,7 +70,7 @@ def check_against_batch_jobs(spark, t, out):
     """Lines, options and stamps that the stream keeps equal those of the batch operators."""
     key = ["store_id", "order_id"]
     live = ingest.platform_events(t.feed_events, t.stores).where("kind <> 'backfill'")
-    book, lines = stream.current(spark, out), stream.current(spark, out, "order_lines")
+    book, lines = stream.current(t, out), stream.current(t, out, "order_lines")
     web, docs = live.where("kind = 'polling'"), earliest_per_order(usable(live, t.stores, ("pos_items",)).where(
         "size(try_variant_get(doc, '$.items', 'array<variant>')) > 0"))
     sales = docs.join(book, key, "left_semi").join(t.order_lines, key, "left_anti")
@@ -86,67 +87,87 @@ def check_against_batch_jobs(spark, t, out):
     want["order_book"] = fresh.join(touched, key, "left_semi").unionByName(
         t.order_book.join(touched, key, "left_anti").select(*fresh.columns))
     for table, rows in want.items():
-        got = stream.current(spark, out, table).select(*rows.columns)
+        got = stream.current(t, out, table).select(*rows.columns)
         ok, why = same_rows(rows_of_spark(got)[1], rows_of_spark(rows)[1])
         assert ok, f"{table}: {why}"
 
 
-def test_a_batch_leaves_other_buckets_alone(spark, t):
-    """One more event rewrites only the folders of its order's bucket."""
-    from orderlens.sources import sinks
+def test_a_batch_writes_only_the_orders_it_changes(spark, t):
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    web = usable(t.feed_events, t.stores, ("polling",)).select("order_id", *t.feed_events.columns)
+    orders = web.select("store_id", "order_id").distinct().orderBy("order_id").limit(20)
+    later = web.join(orders, ["store_id", "order_id"], "left_semi").select(*t.feed_events.columns)
+    t.feed_events.join(later, "event_id", "left_anti").coalesce(1).write.parquet(f"{work}/landing/a")
+    run(spark, t, f"{work}/landing/*", f"{work}/out")
+    first = spark.read.parquet(f"{work}/out/order_book").count()
+    later.coalesce(1).write.parquet(f"{work}/landing/b")
+    run(spark, t, f"{work}/landing/*", f"{work}/out")
+    assert 20 <= spark.read.parquet(f"{work}/out/order_book").count() - first <= 40
+    assert first >= t.order_book.count()
+
 
-    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    handle = stream.order_batch_handler(t, out, buckets=4)
-    handle(t.feed_events.where("event_id % 10 = 0"), 0)
-    handle(usable(t.feed_events, t.stores, ("polling",)).limit(1).select(*t.feed_events.columns), 1)
-    first, second = (sinks.notes_of(spark, out, b)["folders"] for b in (0, 1))
-    for table in ("orders", "order_lines"):
-        assert sum(first[table][b] != second[table][b] for b in first[table]) == 1
+def test_raw_log_and_rejects_land_once(spark, t):
+    from datetime import date
+
+    from orderlens.sources.feed import checked, read_feed
 
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    land(t.feed_events, f"{work}/landing", 2)
+    for _ in range(2):
+        for q in stream.start_raw_log(spark, t.stores, f"{work}/landing/*", f"{work}/log", f"{work}/rejects", f"{work}/marks"):
+            q.awaitTermination()
+    ok, why = same_rows(*(rows_of_spark(x)[1] for x in (sinks.landed_events(spark, f"{work}/log").drop("received_date"), t.feed_events)))
+    assert ok, why
+    reasons = checked(t.feed_events, t.stores).where("reason IS NOT NULL")
+    assert spark.read.parquet(f"{work}/rejects").count() == reasons.count() > 0
+    day = read_feed(spark, f"{work}/log", ("polling",), date(2024, 8, 1), date(2024, 8, 7))
+    plan = day._jdf.queryExecution().executedPlan().toString()
+    assert "received_date" in plan.split("PartitionFilters: [", 1)[1].split("]", 1)[0]
+    assert day.count() == sinks.with_received_date(t.feed_events).where(
+        "kind = 'polling' AND received_date BETWEEN DATE '2024-08-01' AND DATE '2024-08-07'").count() > 0
 
-def test_heartbeat_evaluates_alerts_without_new_data(spark, small_dir):
-    """The clock query re-evaluates the monitor over the last committed state."""
-    import time
+
+def test_heartbeat_evaluates_alerts_without_new_data(spark, t, small_dir):
+    """The clock re-evaluates the monitor over orders that were there before."""
     from datetime import datetime, timezone
 
     from orderlens.plans import ingest as jobs
     from orderlens.streaming import alerts
 
     out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    jobs.ingest_feed_batch(spark, small_dir, out, 0)
-    clock = datetime(2024, 8, 27, 23, 0, tzinfo=timezone.utc)
-    q = alerts.start_heartbeat(spark, out, f"{out}/_heartbeat", every="1 second", clock=lambda: clock)
-    try:
-        deadline = time.time() + 120
-        while time.time() < deadline and not glob.glob(f"{out}/alerts/v=1000000000/attempt=*/_SUCCESS"):
-            time.sleep(1)
-    finally:
-        q.stop()
-    rows = spark.read.parquet(f"{out}/alerts/v=1000000000").collect()
-    assert rows and rows[0].status in ("ok", "good", "warning", "critical")
-
-
-def test_stream_alerts_equal_batch_monitor(spark, small_dir):
-    """The alert stream's result equals the monitor over the batch merge of the
-    events received up to the report instant."""
-    from orderlens.operators import monitor
-    from orderlens.plans import streams
+    clock = [datetime(2024, 8, 27, 23, 0, tzinfo=timezone.utc), datetime(2024, 8, 30, 1, 0, tzinfo=timezone.utc)]
+    alerts.start_heartbeat(t, out, every=None, clock=lambda: clock[0]).awaitTermination()
+    assert not sinks.exists(spark, f"{out}/alerts")
+    jobs.ingest_feed_batch(spark, small_dir, out)
+    for now in clock:
+        alerts.start_heartbeat(t, out, every=None, clock=lambda: now).awaitTermination()
+        assert sorted(alerts.latest_alerts(t, out).collect()) == sorted(alerts.alerts_at(t, out, now).collect())
+    assert spark.read.parquet(f"{out}/alerts").select("evaluated_at").distinct().count() == 2
+
+
+def test_later_alert_runs_read_the_events_that_waited(spark, small_dir, monkeypatch):
+    """Two runs at different instants over the same files give the alerts of one batch."""
+    from orderlens.config import AS_OF_CONF
+    from orderlens.plans import monitor, streams
     from orderlens.plans.base import job
-    from orderlens.functions.time import ts_literal
 
-    j = job(spark, small_dir)
-    got = sorted(tuple(r) for r in streams.stream_alerts(spark, small_dir).collect())
-    received = j.tables.feed_events.where(F.col("received_at") <= ts_literal(j.as_of))
-    orders = ingest.apply_feeds(j.tables.order_book, received, j.tables.stores)
-    row = monitor.baselines_row(monitor.volume_baseline(orders, j.as_of), monitor.last_hour_baseline(orders, j.as_of),
-                                monitor.feed_freshness(received, j.as_of), monitor.service_time_baseline(orders, j.as_of))
-    want = sorted(tuple(r) for r in monitor.anomaly_alerts(row).collect())
-    assert got == want and got
+    spark.conf.set(streams.STREAM_DIR, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    try:
+        for as_of in ("2024-08-20T15:00:00Z", "2024-08-27T23:00:00Z"):
+            spark.conf.set(AS_OF_CONF, as_of)
+            j = job(spark, small_dir)
+            got = sorted(tuple(r) for r in streams.stream_alerts(spark, small_dir).collect())
+            due = j.tables.feed_events.where(F.col("received_at") <= F.lit(as_of).cast("timestamp"))
+            book = ingest.apply_feeds(j.tables.order_book, due, j.tables.stores)
+            assert got == sorted(tuple(r) for r in monitor.alerts_for(j, book, due).collect()) and got
+    finally:
+        spark.conf.unset(AS_OF_CONF)
+        spark.conf.unset(streams.STREAM_DIR)
 
 
 def test_stream_job_resumes_over_a_folder_table(spark, t, small_dir, monkeypatch):
     """The registered job reads a table stored as a folder of files, picks up new files on
-    the next run, and keeps events after the report instant for later. Stored names stay."""
+    the next run. Stored names stay."""
     from pathlib import Path
 
     from orderlens.plans import streams
@@ -171,7 +192,7 @@ def test_stream_job_resumes_over_a_folder_table(spark, t, small_dir, monkeypatch
     want = ingest.apply_feeds(t.order_book, t.feed_events, t.stores).select(*ingest.ORDER_COLUMNS)
     ok, why = same_rows(rows_of_spark(got)[1], rows_of_spark(want)[1])
     assert ok, why
-    diners = {(r.store_id, r.customer_id): r for r in stream.current(spark, f"{work}/state/stream_orders", "diners").collect()}
+    diners = {(r.store_id, r.customer_id): r for r in stream.current(t, f"{work}/state/orders", "diners").collect()}
     for r in t.diners.collect():
         now = diners[r.store_id, r.customer_id]
         assert (r.name is None or now.name is not None) and (r.phone is None or now.phone is not None)
