@@ -32,7 +32,7 @@ NO_RANK = 1 << 60
 #: Words above this length are merged with a heap, and none of them is remembered.
 SHORT = 48
 #: Words whose ids a worker remembers.
-REMEMBERED = 500_000
+REMEMBERED = 300_000
 
 
 def byte_letters() -> list[str]:
@@ -43,18 +43,38 @@ def byte_letters() -> list[str]:
     return [chr(b if b in own else next(others)) for b in range(256)]
 
 
-def newer_signs(tokenizer: Tokenizer) -> set[str]:
-    """Letters and digits that are newer than the Unicode tables of ``tokenizer``, to which
-    they are other signs."""
+def newer_signs(spec: str) -> frozenset[str]:
+    """Letters and digits that are newer than the Unicode tables of the tokenizers library, to
+    which they are other signs."""
+    tokenizer = Tokenizer.from_str(spec)
     assigned = regex.findall(r"[\p{L}\p{N}]", "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)])))
     recent = [c for c in assigned if unicodedata.category(c) == "Cn"]
-    return {c for c in recent if len(tokenizer.pre_tokenizer.pre_tokenize_str(f"!{c}")) == 1}
+    return frozenset(c for c in recent if len(tokenizer.pre_tokenizer.pre_tokenize_str(f"!{c}")) == 1)
+
+
+def spellings(spec: str) -> np.ndarray:
+    """The bytes that every token id of a tokenizer file stands for."""
+    parts = json.loads(spec)
+    to_byte = {letter: b for b, letter in enumerate(byte_letters())}
+    spelled = {i: bytes(to_byte[c] for c in piece) for piece, i in parts["model"]["vocab"].items()}
+    spelled |= {t["id"]: t["content"].encode() for t in parts["added_tokens"]}
+    table = np.full(max(spelled) + 1, b"", dtype=object)
+    table[list(spelled)] = list(spelled.values())
+    return table
+
+
+def decode(ids: np.ndarray, spelling: np.ndarray) -> str:
+    """The text that token ids spell. Ids outside the vocabulary spell nothing; bytes that
+    are not UTF-8 become the replacement character."""
+    ids = ids[(ids >= 0) & (ids < len(spelling))]
+    return b"".join(spelling[ids].tolist()).decode(errors="replace")
 
 
 class ByteBpe:
-    """Vocabulary and merges of a byte-level BPE tokenizer file (JSON)."""
+    """Vocabulary and merges of a byte-level BPE tokenizer file (JSON). ``newer`` holds the
+    result of :func:`newer_signs`."""
 
-    def __init__(self, spec: str):
+    def __init__(self, spec: str, newer: frozenset[str]):
         parts = json.loads(spec)
         cut, model = parts["pre_tokenizer"], parts["model"]
         if parts["normalizer"] or cut["type"] != "ByteLevel" or cut["add_prefix_space"] or not cut.get("use_regex", True):
@@ -69,13 +89,8 @@ class ByteBpe:
         self.added = {text: t["id"] for text, t in added.items()}
         # The longest of several added tokens that start at one place counts.
         self.added_pattern = re.compile("|".join(map(re.escape, sorted(added, key=len, reverse=True)))) if added else None
-        self.words, self.newer = regex.compile(WORD), newer_signs(Tokenizer.from_str(spec))
+        self.words, self.newer = regex.compile(WORD), newer
         self.known: dict[str, tuple[int, ...]] = {}
-        to_byte = {letter: b for b, letter in enumerate(self.letters)}
-        spelled = {i: bytes(to_byte[c] for c in piece) for piece, i in self.vocab.items()}
-        spelled |= {i: text.encode() for text, i in self.added.items()}
-        self.spelling = np.full(max(spelled) + 1, b"", dtype=object)
-        self.spelling[list(spelled)] = list(spelled.values())
 
     def encode(self, text: str) -> list[int]:
         """Token ids of a text. Strings of added tokens inside it become those tokens."""
@@ -156,17 +171,11 @@ class ByteBpe:
             bounds.append(after[bounds[-1]])
         return bounds
 
-    def decode(self, ids: np.ndarray) -> str:
-        """The text that token ids spell. Ids outside the vocabulary spell nothing; bytes
-        that are not UTF-8 become the replacement character."""
-        ids = ids[(ids >= 0) & (ids < len(self.spelling))]
-        return b"".join(self.spelling[ids].tolist()).decode(errors="replace")
-
 
 @functools.lru_cache(maxsize=2)
-def loaded(spec: str) -> ByteBpe:
+def loaded(spec: str, newer: frozenset[str]) -> ByteBpe:
     """One tokenizer per worker process, so that remembered words serve all its tasks."""
-    return ByteBpe(spec)
+    return ByteBpe(spec, newer)
 
 
 def with_token_ids(docs: DataFrame, tokenizer: str) -> DataFrame:
@@ -176,11 +185,11 @@ def with_token_ids(docs: DataFrame, tokenizer: str) -> DataFrame:
     Repeated rows stay; an empty table gives an empty one. A column of ``docs`` with
     that name is replaced.
     """
-    sent = docs.sparkSession.sparkContext.broadcast(tokenizer)
+    sent = docs.sparkSession.sparkContext.broadcast((tokenizer, newer_signs(tokenizer)))
 
     @F.arrow_udf("array<int>")
     def encoded(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        bpe = loaded(sent.value)
+        bpe = loaded(*sent.value)
         for batch in texts:
             ids, ends = [], [0]
             for text in batch:
@@ -194,12 +203,11 @@ def with_token_ids(docs: DataFrame, tokenizer: str) -> DataFrame:
 def decoded_text(docs: DataFrame, tokenizer: str, ids: str = "token_ids") -> Column:
     """The text that the token ids in column ``ids`` of ``docs`` spell, added tokens
     included. NULL ids spell the empty text."""
-    sent = docs.sparkSession.sparkContext.broadcast(tokenizer)
+    sent = docs.sparkSession.sparkContext.broadcast(spellings(tokenizer))
 
     @F.arrow_udf("string")
     def spelled(lists: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        bpe = loaded(sent.value)
         for batch in lists:
-            yield pa.array([bpe.decode(row.values.to_numpy(zero_copy_only=False)) if row.is_valid else "" for row in batch], pa.string())
+            yield pa.array([decode(row.values.to_numpy(zero_copy_only=False), sent.value) if row.is_valid else "" for row in batch], pa.string())
 
     return spelled(F.col(ids))

@@ -19,11 +19,12 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderlens.llm.text import shared_folder, whole
@@ -51,6 +52,18 @@ def stored(df: DataFrame, folder: str, name: str) -> DataFrame:
     return df.sparkSession.read.parquet(f"{folder}/{name}")
 
 
+@contextmanager
+def small_batches(session: SparkSession, size: str = "8m") -> Iterator[None]:
+    """Bounds the bytes that Python workers get at a time for the jobs run inside."""
+    key = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = session.conf.get(key)
+    session.conf.set(key, size)
+    try:
+        yield
+    finally:
+        session.conf.set(key, before)
+
+
 class Bloom:
     """Set of 64-bit hashes that may hold too much, but never too little."""
 
@@ -153,9 +166,10 @@ def _blocks(batch: pa.RecordBatch, overlap: int) -> Iterator[np.ndarray]:
     """The words of stored texts in one row, by block. Each block ends with ``overlap`` words
     of the next one, the last with as many zeros."""
     words = batch.column(0).flatten().to_numpy(zero_copy_only=False).view(np.uint64)
-    padded = np.append(words, np.zeros(overlap, dtype=np.uint64))
     for start in range(0, len(words), BLOCK):
-        yield padded[start:start + BLOCK + overlap]
+        block = words[start:start + BLOCK + overlap]
+        missing = start + BLOCK + overlap - len(words)
+        yield np.append(block, np.zeros(min(missing, overlap), dtype=np.uint64)) if missing > 0 else block
 
 
 def _encoded(texts: DataFrame, frequent: DataFrame) -> DataFrame:
@@ -356,6 +370,17 @@ def collocations(docs: DataFrame, min_count: int = 100, max_words: int = 5, cove
     NULL languages count as ``und``, NULL texts as empty; repeated rows count each time. A
     corpus without frequent phrases gives an empty table. Only lang and text are read.
     """
+    with small_batches(docs.sparkSession):
+        phrases, totals = _frequent(docs, min_count, max_words)
+    best = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
+    left = unexplained(scored(phrases, totals), cover_percent)
+    return left.withColumn("rank", F.row_number().over(best).cast("long")).where(F.col("rank") <= top).select(
+        "lang", "rank", "phrase", "a", "l", "r", "n", "score")
+
+
+def _frequent(docs: DataFrame, min_count: int, max_words: int) -> tuple[DataFrame, DataFrame]:
+    """Stored tables: all frequent phrases (lang, phrase, size, a), single words included, and
+    the number of words ``n`` by lang."""
     folder = f"{shared_folder(docs.sparkSession)}/phrases-{uuid.uuid4().hex}"
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), whole("text").alias("text")).withColumn("seed", F.xxhash64("lang"))
     each = texts.mapInArrow(count_words, "lang string, word string, hash long, n long").groupBy("lang", "word", "hash").agg(F.sum("n").alias("a"))
@@ -373,7 +398,4 @@ def collocations(docs: DataFrame, min_count: int = 100, max_words: int = 5, cove
     counted = _counted(encoded, found, max_words).where(F.col("a") >= min_count)
     phrases = stored(_spelled(counted, words, max_words).unionByName(
         words.select("lang", F.col("word").alias("phrase"), F.lit(1).alias("size"), "a")), folder, "phrases")
-    best = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    left = unexplained(scored(phrases, totals), cover_percent)
-    return left.withColumn("rank", F.row_number().over(best).cast("long")).where(F.col("rank") <= top).select(
-        "lang", "rank", "phrase", "a", "l", "r", "n", "score")
+    return phrases, totals

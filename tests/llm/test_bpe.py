@@ -39,7 +39,7 @@ def test_ids_equal_the_library_and_decode_to_the_text(documents, spec):
 
 
 def test_long_and_short_words_merge_alike(spec):
-    tokenizer, rng = bpe.ByteBpe(spec), random.Random(3)
+    tokenizer, rng = bpe.ByteBpe(spec, frozenset()), random.Random(3)
     for _ in range(300):
         word = "".join(rng.choices("aehinorst", k=rng.randrange(1, 60)))
         assert tokenizer._merged(word) == tokenizer._merged_long(word)
@@ -54,4 +54,4 @@ def test_broken_ids(spark, documents, spec):
 def test_other_tokenizers_are_refused(spec):
     with pytest.raises(ValueError):
         bpe.ByteBpe(spec.replace('"add_prefix_space":false', '"add_prefix_space":true', 1).replace(
-            '"add_prefix_space": false', '"add_prefix_space": true', 1))
+            '"add_prefix_space": false', '"add_prefix_space": true', 1), frozenset())
