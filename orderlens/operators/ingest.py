@@ -329,6 +329,13 @@ def rebuild_order_lines(spark: SparkSession, events: DataFrame, stores: DataFram
     return web.select(*LINE_COLUMNS).unionByName(pos.select(*LINE_COLUMNS))
 
 
+def rebuild_order_options(spark: SparkSession, events: DataFrame, stores: DataFrame) -> DataFrame:
+    """Add-on options of the lines that :func:`rebuild_order_lines` gives."""
+    pos_stores = _platform(stores, True).select("store_id")
+    web = flatten_web_options(spark, events.join(pos_stores, "store_id", "left_anti"), stores)
+    return web.unionByName(flatten_pos_options(events.join(pos_stores, "store_id", "left_semi"), stores))
+
+
 def platform_events(events: DataFrame, stores: DataFrame) -> DataFrame:
     """Events of each store's own feed: ``pos`` kinds of POS stores, web kinds of the others."""
     pos = stores.select("store_id", (F.coalesce("platform", F.lit("")) == "pos").alias("_pos"))

@@ -19,6 +19,9 @@ from orderlens.functions.time import date_literal, local_today, ts_literal
 # Change-set rows: target table, key text, value text and, for goals, the month.
 CHANGE_SCHEMA = "change_seq long, target string, key string, value string, month date"
 
+# Changes of one block when new rows are numbered.
+NUMBERED_TOGETHER = 100_000
+
 # Settings of the profit and loss statement accepted by validation.
 PNL_KEYS = ("tax_pct", "delivery_cost")
 
@@ -106,8 +109,8 @@ def upsert_invoices(invoices: DataFrame, changes: DataFrame, as_of: datetime) ->
     A NULL number never matches (plain equality, not null-safe), so such an
     invoice is always appended. Of several changes for one new supplier and number
     the last one counts. New invoices get ids above the current maximum
-    and ``registered_at`` = ``as_of``. The ids are numbered over the change
-    set, which is a bounded batch of edits.
+    and ``registered_at`` = ``as_of``, in order of their change. Each block of the change
+    sequence is numbered by itself and starts after the sizes of the blocks before it.
     """
     ch = changes.withColumn("_seq", F.col("change_seq"))
     inv = invoices.alias("i")
@@ -124,8 +127,12 @@ def upsert_invoices(invoices: DataFrame, changes: DataFrame, as_of: datetime) ->
     numbered = F.col("number").isNotNull()
     unmatched = last_change(unmatched.where(numbered), ["supplier", "number"], "_seq").unionByName(unmatched.where(~numbered))
     top = invoices.select(F.coalesce(F.max("invoice_id"), F.lit(0))).scalar()
-    new = unmatched.withColumn("_n", F.row_number().over(Window.orderBy("_seq"))).select(
-        (top + F.col("_n")).cast("long").alias("invoice_id"), "supplier", "number", "issued_on", "amount", "due_on",
+    blocks = unmatched.withColumn("_block", F.floor(F.col("_seq") / NUMBERED_TOGETHER))
+    sizes = blocks.groupBy("_block").agg(F.count("*").alias("_size"))
+    before = F.coalesce(F.sum("_size").over(Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    within = F.row_number().over(Window.partitionBy("_block").orderBy("_seq", "supplier", "number"))
+    new = blocks.withColumn("_n", within).join(sizes.select("_block", before.alias("_before")), "_block").select(
+        (top + F.col("_before") + F.col("_n")).cast("long").alias("invoice_id"), "supplier", "number", "issued_on", "amount", "due_on",
         ts_literal(as_of).alias("registered_at"),
     )
     kept = invoices.join(updated.select("invoice_id"), "invoice_id", "left_anti")

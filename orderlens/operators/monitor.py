@@ -254,15 +254,17 @@ def service_time_by(orders: DataFrame, as_of: datetime, by: list[str], tz: str =
     )
 
 
-def baselines_by(orders: DataFrame, events: DataFrame, as_of: datetime, by: list[str], tz: str = DEFAULT_TZ) -> DataFrame:
-    """All baselines per group, one row per group seen in any of them; the
-    groups are few (stores), and the four small tables meet on their keys."""
+def baselines_by(groups: DataFrame, orders: DataFrame, events: DataFrame, as_of: datetime, by: list[str],
+                 tz: str = DEFAULT_TZ) -> DataFrame:
+    """All baselines for each of ``groups``, also those that never sent anything. What a
+    group lacks reads as in the ungrouped baselines: no orders, and no feed to wait for."""
     vol = volume_baseline(orders, as_of, tz, by=by)
     hour = last_hour_by(orders, as_of, by, tz).withColumnRenamed("typical", "hour_typical")
     fresh = freshness_by(events, as_of, by).withColumnRenamed("minutes", "fresh_minutes")
     svc = service_time_by(orders, as_of, by, tz)
-    j = vol.join(hour, by, "full_outer").join(fresh, by, "full_outer").join(svc, by, "full_outer")
-    return j.where(F.col(by[0]).isNotNull())
+    counts = ["today_valid", "today_canceled", "typical", "typical_canceled", "samples", "last_hour", "hour_typical", "now_n", "hist_n"]
+    j = groups.select(*by).join(vol, by, "left").join(hour, by, "left").join(fresh, by, "left").join(svc, by, "left")
+    return j.fillna(0, subset=counts)
 
 
 def alerts_by(baselines: DataFrame, by: list[str]) -> DataFrame:

@@ -104,6 +104,36 @@ def demand_forecast(orders: DataFrame, factor: F.Column, as_of: datetime, tz: st
     )
 
 
+def forecast_week_totals(orders: DataFrame, as_of: datetime, tz: str = DEFAULT_TZ, weeks: int = 8, lo: float = 0.6,
+                         hi: float = 1.5, min_base: int = 20) -> DataFrame:
+    """:func:`demand_forecast` of the next seven days, summed for the whole group and for each
+    brand and unit alone, with the trend factor of the same orders. Days without a forecast
+    are left out of ``days``; so is a brand or unit without any."""
+    today = local_today(as_of, tz)
+    hist = local_dates_range(today - timedelta(days=7 * weeks), today - timedelta(days=1), tz)
+    daily = orders.where(is_valid() & hist.contains("created_at")).groupBy("brand", "unit", local_date("created_at", tz).alias("day")).agg(
+        F.count("*").alias("n"), F.sum("total").alias("r"))
+    groups = F.array(F.struct(F.lit("all").alias("dimension"), F.lit(None).cast("string").alias("value")),
+                     *(F.struct(F.lit(c).alias("dimension"), F.col(c).alias("value")) for c in ("brand", "unit")))
+    by_day = (daily.select(F.explode(groups).alias("g"), "day", "n", "r").select("g.*", "day", "n", "r")
+              .where("dimension = 'all' OR value IS NOT NULL").groupBy("dimension", "value", "day")
+              .agg(F.sum("n").alias("n"), F.coalesce(F.sum("r"), F.lit(0)).cast("double").alias("r")))
+    recent = F.col("day") >= date_literal(today - timedelta(days=7 * weeks // 2))
+    weekdays = by_day.groupBy("dimension", "value", dow("day").alias("dow")).agg(
+        F.median("n").alias("n"), F.median("r").alias("r"), F.sum(F.when(recent, F.col("n"))).alias("recent"),
+        F.sum(F.when(~recent, F.col("n"))).alias("prior"))
+    zero = F.lit(0)
+    week = weekdays.groupBy("dimension", "value").agg(
+        F.collect_list(F.struct("n", "r")).alias("days"), F.coalesce(F.sum("recent"), zero).alias("recent"),
+        F.coalesce(F.sum("prior"), zero).alias("prior")).withColumn("factor", _factor(F.col("recent"), F.col("prior"), lo, hi, min_base))
+
+    def total(c: str, digits: int) -> F.Column:
+        return F.aggregate("days", F.lit(0.0), lambda acc, d: acc + F.bround(d[c] * F.col("factor"), digits))
+
+    return week.select("dimension", "value", F.size("days").alias("days"), total("n", 0).cast("long").alias("orders"),
+                       total("r", 2).alias("revenue"), F.round("factor", 3).alias("factor"))
+
+
 def product_units(keyed_lines: DataFrame) -> DataFrame:
     """Units and display name per product key."""
     return keyed_lines.groupBy("product_key").agg(

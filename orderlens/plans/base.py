@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from datetime import datetime
+from zoneinfo import ZoneInfo
 
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.config import report_as_of, report_tz
 from orderlens.functions.time import Period, period, up_to
+from orderlens.sources.months import in_months
 from orderlens.sources.tables import Tables
 
 
@@ -28,6 +30,12 @@ class Job:
         """order_book rows created in ``p``; the bounds reach the Parquet scan."""
         return self.tables.order_book.where(p.contains("created_at"))
 
+    def lines_in(self, p: Period) -> DataFrame:
+        """Item lines that orders created in ``p`` can have; where lines are stored by month,
+        only those months are read."""
+        start, end = (t.astimezone(ZoneInfo(self.tz)).date() for t in (p.start, p.end))
+        return in_months(self.tables.order_lines, start, end)
+
     def orders_to_date(self) -> DataFrame:
         """All order_book rows created up to the evaluation instant."""
         return self.tables.order_book.where(up_to(self.as_of))

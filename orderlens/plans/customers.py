@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.operators import customers as ops
+from orderlens.operators import records
 from orderlens.plans.base import Job, job
 
 
@@ -74,3 +75,9 @@ def cohort_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
 def retention_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     j = job(spark, tables_dir)
     return ops.retention_trend(_retention(j), j.as_of, j.tz)
+
+
+def link_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customer records of all stores with the person that their phone number stands for."""
+    j = job(spark, tables_dir)
+    return records.link_customers(j.tables.diners, j.tables.order_book, j.tables.stores, j.as_of)

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.operators import finance as ops
+from orderlens.operators import purchasing
 from orderlens.operators.menu import lines_of_valid_orders
 from orderlens.plans.base import Job, job
 
@@ -21,7 +22,7 @@ def month_orders(j: Job) -> DataFrame:
 
 
 def _month_cogs(j: Job, with_aliases: bool = False) -> DataFrame:
-    lines = lines_of_valid_orders(month_orders(j), j.tables.order_lines)
+    lines = lines_of_valid_orders(month_orders(j), j.lines_in(j.period("this_month")))
     aliases = j.tables.product_aliases if with_aliases else None
     return ops.estimate_cogs(lines, j.tables.product_costs, aliases)
 
@@ -92,3 +93,9 @@ def order_margins(spark: SparkSession, tables_dir: str) -> DataFrame:
     j = job(spark, tables_dir)
     t = j.tables
     return ops.order_margins(j.orders_to_date(), t.order_lines, t.product_costs, t.channel_fees, j.tz)
+
+
+def purchases_vs_cogs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Invoiced purchases against the cost of the goods sold, per month and so far."""
+    j = job(spark, tables_dir)
+    return purchasing.purchases_vs_cogs(order_margins(spark, tables_dir), j.tables.invoices, j.as_of, j.tz)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from orderlens.functions.time import local_date, local_today
 from orderlens.operators import ingest as ops
 from orderlens.plans.base import job
-from orderlens.sources import feed
+from orderlens.sources import feed, months
 
 # Spark caps recursive CTEs at 1M rows and 100 levels by default as a safety
 # net; item trees of a large feed exceed the row cap, so flatten jobs lift it.
@@ -129,8 +129,7 @@ def write_rebuilt_tables(spark: SparkSession, tables_dir: str, out: str, version
     tables = {
         "order_book": ops.rebuild_order_book(t.feed_events, t.stores),
         "order_lines": ops.rebuild_order_lines(spark, t.feed_events, t.stores),
-        "order_options": ops.flatten_web_options(spark, t.feed_events, t.stores).unionByName(
-            ops.flatten_pos_options(t.feed_events, t.stores)),
+        "order_options": ops.rebuild_order_options(spark, t.feed_events, t.stores),
         "diners": ops.rebuild_diners(t.feed_events, t.stores),
     }
     attempt = sinks.new_attempt()
@@ -179,6 +178,22 @@ def rebuild_diners_from_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.rebuild_diners(j.tables.feed_events, j.tables.stores)
 
 
+def write_order_differences(spark: SparkSession, tables_dir: str, out: str) -> None:
+    """Write every order that the stored order book lacks, has beyond the log, or holds with
+    another status or total, with both sides' values, into the new folder ``out``."""
+    found = ops.order_differences(job(spark, tables_dir).tables.order_book, rebuild_order_book_from_log(spark, tables_dir))
+    same = F.col("stored") & F.col("in_log") & F.col("status").eqNullSafe(F.col("log_status")) & F.col("total").eqNullSafe(F.col("log_total"))
+    found.where(~same).write.mode("errorifexists").parquet(out)
+
+
+def load_history(spark: SparkSession, tables_dir: str) -> int:
+    """Add historical orders with their lines and options to tables stored by month; returns
+    how many. ``sources.months.store_by_month`` brings tables into that form."""
+    allow_deep_recursion(spark)
+    j = job(spark, tables_dir)
+    return months.load_history(j.tables, j.tables.feed_events, j.tz)
+
+
 def audit_order_book(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Missing, unlogged and differing orders of the stored order book per store and month."""
     j = job(spark, tables_dir)

@@ -7,12 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.functions.time import Period, rolling
 from orderlens.operators import menu as ops
+from orderlens.operators import records
 from orderlens.plans.base import Job, job
 
 
 def keyed_lines(j: Job, p: Period) -> DataFrame:
     """Lines of valid orders created in ``p``, with ``created_at`` and product key."""
-    lines = ops.lines_of_valid_orders(j.orders_in(p), j.tables.order_lines)
+    lines = ops.lines_of_valid_orders(j.orders_in(p), j.lines_in(p))
     return ops.product_key(j.tables.product_aliases, lines)
 
 
@@ -70,6 +71,13 @@ def stale_costs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.stale_costs(j.tables.product_costs, j.as_of)
 
 
+def suggest_aliases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Product names to add to the alias table, as they differ from a more frequent one only
+    in accents or spaces."""
+    t = job(spark, tables_dir).tables
+    return records.suggest_aliases(t.order_lines, t.product_aliases)
+
+
 def product_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Products bought together in one order, over all history."""
     j = job(spark, tables_dir)

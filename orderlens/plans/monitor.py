@@ -134,7 +134,7 @@ def answer_questions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def store_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The alert rules evaluated for every store at once, with each store's status."""
+    """The alert rules evaluated for every known store at once, with each store's status."""
     j = job(spark, tables_dir)
     keys = ["store_id"]
-    return ops.alerts_by(ops.baselines_by(j.tables.order_book, j.tables.feed_events, j.as_of, keys, j.tz), keys)
+    return ops.alerts_by(ops.baselines_by(j.tables.stores, j.tables.order_book, j.tables.feed_events, j.as_of, keys, j.tz), keys)

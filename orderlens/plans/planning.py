@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.functions.time import rolling
 from orderlens.operators import planning as ops
+from orderlens.operators import purchasing
 from orderlens.plans.base import Job, job
 from orderlens.plans.menu import keyed_lines
 
@@ -68,3 +69,22 @@ def stock_plan_totals(spark: SparkSession, tables_dir: str, costs: DataFrame) ->
     j = job(spark, tables_dir)
     units = _units_28d(j).where("qty is not null")
     return ops.stock_plan_totals(ops.daily_use(units, j.tables.recipes, ops.factor_of(_trend(j), "rolling")), costs)
+
+
+def forecast_week_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Next week's forecast for the group and for each brand and unit alone."""
+    j = job(spark, tables_dir)
+    return ops.forecast_week_totals(j.tables.order_book, j.as_of, j.tz)
+
+
+def purchase_lines(spark: SparkSession, tables_dir: str, suppliers: DataFrame, costs: DataFrame) -> DataFrame:
+    """What to buy of every ingredient under ``suppliers`` (ingredient, supplier) and ``costs``
+    (ingredient, unit_cost), the lines of the orders in :func:`purchase_orders`."""
+    j = job(spark, tables_dir)
+    use = ops.daily_use(_units_28d(j).where("qty is not null"), j.tables.recipes, ops.factor_of(_trend(j), "rolling"))
+    return purchasing.purchase_lines(use, j.tables.recipes, suppliers, costs)
+
+
+def purchase_orders(spark: SparkSession, tables_dir: str, suppliers: DataFrame, costs: DataFrame) -> DataFrame:
+    """One order per supplier for the stock plan, and one for ingredients without a supplier."""
+    return purchasing.purchase_orders(purchase_lines(spark, tables_dir, suppliers, costs))

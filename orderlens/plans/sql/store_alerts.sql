@@ -47,13 +47,10 @@ FROM d GROUP BY store_id
   SELECT store_id, quantile_cont(minutes, 0.5) FILTER (WHERE slot = 'now') AS now_median, count(*) FILTER (WHERE slot = 'now') AS now_n,
          quantile_cont(minutes, 0.5) FILTER (WHERE slot = 'hist') AS service_typical, count(*) FILTER (WHERE slot = 'hist') AS hist_n
   FROM st WHERE slot IS NOT NULL GROUP BY 1
-), k AS (
-  SELECT store_id FROM vol UNION SELECT store_id FROM hour UNION SELECT store_id FROM fresh UNION SELECT store_id FROM svc
-), b AS (
+), k AS (SELECT store_id FROM stores), b AS (
   SELECT k.store_id, vol.today_valid, vol.today_canceled, vol.typical, vol.typical_canceled, vol.samples, hour.last_hour, hour.hour_typical,
          fresh.fresh_minutes, svc.now_median, coalesce(svc.now_n, 0) AS now_n, svc.service_typical, coalesce(svc.hist_n, 0) AS hist_n
   FROM k LEFT JOIN vol USING (store_id) LEFT JOIN hour USING (store_id) LEFT JOIN fresh USING (store_id) LEFT JOIN svc USING (store_id)
-  WHERE k.store_id IS NOT NULL
 ), r AS (
   SELECT store_id, 'feed_stalled' AS rule, 'critical' AS level, coalesce(fresh_minutes > 45 AND hour_typical >= 2, false) AS fired FROM b
   UNION ALL SELECT store_id, 'silence', 'critical', NOT coalesce(fresh_minutes > 45 AND hour_typical >= 2, false)

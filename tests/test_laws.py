@@ -71,7 +71,7 @@ def test_store_alerts_equal_the_monitor_on_one_store(spark, mid_dir):
     t = Tables(spark, mid_dir)
     as_of = parse_instant("2024-08-27T23:00:00Z")
     store = t.order_book.groupBy("store_id").count().orderBy(F.col("count").desc(), "store_id").first().store_id
-    grouped = monitor.baselines_by(t.order_book, t.feed_events, as_of, ["store_id"]).where(F.col("store_id") == store)
+    grouped = monitor.baselines_by(t.stores, t.order_book, t.feed_events, as_of, ["store_id"]).where(F.col("store_id") == store)
     o = t.order_book.where(F.col("store_id") == store)
     e = t.feed_events.where(F.col("store_id") == store)
     single = monitor.baselines_row(monitor.volume_baseline(o, as_of), monitor.last_hour_baseline(o, as_of),
