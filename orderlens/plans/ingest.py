@@ -186,12 +186,12 @@ def write_order_differences(spark: SparkSession, tables_dir: str, out: str) -> N
     found.where(~same).write.mode("errorifexists").parquet(out)
 
 
-def load_history(spark: SparkSession, tables_dir: str) -> int:
-    """Add historical orders with their lines and options to tables stored by month; returns
-    how many. ``sources.months.store_by_month`` brings tables into that form."""
+def load_history(spark: SparkSession, tables_dir: str, events: DataFrame) -> int:
+    """Add the historical orders in ``events`` with their lines and options to tables stored
+    by month; returns how many. ``sources.months.store_by_month`` brings tables into that form."""
     allow_deep_recursion(spark)
     j = job(spark, tables_dir)
-    return months.load_history(j.tables, j.tables.feed_events, j.tz)
+    return months.load_history(j.tables, events, j.tz)
 
 
 def audit_order_book(spark: SparkSession, tables_dir: str) -> DataFrame:

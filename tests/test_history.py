@@ -28,16 +28,15 @@ def test_history_is_loaded_once(spark, small_dir):
     book = t.order_book.where("created_at >= '2024-01-01' OR created_at IS NULL")
     lines = t.order_lines.join(t.order_book.join(book, KEY, "left_anti"), KEY, "left_anti")
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    for name, rows in (("order_book", book), ("order_lines", lines), ("feed_events", t.feed_events), ("stores", t.stores)):
+    for name, rows in (("order_book", book), ("order_lines", lines), ("stores", t.stores)):
         rows.write.parquet(f"{folder}/part/{name}.parquet")
     part, whole = Tables(spark, f"{folder}/part"), f"{folder}/whole"
     months.store_by_month(part, Tables(spark, whole))
-    for name in ("feed_events", "stores"):
-        getattr(part, name).write.parquet(f"{whole}/{name}.parquet")
+    part.stores.write.parquet(f"{whole}/stores.parquet")
     expected = ingest.backfill_web_history(book, t.feed_events, t.stores)
     added = expected.join(book, KEY, "left_anti")
-    assert jobs.load_history(spark, whole) == added.count() > 0
-    assert jobs.load_history(spark, whole) == 0
+    assert jobs.load_history(spark, whole, t.feed_events) == added.count() > 0
+    assert jobs.load_history(spark, whole, t.feed_events) == 0
     loaded = Tables(spark, whole)
     equal(expected, loaded.order_book)
     equal(ingest.backfill_order_lines(spark, book, lines, t.feed_events, t.stores), loaded.order_lines)
