@@ -21,12 +21,14 @@ from pyspark.sql import functions as F
 
 from orderlens.config import DEFAULT_TZ, FREQUENCY_BUCKETS, RECENCY_BUCKETS, RECENCY_OLDEST
 from orderlens.functions.time import (
+    MICROS_PER_DAY,
     date_literal,
     days_between,
     local_date,
     local_today,
     month_start,
     ts_literal,
+    up_to,
     week_start,
     whole_days_between,
 )
@@ -266,3 +268,45 @@ def retention_trend(retention: DataFrame, as_of: datetime, tz: str = DEFAULT_TZ)
         (F.col("latest_pct") - F.col("earliest_pct")).alias("delta"),
         (F.col("latest_pct") - F.col("earliest_pct") >= 0).alias("improving"),
     )
+
+
+def coupon_effect(orders: DataFrame, as_of: datetime, days: int = 30) -> DataFrame:
+    """What each coupon gives away and which orders it goes with, over valid orders up to ``as_of``.
+
+    ``first_orders`` are first orders of a customer, ``won_back`` those after more than
+    ``days`` x 24 h without one. Of the ``matured`` orders, made at least that long before
+    ``as_of``, ``returned`` saw the customer's next order within that time. Orders without a
+    coupon form the row NULL, those without a customer count in the first three figures only.
+
+    Neighbouring orders are looked up within spans of ``days`` days and then between the
+    spans, so an id shared by very many orders ("counter sale") is not sorted in one task.
+    """
+    span = days * MICROS_PER_DAY
+    end = int(as_of.timestamp() * 1_000_000)
+    listed = orders.where(is_valid() & up_to(as_of)).select(
+        *CUSTOMER, "order_id", "discount", "total",
+        F.when(F.trim("coupon") != "", F.col("coupon")).alias("coupon"), F.unix_micros("created_at").alias("_at"),
+    )
+    known = listed.where(F.col("customer_id").isNotNull() & F.col("store_id").isNotNull()).withColumn(
+        "_span", F.floor(F.col("_at") / F.lit(span)))
+    by_span = Window.partitionBy(*CUSTOMER).orderBy("_span")
+    spans = known.groupBy(*CUSTOMER, "_span").agg(F.min("_at").alias("_lo"), F.max("_at").alias("_hi")).select(
+        *CUSTOMER, "_span", F.lag("_hi").over(by_span).alias("_before"), F.lead("_lo").over(by_span).alias("_after"))
+    inside = Window.partitionBy(*CUSTOMER, "_span").orderBy("_at", "order_id")
+    placed = known.withColumn("_prev", F.lag("_at").over(inside)).withColumn("_next", F.lead("_at").over(inside)).join(
+        spans, [*CUSTOMER, "_span"])
+    gap_before = F.col("_at") - F.coalesce("_prev", "_before")
+    gap_after = F.coalesce("_next", "_after") - F.col("_at")
+    matured = F.col("_at") <= end - span
+    marks = {"first_orders": gap_before.isNull(), "won_back": gap_before > span, "matured": matured,
+             "returned": matured & (gap_after <= span)}
+    money = ["coupon", "discount", "total"]
+    rows = placed.select(*money, *[c.alias(name) for name, c in marks.items()]).unionByName(
+        listed.where(F.col("customer_id").isNull() | F.col("store_id").isNull())
+        .select(*money, *[F.lit(False).alias(name) for name in marks]))
+    return rows.groupBy("coupon").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.coalesce(F.sum("discount"), F.lit(0)).cast("decimal(14,2)").alias("discount"),
+        F.coalesce(F.sum("total"), F.lit(0)).cast("decimal(14,2)").alias("revenue"),
+        *[count_if(F.col(name)).alias(name) for name in marks],
+    )

@@ -118,16 +118,23 @@ def _platform(stores: DataFrame, pos: bool) -> DataFrame:
     return stores.where(cond if pos else ~cond | F.col("platform").isNull())
 
 
+def feed_versions(events: DataFrame, stores: DataFrame, web_kinds: tuple[str, ...]) -> tuple[DataFrame, DataFrame]:
+    """Order versions of each store's own platform: web events of ``web_kinds``, and POS sales."""
+    pos_stores = _platform(stores, True).select("store_id")
+    web_stores = stores.join(pos_stores, "store_id", "left_anti")
+    web_ev = events.join(web_stores.select("store_id"), "store_id", "left_semi")
+    pos_ev = events.join(pos_stores, "store_id", "left_semi")
+    web = web_versions(usable(web_ev, stores, web_kinds))
+    pos = pos_versions(usable(pos_ev, stores, ("pos",)), stores)
+    return web, pos.select(*ORDER_COLUMNS, "event_id", "received_at")
+
+
 def apply_feeds(order_book: DataFrame | None, events: DataFrame, stores: DataFrame,
                 web_kinds: tuple[str, ...] = ("polling",)) -> DataFrame:
     """The current order rows after all feeds: POS-platform stores take their
     ``pos`` events, the other stores their web events of ``web_kinds``."""
     pos_stores = _platform(stores, True).select("store_id")
-    web_stores = stores.join(pos_stores, "store_id", "left_anti")
-    web_ev = events.join(web_stores.select("store_id"), "store_id", "left_semi")
-    pos_ev = events.join(pos_stores, "store_id", "left_semi")
-    web_v = web_versions(usable(web_ev, stores, web_kinds))
-    pos_v = pos_versions(usable(pos_ev, stores, ("pos",)), stores).select(*ORDER_COLUMNS, "event_id", "received_at")
+    web_v, pos_v = feed_versions(events, stores, web_kinds)
     if order_book is None:
         web = merge_versions(None, web_v, ORDER_COLUMNS, WEB_MUTABLE)
         pos = merge_versions(None, pos_v, ORDER_COLUMNS, POS_MUTABLE)
@@ -146,6 +153,38 @@ def rebuild_order_book(events: DataFrame, stores: DataFrame) -> DataFrame:
     return apply_feeds(None, events, stores, WEB_KINDS)
 
 
+def restated_sales(events: DataFrame, stores: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
+    """Per store and local day: valid orders and revenue as known when the day ended and as the
+    whole log has them, with the orders ``added`` and ``removed`` in between.
+
+    Every day ends at a local midnight, so versions are first reduced to the latest of each
+    order and arrival date, however often an order was sent, and only then compared.
+    """
+    state = F.struct("status", "total")
+    web, pos = feed_versions(events, stores, WEB_KINDS)
+    slim = [*ORDER_KEY, "created_at", "status", "total", "event_id", "received_at"]
+    arrivals = web.select(*slim).unionByName(pos.select(*slim)).groupBy(
+        *ORDER_KEY, local_date("received_at", tz).alias("_arrived")).agg(
+        F.min_by("created_at", version_order()).alias("_created"), F.min(version_order()).alias("_first"),
+        F.max_by(state, version_order()).alias("_state"), F.max(version_order()).alias("_last"))
+    orders = arrivals.groupBy(*ORDER_KEY).agg(
+        local_date(F.min_by("_created", "_first"), tz).alias("day"),
+        F.max_by("_state", "_last").alias("final"),
+        F.collect_list(F.struct("_last", "_arrived", "_state")).alias("_by_date"),
+    ).where(F.col("day").isNotNull())
+    known = F.array_max(F.filter("_by_date", lambda a: a["_arrived"] <= F.col("day")))["_state"]
+    both = orders.withColumn("close", known)
+    at_close, in_end = (F.coalesce(F.col(f"{s}.status") != "canceled", F.lit(False)) for s in ("close", "final"))
+
+    def revenue(side: str, valid: F.Column) -> F.Column:
+        return F.coalesce(F.sum(F.when(valid, F.col(f"{side}.total"))), F.lit(0)).cast("decimal(14,2)")
+
+    return both.groupBy("store_id", "day").agg(
+        F.count_if(at_close).alias("orders_at_close"), revenue("close", at_close).alias("revenue_at_close"),
+        F.count_if(in_end).alias("orders_final"), revenue("final", in_end).alias("revenue_final"),
+        F.count_if(in_end & ~at_close).alias("added"), F.count_if(at_close & ~in_end).alias("removed"))
+
+
 def ingest_batch_stats(order_book: DataFrame, events: DataFrame, stores: DataFrame) -> DataFrame:
     """Per store: usable polling events, distinct orders, and how many are new."""
     ev = usable(events, stores, ("polling",)).groupBy(*ORDER_KEY).agg(F.count(F.lit(1)).alias("_n"))

@@ -81,3 +81,9 @@ def link_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Customer records of all stores with the person that their phone number stands for."""
     j = job(spark, tables_dir)
     return records.link_customers(j.tables.diners, j.tables.order_book, j.tables.stores, j.as_of)
+
+
+def coupon_effect(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per coupon: its cost, and the first, won-back and repeat orders that it goes with."""
+    j = job(spark, tables_dir)
+    return ops.coupon_effect(j.tables.order_book, j.as_of)

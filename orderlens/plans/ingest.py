@@ -198,3 +198,9 @@ def audit_order_book(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Missing, unlogged and differing orders of the stored order book per store and month."""
     j = job(spark, tables_dir)
     return ops.audit_order_book(j.tables.order_book, rebuild_order_book_from_log(spark, tables_dir), j.tz)
+
+
+def restated_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each store's daily sales changed after the day had closed."""
+    j = job(spark, tables_dir)
+    return ops.restated_sales(j.tables.feed_events, j.tables.stores, j.tz)
