@@ -1,12 +1,13 @@
-"""Delivery geography: area ranking, delivery points for a map, totals and the
-busiest region's share.
+"""Delivery geography: area ranking, delivery points for a map, totals, the
+busiest region's share, and regions for deliveries that no rule maps.
 
-Inputs are valid delivery orders of a period (see :func:`deliveries`).
+Inputs are valid delivery orders of a period (see :func:`deliveries`), or all
+orders for :func:`locate_regions`.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.config import NO_ADDRESS
@@ -14,6 +15,10 @@ from orderlens.functions.text import blank_to_null
 from orderlens.operators.orders import is_valid, top_k
 from orderlens.operators.sales import money
 
+# Mean radius of the Earth, and a margin for rounding errors of distances (a millimetre).
+EARTH_KM = 6371.0
+ROUNDING_KM = 1e-6
+
 
 def deliveries(orders: DataFrame) -> DataFrame:
     return orders.where(is_valid() & (F.col("order_type") == "delivery"))
@@ -82,3 +87,55 @@ def top_region_share(delivery_orders: DataFrame) -> DataFrame:
         (-F.col("_best.neg")).alias("orders"),
         F.bround(100.0 * (-F.col("_best.neg")) / F.col("_all"), 1).alias("pct"),
     )
+
+
+def _distance_km(lat1: Column, lng1: Column, lat2: Column, lng2: Column) -> Column:
+    """Great-circle distance (haversine) between points in degrees."""
+    half = F.pow(F.sin(F.radians(lat2 - lat1) / 2), 2) + (
+        F.cos(F.radians(lat1)) * F.cos(F.radians(lat2)) * F.pow(F.sin(F.radians(lng2 - lng1) / 2), 2))
+    return F.lit(2 * EARTH_KM) * F.asin(F.sqrt(F.least(half, F.lit(1.0))))
+
+
+def _cell(depth: int) -> Column:
+    """Grid cell of a point; each cell of 2^-depth degrees splits into smaller ones of a larger depth."""
+    return F.struct(*[F.floor((F.col(c) + 180) * F.lit(2.0 ** depth)).alias(c) for c in ("lat", "lng")])
+
+
+def locate_regions(orders: DataFrame, depths: tuple[int, ...] = (-3, 0, 3, 6, 9, 12)) -> DataFrame:
+    """Deliveries without a region, with the region of the nearest delivery that has one.
+
+    The search goes down a grid from cells of 8 degrees to cells of about 27 m. Each occupied
+    cell is known by one of its points and the extent of them all. That gives a nearest and a
+    farthest distance at which its closest point can lie, so a place keeps only those cells
+    that may hold its nearest point, and meets single points in the last ones alone. The
+    result is exact, however far away the nearest point is. Places with many orders are
+    looked up once. Equal distances go to the smallest region.
+    """
+    placed = orders.where(
+        (F.col("order_type") == "delivery") & F.col("lat").between(-90, 90) & F.col("lng").between(-180, 180)
+    ).select("store_id", "order_id", F.col("lat").cast("double").alias("lat"), F.col("lng").cast("double").alias("lng"),
+             blank_to_null("region").alias("region"))
+    unmapped = placed.where(F.col("region").isNull()).drop("region")
+    points = placed.where(F.col("region").isNotNull()).groupBy("lat", "lng").agg(F.min("region").alias("region"))
+    places = unmapped.select(F.col("lat").alias("at_lat"), F.col("lng").alias("at_lng")).distinct()
+
+    def distance() -> Column:
+        return _distance_km(F.col("at_lat"), F.col("at_lng"), F.col("lat"), F.col("lng"))
+
+    place = Window.partitionBy("at_lat", "at_lng")
+    near = places.withColumn("parent", F.lit(0))
+    for above, depth in zip((None, *depths), depths):
+        parent = F.lit(0) if above is None else _cell(above)
+        cells = points.groupBy(parent.alias("parent"), _cell(depth).alias("cell")).agg(
+            F.min(F.struct("lat", "lng")).alias("p"), F.max("lat").alias("top"), F.min("lng").alias("left"), F.max("lng").alias("right"))
+        # No point of a cell lies farther from its known point than the way along both axes of the extent.
+        extent = F.radians(F.hypot(F.col("top") - F.col("p.lat"), F.col("right") - F.col("left"))) * EARTH_KM
+        cells = cells.select("parent", "cell", "p.lat", "p.lng", extent.alias("extent"))
+        # The whole globe has at most 1,035 cells of 8 degrees.
+        reached = near.join(F.broadcast(cells) if above is None else cells, "parent").withColumn("km", distance())
+        near = reached.withColumn("best", F.min("km").over(place)).where(
+            F.col("km") - F.col("extent") <= F.col("best") + ROUNDING_KM).select("at_lat", "at_lng", F.col("cell").alias("parent"))
+    nearest = near.join(points.withColumn("parent", _cell(depths[-1])), "parent").groupBy("at_lat", "at_lng").agg(
+        F.min(F.struct(distance().alias("km"), F.col("region").alias("region"))).alias("n"))
+    return unmapped.join(nearest, (F.col("lat") == F.col("at_lat")) & (F.col("lng") == F.col("at_lng"))).select(
+        "store_id", "order_id", "n.region", F.col("n.km").alias("distance_km"))

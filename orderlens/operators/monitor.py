@@ -13,15 +13,17 @@ from __future__ import annotations
 from datetime import date, datetime, timedelta
 from zoneinfo import ZoneInfo
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.config import DEFAULT_TZ, NOT_INFORMED
 from orderlens.functions.stats import exact_percentiles
 from orderlens.functions.text import blank_to_null
 from orderlens.functions.time import (
+    MICROS_PER_HOUR,
     date_literal,
     local_date,
+    local_micros,
     local_midnight,
     local_minute_of_day,
     local_today,
@@ -283,3 +285,116 @@ def alerts_by(baselines: DataFrame, by: list[str]) -> DataFrame:
     return row.select(*by, F.explode_outer("_fired").alias("a"), "status").select(
         *by, F.col("a.rule").alias("rule"), F.col("a.level").alias("level"), "status"
     )
+
+
+def _instants(at: str, tz: str) -> Column:
+    """Full local hours, numbered since the epoch, whose last 60 minutes hold the instant ``at``;
+    one on the full hour belongs to two."""
+    t = local_micros(at, tz)
+    last = F.ceil(t / F.lit(MICROS_PER_HOUR))
+    return F.when(t % MICROS_PER_HOUR == 0, F.array(last, last + 1)).otherwise(F.array(last))
+
+
+def _day_slot(at: str, tz: str) -> Column:
+    """Hour of the day, from 0, by which the minute of ``at`` has come; 24 after the last full hour."""
+    return F.ceil(local_minute_of_day(at, tz) / F.lit(60))
+
+
+def _median(values: Column) -> Column:
+    """Interpolated median of a short array, 0 when it is empty."""
+    v, n = F.sort_array(values), F.size(values)
+    middle = (F.get(v, F.floor((n - 1) / 2).cast("int")) + F.get(v, F.floor(n / 2).cast("int"))) / F.lit(2.0)
+    return F.when(n > 0, middle).otherwise(F.lit(0.0))
+
+
+def _hourly_volumes(orders: DataFrame, first: date, last: datetime, tz: str, weeks: int) -> DataFrame:
+    """Per store, local day and full hour: the volume figures that the alert rules compare.
+
+    Orders become counts per store, day and hour first; all windows run over those.
+    """
+    day, valid, canceled = local_date("created_at", tz), is_valid(), is_canceled()
+    start = first - timedelta(weeks=weeks)
+    zero = F.lit(0)
+    flags = {"any": F.lit(True), "valid": valid, "canceled": canceled}
+    exact = F.ceil(F.pmod(local_micros("created_at", tz), F.lit(24 * MICROS_PER_HOUR)) / F.lit(MICROS_PER_HOUR))
+
+    def part(name: str, when: Column, at: Column, hour: Column) -> Column:
+        return F.struct(F.lit(name).alias("part"), at.alias("day"), hour.cast("int").alias("hour"), when.alias("counts"))
+
+    recent = F.transform(_instants("created_at", tz), lambda i: part(
+        "recent", valid, F.date_from_unix_date(F.floor(i / 24).cast("int")), i % 24))
+    parts = F.concat(F.array(part("slot", F.lit(True), day, _day_slot("created_at", tz)), part("today", F.lit(True), day, exact)), recent)
+    span = (F.col("created_at") >= ts_literal(local_midnight(start, tz))) & (F.col("created_at") <= ts_literal(last))
+    counted = orders.where(span).select(
+        "store_id", *[c.alias(n) for n, c in flags.items()], F.explode(parts).alias("p")
+    ).where("p.counts").groupBy("store_id", "p.day", "p.hour").agg(*[
+        count_if((F.col("p.part") == kind) & F.col(flag)).alias(f"{kind}_{flag}")
+        for kind in ("slot", "today", "recent") for flag in flags])
+    figures = counted.columns[3:]
+    days = F.sequence(date_literal(start), date_literal(local_today(last, tz)))
+    every_hour = orders.select("store_id").distinct().select("store_id", F.explode(days).alias("day")).select(
+        "store_id", "day", F.explode(F.sequence(zero, F.lit(23))).alias("hour"), *[zero.cast("long").alias(c) for c in figures])
+    cells = counted.where("hour < 24").unionByName(every_hour).groupBy("store_id", "day", "hour").agg(
+        *[F.sum(c).alias(c) for c in figures])
+    so_far = Window.partitionBy("store_id", "day").orderBy("hour")
+    running = cells.select(
+        "store_id", "day", "hour", F.col("slot_valid").alias("in_hour"), F.col("recent_valid").alias("last_hour"),
+        *[F.sum(c).over(so_far).alias(c) for c in figures if not c.startswith("recent")])
+    same_weekday = Window.partitionBy("store_id", "hour", F.dayofweek("day")).orderBy("day").rowsBetween(-weeks, -1)
+
+    def history(value: str, present: str) -> Column:
+        return F.collect_list(F.when(F.col(present) > 0, F.col(value))).over(same_weekday)
+
+    past = running.select(
+        "store_id", "day", "hour", "last_hour", F.col("today_valid"), F.col("today_canceled"),
+        history("slot_valid", "slot_any").alias("_valid"), history("slot_canceled", "slot_any").alias("_canceled"),
+        history("in_hour", "in_hour").alias("_hour"))
+    return past.where(F.col("day") >= date_literal(first)).select(
+        "store_id", (F.unix_date("day") * F.lit(24).cast("long") + F.col("hour")).alias("instant"), "last_hour", "today_valid", "today_canceled",
+        _median(F.col("_valid")).alias("typical"), _median(F.col("_canceled")).alias("typical_canceled"),
+        F.size("_valid").alias("samples"), _median(F.col("_hour")).alias("hour_typical"))
+
+
+def _hourly_service(orders: DataFrame, last: datetime, tz: str, weeks: int) -> DataFrame:
+    """Per store and full hour: the service times of the last 60 minutes and of the same hour in the weeks before."""
+    done = F.unix_date(local_date("completed_at", tz)) * F.lit(24).cast("long") + _day_slot("completed_at", tz)
+    later = F.transform(F.sequence(F.lit(1), F.lit(weeks)), lambda w: F.struct(F.lit("hist").alias("slot"), (done + w * 168).alias("instant")))
+    # A slot past the last full hour of its day has no instant to be compared with.
+    hist = F.when(_day_slot("completed_at", tz) < 24, later).otherwise(F.slice(later, 1, 0))
+    now = F.transform(_instants("completed_at", tz), lambda i: F.struct(F.lit("now").alias("slot"), i.alias("instant")))
+    meas = orders.where(is_measurable() & (F.col("created_at") <= ts_literal(last)))
+    rows = meas.select("store_id", service_minutes().alias("minutes"), F.explode(F.concat(now, hist)).alias("s")).select(
+        "store_id", "s.instant", "s.slot", "minutes")
+    p = exact_percentiles(rows, ["store_id", "instant", "slot"], "minutes", [0.5])
+    side = {s: F.col("slot") == s for s in ("now", "hist")}
+    return p.groupBy("store_id", "instant").agg(
+        F.max(F.when(side["now"], F.col("p50"))).alias("now_median"), F.max(F.when(side["now"], F.col("n"))).alias("now_n"),
+        F.max(F.when(side["hist"], F.col("p50"))).alias("service_typical"), F.max(F.when(side["hist"], F.col("n"))).alias("hist_n"))
+
+
+def alert_backtest(orders: DataFrame, first: date, as_of: datetime, tz: str = DEFAULT_TZ, weeks: int = 8) -> DataFrame:
+    """How often each alert rule would have fired for each store, had it been evaluated at every
+    full local hour from ``first`` up to ``as_of``: hours, days, and the last time.
+
+    The figures are those of the baselines above, for all hours at once. The feed's freshness
+    is not replayed. Orders count with the status and times that they have now.
+    """
+    rules = [r for r, _ in RULES if r != "feed_stalled"]
+    cond = alert_conditions()
+    last = int(as_of.timestamp() // 3600) * 3600
+    last = datetime.fromtimestamp(last, as_of.tzinfo)
+    volumes = _hourly_volumes(orders, first, last, tz, weeks).withColumn("fresh_minutes", F.lit(None).cast("long"))
+    service = _hourly_service(orders, last, tz, weeks)
+    by_volume = F.array(*[F.when(cond[r], F.lit(r)) for r in rules if r != "slow_service"])
+    fired = volumes.select("store_id", "instant", F.explode(F.array_compact(by_volume)).alias("rule")).unionByName(
+        service.where(cond["slow_service"]).select("store_id", "instant", F.lit("slow_service").alias("rule")))
+    local = F.timestamp_micros(F.col("instant") * F.lit(MICROS_PER_HOUR))
+    at = F.to_utc_timestamp(local, tz)
+    fired = fired.select("store_id", "rule", at.alias("at"), F.floor(F.col("instant") / 24).alias("day")).where(
+        F.col("at").between(ts_literal(local_midnight(first, tz)), ts_literal(last)))
+    every = orders.select("store_id").distinct().select(
+        "store_id", F.explode(F.array(*[F.lit(r) for r in rules])).alias("rule"),
+        F.lit(None).cast("timestamp").alias("at"), F.lit(None).cast("long").alias("day"))
+    by_day = fired.unionByName(every).groupBy("store_id", "rule", "day").agg(F.count("at").alias("hours"), F.max("at").alias("at"))
+    return by_day.groupBy("store_id", "rule").agg(
+        F.sum("hours").alias("hours"), F.count("day").alias("days"), F.max("at").alias("last_fired"))

@@ -29,3 +29,8 @@ def delivery_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def top_region_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.top_region_share(_deliveries(job(spark, tables_dir)))
+
+
+def locate_regions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The region of the nearest mapped delivery for every delivery that no region rule maps."""
+    return ops.locate_regions(job(spark, tables_dir).tables.order_book)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -138,3 +140,13 @@ def store_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     j = job(spark, tables_dir)
     keys = ["store_id"]
     return ops.alerts_by(ops.baselines_by(j.tables.stores, j.tables.order_book, j.tables.feed_events, j.as_of, keys, j.tz), keys)
+
+
+# First day of the replay; by then the stores have eight weeks of orders behind them.
+BACKTEST_FROM = date(2023, 5, 1)
+
+
+def alert_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often each alert rule would have fired for each store, at every full hour so far."""
+    j = job(spark, tables_dir)
+    return ops.alert_backtest(j.tables.order_book, BACKTEST_FROM, j.as_of, j.tz)
