@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderlens.functions.time import period
-from orderlens.operators import customers, digests, enrich, finance, ingest, menu, monitor, operations, planning, sales
+from orderlens.operators import customers, digests, enrich, finance, geo, ingest, menu, monitor, operations, planning, sales
 from orderlens.sources.tables import SCHEMAS
 
 UTC = timezone.utc
@@ -365,3 +365,62 @@ def test_pos_codes_follow_the_translation_table(spark, stores):
     rows = {r.order_id: r for r in pos_versions(usable(ev, stores, ("pos",)), stores, tr).collect()}
     assert (rows["1"].order_type, rows["1"].channel, rows["1"].status) == ("onsite", "app_rapido", "closed")
     assert (rows["2"].order_type, rows["2"].channel, rows["2"].status) == ("takeout", "proprio", "canceled")
+
+
+def test_nearest_region_across_the_date_line_and_with_ties(spark):
+    def at(i, lat, lng, region=None, **kw):
+        return order(i, order_type="delivery", lat=Decimal(str(lat)), lng=Decimal(str(lng)), region=region, **kw)
+
+    rows = [at(1, 0, 179.9), at(2, 0, -179.9, " East "), at(3, 0, 170, "West"), at(4, 10, 10), at(5, 10, 11, "b"), at(6, 10, 9, "a"),
+            at(7, 89.9, 0, "  "), at(8, 89.9, 180, "Pole"), at(9, 10, 10, status="canceled"), at(10, 10, 11, "c"),
+            at(11, 91, 0), order(12, order_type="delivery", region="x"), order(13, order_type="takeout", lat=Decimal(1), lng=Decimal(1))]
+    found = {r["order_id"]: r for r in geo.locate_regions(table(spark, "order_book", rows)).collect()}
+    assert {i: r["region"] for i, r in found.items()} == {"o1": "East", "o4": "a", "o7": "Pole", "o9": "a"}
+    assert found["o1"]["distance_km"] == pytest.approx(22.239, abs=1e-3)
+    assert geo.locate_regions(table(spark, "order_book", rows[:1])).count() == 0
+
+
+def test_nearest_region_equals_a_search_of_all_points(spark):
+    import math
+    import random
+
+    rng = random.Random(5)
+    spots = [(rng.gauss(c, s), rng.gauss(c / 2, s)) for c, s in ((0, 0.001), (0.5, 0.1), (40, 5), (-60, 8)) for _ in range(60)]
+    rows = [order(i, order_type="delivery", lat=Decimal(f"{a:.7f}"), lng=Decimal(f"{b:.7f}"), region=f"r{i}" if i % 3 else None)
+            for i, (a, b) in enumerate(spots)]
+
+    def unit(r):
+        a, b = math.radians(r["lat"]), math.radians(r["lng"])
+        return math.cos(a) * math.cos(b), math.cos(a) * math.sin(b), math.sin(a)
+
+    mapped = [(unit(r), r["region"]) for r in rows if r["region"]]
+    want = {r["order_id"]: min((math.dist(unit(r), p), region) for p, region in mapped)[1] for r in rows if not r["region"]}
+    got = geo.locate_regions(table(spark, "order_book", rows)).collect()
+    assert {r["order_id"]: r["region"] for r in got} == want
+
+
+def test_coupon_effect_counts_gaps_between_orders(spark):
+    def on(day, i, **kw):
+        return order(i, created_at=datetime(2024, 1, 1, tzinfo=UTC) + timedelta(days=day), status="closed", total=10, **kw)
+
+    rows = [on(0, 1, customer_id="c", coupon="X"), on(40, 2, customer_id="c", coupon="X"), on(50, 3, customer_id="c", coupon=" "),
+            on(80, 4, customer_id="c", coupon="Y"), on(230, 5, customer_id="c", coupon="Y"), on(1, 6, coupon="X", discount=2)]
+    got = {r["coupon"]: tuple(r)[1:] for r in customers.coupon_effect(table(spark, "order_book", rows), AS_OF).collect()}
+    assert got == {
+        "X": (3, Decimal(2), Decimal(30), 1, 1, 2, 1),
+        None: (1, Decimal(0), Decimal(10), 0, 0, 1, 1),
+        "Y": (2, Decimal(0), Decimal(20), 0, 1, 1, 0),
+    }
+
+
+def test_an_order_canceled_after_midnight_is_removed_from_its_day(spark):
+    made = {"created_at": "2024-08-01T20:00:00-03:00", "total": 30}
+    late = [event(1, "polling", {"id": "a", "status": "open"} | made, minutes=700),
+            event(2, "polling", {"id": "a", "status": "canceled"} | made, minutes=911),
+            event(3, "polling", {"id": "b", "status": "closed"} | made, minutes=900),
+            event(4, "polling", {"id": "c", "status": "closed"} | made, minutes=899),
+            event(5, "polling", {"id": "c", "status": "closed"} | made | {"total": 40}, minutes=2000)]
+    stores = table(spark, "stores", [{"store_id": "s1", "platform": "web"}])
+    for rows in (late, late[::-1] + late):
+        (r,) = ingest.restated_sales(events(spark, rows), stores).collect()
+        assert tuple(r) == ("s1", date(2024, 8, 1), 2, Decimal(60), 2, Decimal(70), 1, 1)

@@ -13,7 +13,9 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from orderlens.functions.time import local_midnight, period
+from orderlens.operators import monitor
 from orderlens.plans import customers, planning, sales
+from orderlens.sources.tables import Tables
 
 TZ = "America/Sao_Paulo"
 
@@ -277,3 +279,19 @@ def test_percentiles_with_a_value_that_most_rows_share(spark):
     assert set(got) == {r["g"] for r in want} == {"a", "b", None, "one"}
     for r in want:
         assert got[r["g"]] == pytest.approx(tuple(r)[1:])
+
+
+def test_replayed_alerts_equal_the_alerts_of_that_hour(spark, mid_dir):
+    """At the last hour with an alert, the store monitor fires what the backtest says, the feed's freshness aside."""
+    t = Tables(spark, mid_dir)
+    # All orders as those of one store, which is then busy enough for the rules.
+    orders = t.order_book.withColumn("store_id", F.lit("all"))
+    end = datetime(2024, 8, 27, 23, 0, tzinfo=timezone.utc)
+    replay = monitor.alert_backtest(orders, (end - timedelta(days=60)).date(), end).where("hours > 0")
+    fired = replay.select("store_id", "rule", F.unix_seconds("last_fired").alias("at")).collect()
+    last = max(r["at"] for r in fired)
+    as_of = datetime.fromtimestamp(last, timezone.utc)
+    stores = orders.select("store_id").distinct()
+    now = monitor.alerts_by(monitor.baselines_by(stores, orders, t.feed_events.limit(0), as_of, ["store_id"]), ["store_id"])
+    want = {(r["store_id"], r["rule"]) for r in now.where("rule IS NOT NULL").collect()}
+    assert {(r["store_id"], r["rule"]) for r in fired if r["at"] == last} == want
