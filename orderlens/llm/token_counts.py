@@ -22,9 +22,11 @@ from orderlens.llm.text import whole
 #: SentencePiece's sign for a space.
 SPACE = "▁"
 NO_RANK = np.iinfo(np.int64).max
-#: Words of which the counts are remembered, and new words merged at a time.
+#: Words of which the counts are remembered. Longer ones, such as texts without spaces, are not.
 REMEMBERED = 1_000_000
-WORDS_AT_ONCE = 50_000
+LONGEST_REMEMBERED = 64
+#: Characters of new words that are merged at a time; a longer word is merged by itself.
+SYMBOLS_AT_ONCE = 400_000
 
 
 class MergeTable:
@@ -119,10 +121,16 @@ def count_tokens(texts: list[str | None], model: bytes) -> list[int]:
     if len(known) > REMEMBERED:
         known.clear()
     new = list({w for s in split for w in s} - known.keys())
-    for i in range(0, len(new), WORDS_AT_ONCE):
-        part = new[i:i + WORDS_AT_ONCE]
+    block = np.cumsum([len(w) for w in new], dtype=np.int64) // SYMBOLS_AT_ONCE
+    starts = np.flatnonzero(np.diff(block, prepend=-1)).tolist()
+    for start, end in zip(starts, [*starts[1:], len(new)]):
+        part = new[start:end]
         known.update(zip(part, table.count([w.replace(" ", SPACE) for w in part]).tolist()))
-    return [sum(map(known.__getitem__, s)) for s in split]
+    counts = [sum(map(known.__getitem__, s)) for s in split]
+    for word in new:
+        if len(word) > LONGEST_REMEMBERED:
+            del known[word]
+    return counts
 
 
 def with_token_counts(docs: DataFrame, model: bytes, limit: int = 4096) -> DataFrame:

@@ -103,6 +103,18 @@ def test_token_counts_equal_the_library(documents):
         assert (r["n_bytes"], r["n_tokens"], r["over_limit"]) == (len(text.encode()), n, n > 20), text[:80]
 
 
+def test_long_words_are_counted_but_not_remembered():
+    with open(tokenizer_file("piece_bpe_32k.model"), "rb") as f:
+        model = f.read()
+    rng = random.Random(3)
+    # Made-up texts without spaces, one of them longer than what is merged at a time.
+    texts = ["".join(rng.choices("天地玄黄宇宙洪荒abcde", k=n)) for n in [*[300] * 400, 500_000]] + ["", None, "a short text"]
+    sp = sentencepiece.SentencePieceProcessor(model_proto=model)
+    assert token_counts.count_tokens(texts, model) == [len(sp.encode(t or "")) for t in texts]
+    assert max(map(len, token_counts._loaded(model)[2])) <= token_counts.LONGEST_REMEMBERED
+
+
+
 @pytest.mark.parametrize("group_rows", [5, 20_000])
 def test_mix_meets_its_targets(documents, monkeypatch, group_rows):
     monkeypatch.setattr(mixing, "GROUP_ROWS", group_rows)
