@@ -23,8 +23,10 @@ from pyspark.sql import functions as F
 
 #: Sequences' worth of pieces that are packed together, and that stay for the next pieces.
 POOL, REST = 192, 64
-#: Words of which the ids are remembered; up to as many earlier ones are, too.
+#: Words of which the ids are remembered; up to as many earlier ones are, too. Longer ones,
+#: such as texts without spaces, are not.
 REMEMBERED = 700_000
+LONGEST_REMEMBERED = 64
 ID_BYTES = 4
 PIECE = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, loss_tokens long, "
          "sequence_id long, offset long, sequence_length long")
@@ -56,10 +58,13 @@ class Piece(NamedTuple):
     def loss(self) -> int:
         return self.length - min(max(self.silent - self.start, 0), self.length)
 
+    def part(self, at: int, end: int) -> Piece:
+        """Tokens ``at`` up to ``end``."""
+        return self._replace(ids=self.ids[at * ID_BYTES:end * ID_BYTES], start=self.start + at)
+
     def cut(self, at: int) -> tuple[Piece, Piece]:
         """The first ``at`` tokens and the rest."""
-        return (self._replace(ids=self.ids[:at * ID_BYTES]),
-                self._replace(ids=self.ids[at * ID_BYTES:], start=self.start + at))
+        return self.part(0, at), self.part(at, self.length)
 
 
 class WordIds(dict):
@@ -88,7 +93,8 @@ class WordIds(dict):
         if ids is None:
             plain = self.PLAIN.fullmatch(word) if self.direct else None
             ids = self._plain(plain) if plain else self._encoded(word)
-        self[word] = ids
+        if len(word) <= LONGEST_REMEMBERED:
+            self[word] = ids
         return ids
 
     def _encoded(self, word: str) -> bytes:
@@ -166,9 +172,11 @@ def sequences(examples: Iterator[Piece], limits: Limits, max_padding: float) ->
     examples that are longer than a sequence are cut, at its limits."""
     longest, pool, held = min(limits.tokens, limits.loss_tokens), [], 0
     for piece in examples:
-        while piece.length > longest:
-            full, piece = piece.cut(longest)
-            yield from trimmed([full], limits, max_padding)
+        rest = max(piece.length - 1, 0) // longest * longest
+        for at in range(0, rest, longest):
+            yield from trimmed([piece.part(at, at + longest)], limits, max_padding)
+        if rest:
+            piece = piece.part(rest, piece.length)
         if piece.length:
             pool.append(piece)
             held += piece.length

@@ -187,6 +187,16 @@ def test_packed_ids_are_whole(documents):
     assert padding < 0.02 * sum(p["length"] for ps in by_doc.values() for p in ps)
 
 
+def test_very_long_examples_are_cut_by_position():
+    limits, n = packing.Limits(tokens=8, loss_tokens=8), 2_000_003
+    ids = np.arange(n, dtype="<u4").tobytes()
+    out = [p for s in packing.sequences(iter([packing.Piece(1, 0, ids, n, 0), packing.Piece(2, 0, b"", 0, 0)]), limits, 0.02) for p in s]
+    assert b"".join(p.ids for p in sorted(out, key=lambda p: p.start)) == ids and {p.doc_id for p in out} == {1}
+    words = packing.WordIds(open(tokenizer_file("word_bpe_49k.json"), encoding="utf-8").read())
+    # A made-up text without spaces.
+    assert words["天地" * 500] == words["天地" * 500] and words["word"] and list(words) == ["word"]
+
+
 def test_limits_on_segments_and_loss():
     limits = packing.Limits(tokens=100, segments=3, loss_tokens=40)
     rng = random.Random(10)
