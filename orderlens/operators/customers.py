@@ -124,7 +124,8 @@ def mean_repurchase_gap(orders: DataFrame) -> DataFrame:
     """Mean of all consecutive gaps between valid orders of a customer, in days.
 
     The gaps of one customer add up to ``last - first`` and number ``n - 1``,
-    so the mean needs one aggregation per customer and no window.
+    so the mean needs one aggregation per customer and no window. The microseconds
+    of all customers together pass 64 bits, so they are added up as decimals.
     """
     per = (
         orders.where(is_valid() & F.col("customer_id").isNotNull())
@@ -133,7 +134,7 @@ def mean_repurchase_gap(orders: DataFrame) -> DataFrame:
         .where(F.col("n") >= 2)
     )
     agg = per.agg(
-        F.sum(F.unix_micros("hi") - F.unix_micros("lo")).alias("_span"),
+        F.sum((F.unix_micros("hi") - F.unix_micros("lo")).cast("decimal(19,0)")).cast("double").alias("_span"),
         F.sum(F.col("n") - 1).alias("_gaps"),
     )
     return agg.select(

@@ -84,6 +84,13 @@ def test_repurchase_cycles_and_mean_gap(spark):
     assert customers.mean_repurchase_gap(o).first().mean_days == 3.8
 
 
+def test_mean_gap_of_more_microseconds_than_a_long_holds(spark):
+    ends = F.explode(F.array(*(F.lit(t).cast("timestamp") for t in ("0001-01-01", "9999-01-01"))))
+    o = spark.range(40).select(F.lit("s1").alias("store_id"), F.col("id").cast("string").alias("customer_id"),
+                               F.lit("closed").alias("status"), ends.alias("created_at"))
+    assert customers.mean_repurchase_gap(o).first().mean_days == 3_651_694.0
+
+
 def test_lapsed_boundary_is_strict(spark):
     exactly = AS_OF - timedelta(days=30)
     o = table(spark, "order_book", [
