@@ -101,15 +101,16 @@ def _cell(depth: int) -> Column:
     return F.struct(*[F.floor((F.col(c) + 180) * F.lit(2.0 ** depth)).alias(c) for c in ("lat", "lng")])
 
 
-def locate_regions(orders: DataFrame, depths: tuple[int, ...] = (-3, 0, 3, 6, 9, 12)) -> DataFrame:
+def locate_regions(orders: DataFrame, depths: tuple[int, ...] = (-3, 0, 3, 6, 8, 10, 12, 14)) -> DataFrame:
     """Deliveries without a region, with the region of the nearest delivery that has one.
 
-    The search goes down a grid from cells of 8 degrees to cells of about 27 m. Each occupied
-    cell is known by one of its points and the extent of them all. That gives a nearest and a
-    farthest distance at which its closest point can lie, so a place keeps only those cells
-    that may hold its nearest point, and meets single points in the last ones alone. The
-    result is exact, however far away the nearest point is. Places with many orders are
-    looked up once. Equal distances go to the smallest region.
+    The search goes down a grid from cells of 8 degrees to cells of about 7 m. Each occupied
+    cell is known by one of its points and the extent of them all. That gives distances within
+    which its nearest point must and can lie, so a place keeps only those cells that may hold
+    its nearest point, and meets single points in the last ones alone. The nearest point known
+    so far rules out most cells before they are shuffled. The result is exact, however far away
+    the nearest point is. Places with many orders are looked up once. Equal distances go to the
+    smallest region.
     """
     placed = orders.where(
         (F.col("order_type") == "delivery") & F.col("lat").between(-90, 90) & F.col("lng").between(-180, 180)
@@ -117,24 +118,30 @@ def locate_regions(orders: DataFrame, depths: tuple[int, ...] = (-3, 0, 3, 6, 9,
              blank_to_null("region").alias("region"))
     unmapped = placed.where(F.col("region").isNull()).drop("region")
     points = placed.where(F.col("region").isNotNull()).groupBy("lat", "lng").agg(F.min("region").alias("region"))
-    places = unmapped.select(F.col("lat").alias("at_lat"), F.col("lng").alias("at_lng")).distinct()
+    # Places are few bytes but much work: with a number given, Spark does not merge their partitions.
+    tasks = int(orders.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    places = unmapped.select(F.col("lat").alias("at_lat"), F.col("lng").alias("at_lng")).repartition(tasks, "at_lat", "at_lng").distinct()
 
-    def distance() -> Column:
-        return _distance_km(F.col("at_lat"), F.col("at_lng"), F.col("lat"), F.col("lng"))
+    def distance(lat: str = "lat", lng: str = "lng") -> Column:
+        return _distance_km(F.col("at_lat"), F.col("at_lng"), F.col(lat), F.col(lng))
 
     place = Window.partitionBy("at_lat", "at_lng")
-    near = places.withColumn("parent", F.lit(0))
+    near = places.select("*", F.lit(0).alias("parent"), F.lit(float("inf")).alias("known"))
     for above, depth in zip((None, *depths), depths):
         parent = F.lit(0) if above is None else _cell(above)
         cells = points.groupBy(parent.alias("parent"), _cell(depth).alias("cell")).agg(
-            F.min(F.struct("lat", "lng")).alias("p"), F.max("lat").alias("top"), F.min("lng").alias("left"), F.max("lng").alias("right"))
-        # No point of a cell lies farther from its known point than the way along both axes of the extent.
-        extent = F.radians(F.hypot(F.col("top") - F.col("p.lat"), F.col("right") - F.col("left"))) * EARTH_KM
-        cells = cells.select("parent", "cell", "p.lat", "p.lng", extent.alias("extent"))
+            F.min(F.struct("lat", "lng")).alias("p"), F.min("lat").alias("bottom"), F.max("lat").alias("top"),
+            F.min("lng").alias("left"), F.max("lng").alias("right"))
+        # No point of a cell lies farther from the middle of the extent than half the way along both axes.
+        half = F.radians(F.hypot(F.col("top") - F.col("bottom"), F.col("right") - F.col("left"))) * (EARTH_KM / 2)
+        cells = cells.select("parent", "cell", "p.lat", "p.lng", ((F.col("bottom") + F.col("top")) / 2).alias("mid_lat"),
+                             ((F.col("left") + F.col("right")) / 2).alias("mid_lng"), half.alias("half"))
         # The whole globe has at most 1,035 cells of 8 degrees.
-        reached = near.join(F.broadcast(cells) if above is None else cells, "parent").withColumn("km", distance())
-        near = reached.withColumn("best", F.min("km").over(place)).where(
-            F.col("km") - F.col("extent") <= F.col("best") + ROUNDING_KM).select("at_lat", "at_lng", F.col("cell").alias("parent"))
+        reached = near.join(F.broadcast(cells) if above is None else cells, "parent").select(
+            "at_lat", "at_lng", "cell", "known", distance().alias("km"), (distance("mid_lat", "mid_lng") - F.col("half")).alias("least"))
+        near = reached.where(F.col("least") <= F.col("known") + ROUNDING_KM).withColumn("best", F.min("km").over(place)).where(
+            F.col("least") <= F.col("best") + ROUNDING_KM).select(
+            "at_lat", "at_lng", F.col("cell").alias("parent"), F.least("known", "best").alias("known"))
     nearest = near.join(points.withColumn("parent", _cell(depths[-1])), "parent").groupBy("at_lat", "at_lng").agg(
         F.min(F.struct(distance().alias("km"), F.col("region").alias("region"))).alias("n"))
     return unmapped.join(nearest, (F.col("lat") == F.col("at_lat")) & (F.col("lng") == F.col("at_lng"))).select(

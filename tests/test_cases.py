@@ -406,6 +406,12 @@ def test_nearest_region_equals_a_search_of_all_points(spark):
     assert {r["order_id"]: r["region"] for r in got} == want
 
 
+def test_known_distances_rule_out_cells_before_a_shuffle(spark):
+    plan = geo.locate_regions(table(spark, "order_book", []), depths=(-3, 0, 3, 6))._jdf.queryExecution().optimizedPlan().toString()
+    joins = [line for line in plan.splitlines() if "Join Inner" in line and "parent#" in line]
+    assert sum("known#" in line for line in joins) == 3
+
+
 def test_coupon_effect_counts_gaps_between_orders(spark):
     def on(day, i, **kw):
         return order(i, created_at=datetime(2024, 1, 1, tzinfo=UTC) + timedelta(days=day), status="closed", total=10, **kw)
