@@ -44,6 +44,12 @@ def make_folder(spark: SparkSession, path: str) -> None:
     fs.mkdirs(p)
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder of intermediate rows that the caller has written itself."""
+    fs, p = _fs(spark, path)
+    fs.delete(p, True)
+
+
 def committed(spark: SparkSession, root: str) -> dict[int, str]:
     """Committed versions under ``root`` and the attempt that counts for each (the smallest
     id when one was committed more than once; all of them hold the same rows)."""

@@ -106,6 +106,23 @@ def test_a_batch_writes_only_the_orders_it_changes(spark, t):
     assert first >= t.order_book.count()
 
 
+def test_a_batch_works_out_the_states_once(spark, t, monkeypatch):
+    """Orders are stamped from stored rows, not from the stream's aggregation once more."""
+    allow_deep_recursion(spark)
+    plans, stamped = [], stream.stamped
+
+    def watched(*args):
+        rows = stamped(*args)
+        plans.append(rows._jdf.queryExecution().optimizedPlan().toString())
+        return rows
+
+    monkeypatch.setattr(stream, "stamped", watched)
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    run(spark, t, f"{t.root}/feed_events.parque[t]", out)
+    assert plans and not any("LogicalRDD" in plan for plan in plans)
+    assert not glob.glob(f"{out}/changes/*")
+
+
 def test_raw_log_and_rejects_land_once(spark, t):
     from datetime import date
 
