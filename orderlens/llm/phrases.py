@@ -9,7 +9,8 @@ than chance would have it.
    false positives only add candidates.
 3. The candidates become double-array tries of bounded size, which are broadcast. Numpy moves
    the states of all text positions through a trie at once, one word per step, and counts
-   the states they reach; the sums over all tasks are the phrases' exact counts.
+   the states they reach; the sums over all tasks are the phrases' exact counts. Every core
+   counts its share of the texts in one task, so partial sums grow with the phrases only.
 4. Every cut of a phrase in two is scored, and phrases that a longer one explains go.
 
 Two words of one language would have to share a 64-bit hash to be taken for each other.
@@ -304,13 +305,20 @@ def _counted(texts: DataFrame, candidates: DataFrame, size: int) -> DataFrame:
     for part in range(parts):
         rows = candidates.where(F.pmod(F.xxhash64("hash"), F.lit(parts)) == part).toArrow()
         phrases = np.column_stack([rows[c].to_numpy() for c in columns]).view(np.uint64)
-        found = texts.mapInArrow(_counter(texts, DoubleArrayTrie(phrases, rows["hash"].to_numpy())), "hash long, n long")
+        found = _partial_counts(texts, DoubleArrayTrie(phrases, rows["hash"].to_numpy()))
         counts = found if counts is None else counts.unionByName(found)
     if counts is None:
         return candidates.withColumn("a", F.lit(0).cast("long"))
     return candidates.join(counts.groupBy("hash").agg(F.sum("n").alias("a")), "hash")
 
 
+def _partial_counts(texts: DataFrame, trie: DoubleArrayTrie) -> DataFrame:
+    """(hash, n) of the phrases that each task has met. More text makes tasks longer, not more:
+    a common phrase is in every part of the texts and would cost one row for each."""
+    context = texts.sparkSession.sparkContext
+    return texts.coalesce(context.defaultParallelism).mapInArrow(_counter(texts, trie), "hash long, n long")
+
+
 def _counter(texts: DataFrame, trie: DoubleArrayTrie) -> Callable:
     sent = texts.sparkSession.sparkContext.broadcast(trie)
 

@@ -81,3 +81,17 @@ def test_trie_counts_every_position():
     got = dict(zip(trie.key[trie.key > 0].tolist(), reached[trie.key > 0].tolist()))
     text = Counter(tuple(words[i:i + n]) for n in (1, 2, 3) for i in range(len(words) - n + 1))
     assert got == {i + 1: text[tuple(p[p > 0])] for i, p in enumerate(table)}
+
+
+def test_partial_counts_do_not_grow_with_the_parts_of_the_texts(spark):
+    """Every part holds every phrase; each core still gives one row per phrase."""
+    cores = spark.sparkContext.defaultParallelism
+    parts = 5 * cores
+    texts = spark.range(0, parts, 1, parts).selectExpr("array(7L, 8L, 9L, 0L) AS words")
+    trie = phrases.DoubleArrayTrie(np.array([[7, 8, 0], [8, 9, 0], [7, 8, 9]], dtype=np.uint64), np.array([1, 2, 3]))
+    rows = phrases._partial_counts(texts, trie).collect()
+    assert len(rows) <= 3 * cores
+    total = Counter()
+    for r in rows:
+        total[r.hash] += r.n
+    assert total == {1: parts, 2: parts, 3: parts}
